@@ -1,0 +1,57 @@
+"""A growing Parquet table with one folder per day."""
+
+from collections.abc import Iterable
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from chaintally.sources.files import empty_table
+from chaintally.sources.folders import Folder
+
+
+def days_in(rows: DataFrame, day_column: str) -> list[date]:
+    """The distinct days in a column. The calendar bounds their number, whatever the rows do."""
+    return sorted(row[0] for row in rows.select(day_column).distinct().collect())
+
+
+class DayTable:
+    """A table partitioned by a date column, of which any days can be read alone."""
+
+    def __init__(self, folder: Folder, schema: StructType, day_column: str) -> None:
+        self._folder = folder
+        self._schema = schema
+        self._day_column = day_column
+
+    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+        """The rows of the given days, or all rows. Other days' files aren't even listed."""
+        prefix = f"{self._day_column}="
+        stored = set(self._folder.suffixes(prefix))
+        wanted = stored if days is None else stored.intersection(map(str, days))
+        if not wanted:
+            return empty_table(self._folder.spark, self._schema)
+        reader = self._folder.spark.read.schema(self._schema).option("basePath", self._folder.path)
+        rows = reader.parquet(*((self._folder / f"{prefix}{day}").path for day in sorted(wanted)))
+        return rows.select(*self._schema.names)
+
+    def _by_day(self, rows: DataFrame) -> DataFrame:
+        """Few files per day; unlike ``repartition``, this spreads a large day over many tasks."""
+        return rows.hint("rebalance", self._day_column)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, each to the folder of its own day."""
+        self._by_day(rows).write.parquet(self._folder.path, "append", self._day_column)
+
+
+class BatchedDayTable(DayTable):
+    """A day table that keeps each micro-batch apart, in the extra column ``batch``."""
+
+    def __init__(self, folder: Folder, schema: StructType, day_column: str) -> None:
+        super().__init__(folder, StructType([*schema, StructField("batch", LongType())]), day_column)
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Store one batch. A replay replaces the earlier attempt instead of adding to it."""
+        writer = self._by_day(rows).withColumn("batch", F.lit(batch_id)).write
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._folder.path, "overwrite", [self._day_column, "batch"])
