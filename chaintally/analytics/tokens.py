@@ -112,7 +112,7 @@ def concentration(transfers: DataFrame) -> DataFrame:
     margins = ranked.withColumn("margin", amounts.combine(through=2, held=-1))
     share = amounts.to_double("amount") / amounts.to_double("held")
     tokens = amounts.sum_by(
-        amounts.normalize(margins, "margin"),
+        margins,
         ["token_address"],
         "amount",
         F.count("*").alias("holders"),
@@ -169,8 +169,7 @@ def daily_holder_counts(transfers: DataFrame) -> DataFrame:
     )
     holds, held = F.col("holds"), F.col("held")
     days = (
-        amounts.normalize(closings, "balance")
-        .withColumn("holds", F.col("holder").isNotNull() & amounts.is_positive("balance"))
+        closings.withColumn("holds", F.col("holder").isNotNull() & amounts.is_positive("balance"))
         .withColumn("held", F.lag("holds", default=False).over(own_days))
         .groupBy("token_address", "block_date")
         .agg(F.count_if(holds & ~held).alias("gained"), F.count_if(held & ~holds).alias("lost"))

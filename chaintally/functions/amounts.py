@@ -84,7 +84,7 @@ def total_over(wide: str, window: WindowSpec) -> Column:
 
 
 def _carried(wide: str) -> Column:
-    """Move whatever exceeds the base into the next limb."""
+    """Move whatever exceeds the base up a limb. The first non-zero limb then tells the sign."""
     high, middle, low = (f"{wide}.{limb}" for limb in LIMBS)
     raised = f"({middle} + {low} div {_BASE})"
     carried = _wide(f"{high} + {raised} div {_BASE}", f"{raised} % {_BASE}", f"{low} % {_BASE}")
@@ -120,14 +120,14 @@ def sum_by(rows: DataFrame, keys: Sequence[str | Column], wide: str, *others: Co
     return normalize(rows.groupBy(*keys).agg(total(wide).alias(wide), *others), wide)
 
 
-def is_positive(normal: str) -> Column:
-    """Whether a normal wide value is above zero."""
-    return F.expr(" OR ".join(f"{normal}.{limb} > 0" for limb in LIMBS))
+def is_positive(wide: str) -> Column:
+    """Whether a wide value, normal or not, is above zero."""
+    return _carried(wide) > F.expr(_wide("0", "0", "0"))
 
 
-def is_negative(normal: str) -> Column:
-    """Whether a normal wide value is below zero."""
-    return F.expr(" OR ".join(f"{normal}.{limb} < 0" for limb in LIMBS))
+def is_negative(wide: str) -> Column:
+    """Whether a wide value, normal or not, is below zero."""
+    return _carried(wide) < F.expr(_wide("0", "0", "0"))
 
 
 def to_double(normal: str) -> Column:

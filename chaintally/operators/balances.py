@@ -34,5 +34,5 @@ def add_to_balances(stored: DataFrame, changes: DataFrame, keys: Sequence[str])
 def holder_balances(transfers: DataFrame) -> DataFrame:
     """The positive wide balance (``amount``) per token and address, except the zero address."""
     legs = amount_legs(transfers).where(F.col("address") != ZERO_ADDRESS)
-    sums = amounts.sum_by(legs, ["token_address", "address"], "amount")
-    return sums.where(amounts.is_positive("amount"))
+    sums = legs.groupBy("token_address", "address").agg(amounts.total("amount").alias("amount"))
+    return amounts.normalize(sums.where(amounts.is_positive("amount")), "amount")

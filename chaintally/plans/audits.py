@@ -75,11 +75,13 @@ def conservation(transfers: DataFrame) -> DataFrame:
     sides = both_sides(with_amount(transfers)).withColumn(
         "booked", F.when(F.isnull("address"), CREDIT).otherwise(F.col("sign"))
     )
-    accounts = amounts.sum_by(
-        sides.withColumn("amount", amounts.signed("amount", "booked")),
-        ["token_address", "address", missing_side],
-        "amount",
-        F.count_if(F.col("sign") == CREDIT).alias("credits"),
+    accounts = (
+        sides.withColumn("amount", amounts.signed("amount", "booked"))
+        .groupBy("token_address", "address", missing_side)
+        .agg(
+            amounts.total("amount").alias("amount"),
+            F.count_if(F.col("sign") == CREDIT).alias("credits"),
+        )
     )
     sums = {
         "balance_sum": "address IS NOT NULL",

@@ -7,7 +7,7 @@ optimizer how large the rows really are.
 from itertools import count
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from chaintally.sources.files import read_table
 from chaintally.sources.folders import Folder, fresh_folder
@@ -45,10 +45,9 @@ class Scratch:
         return read_table(folder, rows.schema)
 
     def save_measuring(self, rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
-        """Like ``save``, and evaluate one aggregate over the rows in the same pass."""
-        observation = Observation()
-        stored = self.save(rows.observe(observation, aggregate.alias("measure")))
-        return stored, observation.get["measure"]
+        """Like ``save``, and evaluate one aggregate over the stored rows."""
+        stored = self.save(rows)
+        return stored, stored.agg(aggregate).collect()[0][0]
 
 
 def materialize(rows: DataFrame) -> DataFrame:
