@@ -1,15 +1,29 @@
 """Plain DuckDB statements of what the jobs compute, to check their results with a second engine.
 
-Each package keeps its statements in its ``sql`` folder. They read the input tables under their own
-names, and share the terms in ``definitions.sql``.
+A job's statement lies in the ``sql`` folder of its package, under the job's name. The statements
+read the input tables under their own names, and share the terms in ``definitions.sql``.
 """
 
+from collections.abc import Callable
 from importlib.resources import files
-from types import ModuleType
 
 
-def check_sql(package: ModuleType, name: str) -> str:
-    """The self-contained query in ``<package>/sql/<name>.sql``."""
+def _statement_file(job: Callable):
+    package, _, _ = job.__module__.rpartition(".")
+    return files(package) / "sql" / f"{job.__name__}.sql"
+
+
+def with_definitions(statement: str) -> str:
+    """A query that may use the shared terms, made self-contained."""
     definitions = (files("chaintally") / "definitions.sql").read_text(encoding="utf-8")
-    statement = (files(package) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
     return f"{definitions}SELECT * FROM (\n{statement})"
+
+
+def has_check_sql(job: Callable) -> bool:
+    """Whether SQL can state the job's result. It can't for estimates and learned models."""
+    return _statement_file(job).is_file()
+
+
+def check_sql(job: Callable) -> str:
+    """The query that gives the job's result for its default arguments."""
+    return with_definitions(_statement_file(job).read_text(encoding="utf-8"))

@@ -6,14 +6,14 @@ tells it what the others hold. Groups of ordinary size stay whole.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chaintally.operators.sizing import is_small
 from chaintally.operators.skew import SAMPLES_PER_SLICE, sample_for_slices
-from chaintally.sources.scratch import Scratch
+from chaintally.sources.scratch import materialize
 
 _UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE_HERE = (Window.unboundedPreceding, -1)
@@ -130,29 +130,43 @@ class Following(Measure):
         return F.when(F.lead(F.lit(True)).over(rows), self.over(rows)).otherwise(carry)
 
 
-def _cuts(rows: DataFrame, row_count: int, group: Column, position: Column) -> DataFrame:
-    """Per large group, the positions at which a new slice begins: one per slice in total."""
-    sample = sample_for_slices(rows.select(group.alias("_group"), position.alias("_at")), row_count)
-    rank = F.row_number().over(Window.partitionBy("_group").orderBy("_at"))
+def _cuts(placed: DataFrame) -> DataFrame:
+    """Per large group, the positions at which a new slice begins.
+
+    There is at most one cut per slice, and the session fixes the number of slices.
+    """
+    sample = sample_for_slices(placed.select("_group", "_position"))
+    rank = F.row_number().over(Window.partitionBy("_group").orderBy("_position"))
     return (
         sample.withColumn("_rank", rank)
         .where(F.col("_rank") % SAMPLES_PER_SLICE == 0)
         .groupBy("_group")
-        .agg(F.sort_array(F.collect_list("_at")).alias("_cuts"))
+        .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
     )
 
 
-def _sliced(
-    rows: DataFrame, cuts: DataFrame, most_cuts: int, group: Column, position: Column
-) -> DataFrame:
-    """Add ``_slice``, found by binary search in the group's cuts; null if the group has none."""
-    rows = rows.join(F.broadcast(cuts), group == F.col("_group"), "left")
+def _with_slice(rows: DataFrame, most_cuts: int) -> DataFrame:
+    """Add ``_slice``, found by binary search in the row's ``_cuts``; null if it has none.
+
+    Never filter on ``_slice``: pushed down, the test would triple in size at each step.
+    """
     rows = rows.withColumn("_slice", F.when(F.col("_cuts").isNotNull(), 0))
     for bit in reversed(range(most_cuts.bit_length())):
-        ahead = F.col("_slice") + 2**bit
-        reached = F.get("_cuts", ahead - 1) <= position
-        rows = rows.withColumn("_slice", F.when(reached, ahead).otherwise(F.col("_slice")))
-    return rows.drop("_group", "_cuts")
+        ahead = f"_slice + {2**bit}"
+        step = f"if(get(_cuts, {ahead} - 1) <= _position, {ahead}, _slice)"
+        rows = rows.withColumn("_slice", F.expr(step))
+    return rows.drop("_cuts")
+
+
+def _carries(hot_rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
+    """One row per slice, with what each measure takes over from the group's other slices."""
+    slices = Window.partitionBy("_group").orderBy("_slice")
+    summaries = (item.summary(F.col("_position")).alias(name) for name, item in measures.items())
+    return (
+        hot_rows.groupBy("_group", "_slice")
+        .agg(*summaries)
+        .withColumns({name: item.carry(name, slices) for name, item in measures.items()})
+    )
 
 
 def in_order(
@@ -163,31 +177,27 @@ def in_order(
     Rows that are equal in ``order`` stay in one slice, so the order should tell rows apart.
     """
     whole = Window.partitionBy(*keys).orderBy(*order)
+    uncut = {name: item.over(whole) for name, item in measures.items()}
+    if not is_small(rows):
+        rows = materialize(rows)
     if is_small(rows):
-        return rows.withColumns({name: item.over(whole) for name, item in measures.items()})
+        return rows.withColumns(uncut)
 
-    group, position = F.struct(*keys), F.struct(*order)
-    scratch = Scratch(rows.sparkSession)
-    rows, row_count = scratch.save_measuring(rows, F.count("*"))
-    cuts = _cuts(rows, row_count, group, position)
-    cuts, most_cuts = scratch.save_measuring(cuts, F.max(F.size("_cuts")))
+    places = {"_group": F.struct(*keys), "_position": F.struct(*order)}
+    placed = rows.withColumns(places)
+    cuts = materialize(_cuts(placed))
+    most_cuts = cuts.select(F.max(F.size("_cuts"))).first()[0]
     if not most_cuts:
-        return rows.withColumns({name: item.over(whole) for name, item in measures.items()})
-
-    sliced = _sliced(rows, cuts, most_cuts, group, position)
-    slices = Window.partitionBy("_group").orderBy("_number")
-    carries = (
-        sliced.where(F.col("_slice").isNotNull())
-        .groupBy(group.alias("_group"), F.col("_slice").alias("_number"))
-        .agg(*(item.summary(position).alias(name) for name, item in measures.items()))
-        .withColumns({name: item.carry(name, slices) for name, item in measures.items()})
-    )
-    own_slice = (group == F.col("_group")) & (F.col("_slice") == F.col("_number"))
+        return rows.withColumns(uncut)
+
+    hot_rows = _with_slice(placed.join(F.broadcast(cuts), "_group"), most_cuts)
     within = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    carried = {name: item.with_carry(within, F.col(name)) for name, item in measures.items()}
     return (
-        sliced.join(F.broadcast(carries), own_slice, "left")
-        .withColumns({name: item.with_carry(within, F.col(name)) for name, item in measures.items()})
-        .drop("_group", "_number", "_slice")
+        _with_slice(placed.join(F.broadcast(cuts), "_group", "left"), most_cuts)
+        .join(F.broadcast(_carries(hot_rows, measures)), ["_group", "_slice"], "left")
+        .withColumns(carried)
+        .drop(*places, "_slice")
     )
 
 

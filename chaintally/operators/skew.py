@@ -13,13 +13,13 @@ SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 32
 
 
-def sample_for_slices(rows: DataFrame, row_count: int) -> DataFrame:
+def sample_for_slices(rows: DataFrame) -> DataFrame:
     """About ``SAMPLES_PER_SLICE`` rows per slice, however large the input is.
 
     The sample only steers how work is divided. Results don't depend on it.
     """
     wanted = shuffle_partitions(rows.sparkSession) * SLICES_PER_PARTITION * SAMPLES_PER_SLICE
-    return rows.sample(fraction=min(1.0, wanted / max(row_count, 1)), seed=0)
+    return rows.sample(fraction=min(1.0, wanted / max(rows.count(), 1)), seed=0)
 
 
 class SkewedRows:
@@ -51,7 +51,7 @@ class SkewedRows:
         if is_small(self._like):
             return F.lit(1)
         hashes = self._like.select(F.xxhash64(*self._keys).alias("key_hash"))
-        counts = sample_for_slices(hashes, hashes.count()).groupBy("key_hash").count()
+        counts = sample_for_slices(hashes).groupBy("key_hash").count()
         # There can't be more hot keys than slices.
         hot = [row.key_hash for row in counts.where(F.col("count") >= SAMPLES_PER_SLICE).collect()]
         return F.when(F.xxhash64(*self._keys).isin(hot), partitions).otherwise(1)

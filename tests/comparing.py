@@ -1,4 +1,4 @@
-"""Comparing a job's result with that of a DuckDB statement."""
+"""Comparing a job's result with expected rows or with that of a DuckDB statement."""
 
 import math
 from collections.abc import Iterable
@@ -22,12 +22,14 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
+def sorted_rows(table: DataFrame | pa.Table) -> list[tuple]:
+    """All rows as tuples, ordered by the text of their exact columns, nulls last."""
+
     def exact_part(row: Iterable) -> list[str]:
         return [f"{value is None}{value}" for value in row if not isinstance(value, float)]
 
-    rows = zip(*(column.to_pylist() for column in table.columns))
-    return sorted(rows, key=exact_part)
+    table = table if isinstance(table, pa.Table) else table.toArrow()
+    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=exact_part)
 
 
 def _same(one: object, other: object) -> bool:
@@ -43,7 +45,7 @@ def _column_types(table: pa.Table) -> list[tuple[str, str]]:
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
     """Both must have the same columns and types, and the same rows in any order."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
-    assert _column_types(actual) == _column_types(expected)
-    assert actual.num_rows == expected.num_rows
-    for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
+    assert _column_types(actual) == _column_types(expected), f"{actual.schema}\n{expected.schema}"
+    for found, wanted in zip(sorted_rows(actual), sorted_rows(expected)):
         assert all(map(_same, found, wanted)), f"found {found}, expected {wanted}"
+    assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)}"
