@@ -10,18 +10,30 @@ from chaintally.operators.deliveries import distinct_transactions, distinct_tran
 from chaintally.operators.holdings import net_positions
 from chaintally.operators.legs import id_legs, id_moves
 from chaintally.operators.ordered import Following, Previous, RowNumber, in_order, with_median_mark
-from chaintally.operators.registry import NFT_FLAG, flagged_tokens, registered
-from chaintally.operators.skew import SkewedRows
+from chaintally.operators.registry import NFT_FLAG, by_token, flagged_tokens, registered
 from chaintally.sources.ledger import Ledger
 
 NFT_KEYS = ("token_address", "token_id")
 MOVE_ORDER = ("block_timestamp", "log_index", "transaction_hash")
 
 
+def _deliveries(transfers: DataFrame, contracts: DataFrame, *columns: str) -> DataFrame:
+    """Every row's identity and arrival. The struct ``nft`` has the columns, for NFT transfers only.
+
+    Other tokens' rows can't be left out, as an event's first delivery may be one of them, but this
+    way they take little room in a shuffle.
+    """
+    collections = flagged_tokens(contracts, NFT_FLAG).distinct().withColumn("is_nft", F.lit(True))
+    nft = F.when(F.col("is_nft"), F.struct(*columns)).alias("nft")
+    marked = by_token(transfers).join(collections, "left")
+    return marked.select("transaction_hash", "log_index", "loaded_at", nft)
+
+
 def nft_moves(ledger: Ledger) -> DataFrame:
     """One row per id in each distinct transfer of a registered collection."""
-    events = distinct_transfers(ledger.transfers)
-    transfers = registered(events, ledger.contracts, NFT_FLAG, like=ledger.transfers)
+    columns = ("token_address", "from_address", "to_address", "value", "block_timestamp")
+    events = distinct_transfers(_deliveries(ledger.transfers, ledger.contracts, *columns))
+    transfers = events.where("nft IS NOT NULL").select("transaction_hash", "log_index", "nft.*")
     return id_moves(transfers).select(*NFT_KEYS, *MOVE_ORDER, "from_address", "to_address")
 
 
@@ -51,13 +63,16 @@ def nft_current_owner(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ownership_periods(moves: DataFrame) -> DataFrame:
     """One numbered period per move; ``returned`` marks an owner who had the NFT before."""
-    periods = in_order(
+    numbered = in_order(
         moves.drop("from_address"),
         NFT_KEYS,
         MOVE_ORDER,
         period=RowNumber(),
         held_to=Following("block_timestamp"),
-    ).selectExpr(*NFT_KEYS, "period", "to_address AS owner", "block_timestamp AS held_from", "held_to")
+    )
+    periods = numbered.selectExpr(
+        *NFT_KEYS, "period", "to_address AS owner", "block_timestamp AS held_from", "held_to"
+    )
     turns = in_order(periods, [*NFT_KEYS, "owner"], ["period"], turn=RowNumber())
     return turns.withColumn("returned", F.expr("owner IS NOT NULL AND turn > 1")).drop("turn")
 
@@ -88,24 +103,21 @@ def nft_custody_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales(transactions: DataFrame, transfers: DataFrame, contracts: DataFrame) -> DataFrame:
     """Transactions whose sender pays coin and gets NFTs in the only token transfer."""
     lone_transfers = (
-        distinct_transfers(transfers)
+        _deliveries(transfers, contracts, "token_address", "to_address")
         .groupBy("transaction_hash")
         .agg(
-            F.count("*").alias("transfers"),
-            F.first("token_address").alias("token_address"),
-            F.first("to_address").alias("buyer"),
+            (F.min("log_index") == F.max("log_index")).alias("is_alone"),
+            F.min_by("nft", "loaded_at").alias("nft"),
         )
-        .where("transfers = 1")
+        .where("is_alone AND nft IS NOT NULL")
     )
-    paid = (
+    return (
         distinct_transactions(transactions)
         .where("value > 0")
         .join(lone_transfers, "transaction_hash")
-        .where("buyer = from_address")
-        .select("transaction_hash", "token_address", "block_timestamp", F.col("value").alias("price"))
+        .where("nft.to_address = from_address")
+        .selectExpr("transaction_hash", "nft.token_address", "block_timestamp", "value AS price")
     )
-    collections = flagged_tokens(contracts, NFT_FLAG)
-    return SkewedRows(paid, ["token_address"], like=transfers).join(collections, "semi")
 
 
 def weekly_prices(sold: DataFrame) -> DataFrame:

@@ -40,9 +40,7 @@ def daily_summaries(seen: DataFrame) -> DataFrame:
 
 def active_during(summaries: DataFrame, period: Period) -> DataFrame:
     """One row with the estimated number of addresses ``active`` in any period."""
-    day = F.col("block_date")
-    inside = day < period.end if period.start is None else (day >= period.start) & (day < period.end)
-    return summaries.where(inside).select(
+    return summaries.where(period.contains_date()).select(
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("active")
     )
 
@@ -75,7 +73,8 @@ def balance_quantiles(transfers: DataFrame) -> DataFrame:
     """Per token, the exact number of holders and estimates of their balance quantiles."""
     balance = amounts.to_double("amount")
     estimates = F.percentile_approx(balance, list(QUANTILES.values()), _QUANTILE_ACCURACY)
-    return holder_balances(transfers).groupBy("token_address").agg(
+    holders = holder_balances(transfers)
+    return holders.groupBy("token_address").agg(
         F.count("*").alias("holders"),
         *(estimates[index].alias(name) for index, name in enumerate(QUANTILES)),
     )
@@ -93,7 +92,8 @@ def heavy_addresses(seen: DataFrame, share: float) -> DataFrame:
     task has to take in one from every other.
     """
     group = F.spark_partition_id() % shuffle_partitions(seen.sparkSession)
-    partial = seen.withColumn("group", group).groupBy("group").agg(
+    grouped = seen.withColumn("group", group).groupBy("group")
+    partial = grouped.agg(
         F.expr(f"approx_top_k_accumulate(address, {_TRACKED_ADDRESSES})").alias("sketch"),
         F.count("*").alias("total"),
     )
@@ -102,16 +102,16 @@ def heavy_addresses(seen: DataFrame, share: float) -> DataFrame:
         F.sum("total").alias("total"),
     )
     leaders = F.expr(f"approx_top_k_estimate(sketch, {2 * math.ceil(1 / share)})")
-    return (
-        merged.select(F.inline(leaders).alias("address", "occurrences"), "total")
-        .where(F.col("occurrences") >= share * F.col("total"))
-    )
+    counts = merged.select(F.inline(leaders).alias("address", "occurrences"), "total")
+    return counts.where(F.col("occurrences") >= share * F.col("total"))
 
 
-def approx_heavy_addresses(spark: SparkSession, data_dir: str, *, share: float = 0.0045) -> DataFrame:
+def approx_heavy_addresses(
+    spark: SparkSession, data_dir: str, *, share: float = 0.0045
+) -> DataFrame:
     """Find the few addresses that dominate the logs, in bounded memory.
 
-    With the default share, the sketch's error allows no miss at 0.5% and no false report below 0.4%.
+    With the default share, no address with 0.5% is missed and none below 0.4% is reported.
     """
     ledger = Ledger(spark, data_dir)
     return heavy_addresses(sightings(ledger.transactions, ledger.transfers), share)

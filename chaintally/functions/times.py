@@ -80,9 +80,18 @@ class Period:
         inside = F.col(timestamp) < instant(self.end)
         return inside if self.start is None else (F.col(timestamp) >= instant(self.start)) & inside
 
+    def contains_date(self, day: str = "block_date") -> Column:
+        """Whether the date in a column is one of this period's days."""
+        inside = F.col(day) < self.end
+        return inside if self.start is None else (F.col(day) >= self.start) & inside
+
     def of(self, log: DataFrame) -> DataFrame:
-        """The rows of a log whose block lies in this period."""
-        return log.where(self.contains())
+        """The rows of a log whose block lies in this period.
+
+        If the log is partitioned by the UTC ``block_date``, other days' files are never opened.
+        """
+        rows = log.where(self.contains())
+        return rows.where(self.contains_date()) if "block_date" in log.columns else rows
 
 
 def daily_periods(first: date, last: date) -> list[Period]:

@@ -1,62 +1,79 @@
-"""PageRank of addresses."""
+"""PageRank of addresses.
+
+Whatever is spread evenly over all addresses, by damping and by those who pay nobody, passes through
+one extra node, the *pool*. An iteration is then one join and one sum, and needs no total from the
+iteration before, so that several can run as one Spark query.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintally.graph.edges import ENDS, payment_edges, with_node_columns
-from chaintally.operators.skew import ReusedRows, SkewedRows
+from chaintally.operators.skew import ReusedRows, SkewedRows, skew_join
 from chaintally.sources.ledger import Ledger
 from chaintally.sources.scratch import Scratch, materialize
 
+_POOL = -1
+_ITERATIONS_PER_SAVE = 5
+
 
 def _numbered_nodes(pairs: DataFrame) -> DataFrame:
-    """Each ``address`` with its ``out_degree`` and a ``node`` number, which is cheaper to shuffle."""
+    """Each ``address`` with its ``out_degree`` and a ``node`` number, which is cheap to shuffle."""
     ends = pairs.selectExpr("stack(2, source, 1, target, 0) AS (address, sends)")
     nodes = ends.groupBy("address").agg(F.sum("sends").alias("out_degree"))
     return nodes.withColumn("node", F.monotonically_increasing_id())
 
 
-def _next_scores(
-    scores: DataFrame, edges: SkewedRows, nodes: DataFrame, base: float, damping: float
+def _weighted_edges(
+    pairs: DataFrame, nodes: DataFrame, damping: float, even_share: float
 ) -> DataFrame:
-    shares = scores.selectExpr("node AS source", "score / out_degree AS share")
-    received = edges.join(shares).selectExpr("target AS node", "0L AS out_degree", "share")
-    return (
-        received.unionByName(nodes.selectExpr("node", "out_degree", "0D AS share"))
-        .groupBy("node")
-        .agg(F.sum("out_degree").alias("out_degree"), (base + damping * F.sum("share")).alias("score"))
+    """The ``share`` of its source's score that each edge passes on, those of the pool included."""
+    paid = with_node_columns(pairs, nodes).select(
+        F.col("source_node").alias("source"),
+        F.col("target_node").alias("target"),
+        (damping / F.col("source_out_degree")).alias("share"),
+        (F.col("target_out_degree") > 0).alias("to_sender"),
     )
+    spread = nodes.select(F.lit(_POOL), "node", F.lit(even_share), F.col("out_degree") > 0)
+    return paid.union(spread)
+
+
+def _summed_with_pool(received: DataFrame, damping: float) -> DataFrame:
+    """Add up each sender's score. The pool gets all that the senders won't pass along edges."""
+    score = F.when(F.grouping("target") == 1, 1 - damping * F.sum("part")).otherwise(F.sum("part"))
+    sums = received.rollup("target").agg(score.alias("score"))
+    return sums.select(F.coalesce("target", F.lit(_POOL)).alias("source"), "score")
+
+
+def _passed_on(edges: SkewedRows, scores: DataFrame) -> DataFrame:
+    return edges.join(scores).selectExpr("target", "share * score AS part")
 
 
 def page_rank(transactions: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each address's ``score`` on the unweighted graph of who paid whom. Scores sum to one.
 
-    An address that pays nobody spreads its score over all. Together such addresses hold whatever
-    the senders don't, so they and the edges into them are needed only in the last iteration.
+    The pool stands in for the addresses that pay nobody, so they and the edges into them are needed
+    only in the last iteration.
     """
     if iterations < 1:
         raise ValueError(f"at least one iteration is needed, got {iterations}")
     with Scratch(transactions.sparkSession) as scratch:
         pairs = scratch.save(payment_edges(transactions).select(*ENDS).distinct())
         nodes, node_count = scratch.save_measuring(_numbered_nodes(pairs), F.count("*"))
-        edges = scratch.save(
-            with_node_columns(pairs, nodes).selectExpr(
-                "source_node AS source", "target_node AS target", "target_out_degree > 0 AS to_sender"
-            )
-        )
-        senders = nodes.where("out_degree > 0").select("node", "out_degree")
         even_share = 1.0 / max(node_count, 1)
-        sent_total = F.coalesce(F.sum("score"), F.lit(0.0))
-        scores, sent = scratch.save_measuring(senders.withColumn("score", F.lit(even_share)), sent_total)
+        edges = scratch.save(_weighted_edges(pairs, nodes, damping, even_share))
+        to_senders = edges.where("to_sender").drop("to_sender")
 
-        with ReusedRows(edges.where("to_sender").select(*ENDS), ["source"]) as inner_edges:
-            for _ in range(iterations - 1):
-                base = (1 - damping * sent) * even_share
-                following = _next_scores(scores, inner_edges, senders, base, damping)
-                scores, sent = scratch.save_measuring(following, sent_total)
+        start = to_senders.where(F.col("source") == _POOL).selectExpr("target", "share AS part")
+        scores = _summed_with_pool(start, damping)
+        with ReusedRows(to_senders, ["source"]) as outgoing:
+            for done in range(1, iterations):
+                scores = _summed_with_pool(_passed_on(outgoing, scores), damping)
+                if done % _ITERATIONS_PER_SAVE == 0 or done == iterations - 1:
+                    scores = scratch.save(scores)
 
-        all_edges = SkewedRows(edges.select(*ENDS), ["source"])
-        final = _next_scores(scores, all_edges, nodes, (1 - damping * sent) * even_share, damping)
+        received = skew_join(edges, scores, "source").groupBy(F.col("target").alias("node"))
+        final = received.agg(F.sum(F.col("share") * F.col("score")).alias("score"))
         return materialize(final.join(nodes, "node").select("address", "score"))
 
 

@@ -1,5 +1,5 @@
 """Models learned from the logs with Spark ML and DataFrames.
 
-Each job trains, saves the model with its quality figures as one published version, and scores. Each
-module's scoring function also takes a saved model, so new data can be scored without training.
+Each job trains, saves the model with its quality figures as one published version, and scores. With
+``reuse_model`` it skips the training and scores the data with the version in its output folder.
 """

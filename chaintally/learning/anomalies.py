@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from chaintally.functions import amounts
 from chaintally.functions.times import utc_date
-from chaintally.learning.store import model_draft, publish_with_report
+from chaintally.learning.store import model_versions, publish_with_report
 from chaintally.operators.legs import CREDIT, known_sides
 from chaintally.operators.ordered import ranked
-from chaintally.sources.files import replace_table
+from chaintally.sources.files import read_table, replace_table
 from chaintally.sources.ledger import Ledger
 from chaintally.sources.scratch import materialize
 
@@ -38,7 +38,8 @@ def daily_flows(transactions: DataFrame, transfers: DataFrame) -> DataFrame:
         F.when(~incoming, F.col("value")).alias("value_out"),
     )
     tokens = known_sides(transfers).select("address", day, incoming.alias("token_in"))
-    return coin.unionByName(tokens, allowMissingColumns=True).groupBy("address", "block_date").agg(
+    sides = coin.unionByName(tokens, allowMissingColumns=True)
+    return sides.groupBy("address", "block_date").agg(
         amounts.to_coins(amounts.decimal_total("value_in")).alias("coins_in"),
         amounts.to_coins(amounts.decimal_total("value_out")).alias("coins_out"),
         F.count_if(F.isnull("token_in")).alias("transactions"),
@@ -72,43 +73,58 @@ def common_habits(habits: DataFrame) -> DataFrame:
     )
 
 
+def _without_own_day(days_with_habits: DataFrame) -> DataFrame:
+    sums = {f"{flow}_sum": F.expr(f"{flow}_sum - {_level(flow)}") for flow in FLOWS}
+    squares = {
+        f"{flow}_squares": F.expr(f"{flow}_squares - pow({_level(flow)}, 2)") for flow in FLOWS
+    }
+    return days_with_habits.withColumns({"days": F.col("days") - 1, **sums, **squares})
+
+
 def _excess(flow: str, common: dict[str, float]) -> Column:
-    """By how many standard deviations the day exceeds the address's *other* days."""
-    total, squares = f"({flow}_sum - {_level(flow)})", f"({flow}_squares - pow({_level(flow)}, 2))"
+    """By how many standard deviations the day exceeds the address's habits."""
     level_prior = _PRIOR_DAYS_FOR_LEVEL * common[f"{flow}_mean"]
     spread_prior = _PRIOR_DAYS_FOR_SPREAD * common[f"{flow}_variance"]
-    usual = f"({total} + {level_prior:e}) / (days - 1 + {_PRIOR_DAYS_FOR_LEVEL})"
-    scatter = f"{squares} - pow({total}, 2) / greatest(days - 1, 1)"
-    variance = f"({scatter} + {spread_prior:e}) / (days - 1 + {_PRIOR_DAYS_FOR_SPREAD})"
+    usual = f"({flow}_sum + {level_prior:e}) / (days + {_PRIOR_DAYS_FOR_LEVEL})"
+    scatter = f"{flow}_squares - pow({flow}_sum, 2) / greatest(days, 1)"
+    variance = f"({scatter} + {spread_prior:e}) / (days + {_PRIOR_DAYS_FOR_SPREAD})"
     return F.expr(f"greatest(0D, {_level(flow)} - {usual}) / sqrt({variance} + {_LEAST_VARIANCE}D)")
 
 
-def score_days(flows: DataFrame, habits: DataFrame) -> DataFrame:
-    """Add a ``score`` and the flow that adds most to it, for days that ``habits`` has seen.
+def score_days(flows: DataFrame, habits: DataFrame, *, learned_from: bool) -> DataFrame:
+    """Add a ``score`` and the flow that adds most to it.
 
-    A day is left out of its own baseline, so that a spike can't hide itself.
+    If the habits were ``learned_from`` these very days, each is left out of its own baseline, so
+    that a spike can't hide itself. An unknown address is measured against everyone's habits.
     """
+    compared = flows.join(habits, "address", "left").fillna(0, habits.columns[1:])
+    compared = _without_own_day(compared) if learned_from else compared
     common = common_habits(habits).first().asDict()
     excesses = {f"{flow}_excess": _excess(flow, common) for flow in FLOWS}
     score = F.sqrt(reduce(add, (F.pow(name, 2) for name in excesses)))
     all_excesses = F.array(*excesses)
     largest = F.array_position(all_excesses, F.array_max(all_excesses)).cast("int")
-    return flows.join(habits, "address").withColumns(excesses).select(
+    return compared.withColumns(excesses).select(
         *flows.columns,
-        (F.col("days") - 1).alias("other_days"),
-        F.round(score, 6).alias("score"),
+        F.col("days").alias("other_days"),
+        (F.rint(score * 1e6) / 1e6).alias("score"),
         F.when(score > 0, F.element_at(F.lit(list(FLOWS)), largest)).alias("unusual_flow"),
     )
 
 
 def address_anomaly_scores(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, reuse_model: bool = False, output_dir: str | None = None
 ) -> DataFrame:
     """Learn each address's usual daily flows, and rank all its days by how unusual they are."""
     ledger = Ledger(spark, data_dir)
     flows = materialize(daily_flows(ledger.transactions, ledger.transfers))
-    draft = model_draft(spark, output_dir, MODEL)
-    habits = replace_table(learn_habits(flows), draft / "habits")
-    publish_with_report(draft, common_habits(habits))
-    scored = score_days(flows, habits).withColumn("normality", -F.col("score"))
+    versions = model_versions(spark, output_dir, MODEL)
+    if reuse_model:
+        habits = read_table(versions.published() / "habits", learn_habits(flows).schema)
+    else:
+        draft = versions.draft()
+        habits = replace_table(learn_habits(flows), draft / "habits")
+        publish_with_report(draft, common_habits(habits))
+    scored = score_days(flows, habits, learned_from=not reuse_model)
+    scored = scored.withColumn("normality", -F.col("score"))
     return ranked(scored, ["normality", "address", "block_date"], "position").drop("normality")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from chaintally.defaults import FULL_RUN_DATE
 from chaintally.functions.times import Period
-from chaintally.learning.store import model_draft, publish_with_report
+from chaintally.learning.store import model_versions, publish_with_report
 from chaintally.operators.ordered import (
     Following,
     GroupSum,
@@ -29,7 +29,7 @@ from chaintally.operators.skew import skew_join
 from chaintally.sources.files import read_table, replace_table
 from chaintally.sources.folders import Folder
 from chaintally.sources.ledger import Ledger
-from chaintally.sources.scratch import Scratch
+from chaintally.sources.scratch import Scratch, materialize
 
 MODEL = "token_recommendations"
 
@@ -41,7 +41,7 @@ _LEAST_WEIGHT = 0.02
 
 @dataclass(frozen=True)
 class TokenModel:
-    """``tokens`` gives each token its ``rank`` by popularity; ``links`` joins ranks with weights."""
+    """``tokens`` gives each token its ``rank`` by popularity; ``links`` weighs pairs of ranks."""
 
     tokens: DataFrame
     links: DataFrame
@@ -86,11 +86,10 @@ def train_recommender(known: DataFrame, folder: Folder) -> TokenModel:
 
 
 def _most_popular_unknown(own: DataFrame, size: int) -> DataFrame:
-    """Each address's first ``size`` ranks that it doesn't have, read off the gaps between its own."""
-    start = own.select("address").distinct().withColumn("rank", F.lit(0))
-    gaps = in_order(
-        own.unionByName(start), ["address"], ["rank"], place=RowNumber(), following=Following("rank")
-    ).withColumn("last", F.least(F.col("following") - 1, F.col("place") - 1 + size))
+    """Each address's first ``size`` ranks that it lacks, read off the gaps between its own."""
+    marks = own.unionByName(own.select("address").distinct().withColumn("rank", F.lit(0)))
+    placed = in_order(marks, ["address"], ["rank"], place=RowNumber(), following=Following("rank"))
+    gaps = placed.withColumn("last", F.least(F.col("following") - 1, F.col("place") - 1 + size))
     unknown = F.explode(F.sequence(F.col("rank") + 1, "last"))
     return gaps.where("last > rank").select("address", unknown.alias("rank"))
 
@@ -98,7 +97,8 @@ def _most_popular_unknown(own: DataFrame, size: int) -> DataFrame:
 def _candidates(model: TokenModel, known: DataFrame, size: int, scratch: Scratch) -> DataFrame:
     """Every unknown token that can be among an address's best, with its ``score``."""
     own = scratch.save(skew_join(known, model.tokens, "token_address").select("address", "rank"))
-    linked = skew_join(own, model.links, "rank").selectExpr("address", "suggested AS rank", "weight")
+    followed = skew_join(own, model.links, "rank")
+    linked = followed.selectExpr("address", "suggested AS rank", "weight")
     popular = _most_popular_unknown(own, size)
     return (
         own.withColumn("is_known", F.lit(True))
@@ -120,7 +120,8 @@ def _named(model: TokenModel, choices: DataFrame, scratch: Scratch) -> DataFrame
 def recommend(model: TokenModel, known: DataFrame, size: int) -> DataFrame:
     """For each address in ``known``, the ``size`` best tokens that it hasn't received."""
     scratch = Scratch(known.sparkSession)
-    best = top_per_group(_candidates(model, known, size, scratch), ["address"], [F.desc("score"), "rank"], size)
+    candidates = _candidates(model, known, size, scratch)
+    best = top_per_group(candidates, ["address"], [F.desc("score"), "rank"], size)
     return _named(model, best.select("address", "position", "rank"), scratch)
 
 
@@ -132,7 +133,10 @@ def most_popular(model: TokenModel, known: DataFrame, size: int) -> DataFrame:
 
 def hit_counts(later: DataFrame, **suggestions: DataFrame) -> DataFrame:
     """Per named list of suggestions, the addresses that ``later`` received a suggested token."""
-    named = (rows.select("address", "token_address", F.lit(name).alias("method")) for name, rows in suggestions.items())
+    named = (
+        rows.select("address", "token_address", F.lit(name).alias("method"))
+        for name, rows in suggestions.items()
+    )
     hits = reduce(DataFrame.unionByName, named).join(later, ["address", "token_address"], "semi")
     return hits.select("address", "method").distinct().agg(
         *(F.count_if(F.col("method") == name).alias(name) for name in suggestions)
@@ -145,6 +149,7 @@ def token_recommendations(
     run_date: date | str = FULL_RUN_DATE,
     *,
     size: int = 5,
+    reuse_model: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Suggest tokens to every address from what it received before the run date.
@@ -153,10 +158,16 @@ def token_recommendations(
     plain popularity.
     """
     history = Period.before(run_date).contains()
-    receipts = Scratch(spark).save(first_receipts(Ledger(spark, data_dir).transfers))
+    receipts = materialize(first_receipts(Ledger(spark, data_dir).transfers))
     known, later = receipts.where(history), receipts.where(~history)
-    draft = model_draft(spark, output_dir, MODEL)
+    versions = model_versions(spark, output_dir, MODEL)
+    if reuse_model:
+        return recommend(TokenModel.load(versions.published()), known, size)
+
+    draft = versions.draft()
     model = train_recommender(known, draft)
     result = recommend(model, known, size)
-    publish_with_report(draft, hit_counts(later, hits=result, baseline_hits=most_popular(model, known, size)))
+    tested = materialize(skew_join(known, later, "address", "semi"))
+    baseline = most_popular(model, tested, size)
+    publish_with_report(draft, hit_counts(later, hits=result, baseline_hits=baseline))
     return result

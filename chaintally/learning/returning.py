@@ -6,14 +6,13 @@ from datetime import date
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintally.defaults import FULL_RUN_DATE
 from chaintally.functions.times import WEEK, Period, as_date, utc_date
-from chaintally.learning.store import model_draft, publish_with_report, save_pipeline
+from chaintally.learning.store import load_pipeline, model_versions, publish_pipeline
 from chaintally.operators.legs import DEBIT, known_sides
 from chaintally.sources.ledger import Ledger
 from chaintally.sources.scratch import materialize
@@ -21,7 +20,6 @@ from chaintally.sources.scratch import materialize
 MODEL = "address_return"
 
 _TRAINING_WEEKS = 2
-_IDENTITY = ("address", "cut_off", "returned")
 
 
 def _history_measures() -> dict[str, Column]:
@@ -43,7 +41,7 @@ def _history_measures() -> dict[str, Column]:
 
 
 def sender_features(transactions: DataFrame, cut_offs: Sequence[date]) -> DataFrame:
-    """Per ``cut_off`` and earlier sender: its history, and whether it ``returned`` within a week."""
+    """Per ``cut_off`` and earlier sender: its history, and whether it ``returned`` in a week."""
     sends = F.col("sign") == DEBIT
     days = (
         known_sides(Period.before(max(cut_offs) + WEEK).of(transactions))
@@ -58,20 +56,24 @@ def sender_features(transactions: DataFrame, cut_offs: Sequence[date]) -> DataFr
     return features.where("active_days > 0")
 
 
+def _with_vector(features: DataFrame) -> DataFrame:
+    return features.withColumn("features", array_to_vector(F.array(*_history_measures())))
+
+
 def train_return_model(features: DataFrame) -> PipelineModel:
     """Fit a logistic regression on rows of ``sender_features``."""
-    inputs = [name for name in features.columns if name not in _IDENTITY]
-    stages = [
-        VectorAssembler(inputCols=inputs, outputCol="features"),
-        LogisticRegression(probabilityCol="chances", regParam=0.002, maxIter=20),
-    ]
-    return Pipeline(stages=stages).fit(features.withColumn("label", F.col("returned").cast("double")))
+    # Add-one smoothing: with one blank example per outcome, a log without history gives even odds.
+    prior = features.sparkSession.range(0, 2, 1, 1).selectExpr("id = 1 AS returned")
+    examples = features.unionByName(prior, allowMissingColumns=True).fillna(0.0)
+    labelled = _with_vector(examples).withColumn("label", F.col("returned").cast("double"))
+    regression = LogisticRegression(probabilityCol="chances", regParam=0.002, maxIter=15)
+    return Pipeline(stages=[regression]).fit(labelled)
 
 
 def predict_returns(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Each sender's ``probability`` of returning, next to what happened."""
-    probability = 1 - vector_to_array(F.col("chances"))[0]
-    return model.transform(features).select("address", "returned", probability.alias("probability"))
+    probability = vector_to_array(F.col("chances"))[1].alias("probability")
+    return model.transform(_with_vector(features)).select("address", "returned", probability)
 
 
 def prediction_quality(predictions: DataFrame) -> DataFrame:
@@ -90,19 +92,21 @@ def address_return_prediction(
     data_dir: str,
     run_date: date | str = FULL_RUN_DATE,
     *,
+    reuse_model: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Predict which senders will send again in the week from the run date.
 
     The model learns from earlier cut-offs whose following week had ended by the run date.
     """
-    as_of = as_date(run_date)
+    as_of, transactions = as_date(run_date), Ledger(spark, data_dir).transactions
+    versions = model_versions(spark, output_dir, MODEL)
+    if reuse_model:
+        return predict_returns(load_pipeline(versions), sender_features(transactions, [as_of]))
+
     cut_offs = [as_of - weeks * WEEK for weeks in range(_TRAINING_WEEKS + 1)]
-    features = materialize(sender_features(Ledger(spark, data_dir).transactions, cut_offs))
+    features = materialize(sender_features(transactions, cut_offs))
     model = train_return_model(features.where(F.col("cut_off") < as_of))
     result = predict_returns(model, features.where(F.col("cut_off") == as_of))
-
-    draft = model_draft(spark, output_dir, MODEL)
-    save_pipeline(model, draft)
-    publish_with_report(draft, prediction_quality(result))
+    publish_pipeline(versions, model, prediction_quality(result))
     return result

@@ -2,12 +2,12 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintally.functions import amounts
-from chaintally.learning.store import model_draft, publish_with_report, save_pipeline
+from chaintally.learning.store import load_pipeline, model_versions, publish_pipeline
 from chaintally.operators.legs import DEBIT, both_sides, payments
 from chaintally.sources.ledger import Ledger
 from chaintally.sources.scratch import materialize
@@ -18,44 +18,56 @@ MEASURES = ("sent", "received", "coins_sent", "coins_received")
 
 def payment_profiles(transactions: DataFrame) -> DataFrame:
     """How often and how much each address paid and was paid."""
-    sends = F.col("sign") == DEBIT
-    return both_sides(payments(transactions)).groupBy("address").agg(
+    sends, value = F.col("sign") == DEBIT, F.col("value")
+    sides = both_sides(payments(transactions))
+    return sides.groupBy("address").agg(
         F.count_if(sends).alias("sent"),
         F.count_if(~sends).alias("received"),
-        amounts.to_coins(amounts.decimal_total(F.when(sends, F.col("value")))).alias("coins_sent"),
-        amounts.to_coins(amounts.decimal_total(F.when(~sends, F.col("value")))).alias("coins_received"),
+        amounts.to_coins(amounts.decimal_total(F.when(sends, value))).alias("coins_sent"),
+        amounts.to_coins(amounts.decimal_total(F.when(~sends, value))).alias("coins_received"),
     )
 
 
-def _with_logs(profiles: DataFrame) -> DataFrame:
+def _with_features(profiles: DataFrame) -> DataFrame:
     """The measures span many orders of magnitude, so they are compared as ln(1 + x)."""
-    return profiles.withColumns({f"log_{name}": F.log1p(name) for name in MEASURES})
+    return profiles.withColumn("features", array_to_vector(F.array(*map(F.log1p, MEASURES))))
 
 
 def train_segments(profiles: DataFrame, segments: int) -> PipelineModel:
     """Fit k-means on rows of ``payment_profiles``."""
-    stages = [
-        VectorAssembler(inputCols=[f"log_{name}" for name in MEASURES], outputCol="features"),
-        KMeans(k=segments, predictionCol="segment", maxIter=40, tol=0.02, seed=1),
-    ]
-    return Pipeline(stages=stages).fit(_with_logs(profiles))
+    k_means = KMeans(k=segments, predictionCol="segment", maxIter=40, tol=0.02, seed=1)
+    return Pipeline(stages=[k_means]).fit(_with_features(profiles))
 
 
 def assign_segments(model: PipelineModel, profiles: DataFrame) -> DataFrame:
     """Add the number of the nearest ``segment``."""
-    return model.transform(_with_logs(profiles)).select(*profiles.columns, "segment")
+    return model.transform(_with_features(profiles)).drop("features")
+
+
+def segment_summary(assigned: DataFrame) -> DataFrame:
+    """Each segment's ``size`` and mean."""
+    means = (F.avg(F.log1p(name)).alias(f"mean_log_{name}") for name in MEASURES)
+    return assigned.groupBy("segment").agg(F.count("*").alias("size"), *means)
 
 
 def address_segments(
-    spark: SparkSession, data_dir: str, *, segments: int = 8, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    segments: int = 8,
+    reuse_model: bool = False,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Learn segments from how addresses pay and are paid, and report each one's size and mean."""
-    profiles = materialize(payment_profiles(Ledger(spark, data_dir).transactions))
+    profiles = payment_profiles(Ledger(spark, data_dir).transactions)
+    versions = model_versions(spark, output_dir, MODEL)
+    if reuse_model:
+        return assign_segments(load_pipeline(versions), profiles)
+
+    profiles = materialize(profiles)
+    if profiles.isEmpty():
+        return profiles.withColumn("segment", F.lit(0))
     model = train_segments(profiles, segments)
     result = assign_segments(model, profiles)
-
-    draft = model_draft(spark, output_dir, MODEL)
-    save_pipeline(model, draft)
-    means = (F.avg(F.log1p(name)).alias(f"mean_log_{name}") for name in MEASURES)
-    publish_with_report(draft, result.groupBy("segment").agg(F.count("*").alias("size"), *means))
+    publish_pipeline(versions, model, segment_summary(result))
     return result

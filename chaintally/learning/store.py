@@ -6,35 +6,29 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from chaintally.sources.folders import Folder, output_folder
-from chaintally.sources.snapshots import MissingSnapshotError, Versions, publish_table
+from chaintally.sources.snapshots import Versions, publish_table
 
 logger = logging.getLogger(__name__)
 
 
-def model_draft(spark: SparkSession, output_dir: str | None, name: str) -> Folder:
-    """Where to write the next version of a model."""
-    return Versions(output_folder(spark, output_dir) / "models" / name).draft()
+def model_versions(spark: SparkSession, output_dir: str | None, name: str) -> Versions:
+    """The versions of one model, below ``<output>/models/<name>``."""
+    return Versions(output_folder(spark, output_dir) / "models" / name)
 
 
-def published_model(spark: SparkSession, output_dir: str, name: str) -> Folder:
-    """The folder of a model's current version."""
-    folder = Versions(output_folder(spark, output_dir) / "models" / name).current()
-    if folder is None:
-        raise MissingSnapshotError(f"no {name} model is published in {output_dir}")
-    return folder
+def publish_with_report(draft: Folder, report: DataFrame) -> None:
+    """Store and log a report of a few rows, and publish the draft."""
+    for row in publish_table(report, draft, "report").collect():
+        logger.info("%s: %s", draft.path, row.asDict())
 
 
-def save_pipeline(model: PipelineModel, draft: Folder) -> None:
-    """Write a fitted Spark ML model into a draft."""
+def publish_pipeline(versions: Versions, model: PipelineModel, report: DataFrame) -> None:
+    """Publish a fitted Spark ML model and its report as the next version."""
+    draft = versions.draft()
     model.write().overwrite().save((draft / "model").path)
+    publish_with_report(draft, report)
 
 
-def load_pipeline(spark: SparkSession, output_dir: str, name: str) -> PipelineModel:
+def load_pipeline(versions: Versions) -> PipelineModel:
     """The current version of a fitted Spark ML model."""
-    return PipelineModel.load((published_model(spark, output_dir, name) / "model").path)
-
-
-def publish_with_report(draft: Folder, report: DataFrame) -> None:
-    """Store and log a report of a few rows, and publish the draft."""
-    for row in publish_table(report, draft, "report").collect():
-        logger.info("%s: %s", draft.path, row.asDict())
+    return PipelineModel.load((versions.published() / "model").path)

@@ -2,13 +2,12 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import CountVectorizer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintally.functions.addresses import is_zero_address
-from chaintally.learning.store import model_draft, publish_with_report, save_pipeline
+from chaintally.learning.store import load_pipeline, model_versions, publish_pipeline
 from chaintally.operators.registry import FUNGIBLE_FLAG, NFT_FLAG
 from chaintally.sources.ledger import Ledger
 from chaintally.sources.scratch import materialize
@@ -16,53 +15,85 @@ from chaintally.sources.scratch import materialize
 MODEL = "token_standards"
 LABELS = ["other", "fungible", "nft"]
 
-# The functions of the token standards are among the commonest selectors.
-_SELECTORS = 256
+# The functions of the token standards are among the commonest traits.
+_VOCABULARY_SIZE = 512
 
 
-def contract_features(contracts: DataFrame, transfers: DataFrame) -> DataFrame:
-    """Per address: its ``label`` if the registry has one, its ``selectors`` and its ``usage``.
-
-    Usage tells the kinds apart where the code doesn't, as with proxies: amounts are long and end
-    in zeros, whereas ids are short and come in lists.
-    """
-    label = (
+def _label() -> Column:
+    """Aggregate over an address's listings: its kind, or null if no flag is set either way."""
+    return (
         F.when(F.bool_or(NFT_FLAG), "nft")
         .when(F.bool_or(FUNGIBLE_FLAG), "fungible")
         .when(F.count(F.coalesce(NFT_FLAG, FUNGIBLE_FLAG)) > 0, "other")
     )
-    selectors = F.array_compact(F.coalesce("function_sighashes", F.array()))
-    fullest = F.max(F.struct(F.size(selectors), selectors.alias("selectors")))
-    listed = contracts.groupBy("address").agg(label.alias("label"), fullest["selectors"].alias("selectors"))
 
+
+def _usage() -> Column:
+    """Aggregate over a token's transfers: words for what some or most of them look like.
+
+    Usage tells the kinds apart where the code doesn't, as with proxies: amounts are long and end
+    in zeros, whereas ids are short and come in lists.
+    """
     value = F.trim("value")
-    shares = (value.contains(" "), value.endswith("000"), F.length(value) > 10, is_zero_address("from_address"))
-    measures = [F.lit(1.0), F.log(F.count("*"))]
-    measures += [F.count_if(test) / F.count("*") for test in shares]
-    used = transfers.groupBy(F.col("token_address").alias("address")).agg(F.array(*measures).alias("usage"))
-    unused = F.array_repeat(F.lit(0.0), len(measures))
-    return listed.join(used, "address", "left").withColumn("usage", array_to_vector(F.coalesce("usage", unused)))
+    looks = {
+        "lists": value.contains(" "),
+        "round": value.endswith("000"),
+        "long": F.length(value) > 10,
+        "short": F.length(value) < 6,
+        "mints": is_zero_address("from_address"),
+    }
+    some = (F.when(F.bool_or(test), f"some {name}") for name, test in looks.items())
+    most = (
+        F.when(2 * F.count_if(test) > F.count("*"), f"mostly {name}")
+        for name, test in looks.items()
+    )
+    return F.array(F.lit("transferred"), *some, *most)
+
+
+def contract_traits(contracts: DataFrame, transfers: DataFrame) -> DataFrame:
+    """Per address: its ``label`` if the registry has one, and the ``traits`` of its code and use.
+
+    Of several listings, the one that names the most functions stands for the code.
+    """
+    selectors = F.coalesce("function_sighashes", F.array())
+    fullest = F.max(F.struct(F.size(selectors), selectors.alias("selectors")))["selectors"]
+    listed = contracts.groupBy("address").agg(_label().alias("label"), fullest.alias("selectors"))
+    used = transfers.groupBy(F.col("token_address").alias("address")).agg(_usage().alias("usage"))
+    traits = F.array_compact(F.concat("selectors", F.coalesce("usage", F.array())))
+    return listed.join(used, "address", "left").select("address", "label", traits.alias("traits"))
 
 
 def train_classifier(labelled: DataFrame) -> PipelineModel:
-    """Fit a multinomial logistic regression on rows of ``contract_features`` that have a label."""
+    """Fit a multinomial logistic regression on rows of ``contract_traits`` that have a label."""
+    # Add-one smoothing: a kind that the registry doesn't list yet is unlikely, not impossible.
+    prior = labelled.sparkSession.range(0, 1, 1, 1).select(
+        F.explode(F.lit(LABELS)).alias("label"), F.lit(["prior"]).alias("traits")
+    )
+    examples = labelled.select(*prior.columns).unionByName(prior)
     stages = [
-        CountVectorizer(inputCol="selectors", outputCol="code", vocabSize=_SELECTORS, binary=True),
-        VectorAssembler(inputCols=["code", "usage"], outputCol="features"),
-        LogisticRegression(labelCol="target", family="multinomial", regParam=0.001, standardization=False, maxIter=20),
+        CountVectorizer(
+            inputCol="traits", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True
+        ),
+        LogisticRegression(
+            labelCol="target",
+            family="multinomial",
+            regParam=0.001,
+            standardization=False,
+            maxIter=15,
+        ),
     ]
     target = F.array_position(F.lit(LABELS), F.col("label")) - 1
-    return Pipeline(stages=stages).fit(labelled.withColumn("target", target))
+    return Pipeline(stages=stages).fit(examples.withColumn("target", target))
 
 
-def classify(model: PipelineModel, features: DataFrame) -> DataFrame:
-    """Add the ``predicted`` label."""
-    predicted = F.get(F.lit(LABELS), F.col("prediction").cast("int"))
-    return model.transform(features).select(*features.columns, predicted.alias("predicted"))
+def classify(model: PipelineModel, contracts: DataFrame) -> DataFrame:
+    """Replace the ``traits`` by the ``predicted`` label."""
+    predicted = F.get(F.lit(LABELS), F.col("prediction").cast("int")).alias("predicted")
+    return model.transform(contracts).select(*contracts.columns, predicted).drop("traits")
 
 
 def token_standard_classifier(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, reuse_model: bool = False, output_dir: str | None = None
 ) -> DataFrame:
     """Learn from flagged contracts whether a contract is 'fungible', 'nft' or 'other'.
 
@@ -70,13 +101,15 @@ def token_standard_classifier(
     """
     ledger = Ledger(spark, data_dir)
     held_out = F.substring("address", -1, 1).isin("0", "1", "2", "3")
-    features = materialize(contract_features(ledger.contracts, ledger.transfers))
-    model = train_classifier(features.where(F.col("label").isNotNull() & ~held_out))
-    result = classify(model, features).select("address", "label", held_out.alias("held_out"), "predicted")
-
-    draft = model_draft(spark, output_dir, MODEL)
-    save_pipeline(model, draft)
-    tested = result.where("held_out AND label IS NOT NULL")
+    contracts = contract_traits(ledger.contracts, ledger.transfers).withColumn("held_out", held_out)
+    versions = model_versions(spark, output_dir, MODEL)
+    if reuse_model:
+        return classify(load_pipeline(versions), contracts)
+
+    contracts = materialize(contracts)
+    model = train_classifier(contracts.where("label IS NOT NULL AND NOT held_out"))
+    result = classify(model, contracts)
+    tested = result.where("label IS NOT NULL AND held_out")
     report = tested.selectExpr("count(*) AS held_out", "avg(int(label != predicted)) AS error")
-    publish_with_report(draft, report)
+    publish_pipeline(versions, model, report)
     return result

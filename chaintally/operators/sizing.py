@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 
 def _byte_setting(spark: SparkSession, key: str) -> int:
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(key).strip().lower()).groups()
+    setting = spark.conf.get(key).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return int(number) * 1024 ** " kmgtp".index(unit or " ")
 
 
@@ -22,6 +23,12 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def prefiltered(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Only the rows whose key is in ``wanted``, if that is small enough to broadcast; else all."""
+    keys = wanted.select(key)
+    return rows.join(F.broadcast(keys), key, "semi") if is_small(keys) else rows
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session shuffles into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

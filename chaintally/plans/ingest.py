@@ -12,37 +12,47 @@ from chaintally.functions.times import Period, instant, utc_date
 from chaintally.operators.deliveries import distinct_transactions
 from chaintally.operators.validation import clean_transfers, fault_counts, faulty_transfers
 from chaintally.session import run_together
-from chaintally.sources.day_table import DayTable
-from chaintally.sources.files import replace_table
+from chaintally.sources.files import read_table, replace_table
 from chaintally.sources.folders import Folder, output_folder
 from chaintally.sources.ledger import Ledger
+from chaintally.sources.schemas import TABLE_SCHEMAS
 from chaintally.sources.snapshots import Versions, publish_table
 
 logger = logging.getLogger(__name__)
 
+_STORED_COLUMNS = (
+    "transaction_hash",
+    "block_date",
+    "block_timestamp",
+    "from_address",
+    "to_address",
+    "value",
+    "loaded_at",
+)
+
 
 class FaultyTransfersError(ValueError):
     """Strict validation found transfers that fail a check."""
 
 
-def load_delivery(delivery: DataFrame, folder: Folder) -> DayTable:
+def stored_transactions(folder: Folder) -> DataFrame:
+    """The table that ``load_delivery`` fills. A filter on ``block_date`` reads only those days."""
+    schema = f"{TABLE_SCHEMAS['native_transactions']}, block_date date"
+    return read_table(folder, schema).select(*_STORED_COLUMNS)
+
+
+def load_delivery(delivery: DataFrame, folder: Folder) -> None:
     """Add the transactions that the day-partitioned table in ``folder`` doesn't hold yet.
 
     Stored rows are never rewritten, so a repeated or half-finished load is harmless. The hashes of
     all days are checked, since a transaction that comes again may name another block.
     """
-    arrived = distinct_transactions(delivery).select(
-        "transaction_hash",
-        utc_date().alias("block_date"),
-        "block_timestamp",
-        "from_address",
-        "to_address",
-        "value",
-        "loaded_at",
-    )
-    table = DayTable(folder, arrived.schema, "block_date")
-    table.append(arrived.join(table.read(), "transaction_hash", "anti"))
-    return table
+    dated = delivery.withColumn("block_date", utc_date()).select(*_STORED_COLUMNS)
+    arrived = distinct_transactions(dated)
+    if folder.exists():
+        arrived = arrived.join(stored_transactions(folder), "transaction_hash", "anti")
+    # Few files per day; unlike a repartition, a rebalance spreads a large day over many tasks.
+    arrived.hint("rebalance", "block_date").write.parquet(folder.path, "append", "block_date")
 
 
 def transaction_ingest_upsert(
@@ -64,9 +74,9 @@ def transaction_ingest_upsert(
     during = log.where(period.contains("loaded_at"))
     after = log.where(F.col("loaded_at") >= instant(period.end))
     folder = output_folder(spark, output_dir) / "transactions"
-    for delivery in (before, during, during):
+    for delivery in (before, during, during, after):
         load_delivery(delivery, folder)
-    return load_delivery(after, folder).read()
+    return stored_transactions(folder)
 
 
 def transfer_quarantine(
@@ -83,10 +93,11 @@ def transfer_quarantine(
 
     clean = clean_transfers(ledger.transfers, ledger.contracts)
     draft = Versions(output_folder(spark, output_dir) / "validated_transfers").draft()
-    quarantine, _ = run_together(
-        spark,
-        [partial(replace_table, faulty, draft / "quarantine"), partial(replace_table, clean, draft / "clean")],
-    )
+    writes = [
+        partial(replace_table, faulty, draft / "quarantine"),
+        partial(replace_table, clean, draft / "clean"),
+    ]
+    quarantine, _ = run_together(spark, writes)
     counts = publish_table(fault_counts(quarantine), draft, "fault_counts")
     logger.info("transfers per fault: %s", dict(counts.collect()))
     return quarantine.select("transaction_hash", "log_index", "token_address", "value", "faults")

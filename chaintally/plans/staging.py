@@ -80,11 +80,15 @@ def _aggregate_feed(
     draft = Versions(output_folder(spark, output_dir) / f"{asset.name}_from_records").draft()
     with Scratch(spark) as scratch:
         handover = scratch.new_folder()
-        run_together(
-            spark,
-            [partial(write_csv, result, handover), partial(replace_table, rejected, draft / QUARANTINE)],
-        )
-        table = publish_table(read_csv(handover, result.columns), draft, "snapshot")
+        writes = [
+            partial(write_csv, result, handover),
+            partial(replace_table, rejected, draft / QUARANTINE),
+        ]
+        run_together(spark, writes)
+        # CSV turns empty text into null. Keys are never null, so there it can be turned back.
+        keys = [name for name in result.columns if name in asset.keys]
+        loaded = read_csv(handover, result.columns).fillna("", keys)
+        table = publish_table(loaded, draft, "snapshot")
     log_preview(table, f"{asset.name} snapshot from records")
     return table
 

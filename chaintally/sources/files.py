@@ -1,7 +1,7 @@
 """Parquet tables, and the CSV and JSON files exchanged with a warehouse."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +39,15 @@ def read_table(folder: Folder, schema: StructType | str) -> DataFrame:
     return folder.spark.read.schema(schema).parquet(folder.path)
 
 
+def read_parts(table: Folder, parts: Iterable[Folder], schema: StructType) -> DataFrame:
+    """Open some subfolders of a Parquet table, without listing the others."""
+    paths = [part.path for part in parts]
+    if not paths:
+        return empty_table(table.spark, schema)
+    reader = table.spark.read.schema(schema).option("basePath", table.path)
+    return reader.parquet(*paths).select(*schema.names)
+
+
 def replace_table(rows: DataFrame, folder: Folder) -> DataFrame:
     """Create a Parquet table or replace its rows, and return the stored table."""
     rows.write.mode("overwrite").parquet(folder.path)

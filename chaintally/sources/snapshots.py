@@ -30,10 +30,16 @@ class Versions:
         numbers = sorted(map(int, self._folder.suffixes("version=")), reverse=True)
         return next((number for number in numbers if self._version(number).is_published()), 0)
 
-    def current(self) -> Folder | None:
-        """The newest published version, if there is one."""
+    def has_published(self) -> bool:
+        """Whether any version is published."""
+        return self._newest() > 0
+
+    def published(self) -> Folder:
+        """The newest published version."""
         newest = self._newest()
-        return self._version(newest) if newest else None
+        if not newest:
+            raise MissingSnapshotError(f"nothing is published in {self._folder.path}")
+        return self._version(newest)
 
     def draft(self) -> Folder:
         """Where to write the next version."""
@@ -51,7 +57,7 @@ class SnapshotStore:
 
     def has(self, as_of: date) -> bool:
         """Whether the snapshot of this date is published."""
-        return self._versions(as_of).current() is not None
+        return self._versions(as_of).has_published()
 
     def dates(self) -> list[date]:
         """The dates of all published snapshots, oldest first."""
@@ -67,10 +73,7 @@ class SnapshotStore:
 
     def published(self, as_of: date) -> Folder:
         """The folder that holds the tables of a published snapshot."""
-        folder = self._versions(as_of).current()
-        if folder is None:
-            raise MissingSnapshotError(f"no snapshot of {as_of} is published in {self._folder.path}")
-        return folder
+        return self._versions(as_of).published()
 
     def draft(self, as_of: date) -> Folder:
         """Where to write the next version of this date's snapshot."""

@@ -3,6 +3,6 @@
 Each job reads what has landed, in several micro-batches, and stops. Run it again with the same
 output folder and it goes on from its checkpoint. Rows can be days late and still count, so no job
 sets a watermark. Where the state is no larger than the result it lives in Spark's state store;
-where it would be as large as the log it lives in day-partitioned tables, of which a batch reads
-only the days it touches.
+where it would be as large as the log it lives in Parquet tables, of which a batch reads only the
+days it touches.
 """

@@ -8,51 +8,61 @@ from pyspark.sql import functions as F
 
 from chaintally.functions import amounts
 from chaintally.functions.addresses import is_zero_address
-from chaintally.functions.times import days_around, micros, slot_number, utc_date
-from chaintally.operators.skew import skew_join
-from chaintally.sources.day_table import BatchedDayTable, days_in
+from chaintally.functions.times import DAY, days_around, instant, micros, slot_number, utc_date
+from chaintally.operators.sizing import prefiltered
 from chaintally.streaming.runner import StreamJob
-from chaintally.streaming.sinks import UpsertTable
+from chaintally.streaming.sinks import DatedTable, UpsertTable, days_in
 
 WINDOW_LENGTH = timedelta(hours=24)
 WINDOW_SLIDE = timedelta(hours=6)
 WINDOW_KEYS = ("token_address", "window_start")
 
 SESSION_GAP = timedelta(minutes=30)
-SESSION_KEYS = ("address", "first_at", "last_at")
+# Full copies of the table are sorted by these, so a batch can skip the sessions that ended long ago.
+SESSION_KEYS = ("last_at", "first_at", "address")
 
 
-def slot_counts(transfers: DataFrame) -> DataFrame:
+def slot_counts(transfers: DataFrame, batch_id: int) -> DataFrame:
     """Transfers and mints per token, receiver and slide-long slot: what all windows are made of."""
-    return transfers.groupBy(
-        "token_address",
-        "to_address",
-        slot_number("block_timestamp", WINDOW_SLIDE).alias("slot"),
-        utc_date().alias("block_date"),
-    ).agg(F.count("*").alias("transfers"), F.count_if(is_zero_address("from_address")).alias("mints"))
+    slot = slot_number("block_timestamp", WINDOW_SLIDE).alias("slot")
+    day = utc_date().alias("block_date")
+    return transfers.groupBy("token_address", "to_address", slot, day).agg(
+        F.count("*").alias("transfers"),
+        F.count_if(is_zero_address("from_address")).alias("mints"),
+        F.lit(batch_id).cast("bigint").alias("batch_id"),
+    )
 
 
 def window_counts(slots: DataFrame, batch_id: int) -> DataFrame:
-    """The figures of every window that has a slot from the given batch."""
+    """The figures of every window that has a slot from the given batch.
+
+    A window counts each receiver at the first slot in which it sees it. That is known from the
+    receiver's previous slot, so receivers needn't be shuffled once for each of their windows.
+    """
+    own_slots = Window.partitionBy("token_address", "to_address").orderBy("slot")
     first_slots = F.sequence(F.col("slot") - WINDOW_LENGTH // WINDOW_SLIDE + 1, "slot")
     start = F.timestamp_micros(F.col("first_slot") * micros(WINDOW_SLIDE))
+    first_sighting = F.expr("to_address IS NOT NULL AND (previous >= first_slot) IS NOT TRUE")
     return (
-        slots.withColumn("first_slot", F.explode(first_slots))
+        slots.withColumn("previous", F.lag("slot").over(own_slots))
+        .withColumn("first_slot", F.explode(first_slots))
         .groupBy("token_address", start.alias("window_start"))
         .agg(
             F.sum("transfers").alias("transfers"),
             F.sum("mints").alias("mints"),
-            F.count_distinct("to_address").alias("receivers"),
-            F.max("batch").alias("batch"),
+            F.count_if(first_sighting).alias("receivers"),
+            F.max("batch_id").alias("batch_id"),
         )
-        .where(F.col("batch") == batch_id)
-        .drop("batch")
+        .where(F.col("batch_id") == batch_id)
+        .drop("batch_id")
     )
 
 
-def _update_windows(slots: BatchedDayTable, windows: UpsertTable, batch: DataFrame, batch_id: int) -> None:
-    slots.write_batch(slot_counts(batch), batch_id)
-    days = days_in(batch.select(utc_date().alias("block_date")), "block_date")
+def _update_windows(
+    slots: DatedTable, windows: UpsertTable, batch: DataFrame, batch_id: int
+) -> None:
+    days = days_in(batch, utc_date())
+    slots.append(slot_counts(batch, batch_id), batch_id, days)
     nearby = slots.read(days_around(days, WINDOW_LENGTH))
     windows.upsert(window_counts(nearby, batch_id), batch_id)
 
@@ -62,11 +72,12 @@ def stream_token_activity(
 ) -> DataFrame:
     """Trending tokens: transfers, mints and exact distinct receivers per moving 24-hour window."""
     job = StreamJob(spark, data_dir, output_dir, "token_activity")
-    transfers = job.source("token_transfers").select(
-        "token_address", "from_address", "to_address", "block_timestamp"
+    transfers = job.source(
+        "token_transfers", "token_address", "from_address", "to_address", "block_timestamp"
     )
-    slots = BatchedDayTable(job.folder / "slots", slot_counts(transfers).schema, "block_date")
-    windows = UpsertTable(job.folder / "table", window_counts(slots.read([]), 0).schema, WINDOW_KEYS)
+    slots = DatedTable(job.folder / "slots", slot_counts(transfers, 0).schema, "block_date")
+    schema = window_counts(slots.read(days=[]), 0).schema
+    windows = UpsertTable(job.folder / "table", schema, WINDOW_KEYS)
     job.run(transfers, partial(_update_windows, slots, windows))
     return windows.read()
 
@@ -83,39 +94,51 @@ def session_pieces(transactions: DataFrame) -> DataFrame:
     return pieces.drop("slot")
 
 
-def merge_sessions(pieces: DataFrame) -> DataFrame:
-    """Unite pieces that overlap or lie within the gap. A sender has at most a few per hour."""
-    in_time = Window.partitionBy("address").orderBy("first_at", "last_at")
+def _numbered_by_session(pieces: DataFrame) -> DataFrame:
+    """Give one ``session`` number to pieces that overlap or lie within the gap.
+
+    However busy a sender is, it has at most a few pieces per hour.
+    """
+    in_time = Window.partitionBy("address").orderBy("first_at", "last_at", "stored")
     reach = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    begins = F.unix_micros("first_at") - F.unix_micros(reach) > micros(SESSION_GAP)
+    number = F.count_if("begins").over(in_time.rowsBetween(Window.unboundedPreceding, 0))
+    return pieces.withColumn("begins", begins).withColumn("session", number)
+
+
+def session_changes(pieces: DataFrame, stored: DataFrame) -> DataFrame:
+    """The sessions that new pieces begin, extend or join, and the stored ones these ``replaced``."""
+    span = F.struct("first_at", "last_at")
+    both = pieces.withColumn("stored", F.lit(False)).unionByName(
+        stored.withColumn("stored", F.lit(True))
+    )
     return (
-        pieces.withColumn("begins", F.unix_micros("first_at") - F.unix_micros(reach) > micros(SESSION_GAP))
-        .withColumn("session", F.count_if("begins").over(so_far))
+        _numbered_by_session(both)
         .groupBy("address", "session")
         .agg(
             F.min("first_at").alias("first_at"),
             F.max("last_at").alias("last_at"),
             F.sum("transactions").alias("transactions"),
             F.sum("value_sent").alias("value_sent"),
+            F.collect_list(F.when(F.col("stored"), span)).alias("old_spans"),
+            F.bool_and("stored").alias("unchanged"),
         )
-        .drop("session")
+        .where("NOT unchanged")
+        .select("*", F.posexplode(F.array_prepend("old_spans", span)).alias("index", "span"))
+        .selectExpr("address", "span.*", "transactions", "value_sent", "index > 0 AS replaced")
     )
 
 
 def _update_sessions(sessions: UpsertTable, batch: DataFrame, batch_id: int) -> None:
-    """Replace the stored sessions that the batch can touch by their union with its pieces."""
-    pieces = session_pieces(batch)
-    at = F.unix_micros("block_timestamp")
-    earliest, latest = batch.select(F.min(at) - micros(SESSION_GAP), F.max(at) + micros(SESSION_GAP)).first()
+    days = days_in(batch, utc_date())
+    if not days:
+        return
     nearby = sessions.read(before=batch_id).where(
-        (F.col("last_at") >= F.timestamp_micros(F.lit(earliest).cast("bigint")))
-        & (F.col("first_at") <= F.timestamp_micros(F.lit(latest).cast("bigint")))
-    )
-    touched = nearby.join(pieces, "address", "semi")
-    merged = merge_sessions(pieces.unionByName(touched))
-    changes = merged.withColumn("replaced", F.lit(False)).unionByName(
-        touched.withColumn("replaced", F.lit(True))
+        (F.col("last_at") >= instant(min(days)) - SESSION_GAP)
+        & (F.col("first_at") <= instant(max(days) + DAY) + SESSION_GAP)
     )
+    senders = batch.select(F.col("from_address").alias("address"))
+    changes = session_changes(session_pieces(batch), prefiltered(nearby, senders, "address"))
     sessions.upsert(changes, batch_id, remove=F.col("replaced"))
 
 
@@ -124,8 +147,8 @@ def stream_sender_sessions(
 ) -> DataFrame:
     """Group each sender's transactions into bursts with pauses of at most 30 minutes."""
     job = StreamJob(spark, data_dir, output_dir, "sender_sessions")
-    sent = job.source("native_transactions").where("from_address IS NOT NULL")
-    sent = sent.select("from_address", "value", "block_timestamp")
+    transactions = job.source("native_transactions", "from_address", "value", "block_timestamp")
+    sent = transactions.where("from_address IS NOT NULL")
     sessions = UpsertTable(job.folder / "table", session_pieces(sent).schema, SESSION_KEYS)
     job.run(sent, partial(_update_sessions, sessions))
     return sessions.read()

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from chaintally.functions.times import days_around, micros, utc_date
 from chaintally.operators.records import ACCEPTED, decode_records
+from chaintally.operators.sizing import prefiltered
 from chaintally.operators.skew import skew_join
-from chaintally.sources.day_table import BatchedDayTable, DayTable, days_in
 from chaintally.streaming.runner import StreamJob
-from chaintally.streaming.sinks import AppendTable
+from chaintally.streaming.sinks import AppendTable, DatedTable, days_in
 
 EVENT_COLUMNS = (
     "transaction_hash",
@@ -27,10 +27,18 @@ EVENT_COLUMNS = (
 MATCH_DISTANCE = timedelta(hours=24)
 
 
-def _append_new_events(table: DayTable, batch: DataFrame, _batch_id: int) -> None:
+def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct rows that aren't in ``seen``. Copies are merged before the only shuffle."""
+    both = rows.withColumn("seen", F.lit(False)).unionByName(seen.withColumn("seen", F.lit(True)))
+    marked = both.groupBy(*rows.columns).agg(F.bool_or("seen").alias("seen"))
+    return marked.where("NOT seen").drop("seen")
+
+
+def _append_new_events(table: DatedTable, batch: DataFrame, batch_id: int) -> None:
     """A repeat has its event's block date, so only the batch's own days are searched."""
-    stored = table.read(days_in(batch, "block_date"))
-    table.append(batch.subtract(stored))
+    days = days_in(batch, "block_date")
+    stored = prefiltered(table.read(days, before=batch_id), batch, "transaction_hash")
+    table.append(unseen_rows(batch, stored), batch_id, days)
 
 
 def stream_transfer_dedup(
@@ -38,50 +46,52 @@ def stream_transfer_dedup(
 ) -> DataFrame:
     """Turn the at-least-once stream of token transfers into a table with each event once."""
     job = StreamJob(spark, data_dir, output_dir, "transfer_events")
-    events = job.source("token_transfers").select(*EVENT_COLUMNS, utc_date().alias("block_date"))
-    table = DayTable(job.folder / "table", events.schema, "block_date")
+    events = job.source("token_transfers", *EVENT_COLUMNS).withColumn("block_date", utc_date())
+    table = DatedTable(job.folder / "table", events.schema, "block_date")
     job.run(events, partial(_append_new_events, table))
     return table.read().drop("block_date")
 
 
-def _matches(arrivals: DataFrame, batch_id: int) -> DataFrame:
-    """The pairs of a transfer and its transaction that the given batch completes."""
-    transfers = arrivals.where("is_transfer").select(
-        "transaction_hash", "log_index", "token_address", "loaded_at", "batch"
-    )
-    transactions = arrivals.where("NOT is_transfer").selectExpr(
-        "transaction_hash", "initiator", "coin_paid", "loaded_at AS other_at", "batch AS other_batch"
+def _matches(with_transfers: DataFrame, with_transactions: DataFrame) -> DataFrame:
+    """Pair the transfers among some arrivals with their transactions among others."""
+    transfers = with_transfers.where("is_transfer").select(
+        "transaction_hash", "log_index", "token_address", "loaded_at"
     )
-    distance = F.abs(F.unix_micros("loaded_at") - F.unix_micros("other_at"))
-    return (
-        skew_join(transfers, transactions, "transaction_hash")
-        .where((F.greatest("batch", "other_batch") == batch_id) & (distance <= micros(MATCH_DISTANCE)))
-        .select("transaction_hash", "log_index", "token_address", "initiator", "coin_paid")
+    transactions = with_transactions.where("NOT is_transfer").selectExpr(
+        "transaction_hash", "from_address AS initiator", "value AS coin_paid", "loaded_at AS seen_at"
     )
+    distance = F.abs(F.unix_micros("loaded_at") - F.unix_micros("seen_at"))
+    pairs = skew_join(transfers, transactions, "transaction_hash")
+    return pairs.where(distance <= micros(MATCH_DISTANCE)).drop("loaded_at", "seen_at")
 
 
-def _append_matches(waiting: BatchedDayTable, pairs: AppendTable, batch: DataFrame, batch_id: int) -> None:
-    waiting.write_batch(batch, batch_id)
-    nearby = waiting.read(days_around(days_in(batch, "loaded_on"), MATCH_DISTANCE))
-    pairs.append(_matches(skew_join(nearby, batch, "transaction_hash", "semi"), batch_id), batch_id)
+def _append_matches(
+    waiting: DatedTable, pairs: AppendTable, batch: DataFrame, batch_id: int
+) -> None:
+    """A pair is written by the batch that brings the later of its two rows."""
+    days = days_in(batch, "loaded_on")
+    waiting.append(batch, batch_id, days)
+    earlier = waiting.read(days_around(days, MATCH_DISTANCE), before=batch_id)
+    of_new_transfers = _matches(batch, earlier.unionByName(batch))
+    pairs.append(of_new_transfers.unionByName(_matches(earlier, batch)), batch_id)
 
 
 def stream_transfer_initiators(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Match each token transfer with its transaction, whichever arrives first, to learn its sender."""
+    """Match each token transfer with its transaction, whichever comes first, to learn who sent it."""
     job = StreamJob(spark, data_dir, output_dir, "transfer_initiators")
-    transfers = job.source("token_transfers").selectExpr(
-        "transaction_hash", "loaded_at", "true AS is_transfer", "log_index", "token_address"
-    )
-    transactions = job.source("native_transactions").selectExpr(
-        "transaction_hash", "loaded_at", "false AS is_transfer", "from_address AS initiator", "value AS coin_paid"
-    )
-    arrivals = transfers.unionByName(transactions, allowMissingColumns=True).withColumn(
-        "loaded_on", utc_date("loaded_at")
+    shared = ("transaction_hash", "loaded_at")
+    transfers = job.source("token_transfers", *shared, "log_index", "token_address")
+    transactions = job.source("native_transactions", *shared, "from_address", "value")
+    arrivals = (
+        transfers.withColumn("is_transfer", F.lit(True))
+        .unionByName(transactions.withColumn("is_transfer", F.lit(False)), allowMissingColumns=True)
+        .withColumn("loaded_on", utc_date("loaded_at"))
     )
-    waiting = BatchedDayTable(job.folder / "arrivals", arrivals.schema, "loaded_on")
-    pairs = AppendTable(job.folder / "table", _matches(waiting.read([]), 0).schema)
+    waiting = DatedTable(job.folder / "arrivals", arrivals.schema, "loaded_on")
+    nothing = waiting.read(days=[])
+    pairs = AppendTable(job.folder / "table", _matches(nothing, nothing).schema)
     job.run(arrivals, partial(_append_matches, waiting, pairs))
     return pairs.read()
 
@@ -89,9 +99,10 @@ def stream_transfer_initiators(
 def stream_staged_json_ingest(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Decode exported JSON records into a table by feed; the rest go, raw, to a dead-letter table."""
+    """Decode exported JSON records into a table by feed, and keep the rest as raw dead letters."""
     job = StreamJob(spark, data_dir, output_dir, "ingested_records")
-    records = decode_records(job.source("staged_records", arrival="record_id"))
+    raw = job.source("staged_records", "record_id", "feed", "record", arrival="record_id")
+    records = decode_records(raw)
     accepted = AppendTable(job.folder / "accepted", records.drop("record").schema, ["feed"])
     dead_letters = AppendTable(job.folder / "dead_letters", records.schema)
     is_accepted = F.col("status") == ACCEPTED
@@ -105,5 +116,7 @@ def stream_staged_json_ingest(
             batch.unpersist()
 
     job.run(records, route)
-    columns = ("record_id", "feed", "status", "subject", "value")
-    return accepted.read().select(*columns).unionByName(dead_letters.read().select(*columns))
+    # A folder name can't tell empty text from null, and no record is without a feed.
+    written = accepted.read().fillna({"feed": ""})
+    written = written.unionByName(dead_letters.read(), allowMissingColumns=True)
+    return written.select("record_id", "feed", "status", "subject", "value")

@@ -12,6 +12,7 @@ from chaintally.operators.holdings import HOLDER_KEYS, POSITION_KEYS
 from chaintally.operators.legs import amount_legs, id_legs, id_moves, native_amount_legs
 from chaintally.operators.registry import FUNGIBLE_FLAG, NFT_FLAG, registered
 from chaintally.session import run_together
+from chaintally.sources.schemas import TRANSFER_RECORD_MEMBERS
 from chaintally.streaming.runner import StreamJob
 from chaintally.streaming.sinks import AppendTable, UpsertTable
 
@@ -25,9 +26,9 @@ def _keep_current(
     return table.read()
 
 
-def _registered_stream(job: StreamJob, flag: str) -> DataFrame:
-    stream = job.source("token_transfers")
-    return registered(stream, job.ledger.contracts, flag, like=job.ledger.transfers)
+def _registered_stream(job: StreamJob, flag: str, *extra_columns: str) -> DataFrame:
+    stream = job.source("token_transfers", *TRANSFER_RECORD_MEMBERS, *extra_columns)
+    return registered(stream, job.ledger.contracts, flag, like=job.typical_rows("token_transfers"))
 
 
 def stream_native_balances(
@@ -35,7 +36,8 @@ def stream_native_balances(
 ) -> DataFrame:
     """Keep every address's native balance and last activity current."""
     job = StreamJob(spark, data_dir, output_dir, "live_native_balances")
-    legs = native_amount_legs(job.source("native_transactions"))
+    columns = ("from_address", "to_address", "value", "block_timestamp")
+    legs = native_amount_legs(job.source("native_transactions", *columns))
     current = balances(legs, ["address"], F.max("block_timestamp").alias("last_activity"))
     return _keep_current(job, current, ("address",))
 
@@ -45,11 +47,12 @@ def stream_fungible_balances(
 ) -> DataFrame:
     """Keep the balances of registered fungible tokens current, and quarantine bad amounts."""
     job = StreamJob(spark, data_dir, output_dir, "live_fungible_balances")
-    transfers = _registered_stream(job, FUNGIBLE_FLAG)
-    quarantine = AppendTable(job.folder / "quarantine", transfers.schema)
+    transfers = _registered_stream(job, FUNGIBLE_FLAG, "transaction_hash", "log_index")
+    malformed = transfers.where(~is_amount("value"))
+    quarantine = AppendTable(job.folder / "quarantine", malformed.schema)
     queries = [
         partial(_keep_current, job, balances(amount_legs(transfers), HOLDER_KEYS), HOLDER_KEYS),
-        partial(job.run, transfers.where(~is_amount("value")), quarantine.append, name="quarantine"),
+        partial(job.run, malformed, quarantine.append, name="quarantine"),
     ]
     return run_together(spark, queries)[0]
 
@@ -70,7 +73,8 @@ def stream_nft_owners(
     """Keep the owner of every NFT current. The order of the chain decides, not that of arrival."""
     job = StreamJob(spark, data_dir, output_dir, "live_nft_owners")
     latest = F.max(F.struct(*MOVE_ORDER, "loaded_at", "to_address"))
-    owners = id_moves(_registered_stream(job, NFT_FLAG)).groupBy(*NFT_KEYS).agg(
+    moves = id_moves(_registered_stream(job, NFT_FLAG, *MOVE_ORDER, "loaded_at"))
+    owners = moves.groupBy(*NFT_KEYS).agg(
         latest["to_address"].alias("owner"), latest["block_timestamp"].alias("since")
     )
     return _keep_current(job, owners, NFT_KEYS)

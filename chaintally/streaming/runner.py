@@ -17,35 +17,54 @@ MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
 _LANDED_FILE_BYTES = 8 * 1024 * 1024
+_TYPICAL_FILES = 64
 
 
 class StreamJob:
     """One streaming job's sources, and the folder for its tables and checkpoints."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None, name: str) -> None:
+    def __init__(
+        self, spark: SparkSession, data_dir: str, output_dir: str | None, name: str
+    ) -> None:
+        self.spark = spark
         self.ledger = Ledger(spark, data_dir)
         self.folder = output_folder(spark, output_dir) / name
 
-    def source(self, table: str, arrival: str = "loaded_at") -> DataFrame:
-        """A table as a stream with its stated schema.
+    def source(self, table: str, *columns: str, arrival: str = "loaded_at") -> DataFrame:
+        """Some columns of a table as a stream with its stated schema.
 
         A folder is followed in place, so files that land later are read by the next run. A table
         in a single file is first cut into several by its ``arrival`` column, once.
         """
         rows, landing = self.ledger.table(table), self.ledger.location(table)
-        file_count = len(rows.inputFiles())
         if landing.is_file():
             landing = self.folder / "landing" / table
-            per_batch = estimated_bytes(rows) / MIN_BATCHES / _LANDED_FILE_BYTES
-            file_count = MIN_BATCHES * max(1, math.ceil(per_batch))
+            files_per_batch = math.ceil(estimated_bytes(rows) / MIN_BATCHES / _LANDED_FILE_BYTES)
             if not landing.is_published():
-                rows.repartitionByRange(file_count, arrival).write.parquet(landing.path, "overwrite")
+                pieces = rows.repartitionByRange(MIN_BATCHES * files_per_batch, arrival)
+                pieces.select(*columns).write.parquet(landing.path, "overwrite")
                 landing.publish()
-        files_per_batch = min(MAX_FILES_PER_BATCH, max(1, math.ceil(file_count / MIN_BATCHES)))
-        reader = self.ledger.spark.readStream.schema(TABLE_SCHEMAS[table])
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(landing.path)
+        else:
+            files_per_batch = max(1, len(rows.inputFiles()) // MIN_BATCHES)
+        return (
+            self.spark.readStream.schema(TABLE_SCHEMAS[table])
+            .option("maxFilesPerTrigger", min(files_per_batch, MAX_FILES_PER_BATCH))
+            .parquet(landing.path)
+            .select(*columns)
+        )
+
+    def typical_rows(self, table: str) -> DataFrame:
+        """A few of a table's files, in which to look for hot keys without reading all history."""
+        rows = self.ledger.table(table)
+        files = sorted(rows.inputFiles())
+        if len(files) <= _TYPICAL_FILES:
+            return rows
+        spaced = files[:: len(files) // _TYPICAL_FILES]
+        return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(*spaced)
 
-    def run(self, rows: DataFrame, handle: BatchHandler, mode: str = "append", name: str = "main") -> None:
+    def run(
+        self, rows: DataFrame, handle: BatchHandler, mode: str = "append", name: str = "main"
+    ) -> None:
         """Hand every micro-batch that is available now to ``handle``, then stop."""
         query = (
             rows.writeStream.foreachBatch(handle)

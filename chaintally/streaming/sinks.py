@@ -1,30 +1,35 @@
 """Tables that take each micro-batch exactly once and write only what the batch changed."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from chaintally.operators.ordered import top_per_group
-from chaintally.sources.files import empty_table
+from chaintally.sources.files import read_parts
 from chaintally.sources.folders import Folder
 
 
+def days_in(rows: DataFrame, day: str | Column) -> list[date]:
+    """The distinct days in a column. The calendar bounds their number, whatever the rows do."""
+    return rows.select(F.collect_set(day)).collect()[0][0]
+
+
 class AppendTable:
     """One published Parquet folder per batch. Readers never see a batch in part or twice."""
 
-    def __init__(self, folder: Folder, schema: StructType, partition_by: Sequence[str] = ()) -> None:
+    def __init__(
+        self, folder: Folder, schema: StructType, partition_by: Sequence[str] = ()
+    ) -> None:
         self._folder = folder
         self._schema = schema
         self._partition_by = list(partition_by)
 
-    def _batch(self, batch_id: int) -> Folder:
-        return self._folder / f"batch={batch_id}"
-
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch, unless it has been stored before."""
-        folder = self._batch(batch_id)
+        folder = self._folder / f"batch={batch_id}"
         if folder.is_published():
             # Stateful operators commit their state only if their output is consumed.
             rows.write.format("noop").mode("overwrite").save()
@@ -32,19 +37,50 @@ class AppendTable:
             rows.write.parquet(folder.path, "overwrite", self._partition_by)
             folder.publish()
 
-    def batch_ids(self, after: int = -1, before: int | None = None) -> list[int]:
-        """The stored batches strictly between two ids, in order."""
+    def batches(self, after: int = -1, before: int | None = None) -> dict[int, Folder]:
+        """The folders of the stored batches strictly between two ids."""
         started = sorted(map(int, self._folder.suffixes("batch=")))
         wanted = (n for n in started if n > after and (before is None or n < before))
-        return [n for n in wanted if self._batch(n).is_published()]
+        folders = {n: self._folder / f"batch={n}" for n in wanted}
+        return {n: folder for n, folder in folders.items() if folder.is_published()}
+
+    def read(self, after: int = -1, before: int | None = None) -> DataFrame:
+        """The rows of the stored batches strictly between two ids, by default of all."""
+        return read_parts(self._folder, self.batches(after, before).values(), self._schema)
+
+
+class DatedTable:
+    """An append table of which a batch can read just the days that concern it.
+
+    Each batch is filed under the latest day in it, which takes no shuffle and no extra files for
+    late rows. A reader doesn't even list the batches that end before the days it wants; in the
+    others, Parquet statistics let it skip the other days.
+    """
+
+    def __init__(self, folder: Folder, schema: StructType, day_column: str) -> None:
+        self._folder = folder
+        self._schema = schema
+        self._day_column = day_column
+
+    def _ending_on(self, day: date) -> AppendTable:
+        return AppendTable(self._folder / f"until={day}", self._schema)
+
+    def append(self, rows: DataFrame, batch_id: int, days: Collection[date]) -> None:
+        """Store a batch whose rows lie in the given days, unless it has been stored before."""
+        if days:
+            self._ending_on(max(days)).append(rows.sortWithinPartitions(self._day_column), batch_id)
 
-    def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given batches, by default of all."""
-        batch_ids = self.batch_ids() if batch_ids is None else batch_ids
-        if not batch_ids:
-            return empty_table(self._folder.spark, self._schema)
-        reader = self._folder.spark.read.schema(self._schema).option("basePath", self._folder.path)
-        return reader.parquet(*(self._batch(n).path for n in batch_ids)).select(*self._schema.names)
+    def read(self, days: Collection[date] | None = None, before: int | None = None) -> DataFrame:
+        """The rows of the given days in the batches before an id; by default all rows."""
+        first = date.min if days is None else min(days, default=date.max)
+        parts = [
+            folder
+            for end in map(date.fromisoformat, self._folder.suffixes("until="))
+            if end >= first
+            for folder in self._ending_on(end).batches(before=before).values()
+        ]
+        rows = read_parts(self._folder, parts, self._schema)
+        return rows if days is None else rows.where(F.col(self._day_column).isin(*days))
 
 
 class UpsertTable:
@@ -82,8 +118,8 @@ class UpsertTable:
         return self._current(before).select(*self._columns)
 
     def _current(self, before: int | None) -> DataFrame:
-        last_copy = self._copies.batch_ids(before=before)[-1:]
-        since = self._changes.batch_ids(after=max(last_copy, default=-1), before=before)
-        rows = self._copies.read(last_copy).unionByName(self._changes.read(since))
+        copied_at = max(self._copies.batches(before=before), default=-1)
+        copy = self._copies.read(copied_at - 1, copied_at + 1)
+        rows = copy.unionByName(self._changes.read(copied_at, before))
         newest = top_per_group(rows, self._keys, [F.desc("_version"), "_removed"], 1)
         return newest.where("NOT _removed").drop("position")
