@@ -54,7 +54,9 @@ def statements(transactions: DataFrame) -> DataFrame:
         .select("address", *order, F.when(to_self, 0).otherwise(F.col("change")).alias("change"))
     )
     lines = in_order(entries, ["address"], order, line=RowNumber(), balance=RunningSum("change"))
-    return lines.select("address", "line", "transaction_hash", "block_timestamp", "change", "balance")
+    return lines.select(
+        "address", "line", "transaction_hash", "block_timestamp", "change", "balance"
+    )
 
 
 def address_statement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +70,9 @@ def balances_at(transactions: DataFrame, questions: DataFrame) -> DataFrame:
     Questions and changes are merged into one timeline per address instead of being joined, so a
     busy address that is asked about often costs the sum of the two counts and not their product.
     """
-    legs = native_legs(transactions).select("address", F.col("block_timestamp").alias("at"), "change")
-    changes = skew_join(legs, questions, "address", "semi").groupBy("address", "at").agg(
+    legs = native_legs(transactions).selectExpr("address", "block_timestamp AS at", "change")
+    asked_about = skew_join(legs, questions, "address", "semi")
+    changes = asked_about.groupBy("address", "at").agg(
         F.sum("change").alias("change"), F.lit(True).alias("is_change")
     )
     asked = questions.withColumns({"change": F.lit(0), "is_change": F.lit(False)})
@@ -80,14 +83,17 @@ def balances_at(transactions: DataFrame, questions: DataFrame) -> DataFrame:
         balance=RunningSum("change"),
         last_activity=RunningMax(F.when(F.col("is_change"), F.col("at"))),
     )
-    return timeline.where("NOT is_change").select("lookup_id", "address", "balance", "last_activity")
+    answers = timeline.where("NOT is_change")
+    return answers.select("lookup_id", "address", "balance", "last_activity")
 
 
 def balance_at_lookup_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each address search with the native balance at the moment of the search."""
     ledger = Ledger(spark, data_dir)
     questions = ledger.table("address_lookups").select(
-        "lookup_id", typed_address("search_text").alias("address"), F.col("requested_at").alias("at")
+        "lookup_id",
+        typed_address("search_text").alias("address"),
+        F.col("requested_at").alias("at"),
     )
     return balances_at(ledger.transactions, questions)
 
@@ -156,7 +162,7 @@ def native_monthly_balance(
 
 
 def coin_ages(transactions: DataFrame, as_of: date) -> DataFrame:
-    """What is left of each day's receipts when all that an address sent uses up the oldest first."""
+    """What is left of each day's receipts when an address's payments use up the oldest first."""
     # All that was sent goes into one row without a date, which sorts before every lot.
     lot = F.when(F.col("sign") == CREDIT, utc_date()).alias("received_on")
     oldest_first = Window.partitionBy("address").orderBy(F.asc_nulls_first("received_on"))

@@ -1,17 +1,20 @@
 """Estimates from mergeable summaries whose size doesn't grow with the number of addresses."""
 
 import math
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintally.analytics.tokens import fungible_transfers
+from chaintally.defaults import DAILY_RUN_DATE, OPENING_DATE
 from chaintally.functions import amounts
 from chaintally.functions.times import Period, utc_date
 from chaintally.operators.balances import holder_balances
 from chaintally.operators.legs import known_sides
 from chaintally.operators.sizing import shuffle_partitions
+from chaintally.sources.files import read_table
 from chaintally.sources.folders import output_folder
 from chaintally.sources.ledger import Ledger
 from chaintally.sources.snapshots import Versions, publish_table
@@ -59,14 +62,40 @@ def trailing_active(summaries: DataFrame, days: int) -> DataFrame:
     )
 
 
+def _summary_versions(spark: SparkSession, output_dir: str | None) -> Versions:
+    return Versions(output_folder(spark, output_dir) / "active_addresses")
+
+
+def _publish_summaries(ledger: Ledger, versions: Versions) -> DataFrame:
+    summaries = daily_summaries(sightings(ledger.transactions, ledger.transfers))
+    return publish_table(summaries, versions.draft(), "summaries")
+
+
 def approx_active_addresses(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Store a summary per day, and estimate daily and 30-day active addresses from those."""
-    ledger = Ledger(spark, data_dir)
-    summaries = daily_summaries(sightings(ledger.transactions, ledger.transfers))
-    draft = Versions(output_folder(spark, output_dir) / "active_addresses").draft()
-    return trailing_active(publish_table(summaries, draft, "summaries"), 30)
+    summaries = _publish_summaries(Ledger(spark, data_dir), _summary_versions(spark, output_dir))
+    return trailing_active(summaries, 30)
+
+
+def approx_active_in_period(
+    spark: SparkSession,
+    data_dir: str,
+    start_date: date | str = OPENING_DATE,
+    end_date: date | str = DAILY_RUN_DATE,
+    *,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Estimate the addresses active in any period from the stored daily summaries.
+
+    The logs are read only if no summaries have been stored yet.
+    """
+    period, versions = Period.between(start_date, end_date), _summary_versions(spark, output_dir)
+    if not versions.has_published():
+        _publish_summaries(Ledger(spark, data_dir), versions)
+    summaries = read_table(versions.published() / "summaries", "block_date date, sketch binary")
+    return active_during(summaries, period)
 
 
 def balance_quantiles(transfers: DataFrame) -> DataFrame:
@@ -97,7 +126,8 @@ def heavy_addresses(seen: DataFrame, share: float) -> DataFrame:
         F.expr(f"approx_top_k_accumulate(address, {_TRACKED_ADDRESSES})").alias("sketch"),
         F.count("*").alias("total"),
     )
-    merged = partial.agg(
+    # Spark can't combine no sketches at all; with a grouping key, empty logs give no row instead.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {_TRACKED_ADDRESSES})").alias("sketch"),
         F.sum("total").alias("total"),
     )

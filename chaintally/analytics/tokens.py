@@ -50,9 +50,11 @@ def in_display_units(transfers: DataFrame, contracts: DataFrame, metadata: DataF
         .groupBy("token_address")
         .agg(*(F.max(name).alias(name) for name in ("is_fungible", "code", "decimals")))
         .where("is_fungible")
-        .select("token_address", "code", amounts.fraction_digits("decimals").alias("fraction_digits"))
+        .withColumn("fraction_digits", amounts.fraction_digits("decimals"))
+        .select("token_address", "code", "fraction_digits")
     )
-    scaled = by_token(transfers.where(amounts.is_amount("value"))).join(tokens).select(
+    with_units = by_token(transfers.where(amounts.is_amount("value"))).join(tokens)
+    scaled = with_units.select(
         "transaction_hash",
         "log_index",
         "token_address",
@@ -196,6 +198,9 @@ def activity_rollup(transfers: DataFrame) -> DataFrame:
         F.count_if(F.col("sign") != CREDIT).alias("sent"),
         F.count_if(F.col("sign") == CREDIT).alias("received"),
     )
+    # Spark's grouping sets give no grand total for an empty log, so a neutral row stands in for it.
+    neutral = transfers.sparkSession.sql("SELECT 3 AS totalled, 0L AS sent")
+    members = members.unionByName(neutral, allowMissingColumns=True)
     known = F.col("address").isNotNull()
     return members.groupBy(
         level.alias("level"),

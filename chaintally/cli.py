@@ -19,6 +19,7 @@ from chaintally.learning import anomalies, recommendations, returning, segments,
 from chaintally.plans import (
     audits,
     exports,
+    health,
     ingest,
     maintenance,
     portfolio,
@@ -32,7 +33,7 @@ from chaintally.sources.folders import Folder
 from chaintally.streaming import activity, feeds, holdings
 
 _MODULES = (
-    *(snapshots, schedule, staging, portfolio, exports, ingest, maintenance, audits),
+    *(snapshots, schedule, staging, portfolio, exports, ingest, maintenance, audits, health),
     *(native, network, addresses, tokens, nft, overlap, sketches),
     *(holdings, feeds, activity),
     *(groups, rank, tracing, patterns),
@@ -73,12 +74,14 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
     for name, job in jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         parameters = inspect.signature(job).parameters
         command.add_argument("--data", required=True, help="the folder with the input tables")
         command.add_argument(
             "--output", required="output_dir" in parameters, help="the folder to write tables below"
         )
+        command.add_argument("--table", help="a catalog table to create or replace with the result")
         for parameter in parameters.values():
             if parameter.name not in ("spark", "data_dir", "output_dir"):
                 _add_parameter(command, parameter)
@@ -86,16 +89,24 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job. A report is written to ``<output>/<job>``, or shown if there is no output."""
+    """Run one job, and put its result into a catalog table or show the first rows.
+
+    A job that keeps no tables of its own has its result written to ``<output>/<job>``.
+    """
     arguments = vars(build_parser().parse_args(argv))
-    name, data_dir, output_dir = arguments.pop("job"), arguments.pop("data"), arguments.pop("output")
+    name, data_dir, output_dir, table = map(arguments.pop, ("job", "data", "output", "table"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("chaintally").setLevel(logging.INFO)
 
     job, spark = jobs()[name], build_session(f"chaintally {name}")
     if "output_dir" in inspect.signature(job).parameters:
-        job(spark, data_dir, **arguments, output_dir=output_dir)
-    elif output_dir:
-        replace_table(job(spark, data_dir, **arguments), Folder(spark, output_dir) / name)
+        result = job(spark, data_dir, **arguments, output_dir=output_dir)
+    else:
+        result = job(spark, data_dir, **arguments)
+        if output_dir:
+            result = replace_table(result, Folder(spark, output_dir) / name)
+
+    if table:
+        result.write.mode("overwrite").saveAsTable(table)
     else:
-        job(spark, data_dir, **arguments).show(PREVIEW_ROWS, truncate=80)
+        result.show(PREVIEW_ROWS, truncate=80)

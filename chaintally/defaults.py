@@ -1,4 +1,4 @@
-"""Dates and times that the jobs use when the caller names none."""
+"""Dates, times and sizes that the jobs use when the caller names none."""
 
 from datetime import date, time
 
@@ -15,3 +15,6 @@ REPORT_MONTH = date(2019, 3, 1)
 # UTC times of day at which the daily runs read their sources.
 NATIVE_RUN_TIME = time(5, 30)
 FUNGIBLE_RUN_TIME = time(4, 30)
+
+# The input split size that the partition report tries out.
+SPLIT_BYTES = 10_000_000

@@ -139,7 +139,8 @@ def to_double(normal: str) -> Column:
 def to_text(normal: str) -> Column:
     """A normal wide value as integer text without plus sign or leading zeros."""
     high, middle, low = (f"trim(LEADING '-' FROM string({normal}.{limb}))" for limb in LIMBS)
-    digits = f"concat({high}, lpad({middle}, {_LIMB_DIGITS}, '0'), lpad({low}, {_LIMB_DIGITS}, '0'))"
+    padded = ", ".join(f"lpad({limb}, {_LIMB_DIGITS}, '0')" for limb in (middle, low))
+    digits = f"concat({high}, {padded})"
     minus = f"if({normal}.high < 0 OR {normal}.middle < 0, '-', '')"
     return F.expr(
         f"if({normal}.high = 0 AND {normal}.middle = 0, string({normal}.low),"

@@ -48,6 +48,13 @@ def utc_week(timestamp: str = "block_timestamp") -> Column:
     return F.trunc(utc_date(timestamp), "week")
 
 
+def missed_daily_run(run_time: time) -> Column:
+    """Whether a row of a log arrived after this UTC time on the day that follows its block's."""
+    grace = DAY + (datetime.combine(date.min, run_time) - datetime.min)
+    read_at = slot_number("block_timestamp", DAY) * micros(DAY) + micros(grace)
+    return F.unix_micros("loaded_at") > read_at
+
+
 def days_around(days: Iterable[date], distance: timedelta) -> set[date]:
     """All days that have an instant within ``distance`` of an instant in the given days."""
     reach = math.ceil(distance / DAY)

@@ -1,5 +1,7 @@
 """The payment graph as tables of edges from a ``source`` to a ``target``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +26,11 @@ def neighbour_links(transactions: DataFrame) -> DataFrame:
     return both_ways.groupBy(*ENDS).agg(F.count("*").alias("weight"))
 
 
-def with_node_columns(edges: DataFrame, nodes: DataFrame, ends: tuple[str, ...] = ENDS) -> DataFrame:
+def with_node_columns(edges: DataFrame, nodes: DataFrame, ends: Sequence[str] = ENDS) -> DataFrame:
     """Join a table keyed by ``address`` to the ends, as ``source_<name>`` and ``target_<name>``."""
     joined = edges
     for end in ends:
         names = {name: end if name == "address" else f"{end}_{name}" for name in nodes.columns}
-        joined = SkewedRows(joined, [end], spread=ENDS, like=edges).join(nodes.withColumnsRenamed(names))
+        by_end = SkewedRows(joined, [end], spread=ENDS, like=edges)
+        joined = by_end.join(nodes.withColumnsRenamed(names))
     return joined

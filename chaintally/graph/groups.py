@@ -63,13 +63,13 @@ def address_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _best_mergers(links: DataFrame, total_weight: int, resolution: float) -> DataFrame:
-    """Each node's ``choice``: the neighbour that raises modularity most, if it is the larger one."""
+    """Each node's ``choice``: the neighbour that raises modularity most, if that is larger."""
     volumes = links.groupBy(F.col("source").alias("address")).agg(
         F.sum("weight").cast("double").alias("volume")
     )
     expected = F.col("source_volume") * F.col("target_volume") * resolution / total_weight
     gain = F.when(F.col("source") == F.col("target"), 0.0).otherwise(F.col("weight") - expected)
-    upward = F.expr("source_volume < target_volume OR source_volume = target_volume AND source < target")
+    upward = F.expr("(source_volume, source) < (target_volume, target)")
     best = F.max(F.struct(gain.alias("gain"), upward.alias("upward"), "target"))
     choice = F.when((best["gain"] > 0) & best["upward"], best["target"])
     scored = with_node_columns(links, volumes)
@@ -95,7 +95,8 @@ def communities(transactions: DataFrame, resolution: float, max_passes: int) ->
         passes: list[DataFrame] = []
         while True:
             mergers = scratch.save(_best_mergers(links, total_weight or 1, resolution))
-            labels, moved = scratch.save_measuring(_accepted(mergers), F.expr("count_if(label != address)"))
+            moves = F.count_if(F.col("label") != F.col("address"))
+            labels, moved = scratch.save_measuring(_accepted(mergers), moves)
             passes.append(labels)
             if not moved or len(passes) >= max_passes:
                 return _final_groups(passes, "community", scratch)

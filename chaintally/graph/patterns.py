@@ -51,7 +51,8 @@ def three_cycles(transactions: DataFrame) -> DataFrame:
     almost none, so an exchange's customers are never paired with each other.
     """
     scratch = Scratch(transactions.sparkSession)
-    flows = scratch.save(payment_edges(transactions).groupBy(*ENDS).agg(F.sum("value").alias("flow")))
+    by_pair = payment_edges(transactions).groupBy(*ENDS)
+    flows = scratch.save(by_pair.agg(F.sum("value").alias("flow")))
     relays = (
         flows.selectExpr("stack(2, source, true, target, false) AS (address, sends)")
         .groupBy("address")
@@ -63,8 +64,9 @@ def three_cycles(transactions: DataFrame) -> DataFrame:
     edges = scratch.save(
         with_node_columns(flows, relays).selectExpr(*ENDS, "flow", f"{upward} AS upward")
     )
-    leaving = edges.where("upward").selectExpr("source AS corner", "target AS source", "flow AS paid")
-    arriving = edges.where("NOT upward").selectExpr("target AS corner", "source AS target", "flow AS got")
+    up, down = edges.where("upward"), edges.where("NOT upward")
+    leaving = up.selectExpr("source AS corner", "target AS source", "flow AS paid")
+    arriving = down.selectExpr("target AS corner", "source AS target", "flow AS got")
     circles = SkewedRows(leaving.join(arriving, "corner"), ENDS).join(edges.drop("upward"))
 
     members = ["corner", "source", "target"]

@@ -29,7 +29,8 @@ def trace(transactions: DataFrame, origin: str | None) -> DataFrame:
     edges = payment_edges(transactions).where(F.col("target") != origin)
     with Scratch(transactions.sparkSession) as scratch:
         edges = scratch.save(edges.select(*ENDS, "block_timestamp"))
-        direct = edges.where(F.col("source") == origin).groupBy(F.col("target").alias("address")).agg(
+        from_origin = edges.where(F.col("source") == origin)
+        direct = from_origin.groupBy(F.col("target").alias("address")).agg(
             F.lit(1).alias("hops"),
             F.min("block_timestamp").alias("first_reached"),
             F.lit(True).alias("improved"),
@@ -51,8 +52,10 @@ def _one_hop_further(reached: DataFrame, outgoing: ReusedRows, hops: int) -> Dat
         .where("block_timestamp > first_reached")
         .selectExpr("target AS address", f"{hops} AS hops", "block_timestamp AS first_reached")
     )
-    earliest, known = F.min("first_reached"), F.min(F.expr(f"if(hops < {hops}, first_reached, NULL)"))
-    return reached.drop("improved").unionByName(arrivals).groupBy("address").agg(
+    earliest = F.min("first_reached")
+    known = F.min(F.when(F.col("hops") < hops, F.col("first_reached")))
+    old_and_new = reached.drop("improved").unionByName(arrivals)
+    return old_and_new.groupBy("address").agg(
         F.min("hops").alias("hops"),
         earliest.alias("first_reached"),
         (~earliest.eqNullSafe(known)).alias("improved"),
@@ -75,10 +78,10 @@ def _first_funders(transactions: DataFrame) -> DataFrame:
 
 def _twice_as_far(chains: DataFrame) -> DataFrame:
     ancestors = chains.selectExpr(
-        "address AS root", "root AS further", "depth AS further_depth", "open AS still_open"
+        "address AS root", "root AS further", "depth AS steps", "open AS still_open"
     )
     jumped = skew_join(chains.where("open"), ancestors, "root").selectExpr(
-        "address", "funder", "further AS root", "depth + further_depth AS depth", "still_open AS open"
+        "address", "funder", "further AS root", "depth + steps AS depth", "still_open AS open"
     )
     return chains.where("NOT open").unionByName(jumped)
 

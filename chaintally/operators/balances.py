@@ -13,7 +13,8 @@ from chaintally.operators.legs import amount_legs
 def balances(legs: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame:
     """Sum the legs' wide ``amount`` per key into the text ``balance``. Zero balances stay."""
     sums = amounts.sum_by(legs, keys, "amount", *others)
-    return sums.withColumn("amount", amounts.to_text("amount")).withColumnRenamed("amount", "balance")
+    as_text = sums.withColumn("amount", amounts.to_text("amount"))
+    return as_text.withColumnRenamed("amount", "balance")
 
 
 def add_to_balances(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

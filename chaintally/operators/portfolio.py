@@ -65,7 +65,8 @@ def encode_documents(entries: DataFrame) -> DataFrame:
     A large document is sorted in sections of tokens that start alike, on many tasks.
     """
     decimal = F.when(F.col("asset_class") == "fungible", F.col("decimals")).alias("decimal")
-    entry = F.to_json(F.struct("code", "name", "balance_or_id", decimal), {"ignoreNullFields": "true"})
+    members = F.struct("code", "name", "balance_or_id", decimal)
+    entry = F.to_json(members, {"ignoreNullFields": "true"})
 
     def joined(text: Column, *order: str) -> Column:
         ordered = F.sort_array(F.collect_list(F.struct(*order, text.alias("text"))))

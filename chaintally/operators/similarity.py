@@ -33,8 +33,8 @@ def _shards(size: str) -> str:
 
 def _owners(members: DataFrame, min_size: int) -> DataFrame:
     """Each large enough set's ``owner`` and ``size``, and a 128-bit ``set_id`` of its content."""
-    digests = (F.bit_xor(F.xxhash64(F.lit(seed), "element")) for seed in (1, 2))
-    sets = members.groupBy("owner").agg(F.count("*").alias("size"), F.struct(*digests).alias("set_id"))
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "element")) for seed in (1, 2)))
+    sets = members.groupBy("owner").agg(F.count("*").alias("size"), digest.alias("set_id"))
     return sets.where(F.col("size") >= min_size)
 
 
@@ -62,7 +62,8 @@ def _candidates(ranked: DataFrame, threshold: Fraction, min_shared: int) -> Data
         return _side(inside, name, "set_id", "size", "place")
 
     large, small = prefix("large", threshold), prefix("small", 2 * of_both)
-    spread_out = large.repartition(shuffle_partitions(ranked.sparkSession), "large_set_id", "number")
+    partitions = shuffle_partitions(ranked.sparkSession)
+    spread_out = large.repartition(partitions, "large_set_id", "number")
     remaining = "least(large_size - large_place, small_size - small_place)"
     return (
         SkewedRows(spread_out, ["number"], like=large)
@@ -89,7 +90,8 @@ def _verified(candidates: DataFrame, ranked: DataFrame, scratch: Scratch) -> Dat
     )
     filled = tasks
     for name in ("small", "large"):
-        own = SkewedRows(filled, [f"{name}_set_id", f"{name}_shard"], spread=tasks.columns, like=tasks)
+        keys = [f"{name}_set_id", f"{name}_shard"]
+        own = SkewedRows(filled, keys, spread=tasks.columns, like=tasks)
         filled = own.join(_side(shards, name, *shards.columns))
     shared = F.sum(F.size(F.array_intersect("small_numbers", "large_numbers")))
     return filled.groupBy(*candidates.columns).agg(shared.alias("shared")).where("shared >= needed")
@@ -111,9 +113,13 @@ def similar_sets(
     ranked = _ranked_elements(members, owners, scratch)
 
     different = _verified(_candidates(ranked, threshold, min_shared), ranked, scratch).selectExpr(
-        "large_set_id", "small_set_id", "shared", "shared / (large_size + small_size - shared) AS similarity"
+        "large_set_id",
+        "small_set_id",
+        "shared",
+        "shared / (large_size + small_size - shared) AS similarity",
     )
-    equal = owners.groupBy("set_id", "size").count().where("count > 1").selectExpr(
+    repeated = owners.groupBy("set_id", "size").count().where("count > 1")
+    equal = repeated.selectExpr(
         "set_id AS large_set_id", "set_id AS small_set_id", "size AS shared", "1D AS similarity"
     )
     matches = scratch.save(different.unionByName(equal))

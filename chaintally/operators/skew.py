@@ -1,5 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -11,6 +13,8 @@ from chaintally.operators.sizing import is_small, shuffle_partitions
 # A key is hot when it fills a slice, which is a fraction of an average shuffle partition.
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 32
+# Salts are hashed to partitions, so they must be small enough for a few to share one without harm.
+_SAMPLES_PER_SALT = 8
 
 
 def sample_for_slices(rows: DataFrame) -> DataFrame:
@@ -22,13 +26,25 @@ def sample_for_slices(rows: DataFrame) -> DataFrame:
     return rows.sample(fraction=min(1.0, wanted / max(rows.count(), 1)), seed=0)
 
 
+def _hot_keys_by_salts(rows: DataFrame, key_hash: Column) -> dict[int, list[int]]:
+    """The hashes of the hot keys, by the number of salts that they need: a power of two.
+
+    There can't be more hot keys than slices, which bounds what is collected.
+    """
+    counts = sample_for_slices(rows.select(key_hash.alias("key_hash"))).groupBy("key_hash").count()
+    tiers = defaultdict(list)
+    for hot_hash, count in counts.where(F.col("count") >= SAMPLES_PER_SLICE).collect():
+        tiers[2 ** math.ceil(math.log2(count / _SAMPLES_PER_SALT))].append(hot_hash)
+    return tiers
+
+
 class SkewedRows:
     """The large side of one or more joins on ``keys``.
 
-    A small other side is broadcast. Otherwise the rows of each hot key are spread over all
-    partitions by a salt, and the other side's rows for those keys are repeated once per salt. The
-    salt is a hash of the ``spread`` columns (by default all), so a retried task repeats its work
-    exactly. Hot keys are looked for once, in ``like`` if the rows are a stream or costly to make.
+    A small other side is broadcast. Otherwise each hot key gets salts in proportion to its rows,
+    and the other side's rows for that key are repeated once per salt. A row's salt is a hash of the
+    ``spread`` columns (by default all), so a retried task repeats its work exactly. Hot keys are
+    looked for once, in ``like`` if the rows are a stream or costly to make.
     """
 
     def __init__(
@@ -47,14 +63,11 @@ class SkewedRows:
     @cached_property
     def _salt_count(self) -> Column:
         """The number of salts for a row's key."""
-        partitions = shuffle_partitions(self._rows.sparkSession)
-        if is_small(self._like):
-            return F.lit(1)
-        hashes = self._like.select(F.xxhash64(*self._keys).alias("key_hash"))
-        counts = sample_for_slices(hashes).groupBy("key_hash").count()
-        # There can't be more hot keys than slices.
-        hot = [row.key_hash for row in counts.where(F.col("count") >= SAMPLES_PER_SLICE).collect()]
-        return F.when(F.xxhash64(*self._keys).isin(hot), partitions).otherwise(1)
+        key_hash, count = F.xxhash64(*self._keys), F.lit(1)
+        if not is_small(self._like):
+            for salts, hot in _hot_keys_by_salts(self._like, key_hash).items():
+                count = F.when(key_hash.isin(hot), salts).otherwise(count)
+        return count
 
     def _salted(self) -> DataFrame:
         spread = F.xxhash64(*(self._spread or self._rows.columns))

@@ -22,13 +22,15 @@ def with_faults(transfers: DataFrame, contracts: DataFrame) -> DataFrame:
         F.array(*(F.when(failed, name).otherwise("") for name, failed in checks.items())), ""
     )
     kinds = token_kinds(contracts).where("is_fungible OR is_nft")
-    return by_token(transfers).join(kinds, "left").select(*transfers.columns, faults.alias("faults"))
+    with_kinds = by_token(transfers).join(kinds, "left")
+    return with_kinds.select(*transfers.columns, faults.alias("faults"))
 
 
 def faulty_transfers(transfers: DataFrame, contracts: DataFrame) -> DataFrame:
     """The transfers that fail any check, with their ``faults``."""
     # Two sides and an integer value are fine for every kind of token, so most rows skip the join.
-    suspects = transfers.where(F.isnull("from_address") | F.isnull("to_address") | ~is_amount("value"))
+    one_sided = F.isnull("from_address") | F.isnull("to_address")
+    suspects = transfers.where(one_sided | ~is_amount("value"))
     return with_faults(suspects, contracts).where(F.size("faults") > 0)
 
 

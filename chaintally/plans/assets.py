@@ -1,6 +1,7 @@
 """The asset classes: which rows each one counts, and how they add up to a snapshot."""
 
 from abc import ABC, abstractmethod
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,6 +53,10 @@ class AssetClass(ABC):
     def apply(self, state: DataFrame, changes: DataFrame) -> DataFrame:
         """The state after the net changes."""
 
+    def from_history(self, ledger: Ledger, as_of: date) -> DataFrame:
+        """The state at the start of a date, straight from the logs."""
+        return self.settle(self.legs(self.select(ledger, Period.before(as_of))))
+
     def is_unusable(self) -> Column | None:
         """Which selected rows go to quarantine, if any can."""
         return None
@@ -93,7 +98,8 @@ class NativeCoin(_Amounts):
 
     def opening_legs(self, opening: DataFrame) -> DataFrame:
         """A missing or malformed balance counts as zero and keeps its address."""
-        usable = opening.withColumn("balance", F.when(amounts.is_amount("balance"), F.col("balance")))
+        balance = F.when(amounts.is_amount("balance"), F.col("balance"))
+        usable = opening.withColumn("balance", balance)
         return usable.select(*self.keys, amounts.from_text("balance").alias("amount"))
 
     def is_unusable_opening(self) -> Column:
@@ -166,7 +172,7 @@ class _LegacyRules:
     """The rules under which inherited token snapshots were made, kept to check a migration.
 
     They ask whether a *holder* is a token contract instead of the token, bound only the sender's
-    test by the period, and book no debits. Each run thus takes up every transfer to a contract anew.
+    test by the period, and book no debits. Each run thus takes up all transfers to contracts anew.
     """
 
     flag: str
@@ -195,5 +201,7 @@ class LegacyNfts(_LegacyRules, Nfts):
 NATIVE = NativeCoin()
 FUNGIBLE = FungibleTokens()
 NFT = Nfts()
+ASSET_CLASSES = (NATIVE, FUNGIBLE, NFT)
+
 LEGACY_FUNGIBLE = LegacyFungibleTokens()
 LEGACY_NFT = LegacyNfts()

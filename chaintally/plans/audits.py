@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chaintally.defaults import FULL_RUN_DATE
 from chaintally.functions import amounts
 from chaintally.functions.addresses import ZERO_ADDRESS
-from chaintally.functions.times import Period
+from chaintally.functions.times import Period, as_date
 from chaintally.operators.deliveries import distinct_transactions
 from chaintally.operators.legs import CREDIT, DEBIT, both_sides, known_sides, with_amount
 from chaintally.operators.registry import (
@@ -18,7 +18,7 @@ from chaintally.operators.registry import (
     token_kinds,
     with_member_sides,
 )
-from chaintally.plans.assets import FUNGIBLE, LEGACY_FUNGIBLE, AssetClass
+from chaintally.plans.assets import FUNGIBLE, LEGACY_FUNGIBLE
 from chaintally.sources.ledger import Ledger
 
 
@@ -51,8 +51,9 @@ def transfers_touching_contracts(
     ledger = Ledger(spark, data_dir)
     transfers = Period.before(run_date).of(ledger.transfers)
     marked = with_member_sides(transfers, ledger.contracts, FUNGIBLE_FLAG)
-    matched = F.when(~F.col("to_member"), "from").when(~F.col("from_member"), "to").otherwise("both")
-    return marked.where("from_member OR to_member").select(
+    sender, receiver = F.col("from_member"), F.col("to_member")
+    matched = F.when(sender & receiver, "both").when(sender, "from").otherwise("to")
+    return marked.where(sender | receiver).select(
         "transaction_hash",
         "log_index",
         "token_address",
@@ -94,7 +95,8 @@ def conservation(transfers: DataFrame) -> DataFrame:
         *(amounts.total("amount", where).alias(name) for name, where in sums.items()),
         F.count_if(overdrawn).alias("negative_holders"),
     )
-    return amounts.normalize(tokens, *sums).withColumns({name: amounts.to_text(name) for name in sums})
+    texts = {name: amounts.to_text(name) for name in sums}
+    return amounts.normalize(tokens, *sums).withColumns(texts)
 
 
 def token_conservation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,20 +109,16 @@ def as_written_drift(
     spark: SparkSession, data_dir: str, run_date: date | str = FULL_RUN_DATE
 ) -> DataFrame:
     """Every fungible balance that a migration from the legacy rules would add, drop or change."""
-    ledger, history = Ledger(spark, data_dir), Period.before(run_date)
-
-    def snapshot(asset: AssetClass, column: str) -> DataFrame:
-        state = asset.settle(asset.legs(asset.select(ledger, history)))
-        return state.withColumnRenamed("balance", column)
-
+    ledger, as_of = Ledger(spark, data_dir), as_date(run_date)
+    corrected = FUNGIBLE.from_history(ledger, as_of).withColumnRenamed("balance", "corrected")
+    legacy = LEGACY_FUNGIBLE.from_history(ledger, as_of).withColumnRenamed("balance", "legacy")
     status = (
         F.when(F.isnull("legacy"), "missing")
         .when(F.isnull("corrected"), "extra")
         .otherwise("different")
     )
     return (
-        snapshot(FUNGIBLE, "corrected")
-        .join(snapshot(LEGACY_FUNGIBLE, "legacy"), list(FUNGIBLE.keys), "full")
+        corrected.join(legacy, list(FUNGIBLE.keys), "full")
         .where("corrected IS DISTINCT FROM legacy")
         .withColumn("status", status)
     )
@@ -131,7 +129,8 @@ def balances_after_fees(transactions: DataFrame) -> DataFrame:
     succeeded = ~F.col("receipt_status").eqNullSafe(0)
     moved = F.when(succeeded, amounts.signed_decimal("value", "sign"))
     fee = F.col("gas_price").cast("decimal(19,0)") * F.col("receipt_gas_used").cast("decimal(19,0)")
-    totals = known_sides(transactions).groupBy("address").agg(
+    sides = known_sides(transactions)
+    totals = sides.groupBy("address").agg(
         amounts.decimal_total(moved).alias("transfer_net"),
         amounts.decimal_total(F.when(F.col("sign") == DEBIT, fee)).alias("fees"),
     )

@@ -1,12 +1,12 @@
 """Keeping published snapshots in step with downstream caches, late rows and the registry."""
 
-from datetime import date, datetime, time
+from datetime import date, time
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chaintally.defaults import DAILY_RUN_DATE, FULL_RUN_DATE, FUNGIBLE_RUN_TIME, NATIVE_RUN_TIME
-from chaintally.functions.times import DAY, Period, instant, micros, slot_number, utc_date
+from chaintally.functions.times import Period, instant, missed_daily_run, utc_date
 from chaintally.operators.balances import balances
 from chaintally.operators.holdings import cancel_lists
 from chaintally.operators.legs import amount_legs, native_legs
@@ -59,9 +59,7 @@ def corrections_for_late_rows(transactions: DataFrame, run_time: time) -> DataFr
 
     ``cumulative`` is what must be added to any later snapshot that was built without them.
     """
-    grace = DAY + (datetime.combine(date.min, run_time) - datetime.min)
-    read_at = slot_number("block_timestamp", DAY) * micros(DAY) + micros(grace)
-    missed = transactions.where(F.unix_micros("loaded_at") > read_at)
+    missed = transactions.where(missed_daily_run(run_time))
     daily = native_legs(missed).groupBy("address", utc_date().alias("block_date"))
     so_far = Window.partitionBy("address").orderBy("block_date")
     return daily.agg(F.sum("change").alias("correction")).withColumn(

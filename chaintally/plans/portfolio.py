@@ -2,22 +2,25 @@
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintally.defaults import DAILY_RUN_DATE
 from chaintally.functions.addresses import typed_address
-from chaintally.functions.times import Period
+from chaintally.functions.times import Period, as_date
+from chaintally.operators.legs import known_sides
 from chaintally.operators.portfolio import (
     decode_documents,
     named_entries,
     portfolio,
     unreadable_documents,
 )
-from chaintally.operators.legs import known_sides
 from chaintally.operators.skew import SkewedRows
-from chaintally.plans.assets import FUNGIBLE, NATIVE, NFT, AssetClass
+from chaintally.plans.assets import ASSET_CLASSES, NATIVE, AssetClass
+from chaintally.plans.runs import SnapshotRuns
+from chaintally.session import run_together
 from chaintally.sources.files import replace_table
 from chaintally.sources.folders import output_folder
 from chaintally.sources.ledger import Ledger
@@ -25,7 +28,7 @@ from chaintally.sources.snapshots import SnapshotStore, publish_table
 
 
 def _portfolio(ledger: Ledger, legs_of: Callable[[AssetClass], DataFrame]) -> DataFrame:
-    snapshots = (asset.as_text(asset.settle(legs_of(asset))) for asset in (NATIVE, FUNGIBLE, NFT))
+    snapshots = (asset.as_text(asset.settle(legs_of(asset))) for asset in ASSET_CLASSES)
     return portfolio(named_entries(*snapshots, ledger.metadata, tokens_like=ledger.transfers))
 
 
@@ -80,6 +83,34 @@ def address_portfolio(
     return _portfolio(ledger, own_legs)
 
 
+def portfolio_from_snapshots(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date | str = DAILY_RUN_DATE,
+    *,
+    address: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """The portfolios of all addresses, or of one, from the published snapshots of a date.
+
+    This is the cheap way once the daily runs are done, as it reads no log. Snapshots that are
+    missing are rebuilt first.
+    """
+    as_of = as_date(run_date)
+    ledger, output = Ledger(spark, data_dir), output_folder(spark, output_dir)
+
+    def snapshot(asset: AssetClass) -> DataFrame:
+        runs = SnapshotRuns(asset, ledger, output)
+        runs.ensure(as_of)
+        table = runs.deliver(as_of)
+        if address is None:
+            return table
+        return table.where(F.col("address") == typed_address(F.lit(address)))
+
+    snapshots = run_together(spark, [partial(snapshot, asset) for asset in ASSET_CLASSES])
+    return portfolio(named_entries(*snapshots, ledger.metadata))
+
+
 def portfolio_from_documents(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:

@@ -30,7 +30,7 @@ class SnapshotRuns:
     """Builds and reads the snapshots below ``<output>/<asset name>``.
 
     The snapshot of a date covers all blocks before that date. Its state is bucketed by key, so a
-    daily run shuffles only the day's changes and streams the stored balances past them.
+    daily run shuffles only the day's changes, and the stored balances stay where they are.
     """
 
     def __init__(self, asset: AssetClass, ledger: Ledger, output: Folder) -> None:
@@ -71,11 +71,10 @@ class SnapshotRuns:
 
     def write_update(self, period: Period) -> Folder:
         """Write the snapshot at the period's end without publishing it, and return the draft."""
-        previous = self.store.published(period.start)
-        buckets = bucket_count(previous / STATE)
+        stored, buckets = self.state(period.start), self.buckets(period.start)
         selected = self.asset.select(self.ledger, period)
         changes = self.asset.net_changes(self.asset.legs(selected))
-        state = self.asset.apply(self._state_in(previous), changes.repartition(buckets, *self.asset.keys))
+        state = self.asset.apply(stored, changes.repartition(buckets, *self.asset.keys))
         return self._write(period.end, state, buckets, self._quarantine(selected))
 
     def update(self, period: Period) -> None:
@@ -88,11 +87,15 @@ class SnapshotRuns:
         else:
             self.write_update(period).publish()
 
+    def ensure(self, as_of: date) -> None:
+        """Rebuild the snapshot of a date, unless one is published."""
+        if not self.store.has(as_of):
+            self.rebuild(as_of)
+
     def catch_up(self, first: date, last: date) -> None:
         """Do whichever are missing of a full run for ``first`` and daily runs up to ``last``."""
         periods = daily_periods(first, last)
-        if not self.store.has(first):
-            self.rebuild(first)
+        self.ensure(first)
         for period in periods:
             self.update(period)
 
@@ -108,19 +111,9 @@ class SnapshotRuns:
 
     def state(self, as_of: date) -> DataFrame:
         """The ``balance`` per key in a published snapshot."""
-        return self._state_in(self.store.published(as_of))
-
-    def table(self, as_of: date) -> DataFrame:
-        """The all-text table of a published snapshot."""
-        if not self.asset.text_columns:
-            return self.state(as_of)
-        return read_table(self.store.published(as_of) / TEXT, text_schema(self.asset.text_columns))
-
-    def report(self, as_of: date) -> DataFrame:
-        """Log a few rows of a published snapshot and return its all-text table."""
-        table = self.table(as_of)
-        log_preview(table, f"{self.asset.name} snapshot of {as_of}")
-        return table
+        keys = ", ".join(f"{key} string" for key in self.asset.keys)
+        schema = f"{keys}, balance {self.asset.balance_type}"
+        return read_bucketed(self.store.published(as_of) / STATE, schema, self.asset.keys)
 
     def changes(self, period: Period) -> DataFrame:
         """The keys that are new or different at the period's end, with ``old_balance``."""
@@ -128,25 +121,33 @@ class SnapshotRuns:
         both = self.state(period.end).join(old, list(self.asset.keys), "left")
         return both.where(~F.col("balance").eqNullSafe(F.col("old_balance")))
 
+    def deliver(self, as_of: date) -> DataFrame:
+        """Return the all-text table of a published snapshot, and log a few of its rows.
+
+        Where that table isn't the state itself, it is published on the first request. Runs never
+        read it, so the dates that a catch-up only passes through don't pay for it.
+        """
+        table = self._text_table(as_of) if self.asset.text_columns else self.state(as_of)
+        log_preview(table, f"{self.asset.name} snapshot of {as_of}")
+        return table
+
+    def _text_table(self, as_of: date) -> DataFrame:
+        folder = self.store.published(as_of) / TEXT
+        if not folder.is_published():
+            replace_table(self.asset.as_text(self.state(as_of)), folder)
+            folder.publish()
+        return read_table(folder, text_schema(self.asset.text_columns))
+
     def _quarantine(self, selected: DataFrame) -> dict[str, DataFrame]:
         return _set_aside(QUARANTINE, selected, self.asset.is_unusable())
 
-    def _state_in(self, folder: Folder) -> DataFrame:
-        columns = [f"{key} string" for key in self.asset.keys] + [f"balance {self.asset.balance_type}"]
-        return read_bucketed(folder / STATE, ", ".join(columns), self.asset.keys)
-
     def _write(
         self, as_of: date, state: DataFrame, buckets: int, tables: dict[str, DataFrame]
     ) -> Folder:
         draft = self.store.draft(as_of)
-
-        def write_state() -> None:
-            write_bucketed(state, draft / STATE, self.asset.keys, buckets)
-            if self.asset.text_columns:
-                replace_table(self.asset.as_text(self._state_in(draft)), draft / TEXT)
-
-        others = [partial(replace_table, rows, draft / name) for name, rows in tables.items()]
-        run_together(self.ledger.spark, [write_state, *others])
+        writes = [partial(write_bucketed, state, draft / STATE, self.asset.keys, buckets)]
+        writes += [partial(replace_table, rows, draft / name) for name, rows in tables.items()]
+        run_together(self.ledger.spark, writes)
         return draft
 
 

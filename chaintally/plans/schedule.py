@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chaintally.defaults import CATCH_UP_DATE, FULL_RUN_DATE
 from chaintally.functions.times import DAY, as_date, daily_periods
 from chaintally.operators.holdings import POSITION_KEYS
-from chaintally.plans.assets import FUNGIBLE, NATIVE, NFT, AssetClass
+from chaintally.plans.assets import ASSET_CLASSES, NATIVE, AssetClass
 from chaintally.plans.runs import SnapshotRuns
 from chaintally.session import run_together
 from chaintally.sources.folders import output_folder
@@ -32,6 +32,7 @@ def _as_positions(rows: DataFrame, asset: AssetClass, as_of: date) -> DataFrame:
 
 def _catch_up(runs: SnapshotRuns, first: date, last: date) -> DataFrame:
     runs.catch_up(first, last)
+    runs.deliver(last)
     news = {first: runs.state(first)}
     news |= {period.end: runs.changes(period) for period in daily_periods(first, last)}
     positions = (_as_positions(rows, runs.asset, as_of) for as_of, rows in news.items())
@@ -55,7 +56,7 @@ def scheduled_catch_up(
     ledger, output = Ledger(spark, data_dir), output_folder(spark, output_dir)
     schedules = [
         partial(_catch_up, SnapshotRuns(asset, ledger, output), first, last)
-        for asset in (NATIVE, FUNGIBLE, NFT)
+        for asset in ASSET_CLASSES
     ]
     return reduce(DataFrame.unionByName, run_together(spark, schedules))
 
@@ -77,7 +78,7 @@ def daily_update_restart(
     stopped, repeated, _, premature = daily_periods(first, first + 4 * DAY)
     output = output_folder(spark, output_dir) / "recovery_drill"
     runs = SnapshotRuns(NATIVE, Ledger(spark, data_dir), output)
-    runs.catch_up(first, first)
+    runs.ensure(first)
 
     if not runs.store.has(stopped.end):
         runs.write_update(stopped)
@@ -96,4 +97,4 @@ def daily_update_restart(
 
     applied = runs.store.dates()
     logger.info("applied run dates: %s", ", ".join(map(str, applied)))
-    return runs.table(applied[-1]).select("address", F.lit(applied[-1]).alias("as_of"), "balance")
+    return runs.state(applied[-1]).select("address", F.lit(applied[-1]).alias("as_of"), "balance")

@@ -23,19 +23,19 @@ from chaintally.plans.runs import SnapshotRuns
 def _full(runs: SnapshotRuns, run_date: date | str) -> DataFrame:
     as_of = as_date(run_date)
     runs.rebuild(as_of)
-    return runs.report(as_of)
+    return runs.deliver(as_of)
 
 
 def _daily(runs: SnapshotRuns, start_date: date | str, end_date: date | str) -> DataFrame:
     period = Period.between(start_date, end_date)
     runs.advance(period)
-    return runs.report(period.end)
+    return runs.deliver(period.end)
 
 
 def _merge(runs: SnapshotRuns, start_date: date | str, end_date: date | str) -> DataFrame:
     period = Period.between(start_date, end_date)
     runs.take_over(period)
-    return runs.report(period.end)
+    return runs.deliver(period.end)
 
 
 def native_full_rebuild(

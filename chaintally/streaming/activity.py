@@ -18,18 +18,17 @@ WINDOW_SLIDE = timedelta(hours=6)
 WINDOW_KEYS = ("token_address", "window_start")
 
 SESSION_GAP = timedelta(minutes=30)
-# Full copies of the table are sorted by these, so a batch can skip the sessions that ended long ago.
+# Full copies of the table are sorted by these, so a batch can skip sessions that ended long ago.
 SESSION_KEYS = ("last_at", "first_at", "address")
 
 
-def slot_counts(transfers: DataFrame, batch_id: int) -> DataFrame:
+def slot_counts(transfers: DataFrame) -> DataFrame:
     """Transfers and mints per token, receiver and slide-long slot: what all windows are made of."""
     slot = slot_number("block_timestamp", WINDOW_SLIDE).alias("slot")
     day = utc_date().alias("block_date")
     return transfers.groupBy("token_address", "to_address", slot, day).agg(
         F.count("*").alias("transfers"),
         F.count_if(is_zero_address("from_address")).alias("mints"),
-        F.lit(batch_id).cast("bigint").alias("batch_id"),
     )
 
 
@@ -62,7 +61,7 @@ def _update_windows(
     slots: DatedTable, windows: UpsertTable, batch: DataFrame, batch_id: int
 ) -> None:
     days = days_in(batch, utc_date())
-    slots.append(slot_counts(batch, batch_id), batch_id, days)
+    slots.append(slot_counts(batch), batch_id, days)
     nearby = slots.read(days_around(days, WINDOW_LENGTH))
     windows.upsert(window_counts(nearby, batch_id), batch_id)
 
@@ -75,7 +74,7 @@ def stream_token_activity(
     transfers = job.source(
         "token_transfers", "token_address", "from_address", "to_address", "block_timestamp"
     )
-    slots = DatedTable(job.folder / "slots", slot_counts(transfers, 0).schema, "block_date")
+    slots = DatedTable(job.folder / "slots", slot_counts(transfers).schema, "block_date")
     schema = window_counts(slots.read(days=[]), 0).schema
     windows = UpsertTable(job.folder / "table", schema, WINDOW_KEYS)
     job.run(transfers, partial(_update_windows, slots, windows))
@@ -107,7 +106,7 @@ def _numbered_by_session(pieces: DataFrame) -> DataFrame:
 
 
 def session_changes(pieces: DataFrame, stored: DataFrame) -> DataFrame:
-    """The sessions that new pieces begin, extend or join, and the stored ones these ``replaced``."""
+    """The sessions that new pieces begin, extend or join, and the stored ones ``replaced``."""
     span = F.struct("first_at", "last_at")
     both = pieces.withColumn("stored", F.lit(False)).unionByName(
         stored.withColumn("stored", F.lit(True))

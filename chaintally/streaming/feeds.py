@@ -37,8 +37,8 @@ def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
 def _append_new_events(table: DatedTable, batch: DataFrame, batch_id: int) -> None:
     """A repeat has its event's block date, so only the batch's own days are searched."""
     days = days_in(batch, "block_date")
-    stored = prefiltered(table.read(days, before=batch_id), batch, "transaction_hash")
-    table.append(unseen_rows(batch, stored), batch_id, days)
+    stored = table.read(days, before=batch_id).drop("batch_id")
+    table.append(unseen_rows(batch, prefiltered(stored, batch, "transaction_hash")), batch_id, days)
 
 
 def stream_transfer_dedup(
@@ -49,37 +49,43 @@ def stream_transfer_dedup(
     events = job.source("token_transfers", *EVENT_COLUMNS).withColumn("block_date", utc_date())
     table = DatedTable(job.folder / "table", events.schema, "block_date")
     job.run(events, partial(_append_new_events, table))
-    return table.read().drop("block_date")
+    return table.read().select(*EVENT_COLUMNS)
 
 
-def _matches(with_transfers: DataFrame, with_transactions: DataFrame) -> DataFrame:
-    """Pair the transfers among some arrivals with their transactions among others."""
-    transfers = with_transfers.where("is_transfer").select(
-        "transaction_hash", "log_index", "token_address", "loaded_at"
+def _matches(arrivals: DataFrame, batch_id: int) -> DataFrame:
+    """The pairs of a transfer and its transaction whose later row came in the given batch."""
+    transfers = arrivals.where("is_transfer").select(
+        "transaction_hash", "log_index", "token_address", "loaded_at", "batch_id"
     )
-    transactions = with_transactions.where("NOT is_transfer").selectExpr(
-        "transaction_hash", "from_address AS initiator", "value AS coin_paid", "loaded_at AS seen_at"
+    transactions = arrivals.where("NOT is_transfer").selectExpr(
+        "transaction_hash",
+        "from_address AS initiator",
+        "value AS coin_paid",
+        "loaded_at AS other_loaded_at",
+        "batch_id AS other_batch_id",
+    )
+    distance = F.abs(F.unix_micros("loaded_at") - F.unix_micros("other_loaded_at"))
+    return (
+        skew_join(transfers, transactions, "transaction_hash")
+        .where(distance <= micros(MATCH_DISTANCE))
+        .where(F.greatest("batch_id", "other_batch_id") == batch_id)
+        .select("transaction_hash", "log_index", "token_address", "initiator", "coin_paid")
     )
-    distance = F.abs(F.unix_micros("loaded_at") - F.unix_micros("seen_at"))
-    pairs = skew_join(transfers, transactions, "transaction_hash")
-    return pairs.where(distance <= micros(MATCH_DISTANCE)).drop("loaded_at", "seen_at")
 
 
 def _append_matches(
     waiting: DatedTable, pairs: AppendTable, batch: DataFrame, batch_id: int
 ) -> None:
-    """A pair is written by the batch that brings the later of its two rows."""
     days = days_in(batch, "loaded_on")
     waiting.append(batch, batch_id, days)
-    earlier = waiting.read(days_around(days, MATCH_DISTANCE), before=batch_id)
-    of_new_transfers = _matches(batch, earlier.unionByName(batch))
-    pairs.append(of_new_transfers.unionByName(_matches(earlier, batch)), batch_id)
+    nearby = waiting.read(days_around(days, MATCH_DISTANCE))
+    pairs.append(_matches(prefiltered(nearby, batch, "transaction_hash"), batch_id), batch_id)
 
 
 def stream_transfer_initiators(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Match each token transfer with its transaction, whichever comes first, to learn who sent it."""
+    """Match each token transfer with its transaction, in either order, to learn who began it."""
     job = StreamJob(spark, data_dir, output_dir, "transfer_initiators")
     shared = ("transaction_hash", "loaded_at")
     transfers = job.source("token_transfers", *shared, "log_index", "token_address")
@@ -90,8 +96,7 @@ def stream_transfer_initiators(
         .withColumn("loaded_on", utc_date("loaded_at"))
     )
     waiting = DatedTable(job.folder / "arrivals", arrivals.schema, "loaded_on")
-    nothing = waiting.read(days=[])
-    pairs = AppendTable(job.folder / "table", _matches(nothing, nothing).schema)
+    pairs = AppendTable(job.folder / "table", _matches(waiting.read(days=[]), 0).schema)
     job.run(arrivals, partial(_append_matches, waiting, pairs))
     return pairs.read()
 

@@ -54,12 +54,12 @@ class DatedTable:
 
     Each batch is filed under the latest day in it, which takes no shuffle and no extra files for
     late rows. A reader doesn't even list the batches that end before the days it wants; in the
-    others, Parquet statistics let it skip the other days.
+    others, Parquet statistics let it skip the other days. Rows are read with their ``batch_id``.
     """
 
     def __init__(self, folder: Folder, schema: StructType, day_column: str) -> None:
         self._folder = folder
-        self._schema = schema
+        self._schema = StructType([*schema, StructField("batch_id", LongType())])
         self._day_column = day_column
 
     def _ending_on(self, day: date) -> AppendTable:
@@ -68,7 +68,9 @@ class DatedTable:
     def append(self, rows: DataFrame, batch_id: int, days: Collection[date]) -> None:
         """Store a batch whose rows lie in the given days, unless it has been stored before."""
         if days:
-            self._ending_on(max(days)).append(rows.sortWithinPartitions(self._day_column), batch_id)
+            by_day = rows.sortWithinPartitions(self._day_column)
+            marked = by_day.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            self._ending_on(max(days)).append(marked, batch_id)
 
     def read(self, days: Collection[date] | None = None, before: int | None = None) -> DataFrame:
         """The rows of the given days in the batches before an id; by default all rows."""

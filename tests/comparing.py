@@ -1,11 +1,16 @@
 """Comparing a job's result with expected rows or with that of a DuckDB statement."""
 
+import io
 import math
+import re
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from chaintally.sources.schemas import TABLE_SCHEMAS
@@ -32,6 +37,33 @@ def sorted_rows(table: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=exact_part)
 
 
+def stored_rows(folder: Path, *columns: str) -> list[tuple]:
+    """Some or all columns of a Parquet table, as a tool other than Spark reads them."""
+    return sorted_rows(pq.read_table(folder, columns=list(columns) or None))
+
+
+def files_in(folder: Path) -> set[tuple[Path, int]]:
+    """Every file below a folder, with the time it was written."""
+    return {(path, path.stat().st_mtime_ns) for path in folder.rglob("*") if path.is_file()}
+
+
+def selected_cases(request: pytest.FixtureRequest) -> list[dict]:
+    """The parameters of the tests that are going to run in the requesting module."""
+    return [item.callspec.params for item in request.session.items if item.module is request.module]
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan with each step's details."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def steps_in(plan: str, name: str) -> int:
+    """How many steps of a plan have a name that starts like this."""
+    return len(re.findall(rf"^\(\d+\) {name}", plan, re.MULTILINE))
+
+
 def _same(one: object, other: object) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-9)

@@ -20,7 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -37,15 +38,11 @@ def large_spark(spark: SparkSession) -> SparkSession:
     """A session to which every table looks large: no broadcasts, salted joins, sliced windows."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # On so few rows, compiling each of the many steps would take longer than running it.
+    session.conf.set("spark.sql.codegen.wholeStage", "false")
     return session
 
 
-@pytest.fixture(params=["spark", "large_spark"])
-def any_spark(request: pytest.FixtureRequest) -> SparkSession:
-    """Each of the two sessions in turn."""
-    return request.getfixturevalue(request.param)
-
-
 @pytest.fixture(scope="session")
 def small_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

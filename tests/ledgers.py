@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -51,10 +52,19 @@ def contract(address, *, fungible=None, nft=None, loaded="2019-01-01", selectors
     }
 
 
-def _write(path: Path, table: str, rows: Sequence[dict | tuple]) -> None:
-    schema = to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[table]))
+def _arrow_table(columns: str, rows: Sequence[dict | tuple]) -> pa.Table:
+    schema = to_arrow_schema(StructType.fromDDL(columns))
     named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(named, schema), path)
+    return pa.Table.from_pylist(named, schema)
+
+
+def frame(spark: SparkSession, columns: str, rows: Sequence[dict | tuple]) -> DataFrame:
+    """The rows as a DataFrame that needs no Python workers."""
+    return spark.createDataFrame(_arrow_table(columns, rows))
+
+
+def _write(path: Path, table: str, rows: Sequence[dict | tuple]) -> None:
+    pq.write_table(_arrow_table(TABLE_SCHEMAS[table], rows), path)
 
 
 def write_ledger(folder: Path, **tables: Sequence[dict | tuple]) -> str:

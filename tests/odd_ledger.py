@@ -153,7 +153,7 @@ def odd_tables(seed: int = 0) -> dict[str, list]:
         ],
         "staged_records": [(n, feed, odd.record(feed)) for n, feed in enumerate(classes)],
         "portfolio_documents": [
-            (n, pick(ADDRESSES), asset_class, odd.payload()) for n, asset_class in enumerate(classes)
+            (n, pick(ADDRESSES), kind, odd.payload()) for n, kind in enumerate(classes)
         ],
         "address_lookups": [(n, utc(pick(INSTANTS)), pick(searches)) for n in range(120)],
     }

@@ -1,4 +1,4 @@
-"""Every job against its DuckDB statement: on sample data, on odd and skewed rows, and on no rows."""
+"""Every job against its DuckDB statement: on sample data, odd and skewed rows, and no rows."""
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from chaintally.cli import jobs
 from chaintally.crosscheck import check_sql, has_check_sql
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, selected_cases
 
 JOBS = {name: job for name, job in jobs().items() if has_check_sql(job)}
 SESSION_FOR_DATA = {"small_data": "spark", "odd_data": "large_spark", "empty_data": "spark"}
@@ -21,7 +21,6 @@ def _compare(spark: SparkSession, name: str, data_dir: str) -> None:
 @pytest.fixture(scope="module")
 def comparisons(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Future]]:
     """The selected cases, run side by side, since a job on so few rows uses hardly one core."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(6)
     yield {
         (case["name"], case["data"]): pool.submit(
@@ -30,7 +29,7 @@ def comparisons(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str]
             case["name"],
             request.getfixturevalue(case["data"]),
         )
-        for case in cases
+        for case in selected_cases(request)
     }
     pool.shutdown(cancel_futures=True)
 
