@@ -14,11 +14,18 @@ from chaintally.sources.ledger import Ledger
 def daily_stats(transactions: DataFrame) -> DataFrame:
     """Per UTC date: counts, volume, active and new addresses and the exact median gas price."""
     dated = transactions.withColumn("block_date", utc_date())
-    totals = dated.groupBy("block_date").agg(
+    sums = ("transactions", "failed", "creations", "volume")
+    by_price = dated.groupBy("block_date", "gas_price").agg(
         F.count("*").alias("transactions"),
         F.count_if(F.col("receipt_status") == 0).alias("failed"),
         F.count_if(F.isnull("to_address")).alias("creations"),
         amounts.decimal_total("value").alias("volume"),
+        F.count("gas_price").alias("priced"),
+    )
+    marked = with_median_mark(by_price, ["block_date"], "gas_price", "priced")
+    totals = marked.groupBy("block_date").agg(
+        *(F.sum(name).alias(name) for name in sums),
+        F.min(F.when(F.col("is_median"), F.col("gas_price"))).alias("median_gas_price"),
     )
     first_day = F.min("block_date").over(Window.partitionBy("address"))
     addresses = (
@@ -29,16 +36,10 @@ def daily_stats(transactions: DataFrame) -> DataFrame:
         .groupBy("block_date")
         .agg(F.count("*").alias("active_addresses"), F.count_if("is_new").alias("new_addresses"))
     )
-    prices = dated.where("gas_price IS NOT NULL").groupBy("block_date", "gas_price").count()
-    medians = (
-        with_median_mark(prices, ["block_date"], "gas_price", "count")
-        .where("is_median")
-        .select("block_date", F.col("gas_price").alias("median_gas_price"))
-    )
     return (
         totals.join(addresses, "block_date", "left")
         .fillna(0, ["active_addresses", "new_addresses"])
-        .join(medians, "block_date", "left")
+        .select("block_date", *sums, "active_addresses", "new_addresses", "median_gas_price")
     )
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from chaintally.analytics.tokens import fungible_transfers
 from chaintally.defaults import DAILY_RUN_DATE, OPENING_DATE
-from chaintally.functions import amounts
 from chaintally.functions.times import Period, utc_date
 from chaintally.operators.balances import holder_balances
 from chaintally.operators.legs import known_sides
@@ -100,7 +99,7 @@ def approx_active_in_period(
 
 def balance_quantiles(transfers: DataFrame) -> DataFrame:
     """Per token, the exact number of holders and estimates of their balance quantiles."""
-    balance = amounts.to_double("amount")
+    balance = F.col("balance").cast("double")
     estimates = F.percentile_approx(balance, list(QUANTILES.values()), _QUANTILE_ACCURACY)
     holders = holder_balances(transfers)
     return holders.groupBy("token_address").agg(

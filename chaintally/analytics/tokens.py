@@ -9,10 +9,11 @@ from chaintally.defaults import DAILY_RUN_DATE
 from chaintally.functions import amounts
 from chaintally.functions.addresses import ZERO_ADDRESS, is_zero_address
 from chaintally.functions.times import Period, utc_date
-from chaintally.operators.balances import holder_balances
+from chaintally.operators.balances import balances, holder_balances
 from chaintally.operators.legs import CREDIT, amount_sides, both_sides, known_sides, with_amount
 from chaintally.operators.ordered import GroupSum, RunningSum, in_order, top_per_group
 from chaintally.operators.registry import FUNGIBLE_FLAG, by_token, flagged_tokens, registered
+from chaintally.operators.sizing import sized
 from chaintally.sources.ledger import Ledger
 
 
@@ -53,7 +54,7 @@ def in_display_units(transfers: DataFrame, contracts: DataFrame, metadata: DataF
         .withColumn("fraction_digits", amounts.fraction_digits("decimals"))
         .select("token_address", "code", "fraction_digits")
     )
-    with_units = by_token(transfers.where(amounts.is_amount("value"))).join(tokens)
+    with_units = by_token(transfers.where(amounts.is_amount("value"))).join(sized(tokens))
     scaled = with_units.select(
         "transaction_hash",
         "log_index",
@@ -73,15 +74,12 @@ def transfer_amounts_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_holders(transfers: DataFrame, size: int) -> DataFrame:
     """Each token's ``size`` largest holders, with their share of what all its holders have."""
-    holders = holder_balances(transfers)
-    totals = holders.groupBy("token_address").agg(F.sum(amounts.to_double("amount")).alias("held"))
-    top = top_per_group(holders, ["token_address"], [F.desc("amount"), "address"], size)
+    holders, weight = holder_balances(transfers), F.col("balance").cast("double")
+    totals = holders.groupBy("token_address").agg(F.sum(weight).alias("held"))
+    largest_first = [F.desc("digits"), F.desc("balance"), "address"]
+    top = top_per_group(holders, ["token_address"], largest_first, size)
     return top.join(totals, "token_address").select(
-        "token_address",
-        "position",
-        "address",
-        amounts.to_text("amount").alias("balance"),
-        (amounts.to_double("amount") / F.col("held")).alias("share"),
+        "token_address", "position", "address", "balance", (weight / F.col("held")).alias("share")
     )
 
 
@@ -98,7 +96,7 @@ def concentration(transfers: DataFrame) -> DataFrame:
     ranked = in_order(
         holder_balances(transfers),
         ["token_address"],
-        ["amount", "address"],
+        ["digits", "balance", "address"],
         **{
             f"{name}_{limb}": measure(f"amount.{limb}")
             for name, measure in sums.items()
@@ -112,17 +110,20 @@ def concentration(transfers: DataFrame) -> DataFrame:
     )
     # A holder is needed for the majority if it and all smaller ones have at least half.
     margins = ranked.withColumn("margin", amounts.combine(through=2, held=-1))
-    share = amounts.to_double("amount") / amounts.to_double("held")
-    tokens = amounts.sum_by(
+    tokens = balances(
         margins,
         ["token_address"],
-        "amount",
         F.count("*").alias("holders"),
-        F.sum(share * share).alias("concentration"),
+        F.expr("sum(pow(double(balance), 2))").alias("squares"),
         F.count_if(~amounts.is_negative("margin")).alias("majority_holders"),
     )
-    held = amounts.to_text("amount").alias("held")
-    return tokens.select("token_address", "holders", held, "concentration", "majority_holders")
+    return tokens.selectExpr(
+        "token_address",
+        "holders",
+        "balance AS held",
+        "squares / pow(double(balance), 2) AS concentration",
+        "majority_holders",
+    )
 
 
 def token_concentration(
@@ -149,8 +150,7 @@ def daily_supply(transfers: DataFrame) -> DataFrame:
         .withColumn("supply", amounts.total_over("change", so_far))
     )
     sums = ("minted", "burned", "supply")
-    texts = (amounts.to_text(name).alias(name) for name in sums)
-    return amounts.normalize(days, *sums).select("token_address", "block_date", *texts)
+    return amounts.as_text(days, *sums).select("token_address", "block_date", *sums)
 
 
 def token_supply_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from chaintally.plans import (
     staging,
 )
 from chaintally.session import build_session
-from chaintally.sources.files import PREVIEW_ROWS, replace_table
+from chaintally.sources.files import replace_table
 from chaintally.sources.folders import Folder
 from chaintally.streaming import activity, feeds, holdings
 
@@ -40,6 +40,8 @@ _MODULES = (
     *(token_standards, segments, returning, recommendations, anomalies),
 )
 
+_SHOWN_ROWS = 20
+
 Job = Callable[..., DataFrame]
 
 
@@ -59,6 +61,11 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
     option, default = f"--{parameter.name.replace('_', '-')}", parameter.default
     if parameter.kind is not parameter.KEYWORD_ONLY:
         parser.add_argument(parameter.name, type=as_date, help="YYYY-MM-DD, in UTC")
+    elif parameter.name == "output_dir":
+        purpose = "where the job keeps its tables"
+        parser.add_argument(
+            "--output", dest=parameter.name, required=True, metavar="FOLDER", help=purpose
+        )
     elif default is parameter.empty or default is None:
         parser.add_argument(option, required=default is parameter.empty)
     elif default is False:
@@ -68,6 +75,16 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
         parser.add_argument(option, type=parse, default=default, help=f"default: {default}")
 
 
+def _add_job_arguments(command: argparse.ArgumentParser, job: Job) -> None:
+    command.add_argument("--data", required=True, metavar="FOLDER", help="the input tables")
+    for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        _add_parameter(command, parameter)
+    result = command.add_argument_group("what to do with the result").add_mutually_exclusive_group()
+    result.add_argument("--save", metavar="FOLDER", help="write it as Parquet to FOLDER/<job>")
+    result.add_argument("--table", metavar="NAME", help="create or replace a catalog table")
+    result.add_argument("--show", metavar="ROWS", type=int, help="print its first rows")
+
+
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="chaintally")
@@ -75,38 +92,22 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in jobs().items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
-        command = commands.add_parser(name, help=summary, description=description)
-        parameters = inspect.signature(job).parameters
-        command.add_argument("--data", required=True, help="the folder with the input tables")
-        command.add_argument(
-            "--output", required="output_dir" in parameters, help="the folder to write tables below"
-        )
-        command.add_argument("--table", help="a catalog table to create or replace with the result")
-        for parameter in parameters.values():
-            if parameter.name not in ("spark", "data_dir", "output_dir"):
-                _add_parameter(command, parameter)
+        _add_job_arguments(commands.add_parser(name, help=summary, description=description), job)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, and put its result into a catalog table or show the first rows.
-
-    A job that keeps no tables of its own has its result written to ``<output>/<job>``.
-    """
+    """Run one job. Unless told otherwise, one that keeps no tables prints its first rows."""
     arguments = vars(build_parser().parse_args(argv))
-    name, data_dir, output_dir, table = map(arguments.pop, ("job", "data", "output", "table"))
+    name, data_dir, save, table, show = map(arguments.pop, ("job", "data", "save", "table", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("chaintally").setLevel(logging.INFO)
 
-    job, spark = jobs()[name], build_session(f"chaintally {name}")
-    if "output_dir" in inspect.signature(job).parameters:
-        result = job(spark, data_dir, **arguments, output_dir=output_dir)
-    else:
-        result = job(spark, data_dir, **arguments)
-        if output_dir:
-            result = replace_table(result, Folder(spark, output_dir) / name)
-
-    if table:
+    spark = build_session(f"chaintally {name}")
+    result = jobs()[name](spark, data_dir, **arguments)
+    if save:
+        replace_table(result, Folder(spark, save) / name)
+    elif table:
         result.write.mode("overwrite").saveAsTable(table)
-    else:
-        result.show(PREVIEW_ROWS, truncate=80)
+    elif show or "output_dir" not in arguments:
+        result.show(show or _SHOWN_ROWS, truncate=80)

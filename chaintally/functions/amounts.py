@@ -1,18 +1,14 @@
 """Exact arithmetic on amounts that don't fit into ``decimal(38,0)``.
 
 A token amount has up to 78 digits. It is held as a *wide* value: a struct of three decimal limbs
-in base 10^26. Each limb has twelve spare digits, so 10^12 amounts of any size can be added limb by
-limb with Spark's ordinary ``sum``, partial aggregation included. Carries are resolved afterwards,
-once per result row.
+in base 10^26. The limbs may differ in sign and exceed the base. Their twelve spare digits let
+Spark's ordinary ``sum`` add 4 * 10^11 amounts of the greatest size for one key, limb by limb and
+with partial aggregation. Carries are made afterwards, once per result row.
 
-A wide value is *normal* when its two lower limbs are below the base and no two limbs differ in
-sign. Normal values sort and compare like the numbers they stand for.
-
-The functions take column names, as they refer to the same column many times.
+The functions take column names, as they refer to the same column many times. Keep their expressions
+small: the JVM never compiles a generated method of more than 8000 bytes.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -22,7 +18,9 @@ COIN_DIGITS = 18
 LIMBS = ("high", "middle", "low")
 
 _LIMB_DIGITS = 26
-_BASE = f"{10**_LIMB_DIGITS}BD"
+_BASE = 10**_LIMB_DIGITS
+# Half of a limb's spare room, in units of the limb above.
+_LOAN = 5 * 10**11
 
 
 def _wide(high: str, middle: str, low: str) -> str:
@@ -37,7 +35,7 @@ def is_amount(text: str) -> Column:
 
 
 def from_text(text: str) -> Column:
-    """The normal wide value of well-formed integer text. Null counts as zero."""
+    """The wide value of well-formed integer text. Null counts as zero."""
     digits = f"trim(LEADING '+-' FROM {text})"
     signed_zero = f"if(startswith({text}, '-'), '-0', '0')"
     high = f"concat({signed_zero}, left({digits}, length({digits}) - {2 * _LIMB_DIGITS}))"
@@ -48,10 +46,10 @@ def from_text(text: str) -> Column:
 
 
 def from_decimal(number: str) -> Column:
-    """The normal wide value of a ``decimal(38,0)``."""
-    short = f"{number} < {_BASE} AND {number} > -{_BASE}"
-    middle = f"if({short}, 0, {number} div {_BASE})"
-    return F.expr(_wide("0", middle, f"if({short}, {number}, {number} % {_BASE})"))
+    """The wide value of a ``decimal(38,0)``."""
+    short = f"{number} < {_BASE}BD AND {number} > -{_BASE}BD"
+    middle = f"if({short}, 0, {number} div {_BASE}BD)"
+    return F.expr(_wide("0", middle, f"if({short}, {number}, {number} % {_BASE}BD)"))
 
 
 def signed(wide: str, sign: str) -> Column:
@@ -61,7 +59,7 @@ def signed(wide: str, sign: str) -> Column:
 
 
 def combine(**factors: int) -> Column:
-    """A weighted sum of wide columns, not yet normal: ``combine(a=2, b=-1)`` is 2a - b."""
+    """A weighted sum of wide columns: ``combine(a=2, b=-1)`` is 2a - b."""
     limbs = (
         " + ".join(
             f"{wide}.{limb}" if factor == 1 else f"{wide}.{limb} * {factor}"
@@ -73,79 +71,66 @@ def combine(**factors: int) -> Column:
 
 
 def total(wide: str, where: str | None = None) -> Column:
-    """Aggregate: the sum, not yet normal, over the rows that meet the SQL test ``where``."""
+    """Aggregate: the sum over the rows that meet the SQL test ``where``."""
     condition = f" FILTER (WHERE {where})" if where else ""
     return F.expr(_wide(*(f"coalesce(sum({wide}.{limb}){condition}, 0)" for limb in LIMBS)))
 
 
 def total_over(wide: str, window: WindowSpec) -> Column:
-    """The sum over a window frame, not yet normal."""
+    """The sum over a window frame."""
     return F.struct(*(F.sum(f"{wide}.{limb}").over(window).alias(limb) for limb in LIMBS))
 
 
-def _carried(wide: str) -> Column:
-    """Move whatever exceeds the base up a limb. The first non-zero limb then tells the sign."""
-    high, middle, low = (f"{wide}.{limb}" for limb in LIMBS)
-    raised = f"({middle} + {low} div {_BASE})"
-    carried = _wide(f"{high} + {raised} div {_BASE}", f"{raised} % {_BASE}", f"{low} % {_BASE}")
-    short = f"{middle} = 0 AND {low} < {_BASE} AND {low} > -{_BASE}"
-    return F.expr(f"if({short}, {wide}, {carried})")
+def _is_short(wide: str) -> str:
+    """Most values lie in their low limb alone, and need no carries."""
+    return f"{wide}.high = 0 AND {wide}.middle = 0"
 
 
-def _aligned(wide: str) -> Column:
-    """Let each limb whose sign opposes that of the whole number borrow from the one above."""
-    high, middle, low = (f"{wide}.{limb}" for limb in LIMBS)
+def _carried(wide: str, plus: int = 0) -> tuple[str, str, str]:
+    """The limbs of the value plus a constant, with all carries made.
 
-    def loan(above: str, below: str) -> str:
-        return f"if({above} > 0 AND {below} < 0, 1, if({above} < 0 AND {below} > 0, -1, 0))"
-
-    from_high = loan(high, f"if({middle} = 0, {low}, {middle})")
-    from_middle = loan(f"if({high} = 0, {middle}, {high})", low)
-    aligned = _wide(
-        f"{high} - {from_high}",
-        f"{middle} + {from_high} * {_BASE} - {from_middle}",
-        f"{low} + {from_middle} * {_BASE}",
-    )
-    return F.expr(f"if({high} = 0 AND {middle} = 0, {wide}, {aligned})")
-
-
-def normalize(rows: DataFrame, *columns: str) -> DataFrame:
-    """Bring the named wide columns into normal form."""
-    carried = rows.withColumns({name: _carried(name) for name in columns})
-    return carried.withColumns({name: _aligned(name) for name in columns})
+    The high limb has the number's sign, and the other two end in its digits. Each of those first
+    borrows enough from the limb above to be positive, so that ``div`` rounds its carry down.
+    """
+    low = f"({wide}.low + {_LOAN * _BASE + plus}BD)"
+    middle = f"({wide}.middle + {_LOAN * _BASE - _LOAN}BD + {low} div {_BASE}BD)"
+    high = f"({wide}.high + ({middle} div {_BASE}BD - {_LOAN}))"
+    return high, middle, low
 
 
-def sum_by(rows: DataFrame, keys: Sequence[str | Column], wide: str, *others: Column) -> DataFrame:
-    """Group by ``keys``; the column ``wide`` becomes its normal sum, next to other aggregates."""
-    return normalize(rows.groupBy(*keys).agg(total(wide).alias(wide), *others), wide)
+def _is_below(wide: str, bound: int) -> Column:
+    high, _, _ = _carried(wide, -bound)
+    return F.expr(f"if({_is_short(wide)}, {wide}.low < {bound}, {high} < 0)")
 
 
 def is_positive(wide: str) -> Column:
-    """Whether a wide value, normal or not, is above zero."""
-    return _carried(wide) > F.expr(_wide("0", "0", "0"))
+    """Whether a wide value is above zero."""
+    return ~_is_below(wide, 1)
 
 
 def is_negative(wide: str) -> Column:
-    """Whether a wide value, normal or not, is below zero."""
-    return _carried(wide) < F.expr(_wide("0", "0", "0"))
-
-
-def to_double(normal: str) -> Column:
-    """A normal wide value as a floating-point number."""
-    high, middle, low = (f"cast({normal}.{limb} AS double)" for limb in LIMBS)
-    return F.expr(f"{high} * 1e{2 * _LIMB_DIGITS} + {middle} * 1e{_LIMB_DIGITS} + {low}")
-
-
-def to_text(normal: str) -> Column:
-    """A normal wide value as integer text without plus sign or leading zeros."""
-    high, middle, low = (f"trim(LEADING '-' FROM string({normal}.{limb}))" for limb in LIMBS)
-    padded = ", ".join(f"lpad({limb}, {_LIMB_DIGITS}, '0')" for limb in (middle, low))
-    digits = f"concat({high}, {padded})"
-    minus = f"if({normal}.high < 0 OR {normal}.middle < 0, '-', '')"
-    return F.expr(
-        f"if({normal}.high = 0 AND {normal}.middle = 0, string({normal}.low),"
-        f" concat({minus}, trim(LEADING '0' FROM {digits})))"
-    )
+    """Whether a wide value is below zero."""
+    return _is_below(wide, 0)
+
+
+def unsigned_text(wide: str) -> Column:
+    """The digits of a wide value that isn't negative, without leading zeros."""
+    high, middle, low = (f"string({limb})" for limb in _carried(wide))
+    digits = f"concat({high}, right({middle}, {_LIMB_DIGITS}), right({low}, {_LIMB_DIGITS}))"
+    trimmed = f"regexp_replace({digits}, '^0+(?=.)', '')"
+    return F.expr(f"if({_is_short(wide)}, string({wide}.low), {trimmed})")
+
+
+def as_text(rows: DataFrame, *columns: str) -> DataFrame:
+    """Turn the named wide columns into integer text without plus sign or leading zeros."""
+    for wide in columns:
+        minus = F.when(F.col("_sign") < 0, "-").otherwise("")
+        rows = (
+            rows.withColumn("_sign", F.when(is_negative(wide), -1).otherwise(1))
+            .withColumn(wide, signed(wide, "_sign"))
+            .withColumn(wide, F.concat(minus, unsigned_text(wide)))
+        )
+    return rows.drop("_sign")
 
 
 def _significant_digits(text: str) -> str:

@@ -1,7 +1,5 @@
 """Following coins forward to where they can have gone, and back to where a wallet began."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,32 +31,34 @@ def trace(transactions: DataFrame, origin: str | None) -> DataFrame:
         direct = from_origin.groupBy(F.col("target").alias("address")).agg(
             F.lit(1).alias("hops"),
             F.min("block_timestamp").alias("first_reached"),
-            F.lit(True).alias("improved"),
+            F.lit(1).alias("improved_in"),
         )
-        reached, improved = scratch.save_measuring(direct, F.count_if("improved"))
+        reached = scratch.save(direct)
         with ReusedRows(edges, ["source"]) as outgoing:
-            for hops in count(2):
-                if not improved:
-                    break
-                extended = _one_hop_further(reached, outgoing, hops)
-                reached, improved = scratch.save_measuring(extended, F.count_if("improved"))
-        return materialize(reached.drop("improved"))
+            while not _frontier(reached).isEmpty():
+                reached = scratch.save(_one_hop_further(reached, outgoing))
+        return materialize(reached.drop("improved_in"))
+
+
+def _frontier(reached: DataFrame) -> DataFrame:
+    """``improved_in`` is the number of the latest pass where that brought an earlier arrival."""
+    improved = reached.where("improved_in IS NOT NULL")
+    return improved.selectExpr("address AS source", "first_reached", "improved_in")
 
 
-def _one_hop_further(reached: DataFrame, outgoing: ReusedRows, hops: int) -> DataFrame:
-    frontier = reached.where("improved").selectExpr("address AS source", "first_reached")
+def _one_hop_further(reached: DataFrame, outgoing: ReusedRows) -> DataFrame:
     arrivals = (
-        outgoing.join(frontier)
+        outgoing.join(_frontier(reached))
         .where("block_timestamp > first_reached")
-        .selectExpr("target AS address", f"{hops} AS hops", "block_timestamp AS first_reached")
+        .selectExpr("target AS address", "improved_in + 1 AS improved_in", "block_timestamp")
     )
-    earliest = F.min("first_reached")
-    known = F.min(F.when(F.col("hops") < hops, F.col("first_reached")))
-    old_and_new = reached.drop("improved").unionByName(arrivals)
+    this_pass, known = F.min("improved_in"), F.min("first_reached")
+    earliest = F.least(known, F.min("block_timestamp"))
+    old_and_new = reached.drop("improved_in").unionByName(arrivals, allowMissingColumns=True)
     return old_and_new.groupBy("address").agg(
-        F.min("hops").alias("hops"),
+        F.coalesce(F.min("hops"), this_pass).alias("hops"),
         earliest.alias("first_reached"),
-        (~earliest.eqNullSafe(known)).alias("improved"),
+        F.when(~earliest.eqNullSafe(known), this_pass).alias("improved_in"),
     )
 
 

@@ -10,11 +10,15 @@ from chaintally.functions.addresses import ZERO_ADDRESS
 from chaintally.operators.legs import amount_legs
 
 
+def summed(legs: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame:
+    """Sum the legs' wide ``amount`` per key, next to any other aggregates."""
+    return legs.groupBy(*keys).agg(amounts.total("amount").alias("amount"), *others)
+
+
 def balances(legs: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame:
     """Sum the legs' wide ``amount`` per key into the text ``balance``. Zero balances stay."""
-    sums = amounts.sum_by(legs, keys, "amount", *others)
-    as_text = sums.withColumn("amount", amounts.to_text("amount"))
-    return as_text.withColumnRenamed("amount", "balance")
+    sums = amounts.as_text(summed(legs, keys, *others), "amount")
+    return sums.withColumnRenamed("amount", "balance")
 
 
 def add_to_balances(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -28,12 +32,20 @@ def add_to_balances(stored: DataFrame, changes: DataFrame, keys: Sequence[str])
         .withColumn("before", F.when(changed, amounts.from_text("balance")))
         .withColumn("after", amounts.combine(before=1, amount=1))
     )
-    balance = F.when(changed, amounts.to_text("after")).otherwise(F.col("balance"))
-    return amounts.normalize(added, "after").select(*keys, balance.alias("balance"))
+    balance = F.when(changed, F.col("after")).otherwise(F.col("balance"))
+    return amounts.as_text(added, "after").select(*keys, balance.alias("balance"))
 
 
 def holder_balances(transfers: DataFrame) -> DataFrame:
-    """The positive wide balance (``amount``) per token and address, except the zero address."""
+    """The positive balances per token and address, except the zero address.
+
+    Each is given as the wide ``amount`` and as the text ``balance``. Ordering by the number of
+    ``digits`` and then by the text is ordering by size.
+    """
     legs = amount_legs(transfers).where(F.col("address") != ZERO_ADDRESS)
-    sums = legs.groupBy("token_address", "address").agg(amounts.total("amount").alias("amount"))
-    return amounts.normalize(sums.where(amounts.is_positive("amount")), "amount")
+    return (
+        summed(legs, ["token_address", "address"])
+        .where(amounts.is_positive("amount"))
+        .withColumn("balance", amounts.unsigned_text("amount"))
+        .withColumn("digits", F.octet_length("balance"))
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from chaintally.functions.token_ids import join_ids, split_ids
 from chaintally.operators.legs import CREDIT, DEBIT
+from chaintally.operators.sizing import is_small
 
 HOLDER_KEYS = ("address", "token_address")
 POSITION_KEYS = (*HOLDER_KEYS, "token_id")
@@ -32,15 +33,18 @@ def net_positions(legs: DataFrame) -> DataFrame:
 def id_lists(positions: DataFrame, net: str = "net") -> DataFrame:
     """Per holder, the ids with positive net (``deposit``) and negative net (``debit``) as text.
 
-    A holder's ids are sorted and joined section by section on many tasks. The task that makes the
-    row only puts the finished sections together.
+    Unless there are few in all, a holder's ids are sorted and joined section by section on many
+    tasks. The task that makes the row only puts the finished sections together.
     """
-    sections = positions.groupBy(*HOLDER_KEYS, _section()).agg(
+    lists = (
         join_ids(F.when(F.col(net) > 0, F.col("token_id"))).alias("deposit"),
         join_ids(F.when(F.col(net) < 0, F.col("token_id"))).alias("debit"),
     )
-    lists = (join_ids(F.nullif(name, F.lit(""))).alias(name) for name in ("deposit", "debit"))
-    return sections.groupBy(*HOLDER_KEYS).agg(*lists)
+    if is_small(positions):
+        return positions.groupBy(*HOLDER_KEYS).agg(*lists)
+    sections = positions.groupBy(*HOLDER_KEYS, _section()).agg(*lists)
+    joined = (join_ids(F.nullif(name, F.lit(""))).alias(name) for name in ("deposit", "debit"))
+    return sections.groupBy(*HOLDER_KEYS).agg(*joined)
 
 
 def list_legs(lists: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from chaintally.operators.sizing import is_small
+from chaintally.operators.sizing import is_small, sized
 from chaintally.operators.skew import SAMPLES_PER_SLICE, sample_for_slices
 from chaintally.sources.scratch import materialize
 
@@ -178,8 +178,7 @@ def in_order(
     """
     whole = Window.partitionBy(*keys).orderBy(*order)
     uncut = {name: item.over(whole) for name, item in measures.items()}
-    if not is_small(rows):
-        rows = materialize(rows)
+    rows = sized(rows)
     if is_small(rows):
         return rows.withColumns(uncut)
 
@@ -222,7 +221,7 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``size`` rows of each group, with their ``position`` from 1.
 
-    Spark applies such a limit in each map task before the shuffle, so a large group does no harm.
+    Spark applies a limit of up to 1000 in each task before the shuffle, so large groups do no harm.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= size)

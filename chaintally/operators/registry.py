@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chaintally.operators.sizing import sized
 from chaintally.operators.skew import SkewedRows
 
 FUNGIBLE_FLAG = "is_erc20"
@@ -19,7 +20,7 @@ def by_token(transfers: DataFrame, like: DataFrame | None = None) -> SkewedRows:
 
 def flagged_tokens(contracts: DataFrame, flag: str) -> DataFrame:
     """The ``token_address`` of every registry row in which the flag is true."""
-    return contracts.where(flag).select(F.col("address").alias("token_address"))
+    return sized(contracts.where(flag).select(F.col("address").alias("token_address")))
 
 
 def registered(
@@ -31,10 +32,10 @@ def registered(
 
 def with_member_sides(transfers: DataFrame, contracts: DataFrame, flag: str) -> DataFrame:
     """Add ``from_member`` and ``to_member``: whether that side is itself a flagged contract."""
-    members = contracts.where(flag).select("address").distinct()
+    members = flagged_tokens(contracts, flag).distinct()
     marked = transfers
     for side, mark in (("from_address", "from_member"), ("to_address", "to_member")):
-        listed = members.select(F.col("address").alias(side), F.lit(True).alias(mark))
+        listed = members.select(F.col("token_address").alias(side), F.lit(True).alias(mark))
         joined = SkewedRows(marked, [side], spread=_SPREAD, like=transfers).join(listed, "left")
         marked = joined.withColumn(mark, F.col(mark).isNotNull())
     return marked

@@ -5,6 +5,11 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chaintally.sources.scratch import materialize
+
+# The size of a row that holds one 64-bit hash.
+_HASH_BYTES = 16
+
 
 def _byte_setting(spark: SparkSession, key: str) -> int:
     setting = spark.conf.get(key).strip().lower()
@@ -17,16 +22,32 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    return _byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether the rows pass the session's size limit for a broadcast."""
-    limit = _byte_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession)
+
+
+def sized(rows: DataFrame) -> DataFrame:
+    """The rows, stored unless they are small anyway.
+
+    Estimates take no account of filters and grouping, so only a stored copy shows the real size.
+    """
+    return rows if is_small(rows) else materialize(rows)
 
 
 def prefiltered(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Only the rows whose key is in ``wanted``, if that is small enough to broadcast; else all."""
-    keys = wanted.select(key)
-    return rows.join(F.broadcast(keys), key, "semi") if is_small(keys) else rows
+    """The rows whose key is in ``wanted``, and possibly others, without a shuffle.
+
+    If the hashes of the wanted keys are few enough to broadcast, hardly any others remain.
+    """
+    hashes = wanted.select(F.xxhash64(key).alias("_hash"))
+    if is_small(hashes) or wanted.count() * _HASH_BYTES <= _broadcast_limit(rows.sparkSession):
+        return rows.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_hash"), "semi")
+    return rows
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

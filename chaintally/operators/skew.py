@@ -26,25 +26,59 @@ def sample_for_slices(rows: DataFrame) -> DataFrame:
     return rows.sample(fraction=min(1.0, wanted / max(rows.count(), 1)), seed=0)
 
 
-def _hot_keys_by_salts(rows: DataFrame, key_hash: Column) -> dict[int, list[int]]:
-    """The hashes of the hot keys, by the number of salts that they need: a power of two.
+class _Salts:
+    """An extra join key that splits each hot key of a table in proportion to its rows.
 
-    There can't be more hot keys than slices, which bounds what is collected.
+    Hot keys are looked for on first use. If there are none, no column is added.
     """
-    counts = sample_for_slices(rows.select(key_hash.alias("key_hash"))).groupBy("key_hash").count()
-    tiers = defaultdict(list)
-    for hot_hash, count in counts.where(F.col("count") >= SAMPLES_PER_SLICE).collect():
-        tiers[2 ** math.ceil(math.log2(count / _SAMPLES_PER_SALT))].append(hot_hash)
-    return tiers
+
+    def __init__(self, table: DataFrame, keys: Sequence[str], name: str = "_salt") -> None:
+        self._table = table
+        self._key_hash = F.xxhash64(*keys)
+        self._name = name
+
+    @cached_property
+    def _count(self) -> Column | None:
+        """The number of salts for a row's key, a power of two."""
+        if is_small(self._table):
+            return None
+        sample = sample_for_slices(self._table.select(self._key_hash.alias("key_hash")))
+        hot = sample.groupBy("key_hash").count().where(F.col("count") >= SAMPLES_PER_SLICE)
+        tiers = defaultdict(list)
+        # There can't be more hot keys than slices.
+        for key_hash, sampled in hot.collect():
+            tiers[2 ** math.ceil(math.log2(sampled / _SAMPLES_PER_SALT))].append(key_hash)
+        counts = [F.when(self._key_hash.isin(hashes), count) for count, hashes in tiers.items()]
+        return F.coalesce(*counts, F.lit(1)) if counts else None
+
+    @property
+    def columns(self) -> list[str]:
+        """What to add to the join keys."""
+        return [] if self._count is None else [self._name]
+
+    def assign(self, rows: DataFrame, spread: Sequence[str]) -> DataFrame:
+        """Give each row one salt.
+
+        It follows from the ``spread`` columns and, so that exact copies are split too, from the
+        partition that the row comes from. Unlike a random salt, it is the same in a retried task.
+        """
+        if self._count is None:
+            return rows
+        origin = F.xxhash64(F.spark_partition_id(), *spread)
+        return rows.withColumn(self._name, F.pmod(origin, self._count).cast("int"))
+
+    def repeat(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row of the other side once for every salt of its key."""
+        if self._count is None:
+            return rows
+        return rows.withColumn(self._name, F.explode(F.sequence(F.lit(0), self._count - 1)))
 
 
 class SkewedRows:
     """The large side of one or more joins on ``keys``.
 
-    A small other side is broadcast. Otherwise each hot key gets salts in proportion to its rows,
-    and the other side's rows for that key are repeated once per salt. A row's salt is a hash of the
-    ``spread`` columns (by default all), so a retried task repeats its work exactly. Hot keys are
-    looked for once, in ``like`` if the rows are a stream or costly to make.
+    A small other side is broadcast; otherwise the hot keys are salted by the ``spread`` columns, by
+    default all. They are looked for once, in ``like`` if the rows are a stream or costly to make.
     """
 
     def __init__(
@@ -58,20 +92,10 @@ class SkewedRows:
         self._rows = rows
         self._keys = list(keys)
         self._spread = spread
-        self._like = rows if like is None else like
-
-    @cached_property
-    def _salt_count(self) -> Column:
-        """The number of salts for a row's key."""
-        key_hash, count = F.xxhash64(*self._keys), F.lit(1)
-        if not is_small(self._like):
-            for salts, hot in _hot_keys_by_salts(self._like, key_hash).items():
-                count = F.when(key_hash.isin(hot), salts).otherwise(count)
-        return count
+        self._salts = _Salts(rows if like is None else like, keys)
 
     def _salted(self) -> DataFrame:
-        spread = F.xxhash64(*(self._spread or self._rows.columns))
-        return self._rows.withColumn("_salt", F.pmod(spread, self._salt_count).cast("int"))
+        return self._salts.assign(self._rows, self._spread or self._rows.columns)
 
     def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
         """Join on the keys; ``how`` is 'inner', 'left', 'semi' or 'anti'."""
@@ -81,13 +105,13 @@ class SkewedRows:
         other = other.select(*self._keys) if filtering else other
         if is_small(other):
             return self._rows.join(F.broadcast(other), self._keys, how)
-        salts = F.explode(F.sequence(F.lit(0), self._salt_count - 1))
-        repeated = (other.distinct() if filtering else other).withColumn("_salt", salts)
-        return self._salted().join(repeated, [*self._keys, "_salt"], how).drop("_salt")
+        repeated = self._salts.repeat(other.distinct() if filtering else other)
+        salt = self._salts.columns
+        return self._salted().join(repeated, self._keys + salt, how).drop(*salt)
 
 
 class ReusedRows(SkewedRows):
-    """Stored rows that a loop joins in every pass. They are shuffled and sorted at most once.
+    """Stored rows that a loop joins in every pass. If large, they are shuffled and sorted once.
 
     Use it in a ``with`` block, at whose end the cache is released. Lost cache blocks are rebuilt
     from the stored rows.
@@ -103,8 +127,10 @@ class ReusedRows(SkewedRows):
             self._cached.unpersist()
 
     def _salted(self) -> DataFrame:
+        if is_small(self._rows):
+            return super()._salted()
         if self._cached is None:
-            columns = [*self._keys, "_salt"]
+            columns = self._keys + self._salts.columns
             partitions = shuffle_partitions(self._rows.sparkSession)
             arranged = super()._salted().repartition(partitions, *columns)
             self._cached = arranged.sortWithinPartitions(*columns).persist()
@@ -114,3 +140,14 @@ class ReusedRows(SkewedRows):
 def skew_join(rows: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join once on a key that can be hot in ``rows``."""
     return SkewedRows(rows, [key]).join(other, how)
+
+
+def two_way_skew_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join on a key that can be hot on either side, or on both."""
+    if is_small(left) or is_small(right):
+        return left.join(right, key)
+    of_left, of_right = _Salts(left, [key], "_left_salt"), _Salts(right, [key], "_right_salt")
+    salts = of_left.columns + of_right.columns
+    left = of_right.repeat(of_left.assign(left, left.columns))
+    right = of_left.repeat(of_right.assign(right, right.columns))
+    return left.join(right, [key, *salts]).drop(*salts)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from chaintally.functions import amounts
 from chaintally.functions.times import Period
 from chaintally.functions.token_ids import has_ids
-from chaintally.operators.balances import add_to_balances, balances
+from chaintally.operators.balances import add_to_balances, balances, summed
 from chaintally.operators.holdings import HOLDER_KEYS, POSITION_KEYS, id_lists, list_legs
 from chaintally.operators.legs import CREDIT, amount_legs, id_legs, native_amount_legs
 from chaintally.operators.registry import FUNGIBLE_FLAG, NFT_FLAG, registered, with_member_sides
@@ -77,7 +77,7 @@ class _Amounts(AssetClass):
         return balances(legs, self.keys)
 
     def net_changes(self, legs: DataFrame) -> DataFrame:
-        return legs.groupBy(*self.keys).agg(amounts.total("amount").alias("amount"))
+        return summed(legs, self.keys)
 
     def apply(self, state: DataFrame, changes: DataFrame) -> DataFrame:
         return add_to_balances(state, changes, self.keys)

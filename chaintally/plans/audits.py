@@ -95,8 +95,7 @@ def conservation(transfers: DataFrame) -> DataFrame:
         *(amounts.total("amount", where).alias(name) for name, where in sums.items()),
         F.count_if(overdrawn).alias("negative_holders"),
     )
-    texts = {name: amounts.to_text(name) for name in sums}
-    return amounts.normalize(tokens, *sums).withColumns(texts)
+    return amounts.as_text(tokens, *sums)
 
 
 def token_conservation_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,7 @@ from pyspark.sql import functions as F
 
 from chaintally.operators.portfolio import encode_documents, named_entries
 from chaintally.operators.skew import SkewedRows
-from chaintally.sources.files import (
-    read_csv,
-    read_json_lines,
-    text_schema,
-    write_csv,
-    write_json_lines,
-)
+from chaintally.sources.files import read_csv, read_json_lines, write_csv, write_json_lines
 from chaintally.sources.folders import output_folder
 from chaintally.sources.ledger import Ledger
 from chaintally.sources.schemas import TRANSFER_RECORD_MEMBERS
@@ -23,14 +17,14 @@ def transfer_json_export(
 ) -> DataFrame:
     """Export token transfers as JSON lines in the staging format, where null is an absent member.
 
-    The files are read back as text, so that ``members`` can count what is really on each line.
+    Each line is read back as a map of strings, so that ``members`` counts what is really on it.
     """
     folder = output_folder(spark, output_dir) / "transfers_json"
     write_json_lines(Ledger(spark, data_dir).transfers.select(*TRANSFER_RECORD_MEMBERS), folder)
-    record = F.from_json("value", text_schema(TRANSFER_RECORD_MEMBERS), {"mode": "FAILFAST"})
-    members = F.size(F.json_object_keys("value"))
-    lines = spark.read.text(folder.path).select(record.alias("record"), members.alias("members"))
-    return lines.select("record.*", "members")
+    record = F.from_json("value", "map<string, string>", {"mode": "FAILFAST"}).alias("record")
+    columns = (F.col("record")[name].alias(name) for name in TRANSFER_RECORD_MEMBERS)
+    records = spark.read.text(folder.path).select(record)
+    return records.select(*columns, F.size("record").alias("members"))
 
 
 def holdings_csv_export(

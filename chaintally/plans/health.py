@@ -13,9 +13,7 @@ from chaintally.plans.assets import ASSET_CLASSES
 from chaintally.plans.runs import SnapshotRuns
 from chaintally.session import run_together
 from chaintally.sources.folders import output_folder
-from chaintally.sources.ledger import Ledger
-
-LOGS = ("native_transactions", "token_transfers")
+from chaintally.sources.ledger import LOGS, Ledger
 
 
 def _labelled_union(column: str, parts: dict[str, DataFrame]) -> DataFrame:

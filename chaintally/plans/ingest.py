@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chaintally.defaults import DAILY_RUN_DATE, FULL_RUN_DATE
 from chaintally.functions.times import Period, instant, utc_date
 from chaintally.operators.deliveries import distinct_transactions
+from chaintally.operators.sizing import prefiltered
 from chaintally.operators.validation import clean_transfers, fault_counts, faulty_transfers
 from chaintally.session import run_together
 from chaintally.sources.files import read_table, replace_table
@@ -50,7 +51,8 @@ def load_delivery(delivery: DataFrame, folder: Folder) -> None:
     dated = delivery.withColumn("block_date", utc_date()).select(*_STORED_COLUMNS)
     arrived = distinct_transactions(dated)
     if folder.exists():
-        arrived = arrived.join(stored_transactions(folder), "transaction_hash", "anti")
+        stored = prefiltered(stored_transactions(folder), delivery, "transaction_hash")
+        arrived = arrived.join(stored, "transaction_hash", "anti")
     # Few files per day; unlike a repartition, a rebalance spreads a large day over many tasks.
     arrived.hint("rebalance", "block_date").write.parquet(folder.path, "append", "block_date")
 

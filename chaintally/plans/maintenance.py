@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chaintally.defaults import DAILY_RUN_DATE, FULL_RUN_DATE, FUNGIBLE_RUN_TIME, NATIVE_RUN_TIME
+from chaintally.functions import amounts
 from chaintally.functions.times import Period, instant, missed_daily_run, utc_date
 from chaintally.operators.balances import balances
 from chaintally.operators.holdings import cancel_lists
@@ -17,7 +18,7 @@ from chaintally.plans.runs import SnapshotRuns
 from chaintally.sources.files import read_table
 from chaintally.sources.folders import output_folder
 from chaintally.sources.ledger import Ledger
-from chaintally.sources.scratch import Scratch
+from chaintally.sources.scratch import materialize
 from chaintally.sources.snapshots import SnapshotStore, Versions, publish_table
 
 
@@ -107,11 +108,11 @@ def registry_backfill(
         .agg(F.min("loaded_at").alias("registered_at"))
         .where(F.col("registered_at") > ran_at)
     )
-    legs = amount_legs(by_token(transfers).join(late_tokens))
-    late_balances = balances(legs, FUNGIBLE.keys, F.min("registered_at").alias("registered_at"))
-    stored = runs.state(as_of)
-    missing = late_balances.join(stored, list(FUNGIBLE.keys), "anti")
-    added, count = Scratch(spark).save_measuring(missing, F.count("*"))
-    if count:
-        runs.replace(as_of, stored.unionByName(added.drop("registered_at")), runs.buckets(as_of))
+    stored_tokens = runs.state(as_of).select("token_address").distinct()
+    missing_tokens = materialize(late_tokens.join(stored_tokens, "token_address", "anti"))
+    legs = amount_legs(by_token(transfers).join(missing_tokens))
+    registered_at = F.min("registered_at").alias("registered_at")
+    added = materialize(balances(legs, FUNGIBLE.keys, registered_at))
+    if not added.isEmpty():
+        runs.amend(as_of, added.withColumn("amount", amounts.from_text("balance")))
     return added

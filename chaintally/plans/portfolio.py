@@ -72,13 +72,12 @@ def address_portfolio(
     spark: SparkSession, data_dir: str, run_date: date | str = DAILY_RUN_DATE, *, address: str
 ) -> DataFrame:
     """The portfolio of one address as typed into the search box. The scans keep only its rows."""
-    ledger, history = Ledger(spark, data_dir), Period.before(run_date)
     wanted = typed_address(F.lit(address))
     involved = (F.col("from_address") == wanted) | (F.col("to_address") == wanted)
+    ledger, history = Ledger(spark, data_dir).where(involved), Period.before(run_date)
 
     def own_legs(asset: AssetClass) -> DataFrame:
-        legs = asset.legs(asset.select(ledger, history).where(involved))
-        return legs.where(F.col("address") == wanted)
+        return asset.legs(asset.select(ledger, history)).where(F.col("address") == wanted)
 
     return _portfolio(ledger, own_legs)
 

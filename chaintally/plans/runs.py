@@ -69,12 +69,15 @@ class SnapshotRuns:
         """Publish a state, and any other tables with it, as the snapshot of a date."""
         self._write(as_of, state.repartition(buckets, *self.asset.keys), buckets, tables).publish()
 
+    def amend(self, as_of: date, legs: DataFrame) -> None:
+        """Publish a new version of a date's snapshot, with legs added that its run didn't see."""
+        self._write(as_of, self._state_with(as_of, legs), self._buckets(as_of), {}).publish()
+
     def write_update(self, period: Period) -> Folder:
         """Write the snapshot at the period's end without publishing it, and return the draft."""
-        stored, buckets = self.state(period.start), self.buckets(period.start)
+        buckets = self._buckets(period.start)
         selected = self.asset.select(self.ledger, period)
-        changes = self.asset.net_changes(self.asset.legs(selected))
-        state = self.asset.apply(stored, changes.repartition(buckets, *self.asset.keys))
+        state = self._state_with(period.start, self.asset.legs(selected))
         return self._write(period.end, state, buckets, self._quarantine(selected))
 
     def update(self, period: Period) -> None:
@@ -105,10 +108,6 @@ class SnapshotRuns:
             self.rebuild(period.start)
         self.update(period)
 
-    def buckets(self, as_of: date) -> int:
-        """The number of buckets in a published snapshot."""
-        return bucket_count(self.store.published(as_of) / STATE)
-
     def state(self, as_of: date) -> DataFrame:
         """The ``balance`` per key in a published snapshot."""
         keys = ", ".join(f"{key} string" for key in self.asset.keys)
@@ -138,6 +137,13 @@ class SnapshotRuns:
             folder.publish()
         return read_table(folder, text_schema(self.asset.text_columns))
 
+    def _buckets(self, as_of: date) -> int:
+        return bucket_count(self.store.published(as_of) / STATE)
+
+    def _state_with(self, as_of: date, legs: DataFrame) -> DataFrame:
+        changes = self.asset.net_changes(legs).repartition(self._buckets(as_of), *self.asset.keys)
+        return self.asset.apply(self.state(as_of), changes)
+
     def _quarantine(self, selected: DataFrame) -> dict[str, DataFrame]:
         return _set_aside(QUARANTINE, selected, self.asset.is_unusable())
 

@@ -7,25 +7,28 @@ parser finds that mark in second place only if the text is exactly one well-form
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType
 
 from chaintally.sources.files import text_schema
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _end_mark(text: str) -> Column:
-    return F.xxhash64(text).cast("string")
+def _with_decoded(rows: DataFrame, text: str, members: Sequence[str], *, array: bool) -> DataFrame:
+    """Add ``_decoded``: the object or array of objects, or null unless it is the entire text."""
+    object_type = text_schema([*members, "_end"])
+    value_type = ArrayType(object_type) if array else object_type
+    opening, closing = (',[{"_end":"', '"}]]') if array else (',{"_end":"', '"}]')
+    mark = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit("["), text, F.lit(opening), mark, F.lit(closing))
+    parsed = rows.withColumn("_parsed", F.from_json(wrapped, ArrayType(value_type), _STANDARD_JSON))
 
-
-def _parse(rows: DataFrame, text: str, value_type: DataType, ending: tuple[str, str]) -> DataFrame:
-    before_mark, after_mark = map(F.lit, ending)
-    wrapped = F.concat(F.lit("["), text, before_mark, _end_mark(text), after_mark)
-    parsed = F.from_json(wrapped, ArrayType(value_type), _STANDARD_JSON)
+    ending = F.get(F.get("_parsed", 1), 0) if array else F.get("_parsed", 1)
+    decoded = F.when(ending["_end"] == mark, F.get("_parsed", 0))
     # A generator keeps later filters from being pushed down with their own copy of the parser.
-    return rows.withColumn("_parsed", F.explode(F.array(parsed)))
+    return parsed.withColumn("_decoded", F.explode(F.array(decoded))).drop("_parsed")
 
 
 def decode_objects(rows: DataFrame, text: str, members: Sequence[str]) -> DataFrame:
@@ -34,21 +37,14 @@ def decode_objects(rows: DataFrame, text: str, members: Sequence[str]) -> DataFr
     Absent and null members are null, as are all members of an unreadable text. A member that isn't
     a string is given as its JSON text.
     """
-    parsed = _parse(rows, text, text_schema([*members, "_end"]), (',{"_end":"', '"}]'))
-    value, ending = F.get("_parsed", 0), F.get("_parsed", 1)
-    readable = value.isNotNull() & ending["_end"].eqNullSafe(_end_mark(text))
-    return (
-        parsed.withColumn("readable", readable)
-        .withColumns({name: F.when(F.col("readable"), value[name]) for name in members})
-        .drop("_parsed")
-    )
+    decoded = F.col("_decoded")
+    columns = {"readable": decoded.isNotNull()} | {name: decoded[name] for name in members}
+    return _with_decoded(rows, text, members, array=False).withColumns(columns).drop("_decoded")
 
 
 def decode_arrays(rows: DataFrame, text: str, members: Sequence[str]) -> DataFrame:
     """Add ``entries``: the decoded objects, or null unless the text is a complete array of them."""
-    entry_type = text_schema([*members, "_end"])
-    parsed = _parse(rows, text, ArrayType(entry_type), (',[{"_end":"', '"}]]'))
-    value, ending = F.get("_parsed", 0), F.get(F.get("_parsed", 1), 0)
-    readable = (ending["_end"] == _end_mark(text)) & ~F.exists(value, F.isnull)
-    entries = F.transform(value, lambda entry: entry.dropFields("_end"))
-    return parsed.withColumn("entries", F.when(readable, entries)).drop("_parsed")
+    objects = F.transform("_decoded", lambda entry: entry.dropFields("_end"))
+    entries = F.when(~F.exists("_decoded", F.isnull), objects)
+    decoded = _with_decoded(rows, text, members, array=True)
+    return decoded.withColumn("entries", entries).drop("_decoded")

@@ -1,15 +1,19 @@
 """The input tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from copy import copy
+
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from chaintally.sources.folders import Folder
 from chaintally.sources.schemas import TABLE_SCHEMAS
 
+LOGS = ("native_transactions", "token_transfers")
+
 
 class Ledger:
     """A data folder that holds each table as ``<name>.parquet``, a file or a folder of files.
 
-    Override ``table`` to read from a catalog or a warehouse connector instead.
+    Override ``read`` to read from a catalog or a warehouse connector instead.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
@@ -21,13 +25,22 @@ class Ledger:
         """Where a table lies."""
         return self._folder / f"{name}.parquet"
 
+    def read(self, name: str) -> DataFrame:
+        """Open a table with its stated schema."""
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.location(name).path)
+
     def table(self, name: str) -> DataFrame:
-        """Open a table with its stated schema. Its files are listed once per ledger."""
+        """A table by name. It is opened, and its files are listed, once per ledger."""
         if name not in self._opened:
-            reader = self.spark.read.schema(TABLE_SCHEMAS[name])
-            self._opened[name] = reader.parquet(self.location(name).path)
+            self._opened[name] = self.read(name)
         return self._opened[name]
 
+    def where(self, condition: Column) -> "Ledger":
+        """The same tables, but only those rows of the two logs that meet a condition."""
+        narrowed = copy(self)
+        narrowed._opened = self._opened | {log: self.table(log).where(condition) for log in LOGS}
+        return narrowed
+
     @property
     def transactions(self) -> DataFrame:
         """One row per delivery of a native coin transaction."""

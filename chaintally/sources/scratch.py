@@ -41,7 +41,8 @@ class Scratch:
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and return the stored copy."""
         folder = self.new_folder()
-        rows.write.parquet(folder.path)
+        # Dictionaries slow the write, and make repetitive rows look small enough to broadcast.
+        rows.write.option("parquet.enable.dictionary", "false").parquet(folder.path)
         return read_table(folder, rows.schema)
 
     def save_measuring(self, rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from chaintally.functions.times import days_around, micros, utc_date
 from chaintally.operators.records import ACCEPTED, decode_records
 from chaintally.operators.sizing import prefiltered
-from chaintally.operators.skew import skew_join
+from chaintally.operators.skew import two_way_skew_join
 from chaintally.streaming.runner import StreamJob
 from chaintally.streaming.sinks import AppendTable, DatedTable, days_in
 
@@ -66,7 +66,7 @@ def _matches(arrivals: DataFrame, batch_id: int) -> DataFrame:
     )
     distance = F.abs(F.unix_micros("loaded_at") - F.unix_micros("other_loaded_at"))
     return (
-        skew_join(transfers, transactions, "transaction_hash")
+        two_way_skew_join(transfers, transactions, "transaction_hash")
         .where(distance <= micros(MATCH_DISTANCE))
         .where(F.greatest("batch_id", "other_batch_id") == batch_id)
         .select("transaction_hash", "log_index", "token_address", "initiator", "coin_paid")

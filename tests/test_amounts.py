@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chaintally.functions import amounts
-from chaintally.operators.balances import add_to_balances, balances
+from chaintally.operators.balances import add_to_balances, balances, holder_balances, summed
 from tests.ledgers import frame
 from tests.odd_ledger import AMOUNTS, BAD_AMOUNTS
 
@@ -23,6 +23,7 @@ def terms() -> list[tuple[int, str]]:
     random = Random(1)
     groups = [[one, other] for one in EDGES for other in EDGES]
     groups += [[10**78 - 1] * 1500, [1 - 10**78] * 20, [2**256 - 1, 1 - 2**256]]
+    groups += [[10**digits, 1 - 10**digits, -1] for digits in (26, 52)]
     for _ in range(400):
         sizes = [10 ** random.randint(1, 78) - 1 for _ in range(random.randint(1, 6))]
         groups.append([random.randint(-size, size) for size in sizes])
@@ -46,16 +47,16 @@ def test_sums_are_exact_at_any_length(spark, terms):
     assert found == {key: str(total) for key, total in _totals(terms).items()}
 
 
-def test_normal_values_sort_and_convert_like_numbers(spark, terms):
-    totals = _totals(terms)
-    sums = amounts.sum_by(_legs(spark, terms), ["key"], "amount").orderBy("amount", "key")
-    keys, doubles = zip(*sums.select("key", amounts.to_double("amount")).collect())
-    assert list(keys) == sorted(totals, key=lambda key: (totals[key], key))
-    assert doubles == pytest.approx([totals[key] for key in keys], rel=1e-12)
+def test_holders_sort_by_the_size_of_their_balance(spark, terms):
+    columns = "token_address string, from_address string, to_address string, value string"
+    transfers = frame(spark, columns, [("coin", None, str(key), text) for key, text in terms])
+    holders = holder_balances(transfers).orderBy("digits", "balance").collect()
+    positive = sorted(total for total in _totals(terms).values() if total > 0)
+    assert [row.balance for row in holders] == list(map(str, positive))
 
 
-def test_the_sign_is_known_without_normalizing(spark, terms):
-    sums = _legs(spark, terms).groupBy("key").agg(amounts.total("amount").alias("amount"))
+def test_the_sign_of_a_sum_is_exact(spark, terms):
+    sums = summed(_legs(spark, terms), ["key"])
     signs = sums.select("key", amounts.is_positive("amount"), amounts.is_negative("amount"))
     assert set(signs.collect()) == {(key, n > 0, n < 0) for key, n in _totals(terms).items()}
 

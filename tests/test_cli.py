@@ -24,7 +24,7 @@ def data(spark, make_data, monkeypatch) -> str:
         ["native_full_rebuild", "2019-04-14", "--data", "in"],
         ["nft_daily_update", "2019-04-14", *FOLDERS],
         ["nft_daily_update", "2019-04-14", "2019-04-15", "2019-04-16", *FOLDERS],
-        ["address_portfolio", "2019-04-15", *FOLDERS],
+        ["address_portfolio", "2019-04-15", "--data", "in"],
         ["no_such_job", *FOLDERS],
     ],
 )
@@ -52,6 +52,6 @@ def test_a_snapshot_is_published_and_can_replace_a_catalog_table(spark, data, ou
     assert sorted_rows(spark.table("coin_balances")) == balances
 
 
-def test_a_report_takes_options_and_is_written_below_the_output(data, output):
-    main(["native_rich_list", "2019-04-15", "--size", "1", "--data", data, "--output", str(output)])
+def test_a_report_takes_options_and_can_be_saved(data, output):
+    main(["native_rich_list", "2019-04-15", "--size", "1", "--data", data, "--save", str(output)])
     assert stored_rows(output / "native_rich_list", "position", "address") == [(1, "b")]

@@ -18,7 +18,7 @@ from chaintally.operators.ordered import (
     with_median_mark,
 )
 from chaintally.operators.sizing import prefiltered
-from chaintally.operators.skew import skew_join
+from chaintally.operators.skew import ReusedRows, skew_join, two_way_skew_join
 from tests.comparing import plan_of, sorted_rows, steps_in
 
 ROWS = 20_000
@@ -53,6 +53,23 @@ def test_a_salted_join_equals_the_plain_one(rows, how):
     assert max(loads) < len(found) / 6
 
 
+def test_exact_copies_on_either_side_of_a_join_are_split(rows):
+    session = rows.sparkSession
+    left = session.range(0, ROWS, 1, 40).selectExpr("if(id % 2 = 0, 1, id) AS key", "0 AS a")
+    right = session.range(0, ROWS, 1, 40).selectExpr("if(id % 2 = 0, 3, id) AS key", "0 AS b")
+    found, loads = _with_task_loads(two_way_skew_join(left, right, "key"))
+    assert found == sorted_rows(left.join(right, "key"))
+    assert max(loads) < len(found) / 5
+
+
+def test_reused_rows_are_not_shuffled_again(rows):
+    other = rows.sparkSession.range(600).withColumnRenamed("id", "key")
+    with ReusedRows(rows, ["key"]) as reused:
+        joined = reused.join(other)
+        assert sorted_rows(joined) == sorted_rows(rows.join(other, "key"))
+        assert "Exchange" not in plan_of(joined).partition("InMemoryTableScan")[0]
+
+
 def test_a_salted_join_cannot_keep_the_other_side(rows):
     with pytest.raises(ValueError, match="'full'"):
         skew_join(rows, rows, "key", "full")
