@@ -28,7 +28,7 @@ from chaintally.plans import (
     staging,
 )
 from chaintally.session import build_session
-from chaintally.sources.files import replace_table
+from chaintally.sources.files import replace_table, write_csv, write_json_lines
 from chaintally.sources.folders import Folder
 from chaintally.streaming import activity, feeds, holdings
 
@@ -40,6 +40,7 @@ _MODULES = (
     *(token_standards, segments, returning, recommendations, anomalies),
 )
 
+_WRITERS = {"parquet": replace_table, "csv": write_csv, "json": write_json_lines}
 _SHOWN_ROWS = 20
 
 Job = Callable[..., DataFrame]
@@ -80,9 +81,10 @@ def _add_job_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         _add_parameter(command, parameter)
     result = command.add_argument_group("what to do with the result").add_mutually_exclusive_group()
-    result.add_argument("--save", metavar="FOLDER", help="write it as Parquet to FOLDER/<job>")
+    result.add_argument("--save", metavar="FOLDER", help="write it to FOLDER/<job>")
     result.add_argument("--table", metavar="NAME", help="create or replace a catalog table")
     result.add_argument("--show", metavar="ROWS", type=int, help="print its first rows")
+    command.add_argument("--format", choices=_WRITERS, default="parquet", help="for --save")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -99,14 +101,15 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job. Unless told otherwise, one that keeps no tables prints its first rows."""
     arguments = vars(build_parser().parse_args(argv))
-    name, data_dir, save, table, show = map(arguments.pop, ("job", "data", "save", "table", "show"))
+    name, data_dir = arguments.pop("job"), arguments.pop("data")
+    save, file_format, table, show = map(arguments.pop, ("save", "format", "table", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("chaintally").setLevel(logging.INFO)
 
     spark = build_session(f"chaintally {name}")
     result = jobs()[name](spark, data_dir, **arguments)
     if save:
-        replace_table(result, Folder(spark, save) / name)
+        _WRITERS[file_format](result, Folder(spark, save) / name)
     elif table:
         result.write.mode("overwrite").saveAsTable(table)
     elif show or "output_dir" not in arguments:

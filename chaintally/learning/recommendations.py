@@ -3,10 +3,9 @@
 The model links two tokens when addresses tend to receive one right after the other. That takes one
 pair per receipt, where counting all co-occurrences would take the square of an address's tokens.
 An address's suggestions are the unknown tokens with the strongest links from its own; popularity
-breaks ties and so fills up the list.
+breaks ties and so fills up the list. Inside the model, a token goes by its ``rank`` in popularity.
 """
 
-from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
@@ -29,7 +28,7 @@ from chaintally.operators.skew import skew_join
 from chaintally.sources.files import read_table, replace_table
 from chaintally.sources.folders import Folder
 from chaintally.sources.ledger import Ledger
-from chaintally.sources.scratch import Scratch, materialize
+from chaintally.sources.scratch import materialize
 
 MODEL = "token_recommendations"
 
@@ -39,22 +38,6 @@ _PRIOR_SIGHTINGS = 20
 _LEAST_WEIGHT = 0.02
 
 
-@dataclass(frozen=True)
-class TokenModel:
-    """``tokens`` gives each token its ``rank`` by popularity; ``links`` weighs pairs of ranks."""
-
-    tokens: DataFrame
-    links: DataFrame
-
-    @classmethod
-    def load(cls, folder: Folder) -> "TokenModel":
-        """Open a saved model."""
-        return cls(
-            read_table(folder / "tokens", "token_address string, rank bigint"),
-            read_table(folder / "links", "rank bigint, suggested bigint, weight double"),
-        )
-
-
 def first_receipts(transfers: DataFrame) -> DataFrame:
     """When each ``address`` first received each token."""
     return (
@@ -64,14 +47,23 @@ def first_receipts(transfers: DataFrame) -> DataFrame:
     )
 
 
-def train_recommender(known: DataFrame, folder: Folder) -> TokenModel:
-    """Learn from rows of ``first_receipts`` and save the model in the folder."""
+def popularity_ranks(known: DataFrame) -> DataFrame:
+    """Each token's ``rank`` by the number of addresses that have received it."""
     audiences = known.groupBy("token_address").agg((-F.count("*")).alias("rarity"))
-    tokens = ranked(audiences, ["rarity", "token_address"], "rank").drop("rarity")
-    tokens = replace_table(tokens, folder / "tokens")
+    return ranked(audiences, ["rarity", "token_address"], "rank").drop("rarity")
+
+
+def _to_ranks(rows: DataFrame, tokens: DataFrame) -> DataFrame:
+    return materialize(skew_join(rows, tokens, "token_address").drop("token_address"))
+
+
+def _to_tokens(rows: DataFrame, tokens: DataFrame) -> DataFrame:
+    return skew_join(rows, tokens, "rank").drop("rank")
+
 
-    receipts = skew_join(known, tokens, "token_address").drop("token_address")
-    steps = in_order(receipts, ["address"], ["block_timestamp", "rank"], before=Previous("rank"))
+def learn_links(own: DataFrame) -> DataFrame:
+    """The ``weight`` with which each ``rank`` speaks for a ``suggested`` one."""
+    steps = in_order(own, ["address"], ["block_timestamp", "rank"], before=Previous("rank"))
     counts = (
         steps.where("before IS NOT NULL")
         .selectExpr("stack(2, before, rank, rank, before) AS (rank, suggested)")
@@ -79,68 +71,77 @@ def train_recommender(known: DataFrame, folder: Folder) -> TokenModel:
         .count()
     )
     shares = in_order(counts, ["rank"], ["suggested"], sightings=GroupSum("count"))
-    weight = F.col("count") / (F.col("sightings") + _PRIOR_SIGHTINGS)
+    # Sums of decimals don't depend on the order of their terms, so ties are always broken alike.
+    weight = (F.col("count") / (F.col("sightings") + _PRIOR_SIGHTINGS)).cast("decimal(8,7)")
     links = shares.select("rank", "suggested", weight.alias("weight"))
-    links = replace_table(links.where(F.col("weight") >= _LEAST_WEIGHT), folder / "links")
-    return TokenModel(tokens, links)
+    return links.where(F.col("weight") >= _LEAST_WEIGHT)
 
 
-def _most_popular_unknown(own: DataFrame, size: int) -> DataFrame:
-    """Each address's first ``size`` ranks that it lacks, read off the gaps between its own."""
-    marks = own.unionByName(own.select("address").distinct().withColumn("rank", F.lit(0)))
+def most_popular_unknown(own: DataFrame, size: int) -> DataFrame:
+    """Each address's first ``size`` ranks that it lacks, read off the gaps between its own.
+
+    The last of them may lie beyond all tokens.
+    """
+    marks = own.select("address", "rank").unionByName(
+        own.select("address").distinct().withColumn("rank", F.lit(0))
+    )
     placed = in_order(marks, ["address"], ["rank"], place=RowNumber(), following=Following("rank"))
     gaps = placed.withColumn("last", F.least(F.col("following") - 1, F.col("place") - 1 + size))
     unknown = F.explode(F.sequence(F.col("rank") + 1, "last"))
     return gaps.where("last > rank").select("address", unknown.alias("rank"))
 
 
-def _candidates(model: TokenModel, known: DataFrame, size: int, scratch: Scratch) -> DataFrame:
-    """Every unknown token that can be among an address's best, with its ``score``."""
-    own = scratch.save(skew_join(known, model.tokens, "token_address").select("address", "rank"))
-    followed = skew_join(own, model.links, "rank")
-    linked = followed.selectExpr("address", "suggested AS rank", "weight")
-    popular = _most_popular_unknown(own, size)
-    return (
-        own.withColumn("is_known", F.lit(True))
-        .unionByName(linked, allowMissingColumns=True)
+def best_unknown(own: DataFrame, links: DataFrame, popular: DataFrame, size: int) -> DataFrame:
+    """Each address's ``size`` best unknown ranks, by ``position``.
+
+    A token without a link from the address's own can be among them only if it is in ``popular``.
+    """
+    linked = skew_join(own.select("address", "rank"), links, "rank")
+    candidates = (
+        linked.selectExpr("address", "suggested AS rank", "weight")
         .unionByName(popular, allowMissingColumns=True)
+        .unionByName(own.selectExpr("address", "rank", "true AS known"), allowMissingColumns=True)
         .groupBy("address", "rank")
-        .agg(
-            F.zeroifnull(F.sum(F.col("weight").cast("decimal(8,7)"))).alias("score"),
-            F.bool_or("is_known").alias("is_known"),
-        )
-        .where("is_known IS NULL")
+        .agg(F.sum("weight").alias("score"), F.bool_or("known").alias("known"))
+        .where("known IS NULL")
     )
-
-
-def _named(model: TokenModel, choices: DataFrame, scratch: Scratch) -> DataFrame:
-    return skew_join(scratch.save(choices), model.tokens, "rank").drop("rank")
-
-
-def recommend(model: TokenModel, known: DataFrame, size: int) -> DataFrame:
-    """For each address in ``known``, the ``size`` best tokens that it hasn't received."""
-    scratch = Scratch(known.sparkSession)
-    candidates = _candidates(model, known, size, scratch)
-    best = top_per_group(candidates, ["address"], [F.desc("score"), "rank"], size)
-    return _named(model, best.select("address", "position", "rank"), scratch)
-
-
-def most_popular(model: TokenModel, known: DataFrame, size: int) -> DataFrame:
-    """The baseline: each address's ``size`` unknown tokens that most addresses have."""
-    own = skew_join(known, model.tokens, "token_address").select("address", "rank")
-    return _named(model, _most_popular_unknown(own, size), Scratch(known.sparkSession))
+    best = top_per_group(candidates, ["address"], [F.desc_nulls_last("score"), "rank"], size)
+    return materialize(best.select("address", "position", "rank"))
 
 
 def hit_counts(later: DataFrame, **suggestions: DataFrame) -> DataFrame:
     """Per named list of suggestions, the addresses that ``later`` received a suggested token."""
     named = (
-        rows.select("address", "token_address", F.lit(name).alias("method"))
+        rows.select("address", "rank", F.lit(name).alias("method"))
         for name, rows in suggestions.items()
     )
-    hits = reduce(DataFrame.unionByName, named).join(later, ["address", "token_address"], "semi")
-    return hits.select("address", "method").distinct().agg(
-        *(F.count_if(F.col("method") == name).alias(name) for name in suggestions)
-    )
+    hits = reduce(DataFrame.unionByName, named).join(later, ["address", "rank"], "semi")
+    counts = (F.count_if(F.col("method") == name).alias(name) for name in suggestions)
+    return hits.select("address", "method").distinct().agg(*counts)
+
+
+def train_and_recommend(receipts: DataFrame, past: Period, size: int, draft: Folder) -> DataFrame:
+    """Learn from the ``first_receipts`` of the past, publish the model and return its suggestions.
+
+    The report counts the addresses that later received a suggested token, for the model and for
+    plain popularity.
+    """
+    tokens = replace_table(popularity_ranks(past.of(receipts)), draft / "tokens")
+    by_rank = _to_ranks(receipts, tokens)
+    own, later = past.of(by_rank), by_rank.where(~past.contains())
+    links = replace_table(learn_links(own), draft / "links")
+    popular = most_popular_unknown(own, size)
+    best = best_unknown(own, links, popular, size)
+    publish_with_report(draft, hit_counts(later, hits=best, baseline_hits=popular))
+    return _to_tokens(best, tokens)
+
+
+def recommend(known: DataFrame, size: int, model: Folder) -> DataFrame:
+    """Suggestions from a saved model, for the addresses that have received any of its tokens."""
+    tokens = read_table(model / "tokens", "token_address string, rank bigint")
+    links = read_table(model / "links", "rank bigint, suggested bigint, weight decimal(8,7)")
+    own = _to_ranks(known, tokens)
+    return _to_tokens(best_unknown(own, links, most_popular_unknown(own, size), size), tokens)
 
 
 def token_recommendations(
@@ -152,22 +153,9 @@ def token_recommendations(
     reuse_model: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Suggest tokens to every address from what it received before the run date.
-
-    The report counts the addresses that later received a suggested token, for the model and for
-    plain popularity.
-    """
-    history = Period.before(run_date).contains()
+    """Suggest tokens to every address from what it received before the run date."""
+    past, versions = Period.before(run_date), model_versions(spark, output_dir, MODEL)
     receipts = materialize(first_receipts(Ledger(spark, data_dir).transfers))
-    known, later = receipts.where(history), receipts.where(~history)
-    versions = model_versions(spark, output_dir, MODEL)
     if reuse_model:
-        return recommend(TokenModel.load(versions.published()), known, size)
-
-    draft = versions.draft()
-    model = train_recommender(known, draft)
-    result = recommend(model, known, size)
-    tested = materialize(skew_join(known, later, "address", "semi"))
-    baseline = most_popular(model, tested, size)
-    publish_with_report(draft, hit_counts(later, hits=result, baseline_hits=baseline))
-    return result
+        return recommend(past.of(receipts), size, versions.published())
+    return train_and_recommend(receipts, past, size, versions.draft())

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.operators.ordered import RowNumber, in_order
-from chaintally.operators.sizing import shuffle_partitions
+from chaintally.operators.sizing import partitions_for
 from chaintally.operators.skew import SkewedRows, skew_join
 from chaintally.sources.scratch import Scratch
 
@@ -62,8 +62,8 @@ def _candidates(ranked: DataFrame, threshold: Fraction, min_shared: int) -> Data
         return _side(inside, name, "set_id", "size", "place")
 
     large, small = prefix("large", threshold), prefix("small", 2 * of_both)
-    partitions = shuffle_partitions(ranked.sparkSession)
-    spread_out = large.repartition(partitions, "large_set_id", "number")
+    # The join multiplies rows, so even a small input needs all cores.
+    spread_out = large.repartition(partitions_for(ranked), "large_set_id", "number")
     remaining = "least(large_size - large_place, small_size - small_place)"
     return (
         SkewedRows(spread_out, ["number"], like=large)

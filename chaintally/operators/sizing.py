@@ -51,18 +51,19 @@ def prefiltered(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session shuffles into."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions that the session shuffles into, before any are coalesced."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def buckets_for(source: DataFrame) -> int:
-    """The number of buckets for a table that is aggregated from ``source``.
+def partitions_for(*sources: DataFrame) -> int:
+    """A partition count for what is made from the sources, where Spark can't adapt it later.
 
-    Matching the shuffle lets the aggregation write its buckets directly. Fewer are used only where
-    the source is too small to fill that many files.
+    It is that of the session's shuffles, unless the sources are too small to fill that many.
     """
-    spark = source.sparkSession
-    splits = estimated_bytes(source) // _byte_setting(spark, "spark.sql.files.maxPartitionBytes")
+    spark = sources[0].sparkSession
+    split_bytes = _byte_setting(spark, "spark.sql.files.maxPartitionBytes")
+    splits = sum(map(estimated_bytes, sources)) // split_bytes
     return min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, splits))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chaintally.functions.amounts import is_amount
 from chaintally.functions.token_ids import has_ids
 from chaintally.operators.registry import by_token, token_kinds
+from chaintally.operators.sizing import sized
 
 
 def with_faults(transfers: DataFrame, contracts: DataFrame) -> DataFrame:
@@ -26,17 +27,14 @@ def with_faults(transfers: DataFrame, contracts: DataFrame) -> DataFrame:
     return with_kinds.select(*transfers.columns, faults.alias("faults"))
 
 
-def faulty_transfers(transfers: DataFrame, contracts: DataFrame) -> DataFrame:
-    """The transfers that fail any check, with their ``faults``."""
+def split_by_faults(transfers: DataFrame, contracts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The transfers that pass every check, and the others with their ``faults``."""
     # Two sides and an integer value are fine for every kind of token, so most rows skip the join.
-    one_sided = F.isnull("from_address") | F.isnull("to_address")
-    suspects = transfers.where(one_sided | ~is_amount("value"))
-    return with_faults(suspects, contracts).where(F.size("faults") > 0)
-
-
-def clean_transfers(transfers: DataFrame, contracts: DataFrame) -> DataFrame:
-    """The transfers that pass every check."""
-    return with_faults(transfers, contracts).where(F.size("faults") == 0).drop("faults")
+    suspect = F.isnull("from_address") | F.isnull("to_address") | ~is_amount("value")
+    checked = with_faults(sized(transfers.where(suspect)), contracts)
+    faulty = F.size("faults") > 0
+    cleared = checked.where(~faulty).drop("faults")
+    return transfers.where(~suspect).unionByName(cleared), checked.where(faulty)
 
 
 def fault_counts(faulty: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ class AssetClass(ABC):
     name: str
     keys: tuple[str, ...]
     balance_type: str
+    log_table: str
     opening_table: str
     text_columns: tuple[str, ...] = ()
 
@@ -88,6 +89,7 @@ class NativeCoin(_Amounts):
 
     name = "native"
     keys = ("address",)
+    log_table = "native_transactions"
     opening_table = "opening_native"
 
     def select(self, ledger: Ledger, period: Period) -> DataFrame:
@@ -111,6 +113,7 @@ class FungibleTokens(_Amounts):
 
     name = "fungible"
     keys = HOLDER_KEYS
+    log_table = "token_transfers"
     opening_table = "opening_fungible"
     flag = FUNGIBLE_FLAG
 
@@ -138,6 +141,7 @@ class Nfts(AssetClass):
     name = "nft"
     keys = POSITION_KEYS
     balance_type = "bigint"
+    log_table = "token_transfers"
     opening_table = "opening_nft"
     text_columns = (*HOLDER_KEYS, "deposit", "debit")
     flag = NFT_FLAG

@@ -11,7 +11,7 @@ from chaintally.defaults import DAILY_RUN_DATE, FULL_RUN_DATE
 from chaintally.functions.times import Period, instant, utc_date
 from chaintally.operators.deliveries import distinct_transactions
 from chaintally.operators.sizing import prefiltered
-from chaintally.operators.validation import clean_transfers, fault_counts, faulty_transfers
+from chaintally.operators.validation import fault_counts, split_by_faults
 from chaintally.session import run_together
 from chaintally.sources.files import read_table, replace_table
 from chaintally.sources.folders import Folder, output_folder
@@ -89,11 +89,10 @@ def transfer_quarantine(
     With ``strict``, any fault raises ``FaultyTransfersError`` before anything is written.
     """
     ledger = Ledger(spark, data_dir)
-    faulty = faulty_transfers(ledger.transfers, ledger.contracts)
+    clean, faulty = split_by_faults(ledger.transfers, ledger.contracts)
     if strict and (found := dict(fault_counts(faulty).collect())):
         raise FaultyTransfersError(f"transfers per fault: {found}")
 
-    clean = clean_transfers(ledger.transfers, ledger.contracts)
     draft = Versions(output_folder(spark, output_dir) / "validated_transfers").draft()
     writes = [
         partial(replace_table, faulty, draft / "quarantine"),

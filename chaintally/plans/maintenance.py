@@ -12,7 +12,7 @@ from chaintally.operators.balances import balances
 from chaintally.operators.holdings import cancel_lists
 from chaintally.operators.legs import amount_legs, native_legs
 from chaintally.operators.registry import FUNGIBLE_FLAG, by_token, registered
-from chaintally.operators.sizing import buckets_for
+from chaintally.operators.sizing import partitions_for
 from chaintally.plans.assets import FUNGIBLE
 from chaintally.plans.runs import SnapshotRuns
 from chaintally.sources.files import read_table
@@ -100,7 +100,7 @@ def registry_backfill(
     transfers, contracts = history.of(runs.ledger.transfers), runs.ledger.contracts
     if not runs.store.has(as_of):
         known = registered(transfers, contracts.where(F.col("loaded_at") <= ran_at), FUNGIBLE_FLAG)
-        runs.replace(as_of, FUNGIBLE.settle(FUNGIBLE.legs(known)), buckets_for(known))
+        runs.replace(as_of, FUNGIBLE.settle(FUNGIBLE.legs(known)), partitions_for(transfers))
 
     late_tokens = (
         contracts.where(FUNGIBLE_FLAG)

@@ -17,8 +17,9 @@ from chaintally.operators.portfolio import (
     portfolio,
     unreadable_documents,
 )
+from chaintally.operators.sizing import prefiltered, sized
 from chaintally.operators.skew import SkewedRows
-from chaintally.plans.assets import ASSET_CLASSES, NATIVE, AssetClass
+from chaintally.plans.assets import ASSET_CLASSES, AssetClass
 from chaintally.plans.runs import SnapshotRuns
 from chaintally.session import run_together
 from chaintally.sources.files import replace_table
@@ -51,20 +52,17 @@ def portfolio_lookup(
 ) -> DataFrame:
     """The portfolio of every address that was searched for, with its number of ``lookups``."""
     ledger, history = Ledger(spark, data_dir), Period.before(run_date)
-    searches = (
+    searches = sized(
         ledger.table("address_lookups")
         .groupBy(typed_address("search_text").alias("address"))
         .agg(F.count("*").alias("lookups"))
     )
-    native_sides, token_sides = known_sides(ledger.transactions), known_sides(ledger.transfers)
 
     def searched_legs(asset: AssetClass) -> DataFrame:
-        legs = asset.legs(asset.select(ledger, history))
-        sides = native_sides if asset is NATIVE else token_sides
-        return SkewedRows(legs, ["address"], like=sides).join(searches, "semi")
+        return prefiltered(asset.legs(asset.select(ledger, history)), searches, "address")
 
     rows = _portfolio(ledger, searched_legs)
-    counted = SkewedRows(rows, ["address"], like=token_sides).join(searches)
+    counted = SkewedRows(rows, ["address"], like=known_sides(ledger.transfers)).join(searches)
     return counted.select("address", "lookups", *rows.drop("address").columns)
 
 

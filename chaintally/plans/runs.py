@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintally.functions.times import Period, daily_periods
-from chaintally.operators.sizing import buckets_for
+from chaintally.operators.sizing import partitions_for
 from chaintally.plans.assets import AssetClass
 from chaintally.session import run_together
 from chaintally.sources.buckets import bucket_count, read_bucketed, write_bucketed
@@ -49,7 +49,7 @@ class SnapshotRuns:
         """Publish the snapshot of a date from all history, in place of any earlier version."""
         selected = self.asset.select(self.ledger, Period.before(run_date))
         state = self.asset.settle(self.asset.legs(selected))
-        self.replace(run_date, state, buckets_for(selected), **self._quarantine(selected))
+        self.replace(run_date, state, partitions_for(self._log), **self._quarantine(selected))
 
     def take_over(self, period: Period) -> None:
         """Publish the snapshot at the period's end from the inherited one at its start."""
@@ -60,7 +60,7 @@ class SnapshotRuns:
         self.replace(
             period.end,
             self.asset.settle(legs),
-            buckets_for(legs),
+            partitions_for(self._log, opening),
             **self._quarantine(selected),
             **_set_aside(OPENING_QUARANTINE, opening, self.asset.is_unusable_opening()),
         )
@@ -137,6 +137,10 @@ class SnapshotRuns:
             folder.publish()
         return read_table(folder, text_schema(self.asset.text_columns))
 
+    @property
+    def _log(self) -> DataFrame:
+        return self.ledger.table(self.asset.log_table)
+
     def _buckets(self, as_of: date) -> int:
         return bucket_count(self.store.published(as_of) / STATE)
 

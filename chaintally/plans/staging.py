@@ -1,10 +1,10 @@
 """A snapshot run in two separate tasks, for sources and targets that live in a warehouse.
 
 The *fetch* jobs stage the rows of a period. The *aggregation* jobs take such rows, exported as JSON
-records, and hand the result over as CSV files from which the snapshot table is loaded.
+records, and hand the result over as CSV files from which the snapshot table is loaded. They read
+the ``staged_records`` table, or JSON line files if they are given a ``records_dir``.
 """
 
-from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -19,8 +19,8 @@ from chaintally.operators.records import ACCEPTED, decode_records
 from chaintally.plans.assets import FUNGIBLE, NATIVE, NFT, AssetClass
 from chaintally.plans.runs import QUARANTINE
 from chaintally.session import run_together
-from chaintally.sources.files import log_preview, read_csv, replace_table, write_csv
-from chaintally.sources.folders import output_folder
+from chaintally.sources.files import log_preview, read_csv, read_lines, replace_table, write_csv
+from chaintally.sources.folders import Folder, output_folder
 from chaintally.sources.ledger import Ledger
 from chaintally.sources.schemas import TRANSFER_RECORD_MEMBERS
 from chaintally.sources.scratch import Scratch
@@ -61,30 +61,35 @@ def token_transfers_stage(
     return fungible.unionByName(nft)
 
 
-def _aggregate_feed(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None,
-    asset: AssetClass,
-    to_legs: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    feed = Ledger(spark, data_dir).table("staged_records").where(F.col("feed") == asset.name)
-    blank = (F.col("status") == ACCEPTED) & ~has_ids("value")
-    records = decode_records(feed).withColumn(
-        "status", F.when(blank, "no_ids").otherwise(F.col("status"))
-    )
+def _feed(ledger: Ledger, asset: AssetClass, records_dir: str | None) -> DataFrame:
+    if records_dir is None:
+        return ledger.table("staged_records").where(F.col("feed") == asset.name)
+    return read_lines(Folder(ledger.spark, str(records_dir))).withColumn("feed", F.lit(asset.name))
+
+
+def _legs(asset: AssetClass, records: DataFrame) -> DataFrame:
+    """A native record is one signed leg already; the others are transfers."""
+    if asset is NATIVE:
+        return with_amount(records).withColumnRenamed("subject", "address")
+    return asset.legs(records.withColumnRenamed("subject", "token_address"))
+
+
+def aggregate_records(feed: DataFrame, asset: AssetClass, output: Folder) -> DataFrame:
+    """Publish what the usable records of a feed add up to, and quarantine the others."""
     usable = F.col("status") == ACCEPTED
-    result = asset.as_text(asset.settle(to_legs(records.where(usable))))
+    status = F.when(usable & ~has_ids("value"), "no_ids").otherwise(F.col("status"))
+    records = decode_records(feed).withColumn("status", status)
+    result = asset.as_text(asset.settle(_legs(asset, records.where(usable))))
     rejected = records.where(~usable).select(*feed.columns, "status")
 
-    draft = Versions(output_folder(spark, output_dir) / f"{asset.name}_from_records").draft()
-    with Scratch(spark) as scratch:
+    draft = Versions(output / f"{asset.name}_from_records").draft()
+    with Scratch(output.spark) as scratch:
         handover = scratch.new_folder()
         writes = [
             partial(write_csv, result, handover),
             partial(replace_table, rejected, draft / QUARANTINE),
         ]
-        run_together(spark, writes)
+        run_together(output.spark, writes)
         # CSV turns empty text into null. Keys are never null, so there it can be turned back.
         keys = [name for name in result.columns if name in asset.keys]
         loaded = read_csv(handover, result.columns).fillna("", keys)
@@ -93,30 +98,37 @@ def _aggregate_feed(
     return table
 
 
-def _change_legs(records: DataFrame) -> DataFrame:
-    return with_amount(records).withColumnRenamed("subject", "address")
-
-
-def _transfer_legs(asset: AssetClass, records: DataFrame) -> DataFrame:
-    return asset.legs(records.withColumnRenamed("subject", "token_address"))
-
-
 def staged_json_native_balances(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    records_dir: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Add up exported records of signed native changes into the balance table."""
-    return _aggregate_feed(spark, data_dir, output_dir, NATIVE, _change_legs)
+    feed = _feed(Ledger(spark, data_dir), NATIVE, records_dir)
+    return aggregate_records(feed, NATIVE, output_folder(spark, output_dir))
 
 
 def staged_json_fungible_balances(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    records_dir: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Add up exported fungible transfer records into the token balance table."""
-    return _aggregate_feed(spark, data_dir, output_dir, FUNGIBLE, partial(_transfer_legs, FUNGIBLE))
+    feed = _feed(Ledger(spark, data_dir), FUNGIBLE, records_dir)
+    return aggregate_records(feed, FUNGIBLE, output_folder(spark, output_dir))
 
 
 def staged_json_nft_holdings(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    records_dir: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Add up exported NFT transfer records into the holdings table. Empty lists load as null."""
-    return _aggregate_feed(spark, data_dir, output_dir, NFT, partial(_transfer_legs, NFT))
+    feed = _feed(Ledger(spark, data_dir), NFT, records_dir)
+    return aggregate_records(feed, NFT, output_folder(spark, output_dir))

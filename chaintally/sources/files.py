@@ -78,6 +78,12 @@ def read_json_lines(folder: Folder, schema: StructType | str) -> DataFrame:
     return folder.spark.read.schema(schema).json(folder.path, mode="FAILFAST")
 
 
+def read_lines(folder: Folder) -> DataFrame:
+    """Read text files as one ``record`` per line, next to the ``file`` that it comes from."""
+    lines = folder.spark.read.text(folder.path)
+    return lines.selectExpr("_metadata.file_path AS file", "value AS record")
+
+
 def log_preview(table: DataFrame, title: str) -> None:
     """Log the first few rows of a stored table, for whoever reads the job's log."""
     for row in table.take(PREVIEW_ROWS):

@@ -106,8 +106,7 @@ def stream_staged_json_ingest(
 ) -> DataFrame:
     """Decode exported JSON records into a table by feed, and keep the rest as raw dead letters."""
     job = StreamJob(spark, data_dir, output_dir, "ingested_records")
-    raw = job.source("staged_records", "record_id", "feed", "record", arrival="record_id")
-    records = decode_records(raw)
+    records = decode_records(job.source("staged_records", "record_id", "feed", "record"))
     accepted = AppendTable(job.folder / "accepted", records.drop("record").schema, ["feed"])
     dead_letters = AppendTable(job.folder / "dead_letters", records.schema)
     is_accepted = F.col("status") == ACCEPTED

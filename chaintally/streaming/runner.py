@@ -1,23 +1,54 @@
 """Opening the input tables as streams, and running a query until they are exhausted."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chaintally.operators.sizing import estimated_bytes
-from chaintally.sources.folders import output_folder
+from chaintally.operators.sizing import partitions_for
+from chaintally.sources.files import read_table
+from chaintally.sources.folders import Folder, output_folder
 from chaintally.sources.ledger import Ledger
 from chaintally.sources.schemas import TABLE_SCHEMAS
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-# A backlog is read in at least this many micro-batches, none of more than so many files.
-MIN_BATCHES = 3
+# A backlog is read in this many micro-batches, or in more where one would have too many files.
+BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
-_LANDED_FILE_BYTES = 8 * 1024 * 1024
+_ROWS_PER_LANDED_FILE = 75_000
 _TYPICAL_FILES = 64
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_STARTING = Lock()
+
+
+@contextmanager
+def _state_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """Give the queries that start in this block so many partitions, if a count is given.
+
+    A query has no option for that. It copies the session's setting when it first starts.
+    """
+    with _STARTING:
+        usual = spark.conf.get(_PARTITIONS_SETTING)
+        spark.conf.set(_PARTITIONS_SETTING, count or usual)
+        try:
+            yield
+        finally:
+            spark.conf.set(_PARTITIONS_SETTING, usual)
+
+
+def _land_in_pieces(rows: DataFrame, landing: Folder) -> DataFrame:
+    """Copy the rows into several files, unless an earlier run has, and return the copy."""
+    if not landing.is_published():
+        per_batch = max(rows.count(), 1) / BATCHES
+        per_file = math.ceil(per_batch / math.ceil(per_batch / _ROWS_PER_LANDED_FILE))
+        rows.write.option("maxRecordsPerFile", per_file).parquet(landing.path, "overwrite")
+        landing.publish()
+    return read_table(landing, rows.schema)
 
 
 class StreamJob:
@@ -29,23 +60,21 @@ class StreamJob:
         self.spark = spark
         self.ledger = Ledger(spark, data_dir)
         self.folder = output_folder(spark, output_dir) / name
+        self._partitions: int | None = None
 
-    def source(self, table: str, *columns: str, arrival: str = "loaded_at") -> DataFrame:
+    def source(self, table: str, *columns: str) -> DataFrame:
         """Some columns of a table as a stream with its stated schema.
 
         A folder is followed in place, so files that land later are read by the next run. A table
-        in a single file is first cut into several by its ``arrival`` column, once.
+        in a single file would make one batch of any size, so it is first cut into several files.
+        As it can't grow, the state is given no more partitions than it needs.
         """
         rows, landing = self.ledger.table(table), self.ledger.location(table)
         if landing.is_file():
             landing = self.folder / "landing" / table
-            files_per_batch = math.ceil(estimated_bytes(rows) / MIN_BATCHES / _LANDED_FILE_BYTES)
-            if not landing.is_published():
-                pieces = rows.repartitionByRange(MIN_BATCHES * files_per_batch, arrival)
-                pieces.select(*columns).write.parquet(landing.path, "overwrite")
-                landing.publish()
-        else:
-            files_per_batch = max(1, len(rows.inputFiles()) // MIN_BATCHES)
+            self._partitions = partitions_for(rows)
+            rows = _land_in_pieces(rows.select(*columns), landing)
+        files_per_batch = max(1, math.ceil(len(rows.inputFiles()) / BATCHES))
         return (
             self.spark.readStream.schema(TABLE_SCHEMAS[table])
             .option("maxFilesPerTrigger", min(files_per_batch, MAX_FILES_PER_BATCH))
@@ -56,7 +85,7 @@ class StreamJob:
     def typical_rows(self, table: str) -> DataFrame:
         """A few of a table's files, in which to look for hot keys without reading all history."""
         rows = self.ledger.table(table)
-        files = sorted(rows.inputFiles())
+        files = sorted(map(unquote, rows.inputFiles()))
         if len(files) <= _TYPICAL_FILES:
             return rows
         spaced = files[:: len(files) // _TYPICAL_FILES]
@@ -66,13 +95,14 @@ class StreamJob:
         self, rows: DataFrame, handle: BatchHandler, mode: str = "append", name: str = "main"
     ) -> None:
         """Hand every micro-batch that is available now to ``handle``, then stop."""
-        query = (
+        writer = (
             rows.writeStream.foreachBatch(handle)
             .outputMode(mode)
             .option("checkpointLocation", (self.folder / "checkpoints" / name).path)
             .trigger(availableNow=True)
-            .start()
         )
+        with _state_partitions(self.spark, self._partitions):
+            query = writer.start()
         try:
             query.awaitTermination()
         finally:

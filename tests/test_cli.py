@@ -9,9 +9,13 @@ from tests.ledgers import transaction
 FOLDERS = ["--data", "in", "--output", "out"]
 
 
-@pytest.fixture
-def data(spark, make_data, monkeypatch) -> str:
+@pytest.fixture(autouse=True)
+def use_test_session(spark, monkeypatch) -> None:
     monkeypatch.setattr("chaintally.cli.build_session", lambda name: spark)
+
+
+@pytest.fixture
+def data(make_data) -> str:
     return make_data(native_transactions=[transaction("a", "b", 5), transaction("a", "c", 2)])
 
 
@@ -52,6 +56,15 @@ def test_a_snapshot_is_published_and_can_replace_a_catalog_table(spark, data, ou
     assert sorted_rows(spark.table("coin_balances")) == balances
 
 
+def test_fetching_exporting_and_aggregating_equals_a_rebuild(spark, odd_data, output):
+    folders = ["--data", odd_data, "--output", str(output)]
+    main(["native_legs_stage", "2019-04-14", *folders, "--save", str(output), "--format", "json"])
+    exported = str(output / "native_legs_stage")
+    main(["staged_json_native_balances", *folders, "--records-dir", exported])
+    rebuilt = jobs()["native_full_rebuild"](spark, odd_data, "2019-04-14")
+    assert stored_rows(output / "native_from_records/version=1/snapshot") == sorted_rows(rebuilt)
+
+
 def test_a_report_takes_options_and_can_be_saved(data, output):
     main(["native_rich_list", "2019-04-15", "--size", "1", "--data", data, "--save", str(output)])
     assert stored_rows(output / "native_rich_list", "position", "address") == [(1, "b")]

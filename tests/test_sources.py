@@ -34,7 +34,8 @@ def test_json_lines_keep_every_text_and_replace_earlier_files(spark, output):
 
 def test_only_one_complete_json_object_is_readable(spark):
     # The damaged texts are made up for the test.
-    unreadable = [None, "", "null", "[]", "7", '{"a":"1"', '{"a":"1"} x', "{},{}", "{'a':'1'}"]
+    not_objects = [None, "", "null", "7", '""', "[]", '[{"a":"1"}]']
+    unreadable = [*not_objects, '{"a":"1"', '{"a":"1"} x', "{},{}", "{'a':'1'}", '{"a":01}']
     members = {
         ' { "a" : "1" } ': "1",
         '{"a":null}': None,

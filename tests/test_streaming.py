@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from chaintally.sources.folders import Folder
 from chaintally.streaming import activity, holdings
+from chaintally.streaming.runner import StreamJob
 from chaintally.streaming.sinks import AppendTable, DatedTable, UpsertTable
 from tests.comparing import sorted_rows, stored_rows
 from tests.ledgers import contract, frame, land, transaction, transfer, utc
@@ -37,6 +38,13 @@ def test_a_single_file_is_read_in_batches_and_bad_amounts_are_set_aside(spark, m
     assert stored_rows(folder / "quarantine", "value") == [("0x8",), (None,)]
 
 
+def test_hot_keys_are_looked_for_in_some_of_the_files(spark, tmp_path):
+    data = tmp_path / "many files"
+    for _ in range(128):
+        land(data, token_transfers=[transfer("coin", "a", "b", "1")])
+    assert StreamJob(spark, data, None, "job").typical_rows("token_transfers").count() == 64
+
+
 def test_a_batch_is_visible_only_when_complete_and_is_stored_once(spark, output):
     folder = Folder(spark, str(output))
     table = AppendTable(folder, spark.range(0).schema)
