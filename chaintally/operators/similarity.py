@@ -2,11 +2,14 @@
 
 It follows the prefix, length and position filters of Xiao, Wang, Lin and Yu, "Efficient Similarity
 Joins for Near Duplicate Detection" (2008). With each set's elements ordered from rare to common,
-two similar sets must meet within their first few elements, so only those are joined. Equal sets are
-handled as one. No step holds a whole set in one row.
+two similar sets must meet within their first few elements, so only those are joined. Where many
+sets still meet in one element, they are split by the next element that they share, and so on. Equal
+sets are handled as one. No step holds a whole set in one row.
 """
 
+import math
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +21,8 @@ from chaintally.sources.scratch import Scratch
 
 # Sets are compared in shards of about this many elements.
 SHARD_SIZE = 2048
+# About so many pairs can be tried for the cost of storing one longer signature.
+_CROWD = 64
 
 
 def _at_least(fraction: Fraction, count: str, minimum: int) -> str:
@@ -53,24 +58,65 @@ def _side(rows: DataFrame, name: str, *columns: str) -> DataFrame:
     return rows.withColumnsRenamed({column: f"{name}_{column}" for column in columns})
 
 
-def _candidates(ranked: DataFrame, threshold: Fraction, min_shared: int) -> DataFrame:
-    """Pairs of distinct sets that may be similar, with the overlap that they would need."""
-    of_both = threshold / (1 + threshold)
+def _extended(rows: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Lengthen each signature by every element that can be the next one that is shared."""
+    skipped = rows.withColumn("skip", F.explode(F.sequence(F.lit(0), "slack")))
+    ahead = skipped.selectExpr(
+        "set_id", "signature", "matched", "place + skip + 1 AS place", "slack - skip AS slack"
+    )
+    return (
+        ahead.join(ranked, ["set_id", "place"])
+        .withColumn("signature", F.xxhash64("signature", "number"))
+        .withColumn("matched", F.col("matched") + 1)
+        .drop("number")
+    )
+
+
+def _signatures(
+    ranked: DataFrame, threshold: Fraction, min_shared: int, scratch: Scratch
+) -> DataFrame:
+    """Rows of sets such that any two similar sets have a ``signature`` in common.
+
+    A signature stands for the first ``matched`` elements that two sets share, the last of them at
+    ``place``. ``slack`` is how many more of the set's elements may then go unshared. Signatures
+    start as single elements, and are lengthened where that costs less than pairing their sets.
+    """
+    slack = F.expr(f"size - {_at_least(threshold, 'size', min_shared)} - (place - 1)")
+    rows = (
+        ranked.withColumns({"slack": slack, "matched": F.lit(1)})
+        .where("slack >= 0")
+        .withColumnRenamed("number", "signature")
+    )
+    settled = []
+    for _ in range(1, min_shared):
+        costs = rows.groupBy("signature").agg(
+            F.count("*").alias("sets"), F.avg(F.col("slack") + 1).alias("extensions")
+        )
+        crowded = scratch.save(costs.where(F.col("sets") > _CROWD * F.col("extensions")))
+        if crowded.isEmpty():
+            break
+        by_signature = SkewedRows(rows, ["signature"])
+        settled.append(by_signature.join(crowded, "anti"))
+        rows = scratch.save(_extended(by_signature.join(crowded, "semi"), ranked))
+    return reduce(DataFrame.unionByName, settled, rows)
 
-    def prefix(name: str, least_overlap: Fraction) -> DataFrame:
-        inside = ranked.where(f"place <= size - {_at_least(least_overlap, 'size', min_shared)} + 1")
-        return _side(inside, name, "set_id", "size", "place")
 
-    large, small = prefix("large", threshold), prefix("small", 2 * of_both)
+def _candidates(signatures: DataFrame, threshold: Fraction, min_shared: int) -> DataFrame:
+    """Pairs of distinct sets that may be similar, with the overlap that they would need."""
+    of_both = threshold / (1 + threshold)
+    rows = signatures.selectExpr("signature", "set_id", "size", "matched + size - place AS reach")
+    # The smaller set of a pair must share a greater part of its elements than the larger one.
+    as_smaller = rows.where(f"reach >= {_at_least(of_both, '2 * size', min_shared)}")
+    large = _side(rows, "large", "set_id", "size", "reach")
+    small = _side(as_smaller, "small", "set_id", "size", "reach")
     # The join multiplies rows, so even a small input needs all cores.
-    spread_out = large.repartition(partitions_for(ranked), "large_set_id", "number")
-    remaining = "least(large_size - large_place, small_size - small_place)"
+    spread_out = large.repartition(partitions_for(rows), "large_set_id", "signature")
     return (
-        SkewedRows(spread_out, ["number"], like=large)
+        SkewedRows(spread_out, ["signature"], like=large)
         .join(small)
         .where("small_size < large_size OR small_size = large_size AND small_set_id < large_set_id")
         .withColumn("needed", F.expr(_at_least(of_both, "large_size + small_size", min_shared)))
-        .where(f"1 + {remaining} >= needed")
+        .where("least(large_reach, small_reach) >= needed")
         .select("large_set_id", "large_size", "small_set_id", "small_size", "needed")
         .distinct()
     )
@@ -97,6 +143,25 @@ def _verified(candidates: DataFrame, ranked: DataFrame, scratch: Scratch) -> Dat
     return filled.groupBy(*candidates.columns).agg(shared.alias("shared")).where("shared >= needed")
 
 
+def _owner_pairs(matches: DataFrame, owners: DataFrame, scratch: Scratch) -> DataFrame:
+    """Turn pairs of sets into all pairs of their owners."""
+
+    def owned(name: str) -> DataFrame:
+        return _side(owners.drop("size"), name, "owner", "set_id")
+
+    halves = scratch.save(skew_join(owned("large"), matches, "large_set_id"))
+    return (
+        skew_join(halves, owned("small"), "small_set_id")
+        .where("large_set_id != small_set_id OR large_owner < small_owner")
+        .select(
+            F.least("large_owner", "small_owner").alias("owner_a"),
+            F.greatest("large_owner", "small_owner").alias("owner_b"),
+            "shared",
+            "similarity",
+        )
+    )
+
+
 def similar_sets(
     members: DataFrame, threshold: Fraction, *, min_size: int = 1, min_shared: int = 1
 ) -> DataFrame:
@@ -107,12 +172,15 @@ def similar_sets(
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, got {threshold}")
+    min_shared = max(min_shared, math.ceil(2 * min_size * threshold / (1 + threshold)))
     scratch = Scratch(members.sparkSession)
     members = scratch.save(members.select("owner", "element").distinct())
     owners = scratch.save(_owners(members, max(min_size, min_shared)))
     ranked = _ranked_elements(members, owners, scratch)
+    signatures = _signatures(ranked, threshold, min_shared, scratch)
+    candidates = _candidates(signatures, threshold, min_shared)
 
-    different = _verified(_candidates(ranked, threshold, min_shared), ranked, scratch).selectExpr(
+    different = _verified(candidates, ranked, scratch).selectExpr(
         "large_set_id",
         "small_set_id",
         "shared",
@@ -122,19 +190,4 @@ def similar_sets(
     equal = repeated.selectExpr(
         "set_id AS large_set_id", "set_id AS small_set_id", "size AS shared", "1D AS similarity"
     )
-    matches = scratch.save(different.unionByName(equal))
-
-    def owned(name: str) -> DataFrame:
-        return _side(owners.drop("size"), name, "owner", "set_id")
-
-    halves = scratch.save(skew_join(owned("large"), matches, "large_set_id"))
-    return (
-        skew_join(halves, owned("small"), "small_set_id")
-        .where("large_set_id != small_set_id OR large_owner < small_owner")
-        .select(
-            F.least("large_owner", "small_owner").alias("owner_a"),
-            F.greatest("large_owner", "small_owner").alias("owner_b"),
-            "shared",
-            "similarity",
-        )
-    )
+    return _owner_pairs(scratch.save(different.unionByName(equal)), owners, scratch)

@@ -19,11 +19,22 @@ def _sets() -> dict[str, set[int]]:
     return sets | {f"large{size}": set(range(size)) for size in sizes}
 
 
+def _crowded_sets() -> dict[str, set[int]]:
+    """Many different sets without any rare element."""
+    random = Random(4)
+    return {f"s{n}": set(random.sample(range(14), random.randint(5, 9))) for n in range(2000)}
+
+
 @pytest.mark.parametrize(
-    "threshold, min_size, min_shared", [(Fraction(1, 5), 1, 5), (Fraction(4, 5), 5, 1)]
+    "make_sets, threshold, min_size, min_shared",
+    [
+        (_sets, Fraction(1, 5), 1, 5),
+        (_sets, Fraction(4, 5), 5, 1),
+        (_crowded_sets, Fraction(4, 5), 5, 1),
+    ],
 )
-def test_exactly_the_similar_pairs_are_found(spark, threshold, min_size, min_shared):
-    sets = _sets()
+def test_exactly_the_similar_pairs_are_found(spark, make_sets, threshold, min_size, min_shared):
+    sets = make_sets()
     expected = set()
     for (one, a), (other, b) in combinations(sorted(sets.items()), 2):
         shared, either = len(a & b), len(a | b)
