@@ -98,9 +98,17 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _parse(argv: Sequence[str] | None) -> dict:
+    parser = build_parser()
+    arguments = vars(parser.parse_args(argv))
+    if "start_date" in arguments and arguments["start_date"] >= arguments["end_date"]:
+        parser.error("the start date must lie before the end date")
+    return arguments
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job. Unless told otherwise, one that keeps no tables prints its first rows."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = _parse(argv)
     name, data_dir = arguments.pop("job"), arguments.pop("data")
     save, file_format, table, show = map(arguments.pop, ("save", "format", "table", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")

@@ -46,10 +46,14 @@ def from_text(text: str) -> Column:
 
 
 def from_decimal(number: str) -> Column:
-    """The wide value of a ``decimal(38,0)``."""
+    """The wide value of a ``decimal(38,0)``, for ``total``.
+
+    The upper limbs are plain integers here, which add faster and suffice for sums below 10^44.
+    """
     short = f"{number} < {_BASE}BD AND {number} > -{_BASE}BD"
     middle = f"if({short}, 0, {number} div {_BASE}BD)"
-    return F.expr(_wide("0", middle, f"if({short}, {number}, {number} % {_BASE}BD)"))
+    low = f"if({short}, {number}, {number} % {_BASE}BD)"
+    return F.expr(f"named_struct('high', 0, 'middle', {middle}, 'low', {low})")
 
 
 def signed(wide: str, sign: str) -> Column:

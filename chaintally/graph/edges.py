@@ -1,7 +1,5 @@
 """The payment graph as tables of edges from a ``source`` to a ``target``."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,18 +16,32 @@ def payment_edges(transactions: DataFrame) -> DataFrame:
     )
 
 
+def undirected(edges: DataFrame) -> DataFrame:
+    """One link per pair of ends, from the lesser to the greater, with the sum of the ``weight``."""
+    ends = F.least(*ENDS).alias("source"), F.greatest(*ENDS).alias("target")
+    return edges.groupBy(*ends).agg(F.sum("weight").alias("weight"))
+
+
 def neighbour_links(transactions: DataFrame) -> DataFrame:
-    """An edge each way between any two addresses with payments; ``weight`` counts those."""
-    both_ways = payment_edges(transactions).selectExpr(
-        "stack(2, source, target, target, source) AS (source, target)"
-    )
-    return both_ways.groupBy(*ENDS).agg(F.count("*").alias("weight"))
+    """One link between any two addresses with payments either way; ``weight`` counts those."""
+    return undirected(payment_edges(transactions).withColumn("weight", F.lit(1)))
+
+
+def _of_other_end(column: str) -> str:
+    end, separator, rest = column.partition("_")
+    return {"source": "target", "target": "source"}.get(end, end) + separator + rest
+
+
+def both_ways(links: DataFrame) -> DataFrame:
+    """Each link twice, the second time with the columns of its two ends exchanged."""
+    mirrored = (F.col(_of_other_end(column)).alias(column) for column in links.columns)
+    return links.select(F.inline(F.array(F.struct(*links.columns), F.struct(*mirrored))))
 
 
-def with_node_columns(edges: DataFrame, nodes: DataFrame, ends: Sequence[str] = ENDS) -> DataFrame:
+def with_node_columns(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Join a table keyed by ``address`` to the ends, as ``source_<name>`` and ``target_<name>``."""
     joined = edges
-    for end in ends:
+    for end in ENDS:
         names = {name: end if name == "address" else f"{end}_{name}" for name in nodes.columns}
         by_end = SkewedRows(joined, [end], spread=ENDS, like=edges)
         joined = by_end.join(nodes.withColumnsRenamed(names))

@@ -4,10 +4,10 @@ In each pass every node picks a group, and each group becomes one node of the ne
 A hub takes in its one-off wallets at once, so nearly all of the work lies in the first pass.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chaintally.graph.edges import ENDS, neighbour_links, with_node_columns
+from chaintally.graph.edges import ENDS, both_ways, neighbour_links, undirected, with_node_columns
 from chaintally.operators.skew import skew_join
 from chaintally.sources.ledger import Ledger
 from chaintally.sources.scratch import Scratch, materialize
@@ -15,7 +15,11 @@ from chaintally.sources.scratch import Scratch, materialize
 
 def _contracted(links: DataFrame, groups: DataFrame) -> DataFrame:
     ends = (F.col(f"{end}_label").alias(end) for end in ENDS)
-    return with_node_columns(links, groups).groupBy(*ends).agg(F.sum("weight").alias("weight"))
+    return undirected(with_node_columns(links, groups).select(*ends, "weight"))
+
+
+def _per_node(links: DataFrame, aggregate: Column) -> DataFrame:
+    return both_ways(links).groupBy(F.col("source").alias("address")).agg(aggregate)
 
 
 def _final_groups(passes: list[DataFrame], name: str, scratch: Scratch) -> DataFrame:
@@ -36,12 +40,14 @@ def _busiest_neighbours(links: DataFrame, seed: int) -> DataFrame:
 
     Ties are broken by a hash that changes from pass to pass, which halves a chain each time.
     """
-    degrees = links.groupBy(F.col("source").alias("address")).agg(F.count("*").alias("degree"))
-    others = with_node_columns(links, degrees, ("target",))
-    options = others.selectExpr("source AS address", "target AS label", "target_degree AS degree")
-    options = options.unionByName(degrees.withColumn("label", F.col("address")))
-    best = F.max(F.struct("degree", F.xxhash64(F.lit(seed), "label"), "label"))
-    return options.groupBy("address").agg(best["label"].alias("label"))
+
+    def standing(end: str) -> Column:
+        degree, draw = F.col(f"{end}_degree"), F.xxhash64(F.lit(seed), end)
+        return F.struct(degree.alias("degree"), draw.alias("draw"), F.col(end).alias("label"))
+
+    with_degrees = with_node_columns(links, _per_node(links, F.count("*").alias("degree")))
+    best = F.max(F.greatest(*map(standing, ENDS)))
+    return _per_node(with_degrees, best["label"].alias("label"))
 
 
 def components(transactions: DataFrame) -> DataFrame:
@@ -51,9 +57,8 @@ def components(transactions: DataFrame) -> DataFrame:
         passes: list[DataFrame] = []
         while True:
             passes.append(scratch.save(_busiest_neighbours(links, len(passes))))
-            between_groups = _contracted(links, passes[-1]).where("source != target")
-            links, remaining = scratch.save_measuring(between_groups, F.count("*"))
-            if not remaining:
+            links = scratch.save(_contracted(links, passes[-1]).where("source != target"))
+            if links.isEmpty():
                 return _final_groups(passes, "component", scratch)
 
 
@@ -64,16 +69,13 @@ def address_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _best_mergers(links: DataFrame, total_weight: int, resolution: float) -> DataFrame:
     """Each node's ``choice``: the neighbour that raises modularity most, if that is larger."""
-    volumes = links.groupBy(F.col("source").alias("address")).agg(
-        F.sum("weight").cast("double").alias("volume")
-    )
-    expected = F.col("source_volume") * F.col("target_volume") * resolution / total_weight
+    volumes = _per_node(links, F.sum("weight").cast("double").alias("volume"))
+    expected = F.col("source_volume") * F.col("target_volume") * resolution / (2 * total_weight)
     gain = F.when(F.col("source") == F.col("target"), 0.0).otherwise(F.col("weight") - expected)
     upward = F.expr("(source_volume, source) < (target_volume, target)")
     best = F.max(F.struct(gain.alias("gain"), upward.alias("upward"), "target"))
     choice = F.when((best["gain"] > 0) & best["upward"], best["target"])
-    scored = with_node_columns(links, volumes)
-    return scored.groupBy(F.col("source").alias("address")).agg(choice.alias("choice"))
+    return _per_node(with_node_columns(links, volumes), choice.alias("choice"))
 
 
 def _accepted(mergers: DataFrame) -> DataFrame:

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chaintally.graph.edges import ENDS, neighbour_links, payment_edges, with_node_columns
+from chaintally.graph.edges import (
+    ENDS,
+    both_ways,
+    neighbour_links,
+    payment_edges,
+    with_node_columns,
+)
 from chaintally.operators.skew import ReusedRows, SkewedRows
 from chaintally.sources.ledger import Ledger
 from chaintally.sources.scratch import Scratch, materialize
@@ -17,7 +23,7 @@ def dense_core(transactions: DataFrame, min_neighbours: int) -> DataFrame:
     """
     weak = F.col("core_neighbours") < min_neighbours
     with Scratch(transactions.sparkSession) as scratch:
-        links = scratch.save(neighbour_links(transactions).select(*ENDS))
+        links = scratch.save(both_ways(neighbour_links(transactions).select(*ENDS)))
         degrees = links.groupBy("source").agg(F.count("*").alias("core_neighbours"))
         members, leaving = scratch.save_measuring(degrees, F.count_if(weak))
         with ReusedRows(links, ["source"]) as outgoing:

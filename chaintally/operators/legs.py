@@ -29,7 +29,7 @@ def native_legs(transactions: DataFrame) -> DataFrame:
 
 
 def native_amount_legs(transactions: DataFrame) -> DataFrame:
-    """Native legs with the wide ``amount``, whose sums can have any length."""
+    """Native legs with the wide ``amount``, whose sums may outgrow a decimal."""
     return native_legs(transactions).withColumn("amount", amounts.from_decimal("change"))
 
 

@@ -9,6 +9,8 @@ from chaintally.sources.scratch import materialize
 
 # The size of a row that holds one 64-bit hash.
 _HASH_BYTES = 16
+# A filter is worth broadcasting if what it filters is at least so many times larger.
+_LEAST_SAVING = 32
 
 
 def _byte_setting(spark: SparkSession, key: str) -> int:
@@ -42,12 +44,14 @@ def sized(rows: DataFrame) -> DataFrame:
 def prefiltered(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose key is in ``wanted``, and possibly others, without a shuffle.
 
-    If the hashes of the wanted keys are few enough to broadcast, hardly any others remain.
+    The wanted keys' hashes are broadcast only if they are within the limit and far smaller than the
+    rows. Otherwise the rows are returned as they are.
     """
+    limit = min(_broadcast_limit(rows.sparkSession), estimated_bytes(rows) // _LEAST_SAVING)
+    if is_small(rows) or wanted.count() * _HASH_BYTES > limit:
+        return rows
     hashes = wanted.select(F.xxhash64(key).alias("_hash"))
-    if is_small(hashes) or wanted.count() * _HASH_BYTES <= _broadcast_limit(rows.sparkSession):
-        return rows.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_hash"), "semi")
-    return rows
+    return rows.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_hash"), "semi")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -10,6 +10,7 @@ from chaintally.functions.times import days_around, micros, utc_date
 from chaintally.operators.records import ACCEPTED, decode_records
 from chaintally.operators.sizing import prefiltered
 from chaintally.operators.skew import two_way_skew_join
+from chaintally.sources.scratch import Scratch
 from chaintally.streaming.runner import StreamJob
 from chaintally.streaming.sinks import AppendTable, DatedTable, days_in
 
@@ -79,7 +80,11 @@ def _append_matches(
     days = days_in(batch, "loaded_on")
     waiting.append(batch, batch_id, days)
     nearby = waiting.read(days_around(days, MATCH_DISTANCE))
-    pairs.append(_matches(prefiltered(nearby, batch, "transaction_hash"), batch_id), batch_id)
+    concerned = prefiltered(nearby, batch, "transaction_hash")
+    with Scratch(nearby.sparkSession) as scratch:
+        # The join reads its input several times, which shouldn't repeat the filtering.
+        arrivals = nearby if concerned is nearby else scratch.save(concerned)
+        pairs.append(_matches(arrivals, batch_id), batch_id)
 
 
 def stream_transfer_initiators(

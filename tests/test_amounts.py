@@ -69,6 +69,13 @@ def test_changes_add_to_stored_balances_of_more_than_78_digits(spark, terms):
     assert dict(added.collect()) == {key: str(total) for key, total in _totals(terms).items()}
 
 
+def test_the_limbs_have_room_for_hundreds_of_billions_of_amounts(spark):
+    times, values = 4 * 10**11, [10**78 - 1, 1 - 10**78, 1 - 10**52, 10**26 - 1]
+    legs = _legs(spark, [(key, str(value)) for key, value in enumerate(values)])
+    sums = amounts.as_text(legs.withColumn("amount", amounts.combine(amount=times)), "amount")
+    assert dict(sums.select("text", "amount").collect()) == {str(n): str(n * times) for n in values}
+
+
 def test_sums_of_decimals_may_outgrow_their_type(spark):
     values = [10**38 - 1, 10**38 - 1, 10**26, -(10**26), -7]
     rows = frame(spark, "value decimal(38,0)", [(value,) for value in values])

@@ -28,6 +28,7 @@ def data(make_data) -> str:
         ["native_full_rebuild", "2019-04-14", "--data", "in"],
         ["nft_daily_update", "2019-04-14", *FOLDERS],
         ["nft_daily_update", "2019-04-14", "2019-04-15", "2019-04-16", *FOLDERS],
+        ["nft_daily_update", "2019-04-15", "2019-04-14", *FOLDERS],
         ["address_portfolio", "2019-04-15", "--data", "in"],
         ["no_such_job", *FOLDERS],
     ],

@@ -1,5 +1,6 @@
 """Properties of the physical plans that decide how the jobs scale."""
 
+import re
 from datetime import date
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from chaintally.analytics import addresses, tokens
 from chaintally.functions.times import Period, utc_date
 from chaintally.operators.deliveries import distinct_transactions
-from chaintally.plans.assets import ASSET_CLASSES, NATIVE
+from chaintally.plans.assets import ASSET_CLASSES, FUNGIBLE, NATIVE
 from chaintally.plans.portfolio import address_portfolio
 from chaintally.plans.runs import SnapshotRuns
 from chaintally.sources.ledger import Ledger
@@ -34,6 +35,16 @@ def test_stored_balances_are_not_shuffled_by_a_daily_run(large_spark, small_data
     assert steps_in(plan_of(runs.changes(DAY)), "Exchange") == 0
 
 
+def test_the_code_of_a_daily_run_is_small_enough_to_be_compiled(spark, small_data, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    ledger = Ledger(session, small_data)
+    changes = FUNGIBLE.net_changes(FUNGIBLE.legs(FUNGIBLE.select(ledger, DAY)))
+    FUNGIBLE.apply(FUNGIBLE.from_history(ledger, DAY.start), changes).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= 8000
+
+
 def test_a_log_partitioned_by_day_is_pruned(spark, odd_data, tmp_path):
     plain = Ledger(spark, odd_data)
     dated = plain.transactions.withColumn("block_date", utc_date())

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chaintally.sources.folders import Folder
-from chaintally.streaming import activity, holdings
+from chaintally.streaming import activity, feeds, holdings
 from chaintally.streaming.runner import StreamJob
 from chaintally.streaming.sinks import AppendTable, DatedTable, UpsertTable
 from tests.comparing import sorted_rows, stored_rows
@@ -38,6 +38,19 @@ def test_a_single_file_is_read_in_batches_and_bad_amounts_are_set_aside(spark, m
     assert stored_rows(folder / "quarantine", "value") == [("0x8",), (None,)]
 
 
+def test_a_small_batch_finds_its_matches_among_many_stored_rows(spark, tmp_path, output):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    stored = [transaction(f"a{n}", "b", n) for n in range(3000)]
+    land(tmp_path, native_transactions=stored, token_transfers=[])
+    assert feeds.stream_transfer_initiators(session, tmp_path, output_dir=output).isEmpty()
+
+    late = transfer("coin", "x", "y", "1", transaction_hash=stored[7]["transaction_hash"])
+    land(tmp_path, token_transfers=[late])
+    pairs = feeds.stream_transfer_initiators(session, tmp_path, output_dir=output)
+    assert pairs.select("initiator", "coin_paid").collect() == [("a7", 7)]
+
+
 def test_hot_keys_are_looked_for_in_some_of_the_files(spark, tmp_path):
     data = tmp_path / "many files"
     for _ in range(128):
