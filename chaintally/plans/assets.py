@@ -172,6 +172,12 @@ class Nfts(AssetClass):
         return id_lists(state, "balance")
 
 
+class NftCounts(Nfts):
+    """The same snapshots without id lists, for ledgers where a holder's list outgrows a row."""
+
+    text_columns = ()
+
+
 class _LegacyRules:
     """The rules under which inherited token snapshots were made, kept to check a migration.
 
@@ -205,6 +211,7 @@ class LegacyNfts(_LegacyRules, Nfts):
 NATIVE = NativeCoin()
 FUNGIBLE = FungibleTokens()
 NFT = Nfts()
+NFT_COUNTS = NftCounts()
 ASSET_CLASSES = (NATIVE, FUNGIBLE, NFT)
 
 LEGACY_FUNGIBLE = LegacyFungibleTokens()

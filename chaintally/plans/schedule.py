@@ -30,9 +30,10 @@ def _as_positions(rows: DataFrame, asset: AssetClass, as_of: date) -> DataFrame:
     )
 
 
-def _catch_up(runs: SnapshotRuns, first: date, last: date) -> DataFrame:
+def _catch_up(runs: SnapshotRuns, first: date, last: date, deliver: bool) -> DataFrame:
     runs.catch_up(first, last)
-    runs.deliver(last)
+    if deliver:
+        runs.deliver(last)
     news = {first: runs.state(first)}
     news |= {period.end: runs.changes(period) for period in daily_periods(first, last)}
     positions = (_as_positions(rows, runs.asset, as_of) for as_of, rows in news.items())
@@ -45,17 +46,19 @@ def scheduled_catch_up(
     first_date: date | str = FULL_RUN_DATE,
     last_date: date | str = CATCH_UP_DATE,
     *,
+    id_lists: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Publish one full and then a daily snapshot per date, for all three asset classes.
 
     Published dates are skipped, so a restart goes on with the first unfinished run. The result
-    lists, per date, the positions that are new or whose balance differs from the day before.
+    lists, per date, the positions that are new or whose balance differs from the day before. NFTs
+    are kept as counts per id; ``id_lists`` also publishes the lists of the last date.
     """
     first, last = as_date(first_date), as_date(last_date)
     ledger, output = Ledger(spark, data_dir), output_folder(spark, output_dir)
     schedules = [
-        partial(_catch_up, SnapshotRuns(asset, ledger, output), first, last)
+        partial(_catch_up, SnapshotRuns(asset, ledger, output), first, last, id_lists)
         for asset in ASSET_CLASSES
     ]
     return reduce(DataFrame.unionByName, run_together(spark, schedules))

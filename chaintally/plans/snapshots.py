@@ -8,6 +8,9 @@ Each returns the published all-text table. Dates are ``date`` objects or ``YYYY-
   output folder it begins with a full rebuild; otherwise a missing predecessor is an error.
 * A **snapshot merge** starts from an inherited all-text snapshot instead of a stored one.
 * The **as written** jobs follow the legacy rules, so that a migration can be checked against them.
+
+An NFT holder's id list must fit into one row. With ``skip_lists``, the NFT jobs publish and return
+only the count per id, which has no such limit.
 """
 
 from datetime import date
@@ -16,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chaintally.defaults import DAILY_RUN_DATE, FULL_RUN_DATE, OPENING_DATE
 from chaintally.functions.times import Period, as_date
-from chaintally.plans.assets import FUNGIBLE, LEGACY_FUNGIBLE, LEGACY_NFT, NATIVE, NFT
+from chaintally.plans.assets import FUNGIBLE, LEGACY_FUNGIBLE, LEGACY_NFT, NATIVE, NFT, NFT_COUNTS
 from chaintally.plans.runs import SnapshotRuns
 
 
@@ -65,10 +68,12 @@ def nft_full_rebuild(
     data_dir: str,
     run_date: date | str = FULL_RUN_DATE,
     *,
+    skip_lists: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Rebuild the ids that every address holds or owes in every registered NFT collection."""
-    return _full(SnapshotRuns.open(NFT, spark, data_dir, output_dir), run_date)
+    runs = SnapshotRuns.open(NFT_COUNTS if skip_lists else NFT, spark, data_dir, output_dir)
+    return _full(runs, run_date)
 
 
 def native_daily_update(
@@ -103,10 +108,11 @@ def nft_daily_update(
     start_date: date | str = FULL_RUN_DATE,
     end_date: date | str = DAILY_RUN_DATE,
     *,
+    skip_lists: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Bring the stored NFT holdings forward by a period's transfers."""
-    runs = SnapshotRuns.open(NFT, spark, data_dir, output_dir)
+    runs = SnapshotRuns.open(NFT_COUNTS if skip_lists else NFT, spark, data_dir, output_dir)
     return _daily(runs, start_date, end_date)
 
 
@@ -142,10 +148,11 @@ def nft_snapshot_merge(
     start_date: date | str = OPENING_DATE,
     end_date: date | str = DAILY_RUN_DATE,
     *,
+    skip_lists: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Take over inherited NFT id lists and bring them up to date."""
-    runs = SnapshotRuns.open(NFT, spark, data_dir, output_dir)
+    runs = SnapshotRuns.open(NFT_COUNTS if skip_lists else NFT, spark, data_dir, output_dir)
     return _merge(runs, start_date, end_date)
 
 
