@@ -1,14 +1,18 @@
 """Following coins forward to where they can have gone, and back to where a wallet began."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chaintally.graph.edges import ENDS, payment_edges
+from chaintally.graph.edges import payment_edges
 from chaintally.operators.legs import CREDIT, both_sides, payments
-from chaintally.operators.skew import ReusedRows, skew_join
+from chaintally.operators.skew import SkewedRows, skew_join
 from chaintally.sources.ledger import Ledger
 from chaintally.sources.scratch import Scratch, materialize
 
+_HOPS_PER_PASS = 4
+
 
 def busiest_sender(transactions: DataFrame) -> str | None:
     """The address that sent the most payments, the least one on a tie; None without payments."""
@@ -17,49 +21,52 @@ def busiest_sender(transactions: DataFrame) -> str | None:
     return busiest.source if busiest else None
 
 
+def _best(arrivals: DataFrame) -> DataFrame:
+    """Per ``address``, the fewest ``hops`` and the earliest time at which it is reached."""
+    least = (F.min(name).alias(name) for name in ("hops", "first_reached"))
+    return arrivals.groupBy("address").agg(*least)
+
+
+def _arrivals(edges: DataFrame, hops: Column) -> DataFrame:
+    columns = {"address": F.col("target"), "hops": hops, "first_reached": F.col("block_timestamp")}
+    return _best(edges.withColumns(columns))
+
+
+def _still_useful(edges: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The edges that reach their target for the first time, or earlier than the arrivals did."""
+    known = _best(arrivals).selectExpr("address AS target", "first_reached")
+    compared = skew_join(edges, known, "target", "left")
+    return compared.where("(block_timestamp >= first_reached) IS NOT TRUE").drop("first_reached")
+
+
+def _next_hops(edges: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The earliest arrivals after each of the next few hops."""
+    outgoing, steps = SkewedRows(edges, ["source"]), []
+    for _ in range(_HOPS_PER_PASS):
+        onward = outgoing.join(frontier.withColumnRenamed("address", "source"))
+        frontier = _arrivals(onward.where("block_timestamp > first_reached"), F.col("hops") + 1)
+        steps.append(frontier)
+    return reduce(DataFrame.unionByName, steps)
+
+
 def trace(transactions: DataFrame, origin: str | None) -> DataFrame:
     """Every address that a trail of ever later payments from ``origin`` reaches.
 
     ``hops`` is the length of the shortest such trail and ``first_reached`` the end of the earliest,
-    which may be a longer one. After pass n, each address has its earliest arrival within n hops,
-    and only those whose arrival has just improved are followed further.
+    which may be a longer one. Trails grow hop by hop, so a later one matters only if it arrives
+    earlier. Each pass therefore drops the edges that can't do that, and works on fewer.
     """
-    edges = payment_edges(transactions).where(F.col("target") != origin)
+    edges = payment_edges(transactions).where(F.col("target") != origin).drop("value")
     with Scratch(transactions.sparkSession) as scratch:
-        edges = scratch.save(edges.select(*ENDS, "block_timestamp"))
-        from_origin = edges.where(F.col("source") == origin)
-        direct = from_origin.groupBy(F.col("target").alias("address")).agg(
-            F.lit(1).alias("hops"),
-            F.min("block_timestamp").alias("first_reached"),
-            F.lit(1).alias("improved_in"),
-        )
-        reached = scratch.save(direct)
-        with ReusedRows(edges, ["source"]) as outgoing:
-            while not _frontier(reached).isEmpty():
-                reached = scratch.save(_one_hop_further(reached, outgoing))
-        return materialize(reached.drop("improved_in"))
-
-
-def _frontier(reached: DataFrame) -> DataFrame:
-    """``improved_in`` is the number of the latest pass where that brought an earlier arrival."""
-    improved = reached.where("improved_in IS NOT NULL")
-    return improved.selectExpr("address AS source", "first_reached", "improved_in")
-
-
-def _one_hop_further(reached: DataFrame, outgoing: ReusedRows) -> DataFrame:
-    arrivals = (
-        outgoing.join(_frontier(reached))
-        .where("block_timestamp > first_reached")
-        .selectExpr("target AS address", "improved_in + 1 AS improved_in", "block_timestamp")
-    )
-    this_pass, known = F.min("improved_in"), F.min("first_reached")
-    earliest = F.least(known, F.min("block_timestamp"))
-    old_and_new = reached.drop("improved_in").unionByName(arrivals, allowMissingColumns=True)
-    return old_and_new.groupBy("address").agg(
-        F.coalesce(F.min("hops"), this_pass).alias("hops"),
-        earliest.alias("first_reached"),
-        F.when(~earliest.eqNullSafe(known), this_pass).alias("improved_in"),
-    )
+        edges = scratch.save(edges)
+        frontier = scratch.save(_arrivals(edges.where(F.col("source") == origin), F.lit(1)))
+        found, hops = [frontier], 1
+        while not frontier.isEmpty():
+            edges = scratch.save(_still_useful(edges, found[-1]))
+            found.append(scratch.save(_next_hops(edges, frontier)))
+            hops += _HOPS_PER_PASS
+            frontier = found[-1].where(F.col("hops") == hops)
+        return materialize(_best(reduce(DataFrame.unionByName, found)))
 
 
 def fund_trace(spark: SparkSession, data_dir: str, *, source: str | None = None) -> DataFrame:

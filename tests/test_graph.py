@@ -33,6 +33,11 @@ def test_a_long_chain_of_funders_leads_to_its_root(spark, chain):
     assert set(found) == {(f"n{n:03}", "n000", n) for n in range(CHAIN + 1)}
 
 
+def test_a_trace_follows_a_chain_to_its_end(spark, chain):
+    found = tracing.fund_trace(spark, chain, source=f"n{CHAIN - 13}").select("address", "hops")
+    assert set(found.collect()) == {(f"n{CHAIN - 13 + hops}", hops) for hops in range(1, 14)}
+
+
 def test_a_trace_goes_on_from_an_earlier_arrival_by_a_longer_trail(spark, make_data):
     payments = [
         transaction("thief", "b", 1, _at(10)),

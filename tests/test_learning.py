@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from chaintally.crosscheck import with_definitions
-from chaintally.learning.anomalies import address_anomaly_scores
+from chaintally.learning.anomalies import FLOWS, address_anomaly_scores
 from chaintally.learning.recommendations import token_recommendations
 from chaintally.learning.returning import address_return_prediction
 from chaintally.learning.segments import MEASURES, address_segments
@@ -65,6 +65,21 @@ def test_segments_are_tight_and_settled(spark, medium_data, output):
     assert {segment: size for segment, size, *_ in _report(output)} == Counter(rows.segment)
 
 
+def test_odd_payments_are_profiled_exactly_and_equal_profiles_share_a_segment(spark, odd_data):
+    profiles = defaultdict(lambda: np.zeros(len(MEASURES)))
+    for row in odd_tables()["native_transactions"]:
+        sender, receiver, coins = row["from_address"], row["to_address"], (row["value"] or 0) / 1e18
+        if coins > 0 and sender != receiver and None not in (sender, receiver):
+            profiles[sender] += (1, 0, coins, 0)
+            profiles[receiver] += (0, 1, 0, coins)
+
+    segments = {}
+    for address, *profile, segment in address_segments(spark, odd_data).collect():
+        assert profile == pytest.approx(profiles.pop(address), rel=1e-12, abs=0)
+        assert segments.setdefault(tuple(profile), segment) == segment
+    assert not profiles
+
+
 def test_return_probabilities_rank_well_and_beat_a_constant(spark, medium_data, output):
     rows = _trained_and_reused(address_return_prediction, spark, medium_data, output)
     positives, negatives = rows.returned.sum(), (~rows.returned).sum()
@@ -157,6 +172,19 @@ def test_a_spike_outranks_a_large_but_usual_flow(spark, make_data, output):
     }
 
 
+def test_scores_equal_those_worked_out_day_by_day(large_spark, odd_data):
+    days = address_anomaly_scores(large_spark, odd_data).toArrow().to_pandas()
+    levels = np.log1p(days[list(FLOWS)].abs())
+    for index, day in days.iterrows():
+        others = levels[days.address == day.address].drop(index)
+        usual = (others.sum() + levels.mean()) / (len(others) + 1)
+        scatter = ((others - others.mean()) ** 2).sum()
+        variance = (scatter + 4 * levels.var(ddof=0)) / (len(others) + 4) + 0.05
+        excess = (levels.loc[index] - usual).clip(lower=0) / np.sqrt(variance)
+        assert day.score == pytest.approx(np.linalg.norm(excess), abs=1e-4)
+    assert days.sort_values("position").score.is_monotonic_decreasing
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -32,11 +32,11 @@ def test_active_addresses_are_within_five_percent(spark, data):
         assert thirty_days == pytest.approx(len(month), rel=0.05, abs=2)
 
 
-def test_a_period_is_answered_from_the_stored_summaries(spark, medium_data, empty_data, output):
-    sketches.approx_active_addresses(spark, medium_data, output_dir=output)
+def test_a_period_is_answered_from_the_stored_summaries(spark, data, empty_data, output):
+    sketches.approx_active_addresses(spark, data, output_dir=output)
     march = ("2019-03-01", "2019-04-01")
     estimate = sketches.approx_active_in_period(spark, empty_data, *march, output_dir=output)
-    exact = {address for day, address in _sightings(medium_data) if day.month == 3}
+    exact = {address for day, address in _sightings(data) if day.month == 3}
     assert estimate.first().active == pytest.approx(len(exact), rel=0.05)
 
 

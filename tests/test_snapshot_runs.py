@@ -90,6 +90,13 @@ def test_nft_counts_carry_over_although_the_lists_hide_them(spark, make_data, ou
     assert stored_rows(published / "quarantine", "value") == [("  ",)]
 
 
+def test_nfts_can_be_published_without_their_lists(spark, make_data, output):
+    data = make_data(token_transfers=[transfer("art", None, "a", "7")] * 2, contracts=REGISTRY)
+    counts = snapshots.nft_full_rebuild(spark, data, skip_lists=True, output_dir=output)
+    assert counts.collect() == [("a", "art", "7", 2)]
+    assert not list(output.rglob("holdings"))
+
+
 def test_a_merge_quarantines_bad_rows_and_daily_runs_go_on_from_it(spark, make_data, output):
     transfers = [
         transfer("coin", "a", "b", "1"),
@@ -117,12 +124,13 @@ def test_a_catch_up_goes_on_with_the_first_unfinished_run(spark, make_data, outp
     runs.advance(Period.between(FIRST, SECOND))
     done = files_in(output)
 
-    news = schedule.scheduled_catch_up(spark, data, FIRST, THIRD, output_dir=output)
+    news = schedule.scheduled_catch_up(spark, data, FIRST, THIRD, id_lists=True, output_dir=output)
     assert sorted_rows(news.select("as_of", "balance")) == [
         (date(2019, 4, 14), "1"),
         (date(2019, 4, 16), "0"),
     ]
     assert done <= files_in(output)
+    assert list(output.rglob("holdings")) == [output / f"nft/as_of={THIRD}/version=1/holdings"]
     assert runs.deliver(date(2019, 4, 15)).collect() == [("a", "art", "7", "")]
 
 
