@@ -104,7 +104,10 @@ def _carried(wide: str, plus: int = 0) -> tuple[str, str, str]:
 
 def _is_below(wide: str, bound: int) -> Column:
     high, _, _ = _carried(wide, -bound)
-    return F.expr(f"if({_is_short(wide)}, {wide}.low < {bound}, {high} < 0)")
+    # A limb that is too large overflows by itself; one that is too negative has to be caught.
+    covered = f"least({wide}.low, {wide}.middle) > -{(_LOAN - 2) * _BASE}BD"
+    below = f"if(NOT {covered}, raise_error('too many amounts for one exact sum'), {high} < 0)"
+    return F.expr(f"if({_is_short(wide)}, {wide}.low < {bound}, {below})")
 
 
 def is_positive(wide: str) -> Column:

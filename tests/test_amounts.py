@@ -5,6 +5,7 @@ from decimal import Decimal
 from random import Random
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from chaintally.functions import amounts
@@ -76,6 +77,13 @@ def test_the_limbs_have_room_for_hundreds_of_billions_of_amounts(spark):
     assert dict(sums.select("text", "amount").collect()) == {str(n): str(n * times) for n in values}
 
 
+def test_a_sum_beyond_that_room_fails_instead_of_being_wrong(spark):
+    legs = _legs(spark, [(0, str(1 - 10**52))])
+    overfull = legs.withColumn("amount", amounts.combine(amount=6 * 10**11))
+    with pytest.raises(PySparkException, match="too many amounts"):
+        overfull.select(amounts.is_positive("amount")).collect()
+
+
 def test_sums_of_decimals_may_outgrow_their_type(spark):
     values = [10**38 - 1, 10**38 - 1, 10**26, -(10**26), -7]
     rows = frame(spark, "value decimal(38,0)", [(value,) for value in values])
