@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chaintally.graph.edges import ENDS, both_ways, neighbour_links, undirected, with_node_columns
 from chaintally.operators.skew import skew_join
 from chaintally.sources.ledger import Ledger
-from chaintally.sources.scratch import Scratch, materialize
+from chaintally.sources.scratch import Scratch
 
 
 def _contracted(links: DataFrame, groups: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def _final_groups(passes: list[DataFrame], name: str, scratch: Scratch) -> DataF
     groups = labels.groupBy("label").agg(
         F.min("address").alias(name), F.count("*").alias(f"{name}_size")
     )
-    return materialize(skew_join(labels, groups, "label").drop("label"))
+    return scratch.keep(skew_join(labels, groups, "label").drop("label"))
 
 
 def _busiest_neighbours(links: DataFrame, seed: int) -> DataFrame:

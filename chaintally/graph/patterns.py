@@ -12,7 +12,7 @@ from chaintally.graph.edges import (
 )
 from chaintally.operators.skew import ReusedRows, SkewedRows
 from chaintally.sources.ledger import Ledger
-from chaintally.sources.scratch import Scratch, materialize
+from chaintally.sources.scratch import Scratch
 
 
 def dense_core(transactions: DataFrame, min_neighbours: int) -> DataFrame:
@@ -41,7 +41,7 @@ def dense_core(transactions: DataFrame, min_neighbours: int) -> DataFrame:
                     .drop("is_member")
                 )
                 members, leaving = scratch.save_measuring(remaining, F.count_if(weak))
-        return materialize(members.withColumnRenamed("source", "address"))
+        return scratch.keep(members.withColumnRenamed("source", "address"))
 
 
 def address_dense_core(spark: SparkSession, data_dir: str, *, min_neighbours: int = 3) -> DataFrame:

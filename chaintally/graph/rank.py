@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from chaintally.graph.edges import ENDS, payment_edges, with_node_columns
 from chaintally.operators.skew import ReusedRows, SkewedRows, skew_join
 from chaintally.sources.ledger import Ledger
-from chaintally.sources.scratch import Scratch, materialize
+from chaintally.sources.scratch import Scratch
 
 _POOL = -1
 _ITERATIONS_PER_SAVE = 5
@@ -74,7 +74,7 @@ def page_rank(transactions: DataFrame, iterations: int, damping: float) -> DataF
 
         received = skew_join(edges, scores, "source").groupBy(F.col("target").alias("node"))
         final = received.agg(F.sum(F.col("share") * F.col("score")).alias("score"))
-        return materialize(final.join(nodes, "node").select("address", "score"))
+        return scratch.keep(final.join(nodes, "node").select("address", "score"))
 
 
 def address_rank(

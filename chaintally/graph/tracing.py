@@ -9,7 +9,7 @@ from chaintally.graph.edges import payment_edges
 from chaintally.operators.legs import CREDIT, both_sides, payments
 from chaintally.operators.skew import SkewedRows, skew_join
 from chaintally.sources.ledger import Ledger
-from chaintally.sources.scratch import Scratch, materialize
+from chaintally.sources.scratch import Scratch
 
 _HOPS_PER_PASS = 4
 
@@ -66,7 +66,7 @@ def trace(transactions: DataFrame, origin: str | None) -> DataFrame:
             found.append(scratch.save(_next_hops(edges, frontier)))
             hops += _HOPS_PER_PASS
             frontier = found[-1].where(F.col("hops") == hops)
-        return materialize(_best(reduce(DataFrame.unionByName, found)))
+        return scratch.keep(_best(reduce(DataFrame.unionByName, found)))
 
 
 def fund_trace(spark: SparkSession, data_dir: str, *, source: str | None = None) -> DataFrame:
@@ -108,7 +108,7 @@ def funder_roots(transactions: DataFrame) -> DataFrame:
         chains, still_open = scratch.save_measuring(start, F.count_if("open"))
         while still_open:
             chains, still_open = scratch.save_measuring(_twice_as_far(chains), F.count_if("open"))
-        return materialize(chains.drop("open"))
+        return scratch.keep(chains.drop("open"))
 
 
 def first_funder_roots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -40,8 +41,10 @@ def build_session(
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once, so that one's stragglers leave no cores idle.
 
-    All actions end before this returns; the first failure is then raised.
+    They share the caller's scratch folder. All actions end before this returns; the first failure
+    is then raised.
     """
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheriting(action)) for action in actions]
     return [future.result() for future in futures]

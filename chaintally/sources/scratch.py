@@ -1,9 +1,12 @@
 """Intermediate tables in the shared folder.
 
 Writing a table cuts the lineage in a way that survives the loss of executors, and it tells the
-optimizer how large the rows really are.
+optimizer how large the rows really are. Every such table has an owner: the innermost ``Scratch``
+block that is open when it is written. A job that publishes its result runs inside one block and
+leaves nothing behind. One that returns rows passes on, with ``keep``, only what those rows read.
 """
 
+from contextvars import ContextVar
 from itertools import count
 from typing import Any
 
@@ -12,30 +15,42 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from chaintally.sources.files import read_table
 from chaintally.sources.folders import Folder, fresh_folder
 
+_innermost: ContextVar["Scratch | None"] = ContextVar("innermost_scratch", default=None)
+
 
 class Scratch:
-    """A folder of this run's own making.
+    """A folder of this run's own making, created on first use.
 
-    It is removed at the end of a ``with`` block, or else when the application ends.
+    It is removed at the end of a ``with`` block, also after an error, or else when the application
+    ends.
     """
 
     def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._outer = _innermost.get()
         self._folder = fresh_folder(spark, "scratch")
         self._numbers = count()
-        file_system, path = self._folder.resolve()
-        file_system.mkdirs(path)
-        file_system.deleteOnExit(path)
+        self._saved: list[tuple[DataFrame, Folder]] = []
+        self._used = False
 
     def __enter__(self) -> "Scratch":
+        self._token = _innermost.set(self)
         return self
 
     def __exit__(self, *error: object) -> None:
-        file_system, path = self._folder.resolve()
-        file_system.delete(path, True)
-        file_system.cancelDeleteOnExit(path)
+        _innermost.reset(self._token)
+        if self._used:
+            file_system, path = self._folder.resolve()
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
 
     def new_folder(self) -> Folder:
         """An unused path inside this folder."""
+        if not self._used:
+            file_system, path = self._folder.resolve()
+            file_system.mkdirs(path)
+            file_system.deleteOnExit(path)
+            self._used = True
         return self._folder / f"step-{next(self._numbers)}"
 
     def save(self, rows: DataFrame) -> DataFrame:
@@ -43,14 +58,31 @@ class Scratch:
         folder = self.new_folder()
         # Dictionaries slow the write, and make repetitive rows look small enough to broadcast.
         rows.write.option("parquet.enable.dictionary", "false").parquet(folder.path)
-        return read_table(folder, rows.schema)
+        stored = read_table(Folder(rows.sparkSession, folder.path), rows.schema)
+        self._saved.append((stored, folder))
+        return stored
 
     def save_measuring(self, rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
         """Like ``save``, and evaluate one aggregate over the stored rows."""
         stored = self.save(rows)
         return stored, stored.agg(aggregate).collect()[0][0]
 
+    def discard(self, *superseded: DataFrame) -> None:
+        """Free tables that this object's ``save`` returned and that nothing will read again."""
+        remaining = []
+        for stored, folder in self._saved:
+            if any(stored is rows for rows in superseded):
+                file_system, path = folder.resolve()
+                file_system.delete(path, True)
+            else:
+                remaining.append((stored, folder))
+        self._saved = remaining
+
+    def keep(self, result: DataFrame) -> DataFrame:
+        """Store rows that must outlive this block; they belong to the block around it, if any."""
+        return (self._outer or Scratch(self._spark)).save(result)
+
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them until the application ends."""
-    return Scratch(rows.sparkSession).save(rows)
+    """Compute the rows once; keep them until the innermost open block, or the application, ends."""
+    return (_innermost.get() or Scratch(rows.sparkSession)).save(rows)
