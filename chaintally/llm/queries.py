@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from chaintally.llm import settings
 from chaintally.llm.mixing import plan_mix
+from chaintally.llm.repeats import remove_repeats
 from chaintally.llm.secrets import GENERIC_KINDS, find_secrets
 from chaintally.llm.sharding import assign_shards
 from chaintally.llm.tables import read_table
@@ -17,6 +18,19 @@ from chaintally.llm.urls import judge_urls, rule_table
 _ID_BYTES = 8
 
 
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what is left of every document once all repeated 200-byte strings are removed."""
+    cleaned = remove_repeats(read_table(spark, data_dir, "documents"))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return cleaned.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        F.size("repeats").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block the URL of every page, and name the rule that decides."""
     pages = read_table(spark, data_dir, "pages")

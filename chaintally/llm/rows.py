@@ -1,5 +1,7 @@
 """Carrying a caller's columns through an operator without their names getting in the way."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +46,11 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Use a value within one expression without computing or copying it again at each use."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def words_of(text: Column, pattern: str = WORD_PATTERN) -> Column:
     """The words of a text, by default its runs of characters other than ASCII white space."""
     return F.regexp_extract_all(text, F.lit(pattern), 0)
