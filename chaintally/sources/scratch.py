@@ -6,6 +6,8 @@ block that is open when it is written. A job that publishes its result runs insi
 leaves nothing behind. One that returns rows passes on, with ``keep``, only what those rows read.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 from itertools import count
 from typing import Any
@@ -15,9 +17,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from chaintally.sources.files import read_table
 from chaintally.sources.folders import Folder, fresh_folder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _innermost: ContextVar["Scratch | None"] = ContextVar("innermost_scratch", default=None)
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete a query's shuffle files when it ends, unless the session has its own rule.
+
+    Once their result is stored they are of no use, yet they would wait for a garbage collection.
+    """
+    is_unset = spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+    if is_unset:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 class Scratch:
     """A folder of this run's own making, created on first use.
 
@@ -56,8 +75,9 @@ class Scratch:
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and return the stored copy."""
         folder = self.new_folder()
-        # Dictionaries slow the write, and make repetitive rows look small enough to broadcast.
-        rows.write.option("parquet.enable.dictionary", "false").parquet(folder.path)
+        with _freeing_shuffles(rows.sparkSession):
+            # Dictionaries slow the write, and make repetitive rows look small enough to broadcast.
+            rows.write.option("parquet.enable.dictionary", "false").parquet(folder.path)
         stored = read_table(Folder(rows.sparkSession, folder.path), rows.schema)
         self._saved.append((stored, folder))
         return stored
