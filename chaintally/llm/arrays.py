@@ -3,12 +3,16 @@
 A *ragged* array is a flat one with ``offsets``: item ``i`` is ``flat[offsets[i]:offsets[i + 1]]``.
 """
 
+import string
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+WHITE_SPACE = string.whitespace.encode()
+NON_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """The offsets of a ragged array whose items have these lengths."""
@@ -78,6 +82,11 @@ def binary_column(flat: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def list_column(flat: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """A ragged array as a column of lists."""
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), flat)
+
+
 def split_words(texts: pa.Array, separators: bytes) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The words of all texts in a row, with A-Z lower-cased, and the offsets of each text's."""
     data, offsets = ragged(pc.ascii_lower(texts))

@@ -7,11 +7,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintally.llm import settings
+from chaintally.llm.contamination import find_contamination
+from chaintally.llm.jaccard import near_duplicates
+from chaintally.llm.licenses import find_licenses
 from chaintally.llm.mixing import plan_mix
+from chaintally.llm.quality import STATISTICS, judge_quality, learn_quality_rules
 from chaintally.llm.repeats import remove_repeats
 from chaintally.llm.secrets import GENERIC_KINDS, find_secrets
 from chaintally.llm.sharding import assign_shards
 from chaintally.llm.tables import read_table
+from chaintally.llm.toxicity import learn_toxicity, score_toxicity
 from chaintally.llm.urls import judge_urls, rule_table
 
 # A stored record is its text and a 64-bit id.
@@ -38,6 +43,27 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn quality rules from the labels, and show for every document which one rejects it."""
+    documents = read_table(spark, data_dir, "documents")
+    rules = learn_quality_rules(documents, read_table(spark, data_dir, "labels"))
+    judged = judge_quality(documents, rules)
+    return judged.select("doc_id", *STATISTICS, "base_failed", "kept", "rule")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity. A third is held out of learning, to measure accuracy on."""
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    model = learn_toxicity(documents, labels.where(~held_out))
+    return score_toxicity(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= settings.TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its shard and slot, and the shard it would have with one shard more."""
     data = F.coalesce("text", F.lit("")).cast("binary")
@@ -51,6 +77,21 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_shards(records, settings.SHARDS).withColumn("grown_shard", grown)
 
 
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of every document is made of benchmark passages, and from which items."""
+    judged = find_contamination(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    )
+    return judged.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many words the curriculum takes of every document, and where in training."""
     plan = plan_mix(read_table(spark, data_dir, "documents"), settings.CURRICULUM)
@@ -65,6 +106,24 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licences that every document states, and how closely its best notice matches."""
+    names = F.sort_array(F.array_distinct("notices.license"))
+    return find_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.size("notices").cast("long").alias("n_notices"),
+        F.array_join(names, ",").alias("licenses"),
+        F.array_min("notices.first_word").alias("first_word"),
+        F.array_max("notices.containment").alias("containment"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its group of near duplicates and its number of links."""
+    grouped = near_duplicates(read_table(spark, data_dir, "documents"))
+    return grouped.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and locate the credentials in every document, without repeating them."""
 

@@ -1,9 +1,12 @@
 """Carrying a caller's columns through an operator without their names getting in the way."""
 
-from collections.abc import Callable
+import json
+import string
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from chaintally.sources.scratch import materialize
 
@@ -32,6 +35,13 @@ def keyed(rows: DataFrame, id_column: str = "doc_id") -> DataFrame:
     return materialize(packed(rows).withColumn("key", F.monotonically_increasing_id()))
 
 
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows of settings. Unlike ``createDataFrame``, reading it starts no Python worker."""
+    row_type = StructType.fromDDL(schema)
+    listed = json.dumps([dict(zip(row_type.names, row, strict=True)) for row in rows])
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(listed), ArrayType(row_type))))
+
+
 def row_text() -> Column:
     """The text of a packed row, never null."""
     return F.coalesce(F.col("row.text"), F.lit(""))
@@ -51,6 +61,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def ascii_lower(text: Column) -> Column:
+    """The text with A-Z lower-cased, and all other letters as they are."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def words_of(text: Column, pattern: str = WORD_PATTERN) -> Column:
     """The words of a text, by default its runs of characters other than ASCII white space."""
     return F.regexp_extract_all(text, F.lit(pattern), 0)

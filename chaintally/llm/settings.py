@@ -11,6 +11,8 @@ URL_RULES = (
     (ALLOW, "org", "/fr/"),
 )
 
+TOXIC_FROM = 0.7
+
 # Over all of training the weights are 5, 2 and 1. The heavy sources fade as the light ones rise.
 CURRICULUM = Curriculum(
     schedules=((7.0, 5.0, 3.0), (2.0, 2.0, 2.0), (0.25, 0.75, 2.25)), budget=1.5, max_epochs=2

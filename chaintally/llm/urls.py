@@ -10,29 +10,24 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chaintally.llm.rows import keyed, once, unpacked
+from chaintally.llm.rows import ascii_lower, keyed, literal_table, once, unpacked
 from chaintally.operators.skew import SkewedRows
 from chaintally.sources.scratch import Scratch
 
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
-_UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
     """Rules written out as (verdict, host, path), in the form that ``judge_urls`` takes."""
-    return spark.createDataFrame(list(rules), "verdict string, host string, path string")
-
-
-def _lower_case(host: Column) -> Column:
-    return F.translate(host, _UPPER_CASE, _UPPER_CASE.lower())
+    return literal_table(spark, rules, "verdict string, host string, path string")
 
 
 def _with_host_and_path(pages: DataFrame) -> DataFrame:
     host, path = (F.regexp_extract("row.url", _HOST_AND_PATH, group) for group in (1, 2))
     return pages.withColumns(
-        {"host": F.coalesce(_lower_case(host), F.lit("")), "path": F.coalesce(path, F.lit(""))}
+        {"host": F.coalesce(ascii_lower(host), F.lit("")), "path": F.coalesce(path, F.lit(""))}
     )
 
 
@@ -43,7 +38,7 @@ def _digest(host: Column, path: Column) -> Column:
 
 def _compiled(rules: DataFrame) -> DataFrame:
     """Each rule's digest, its shape, and a ``decision`` that is greater if it takes precedence."""
-    host, path = _lower_case(F.col("host")), F.coalesce("path", F.lit(""))
+    host, path = ascii_lower(F.col("host")), F.coalesce("path", F.lit(""))
     unknown = F.raise_error(F.lit(f"a rule's verdict must be '{ALLOW}' or '{BLOCK}'"))
     verdict = F.when(F.col("verdict").isin(ALLOW, BLOCK), F.col("verdict")).otherwise(unknown)
     return rules.where(F.col("host") != "").select(
