@@ -133,15 +133,17 @@ class Following(Measure):
 def _cuts(placed: DataFrame) -> DataFrame:
     """Per large group, the positions at which a new slice begins.
 
-    There is at most one cut per slice, and the session fixes the number of slices.
+    They are evenly spaced in the sorted sample, so the session fixes their number. A group that
+    only one falls into is small, and stays whole.
     """
     sample = sample_for_slices(placed.select("_group", "_position"))
-    rank = F.row_number().over(Window.partitionBy("_group").orderBy("_position"))
     return (
-        sample.withColumn("_rank", rank)
-        .where(F.col("_rank") % SAMPLES_PER_SLICE == 0)
+        sample.repartitionByRange(*sample.columns)
+        .sortWithinPartitions(*sample.columns)
+        .where(F.monotonically_increasing_id() % SAMPLES_PER_SLICE == SAMPLES_PER_SLICE // 2)
         .groupBy("_group")
         .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
+        .where(F.size("_cuts") > 1)
     )
 
 
