@@ -24,6 +24,11 @@ def has_check_sql(job: Callable) -> bool:
     return _statement_file(job).is_file()
 
 
+def statement_of(job: Callable) -> str:
+    """The job's own statement, which is enough if it uses none of the shared terms."""
+    return _statement_file(job).read_text(encoding="utf-8")
+
+
 def check_sql(job: Callable) -> str:
     """The query that gives the job's result for its default arguments."""
-    return with_definitions(_statement_file(job).read_text(encoding="utf-8"))
+    return with_definitions(statement_of(job))
