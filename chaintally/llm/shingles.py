@@ -5,11 +5,12 @@ count is put above the hash, so that sorting a set brings its rarest shingles fi
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -28,17 +29,20 @@ from chaintally.llm.arrays import (
     split_words,
     stable_order,
 )
+from chaintally.sources.scratch import materialize
 
 _HASH_BITS = 57
 # 2^64 divided by the golden ratio, which scatters the bits of what it multiplies.
 _SCATTER = np.uint64(0x9E3779B97F4A7C15)
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 2 << 20
 # One task counts as many shingles as there are in this much text.
-_BUCKET_BYTES = 10 << 20
+_BUCKET_BYTES = 8 << 20
 # A shingle is common if one document in 256 has it, or so many that they would burden a task. The
 # sample is sized to show such a shingle 16 times. The list is broadcast, and so has a limit (2 MB).
 _COMMON_SHARE, _COMMON_DOCUMENTS, _SIGHTINGS, _MOST_COMMON = 1 / 256, 1 << 19, 16, 1 << 18
 
+_PARCELS = "bucket int, home boolean, values binary, owners binary"
+
 
 def _hashed_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of all texts in a row, and the number of the text that each is from."""
@@ -83,7 +87,7 @@ def _common_shingles(texts: DataFrame, documents: int, width: int) -> np.ndarray
     common = min(documents * _COMMON_SHARE, _COMMON_DOCUMENTS)
     fraction = _SIGHTINGS / max(common, _SIGHTINGS**2)
     found = (
-        texts.sample(fraction, seed=0)
+        texts.sample(fraction=fraction, seed=0)
         .mapInArrow(counted, "hash long, seen long")
         .groupBy("hash")
         .agg(F.sum("seen").alias("seen"))
@@ -96,68 +100,65 @@ def _common_shingles(texts: DataFrame, documents: int, width: int) -> np.ndarray
     return _with_rarity(found["hash"].to_numpy(), found["seen"].to_numpy() / fraction)
 
 
+def _parcels(values: np.ndarray, owners: np.ndarray, buckets: int, *, home: bool) -> pa.RecordBatch:
+    """Postings as one row per bucket, which spares Spark a row for each.
+
+    They go to the bucket of their value, to be counted, or ``home`` to that of their owner.
+    """
+    routes = (owners.view(np.uint64) * _SCATTER >> np.uint64(32)).view(np.int64) if home else values
+    routes = (routes % buckets).astype(np.int32)
+    order = stable_order(routes)
+    runs = run_offsets(routes := routes.take(order))
+    columns = [binary_column(column.take(order), runs) for column in (values, owners)]
+    heading = [routes[runs[:-1]], np.full(len(runs) - 1, home)]
+    return pa.record_batch([*heading, *columns], ["bucket", "home", "values", "owners"])
+
+
+def _opened(parcels: Sequence[pa.RecordBatch], name: str) -> np.ndarray:
+    return np.concatenate([np.empty(0, np.int64), *(ragged(p[name], np.int64)[0] for p in parcels)])
+
+
 def _deal_out(
     batches: Iterable[pa.RecordBatch], width: int, buckets: int, common: Broadcast
 ) -> Iterator[pa.RecordBatch]:
-    """Two kinds of rows: a bucket's ``hashes`` with their ``owners``, and a document's ``size``.
-
-    Packing a batch's postings into one row per bucket spares Spark a row for each. A document's own
-    row carries its common shingles.
-    """
+    """Send shingles to be counted. Common ones go home, as does each set's size, complemented."""
     common_hashes = np.append(common.value % (1 << _HASH_BITS), 1 << _HASH_BITS)
     for batch in rebatched(batches, _BATCH_BYTES):
         hashes, rows = _hashed_sets(batch["text"], width)
         keys, places = batch["key"].to_numpy(), np.searchsorted(common_hashes, hashes)
-        is_common = common_hashes.take(places) == hashes
-        own = offsets_of(np.bincount(rows[is_common], minlength=len(keys)))
-        yield pa.record_batch(
-            {
-                "bucket": (keys % buckets).astype(np.int32),
-                "key": keys,
-                "size": np.bincount(rows, minlength=len(keys)),
-                "owners": pa.nulls(len(keys), pa.binary()),
-                "hashes": binary_column(common.value[places[is_common]], own),
-            }
-        )
-
-        hashes, rows = hashes[~is_common], rows[~is_common]
-        order = stable_order(hashes % buckets)
-        hashes = hashes.take(order)
-        runs = run_offsets(hashes % buckets)
-        yield pa.record_batch(
-            {
-                "bucket": (hashes[runs[:-1]] % buckets).astype(np.int32),
-                "key": pa.nulls(len(runs) - 1, pa.int64()),
-                "size": pa.nulls(len(runs) - 1, pa.int64()),
-                "owners": binary_column(keys.take(rows.take(order)), runs),
-                "hashes": binary_column(hashes, runs),
-            }
-        )
-
-
-def _count_bucket(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hand each document those of its shingles in this bucket that others have too."""
-    names = ["key", "size", "shingles"]
-    hashes, owners = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    for batch in batches:
-        own, packed = batch.filter(batch["key"].is_valid()), batch.filter(batch["key"].is_null())
-        common = list_column(*ragged(own["hashes"], np.int64))
-        yield pa.record_batch([own["key"], own["size"], common], names)
-        hashes.append(ragged(packed["hashes"], np.int64)[0])
-        owners.append(ragged(packed["owners"], np.int64)[0])
+        owners, is_common = keys.take(rows), common_hashes.take(places) == hashes
+        yield _parcels(hashes[~is_common], owners[~is_common], buckets, home=False)
+        known = np.append(~np.bincount(rows, minlength=len(keys)), common.value[places[is_common]])
+        yield _parcels(known, np.append(keys, owners[is_common]), buckets, home=True)
+
 
-    hashes, owners = np.concatenate(hashes), np.concatenate(owners)
+def _count_bucket(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Send home those of a bucket's shingles that several documents have, with their rarity."""
+    parcels = []
+    for batch in batches:
+        yield batch.filter(batch["home"])
+        parcels.append(batch.filter(pc.invert(batch["home"])))
+    hashes = _opened(parcels, "values")
     order = hashes.argsort()
     runs = run_offsets(hashes.take(order))
     counts = np.diff(runs)
     starts, counts = runs[:-1][counts > 1], counts[counts > 1]
     shared = order.take(ranges(starts, counts))
-    shingles, owners = _with_rarity(hashes[shared], np.repeat(counts, counts)), owners[shared]
+    hashes[shared] = _with_rarity(hashes[shared], np.repeat(counts, counts))
+    shared.sort()
+    yield _parcels(hashes[shared], _opened(parcels, "owners")[shared], buckets, home=True)
+
 
+def _assemble_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sort what came home. A document's complemented size is negative, and so comes first."""
+    parcels = list(batches)
+    owners = _opened(parcels, "owners")
     order = owners.argsort()
-    runs = run_offsets(owners := owners.take(order))
-    sizes = pa.nulls(len(runs) - 1, pa.int64())
-    yield pa.record_batch([owners[runs[:-1]], sizes, list_column(shingles[order], runs)], names)
+    runs, values = run_offsets(owners := owners.take(order)), _opened(parcels, "values").take(order)
+    for own in np.split(values, runs[1:-1]):
+        own.sort()
+    shingles = list_column(values[values >= 0], runs - np.arange(len(runs)))
+    yield pa.record_batch({"key": owners[runs[:-1]], "size": ~values[runs[:-1]], "shingles": shingles})
 
 
 def shared_shingles(texts: DataFrame, width: int) -> DataFrame:
@@ -166,16 +167,11 @@ def shared_shingles(texts: DataFrame, width: int) -> DataFrame:
     documents, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).collect()[0]
     buckets = max(1, math.ceil((size or 0) / _BUCKET_BYTES))
     common = context.broadcast(_common_shingles(texts, documents, width))
-    return (
-        texts.mapInArrow(
-            partial(_deal_out, width=width, buckets=buckets, common=common),
-            "bucket int, key long, size long, owners binary, hashes binary",
-        )
+    counted = (
+        texts.mapInArrow(partial(_deal_out, width=width, buckets=buckets, common=common), _PARCELS)
         .repartitionById(buckets, "bucket")
-        .mapInArrow(_count_bucket, "key long, size long, shingles array<long>")
-        .groupBy("key")
-        .agg(
-            F.max("size").alias("size"),
-            F.sort_array(F.flatten(F.collect_list("shingles"))).alias("shingles"),
-        )
+        .mapInArrow(partial(_count_bucket, buckets=buckets), _PARCELS)
     )
+    # Storing the few shared shingles frees the shuffle of all, and saves it from being redone.
+    at_home = materialize(counted).repartitionById(buckets, "bucket")
+    return at_home.mapInArrow(_assemble_sets, "key long, size long, shingles array<long>")
