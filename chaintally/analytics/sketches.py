@@ -4,18 +4,18 @@ import math
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintally.analytics.tokens import fungible_transfers
 from chaintally.defaults import DAILY_RUN_DATE, OPENING_DATE
-from chaintally.functions.times import Period, utc_date
+from chaintally.functions.times import DAY, Period, daily_periods, utc_date
 from chaintally.operators.balances import holder_balances
 from chaintally.operators.legs import known_sides
 from chaintally.operators.sizing import shuffle_partitions
 from chaintally.sources.files import read_table
 from chaintally.sources.folders import output_folder
-from chaintally.sources.ledger import Ledger
+from chaintally.sources.ledger import LOGS, Ledger
 from chaintally.sources.snapshots import Versions, publish_table
 
 # 2^15 registers: at most 32 KiB per day, for a standard error of about 0.6%.
@@ -34,10 +34,24 @@ def sightings(*logs: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, sides)
 
 
-def daily_summaries(seen: DataFrame) -> DataFrame:
-    """One HyperLogLog ``sketch`` of the active addresses per ``block_date``."""
-    sketch = F.hll_sketch_agg("address", _HLL_REGISTER_BITS)
-    return seen.groupBy("block_date").agg(sketch.alias("sketch"))
+def daily_summaries(ledger: Ledger) -> DataFrame:
+    """One HyperLogLog ``sketch`` of the active addresses per ``block_date``.
+
+    Under each log's name stands when the last row that it covers arrived, in microseconds.
+    """
+    native, tokens = (
+        known_sides(ledger.table(log)).select(
+            "address", utc_date().alias("block_date"), F.unix_micros("loaded_at").alias(log)
+        )
+        for log in LOGS
+    )
+    seen = native.unionByName(tokens, allowMissingColumns=True)
+    return _per_day(seen, F.hll_sketch_agg("address", _HLL_REGISTER_BITS))
+
+
+def _per_day(rows: DataFrame, sketch: Column) -> DataFrame:
+    arrivals = (F.max(log).alias(log) for log in LOGS)
+    return rows.groupBy("block_date").agg(sketch.alias("sketch"), *arrivals)
 
 
 def active_during(summaries: DataFrame, period: Period) -> DataFrame:
@@ -65,11 +79,37 @@ def _summary_versions(spark: SparkSession, output_dir: str | None) -> Versions:
     return Versions(output_folder(spark, output_dir) / "active_addresses")
 
 
-def _publish_summaries(ledger: Ledger, versions: Versions) -> DataFrame:
-    summaries = daily_summaries(sightings(ledger.transactions, ledger.transfers))
+def _publish_summaries(ledger: Ledger, versions: Versions, *earlier: DataFrame) -> DataFrame:
+    """Publish the summaries of the logs merged with any earlier ones."""
+    summaries = reduce(DataFrame.unionByName, earlier, daily_summaries(ledger))
+    if earlier:
+        summaries = _per_day(summaries, F.hll_union_agg("sketch"))
     return publish_table(summaries, versions.draft(), "summaries")
 
 
+def _up_to_date(ledger: Ledger, versions: Versions, period: Period) -> DataFrame:
+    """The stored summaries, after adding the rows that they don't cover.
+
+    Those are the rows that arrived after the last one of their log that was summarised, and all
+    rows of the period's days that have no summary. Parquet statistics let the scans skip the
+    others.
+    """
+    stored = read_table(versions.published() / "summaries", daily_summaries(ledger).schema)
+    days, *arrivals = stored.agg(F.collect_set("block_date"), *map(F.max, LOGS)).collect()[0]
+    gaps = {day.start for day in daily_periods(period.start, period.end)} - set(days)
+    in_gap = F.lit(False)
+    if gaps:
+        in_gap = Period(min(gaps), max(gaps) + DAY).contains() & utc_date().isin(*gaps)
+    for log, last in zip(LOGS, arrivals):
+        if last is not None:
+            ledger = ledger.where(
+                in_gap | (F.col("loaded_at") > F.timestamp_micros(F.lit(last))), log
+            )
+    if all(known_sides(ledger.table(log)).isEmpty() for log in LOGS):
+        return stored
+    return _publish_summaries(ledger, versions, stored)
+
+
 def approx_active_addresses(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
@@ -88,13 +128,13 @@ def approx_active_in_period(
 ) -> DataFrame:
     """Estimate the addresses active in any period from the stored daily summaries.
 
-    The logs are read only if no summaries have been stored yet.
+    Of the logs, only what the summaries don't cover yet is read, and is added to them.
     """
     period, versions = Period.between(start_date, end_date), _summary_versions(spark, output_dir)
-    if not versions.has_published():
-        _publish_summaries(Ledger(spark, data_dir), versions)
-    summaries = read_table(versions.published() / "summaries", "block_date date, sketch binary")
-    return active_during(summaries, period)
+    ledger = Ledger(spark, data_dir)
+    if versions.has_published():
+        return active_during(_up_to_date(ledger, versions, period), period)
+    return active_during(_publish_summaries(ledger, versions), period)
 
 
 def balance_quantiles(transfers: DataFrame) -> DataFrame:

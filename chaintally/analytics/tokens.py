@@ -155,7 +155,8 @@ def daily_supply(transfers: DataFrame) -> DataFrame:
 
 def token_supply_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fungible token's mints, burns and running supply by day."""
-    return daily_supply(fungible_transfers(Ledger(spark, data_dir)))
+    changes_supply = is_zero_address("from_address") | is_zero_address("to_address")
+    return daily_supply(fungible_transfers(Ledger(spark, data_dir).where(changes_supply)))
 
 
 def daily_holder_counts(transfers: DataFrame) -> DataFrame:

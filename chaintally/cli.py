@@ -12,17 +12,19 @@ from datetime import time
 
 from pyspark.sql import DataFrame
 
-from chaintally.analytics import addresses, native, network, nft, overlap, sketches, tokens
+from chaintally.analytics import addresses, native, network, nft, overlap, prices, sketches, tokens
 from chaintally.functions.times import as_date
 from chaintally.graph import groups, patterns, rank, tracing
 from chaintally.learning import anomalies, recommendations, returning, segments, token_standards
 from chaintally.plans import (
     audits,
     exports,
+    fetching,
     health,
     ingest,
     maintenance,
     portfolio,
+    reorgs,
     schedule,
     snapshots,
     staging,
@@ -30,11 +32,13 @@ from chaintally.plans import (
 from chaintally.session import build_session
 from chaintally.sources.files import replace_table, write_csv, write_json_lines
 from chaintally.sources.folders import Folder
+from chaintally.sources.scratch import Scratch
 from chaintally.streaming import activity, feeds, holdings
 
 _MODULES = (
-    *(snapshots, schedule, staging, portfolio, exports, ingest, maintenance, audits, health),
-    *(native, network, addresses, tokens, nft, overlap, sketches),
+    *(snapshots, schedule, fetching, staging, portfolio, exports, ingest),
+    *(maintenance, reorgs, audits, health),
+    *(native, network, addresses, tokens, nft, prices, overlap, sketches),
     *(holdings, feeds, activity),
     *(groups, rank, tracing, patterns),
     *(token_standards, segments, returning, recommendations, anomalies),
@@ -115,10 +119,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("chaintally").setLevel(logging.INFO)
 
     spark = build_session(f"chaintally {name}")
-    result = jobs()[name](spark, data_dir, **arguments)
-    if save:
-        _WRITERS[file_format](result, Folder(spark, save) / name)
-    elif table:
-        result.write.mode("overwrite").saveAsTable(table)
-    elif show or "output_dir" not in arguments:
-        result.show(show or _SHOWN_ROWS, truncate=80)
+    with Scratch(spark):
+        result = jobs()[name](spark, data_dir, **arguments)
+        if save:
+            _WRITERS[file_format](result, Folder(spark, save) / name)
+        elif table:
+            result.write.mode("overwrite").saveAsTable(table)
+        elif show or "output_dir" not in arguments:
+            result.show(show or _SHOWN_ROWS, truncate=80)

@@ -4,6 +4,7 @@ from datetime import date, time
 
 # The inherited snapshots describe the holdings at the start of this day.
 OPENING_DATE = date(2019, 2, 11)
+FIRST_BATCH_DATE = date(2019, 2, 12)
 
 # The one full run covers everything before FULL_RUN_DATE; daily runs follow from there.
 FULL_RUN_DATE = date(2019, 4, 14)
@@ -15,6 +16,7 @@ REPORT_MONTH = date(2019, 3, 1)
 # UTC times of day at which the daily runs read their sources.
 NATIVE_RUN_TIME = time(5, 30)
 FUNGIBLE_RUN_TIME = time(4, 30)
+NFT_RUN_TIME = time(5, 0)
 
 # The input split size that the partition report tries out.
 SPLIT_BYTES = 10_000_000

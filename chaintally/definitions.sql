@@ -43,11 +43,25 @@ nft_transfers AS (
     SELECT *, unnest(ids) AS token_id FROM transfers WHERE token_address IN (FROM nft_collections)
 ),
 nft_legs AS (
-    SELECT block_date, to_address AS address, token_address, token_id, 1 AS change
-    FROM nft_transfers WHERE to_address IS NOT NULL
+    SELECT *, to_address AS address, 1 AS change FROM nft_transfers WHERE to_address IS NOT NULL
     UNION ALL
-    SELECT block_date, from_address, token_address, token_id, -1
-    FROM nft_transfers WHERE from_address IS NOT NULL
+    SELECT *, from_address, -1 FROM nft_transfers WHERE from_address IS NOT NULL
+),
+movements AS (
+    SELECT
+        'native' AS asset_class, address, '' AS token_address, '' AS token_id,
+        change::VARCHAR::BIGNUM AS change, transaction_hash, block_date, loaded_at
+    FROM native_legs
+    UNION ALL
+    SELECT 'fungible', address, token_address, '', change, transaction_hash, block_date, loaded_at
+    FROM fungible_legs
+    UNION ALL
+    SELECT
+        'nft', address, token_address, token_id, change::BIGNUM, transaction_hash, block_date, loaded_at
+    FROM nft_legs
+),
+run_times (asset_class, run_time) AS (
+    VALUES ('native', TIME '05:30'), ('fungible', TIME '04:30'), ('nft', TIME '05:00')
 ),
 nft_moves AS (
     SELECT

@@ -5,20 +5,27 @@ order and across periods, and a large holder is spread over all tasks. Id lists
 only for publishing.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from chaintally.functions.token_ids import join_ids, split_ids
 from chaintally.operators.legs import CREDIT, DEBIT
+from chaintally.operators.ordered import with_slices
 from chaintally.operators.sizing import is_small
 
 HOLDER_KEYS = ("address", "token_address")
 POSITION_KEYS = (*HOLDER_KEYS, "token_id")
 
 
-def _section() -> Column:
-    """Ids that start alike are neighbours in a sorted list, so sections can be sorted apart."""
-    return F.substring("token_id", 1, 2).alias("section")
+def _by_section(positions: DataFrame) -> GroupedData:
+    """Each holder's ids, those of a large one in consecutive ranges that can be sorted apart."""
+    sections = with_slices(positions, HOLDER_KEYS, ["token_id"], "section")
+    return sections.groupBy(*HOLDER_KEYS, "section")
+
+
+def _in_section_order(part: str) -> Column:
+    """Aggregate: the array of a holder's parts."""
+    return F.sort_array(F.collect_list(F.struct("section", part)))[part]
 
 
 def net_positions(legs: DataFrame) -> DataFrame:
@@ -42,9 +49,11 @@ def id_lists(positions: DataFrame, net: str = "net") -> DataFrame:
     )
     if is_small(positions):
         return positions.groupBy(*HOLDER_KEYS).agg(*lists)
-    sections = positions.groupBy(*HOLDER_KEYS, _section()).agg(*lists)
-    joined = (join_ids(F.nullif(name, F.lit(""))).alias(name) for name in ("deposit", "debit"))
-    return sections.groupBy(*HOLDER_KEYS).agg(*joined)
+    joined = (
+        F.array_join(F.array_remove(_in_section_order(name), ""), " ").alias(name)
+        for name in ("deposit", "debit")
+    )
+    return _by_section(positions).agg(*lists).groupBy(*HOLDER_KEYS).agg(*joined)
 
 
 def list_legs(lists: DataFrame) -> DataFrame:
@@ -69,13 +78,13 @@ def cancel_lists(lists: DataFrame) -> DataFrame:
         .groupBy(*POSITION_KEYS)
         .agg((F.max("sign") == CREDIT).alias("held"), (F.min("sign") == DEBIT).alias("owed"))
     )
-    sections = ids.groupBy(*HOLDER_KEYS, _section()).agg(
+    sections = _by_section(ids).agg(
         F.sort_array(F.collect_list(F.when(held & ~owed, F.col("token_id")))).alias("deposit"),
         F.sort_array(F.collect_list(F.when(owed & ~held, F.col("token_id")))).alias("debit"),
         F.count_if(held & owed).alias("cancelled"),
     )
     return sections.groupBy(*HOLDER_KEYS).agg(
-        F.flatten(F.sort_array(F.collect_list("deposit"))).alias("deposit"),
-        F.flatten(F.sort_array(F.collect_list("debit"))).alias("debit"),
+        F.flatten(_in_section_order("deposit")).alias("deposit"),
+        F.flatten(_in_section_order("debit")).alias("debit"),
         F.sum("cancelled").alias("cancelled"),
     )

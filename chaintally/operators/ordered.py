@@ -6,7 +6,7 @@ tells it what the others hold. Groups of ordinary size stay whole.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -171,6 +171,25 @@ def _carries(hot_rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
     )
 
 
+def _slicer(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Callable | None:
+    """A function that adds ``_slice`` to stored rows by a join of a given type, if any is cut."""
+    if is_small(rows):
+        return None
+    placed = rows.withColumns({"_group": F.struct(*keys), "_position": F.struct(*order)})
+    cuts = materialize(_cuts(placed))
+    if not (most_cuts := cuts.select(F.max(F.size("_cuts"))).first()[0]):
+        return None
+    return lambda how: _with_slice(placed.join(F.broadcast(cuts), "_group", how), most_cuts)
+
+
+def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Number the consecutive slices of each large group; the number is null in other groups."""
+    rows = sized(rows)
+    if not (sliced := _slicer(rows, keys, order)):
+        return rows.withColumn(name, F.lit(None).cast("int"))
+    return sliced("left").select(*rows.columns, F.col("_slice").alias(name))
+
+
 def in_order(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
 ) -> DataFrame:
@@ -178,27 +197,18 @@ def in_order(
 
     Rows that are equal in ``order`` stay in one slice, so the order should tell rows apart.
     """
-    whole = Window.partitionBy(*keys).orderBy(*order)
-    uncut = {name: item.over(whole) for name, item in measures.items()}
     rows = sized(rows)
-    if is_small(rows):
-        return rows.withColumns(uncut)
-
-    places = {"_group": F.struct(*keys), "_position": F.struct(*order)}
-    placed = rows.withColumns(places)
-    cuts = materialize(_cuts(placed))
-    most_cuts = cuts.select(F.max(F.size("_cuts"))).first()[0]
-    if not most_cuts:
-        return rows.withColumns(uncut)
+    if not (sliced := _slicer(rows, keys, order)):
+        whole = Window.partitionBy(*keys).orderBy(*order)
+        return rows.withColumns({name: item.over(whole) for name, item in measures.items()})
 
-    hot_rows = _with_slice(placed.join(F.broadcast(cuts), "_group"), most_cuts)
     within = Window.partitionBy(*keys, "_slice").orderBy(*order)
     carried = {name: item.with_carry(within, F.col(name)) for name, item in measures.items()}
     return (
-        _with_slice(placed.join(F.broadcast(cuts), "_group", "left"), most_cuts)
-        .join(F.broadcast(_carries(hot_rows, measures)), ["_group", "_slice"], "left")
+        sliced("left")
+        .join(F.broadcast(_carries(sliced("inner"), measures)), ["_group", "_slice"], "left")
         .withColumns(carried)
-        .drop(*places, "_slice")
+        .drop("_group", "_position", "_slice")
     )
 
 
@@ -223,7 +233,15 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``size`` rows of each group, with their ``position`` from 1.
 
-    Spark applies a limit of up to 1000 in each task before the shuffle, so large groups do no harm.
+    Spark applies a small limit in each task before the shuffle, so large groups do no harm. A
+    larger one is first applied to each task's part of a group.
     """
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("position", position).where(F.col("position") <= size)
+
+    def first_rows(rows: DataFrame, *groups: str) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        return rows.withColumn("position", position).where(F.col("position") <= size)
+
+    if size > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        parts = rows.withColumn("_part", F.spark_partition_id())
+        rows = first_rows(parts, *keys, "_part").drop("_part")
+    return first_rows(rows, *keys)

@@ -1,21 +1,43 @@
 """The contract registry, and the selection of transfers by it."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.operators.sizing import sized
+from chaintally.operators.membership import KeyFilter
+from chaintally.operators.sizing import is_small, sized
 from chaintally.operators.skew import SkewedRows
 
 FUNGIBLE_FLAG = "is_erc20"
 NFT_FLAG = "is_erc721"
 
-# Every job reads these columns of a transfer anyway, so salting by them widens no scan.
-_SPREAD = ("from_address", "to_address", "value")
+# Every job reads these columns of a transfer or a sum anyway, so salting by them widens no scan.
+_SPREAD = ("from_address", "to_address", "value", "address", "token_id")
+_SIDES = {"from_address": "from_member", "to_address": "to_member"}
+
+
+@dataclass(frozen=True)
+class Selection:
+    """Rows of a log, chosen in two steps so that they can be summed between the two.
+
+    The ``candidates`` are found without a shuffle, and may include a few tokens too many.
+    ``confirm`` removes those, from the rows or from anything made of them that names the token.
+    """
 
+    candidates: DataFrame
+    confirm: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
-def by_token(transfers: DataFrame, like: DataFrame | None = None) -> SkewedRows:
-    """Transfers, ready to be joined with a table that has one row per ``token_address``."""
-    return SkewedRows(transfers, ["token_address"], spread=_SPREAD, like=like)
+    def rows(self) -> DataFrame:
+        """Exactly the chosen rows."""
+        return self.confirm(self.candidates)
+
+
+def by_token(rows: DataFrame, like: DataFrame | None = None) -> SkewedRows:
+    """Transfers or sums, ready to be joined with a table that has one row per ``token_address``."""
+    spread = [name for name in _SPREAD if name in rows.columns]
+    return SkewedRows(rows, ["token_address"], spread=spread, like=like)
 
 
 def flagged_tokens(contracts: DataFrame, flag: str) -> DataFrame:
@@ -23,22 +45,42 @@ def flagged_tokens(contracts: DataFrame, flag: str) -> DataFrame:
     return sized(contracts.where(flag).select(F.col("address").alias("token_address")))
 
 
+def select_registered(
+    transfers: DataFrame, contracts: DataFrame, flag: str, *, like: DataFrame | None = None
+) -> Selection:
+    """The transfers of tokens that any registry row marks with the flag."""
+    tokens, like = flagged_tokens(contracts, flag), transfers if like is None else like
+
+    def of_tokens(rows: DataFrame) -> DataFrame:
+        return by_token(rows, like).join(tokens, "semi").select(*rows.columns)
+
+    if is_small(tokens):
+        return Selection(of_tokens(transfers))
+    return Selection(KeyFilter(tokens, "token_address").keep(transfers, "token_address"), of_tokens)
+
+
 def registered(
     transfers: DataFrame, contracts: DataFrame, flag: str, *, like: DataFrame | None = None
 ) -> DataFrame:
-    """The transfers of tokens that any registry row marks with the flag."""
-    return by_token(transfers, like).join(flagged_tokens(contracts, flag), "semi")
+    """The rows of ``select_registered``."""
+    return select_registered(transfers, contracts, flag, like=like).rows()
+
 
+def touching_members(transfers: DataFrame, contracts: DataFrame, flag: str) -> DataFrame:
+    """The transfers with a side that is itself a flagged contract: ``from_member``, ``to_member``.
 
-def with_member_sides(transfers: DataFrame, contracts: DataFrame, flag: str) -> DataFrame:
-    """Add ``from_member`` and ``to_member``: whether that side is itself a flagged contract."""
+    Few transfers are such. If the contracts are too many to broadcast, only those that may be are
+    stored and joined.
+    """
     members = flagged_tokens(contracts, flag).distinct()
+    if not is_small(members):
+        transfers = sized(KeyFilter(members, "token_address").keep_any(transfers, *_SIDES))
     marked = transfers
-    for side, mark in (("from_address", "from_member"), ("to_address", "to_member")):
+    for side, mark in _SIDES.items():
         listed = members.select(F.col("token_address").alias(side), F.lit(True).alias(mark))
-        joined = SkewedRows(marked, [side], spread=_SPREAD, like=transfers).join(listed, "left")
-        marked = joined.withColumn(mark, F.col(mark).isNotNull())
-    return marked
+        by_side = SkewedRows(marked, [side], spread=[*_SIDES, "value"], like=transfers)
+        marked = by_side.join(listed, "left").withColumn(mark, F.col(mark).isNotNull())
+    return marked.where("from_member OR to_member")
 
 
 def _ever(flag: str, value: bool) -> Column:

@@ -162,18 +162,9 @@ def _owner_pairs(matches: DataFrame, owners: DataFrame, scratch: Scratch) -> Dat
     )
 
 
-def similar_sets(
-    members: DataFrame, threshold: Fraction, *, min_size: int = 1, min_shared: int = 1
+def _similar_pairs(
+    members: DataFrame, threshold: Fraction, min_size: int, min_shared: int, scratch: Scratch
 ) -> DataFrame:
-    """All pairs of owners whose sets have at least the given Jaccard similarity.
-
-    ``members`` has the non-null columns ``owner`` and ``element``, and may repeat rows. The result
-    has ``owner_a`` < ``owner_b``, the number of ``shared`` elements and the ``similarity``.
-    """
-    if not 0 < threshold <= 1:
-        raise ValueError(f"the threshold must be above 0 and at most 1, got {threshold}")
-    min_shared = max(min_shared, math.ceil(2 * min_size * threshold / (1 + threshold)))
-    scratch = Scratch(members.sparkSession)
     members = scratch.save(members.select("owner", "element").distinct())
     owners = scratch.save(_owners(members, max(min_size, min_shared)))
     ranked = _ranked_elements(members, owners, scratch)
@@ -191,3 +182,18 @@ def similar_sets(
         "set_id AS large_set_id", "set_id AS small_set_id", "size AS shared", "1D AS similarity"
     )
     return _owner_pairs(scratch.save(different.unionByName(equal)), owners, scratch)
+
+
+def similar_sets(
+    members: DataFrame, threshold: Fraction, *, min_size: int = 1, min_shared: int = 1
+) -> DataFrame:
+    """All pairs of owners whose sets have at least the given Jaccard similarity.
+
+    ``members`` has the non-null columns ``owner`` and ``element``, and may repeat rows. The result
+    has ``owner_a`` < ``owner_b``, the number of ``shared`` elements and the ``similarity``.
+    """
+    if not 0 < threshold <= 1:
+        raise ValueError(f"the threshold must be above 0 and at most 1, got {threshold}")
+    min_shared = max(min_shared, math.ceil(2 * min_size * threshold / (1 + threshold)))
+    with Scratch(members.sparkSession) as scratch:
+        return scratch.keep(_similar_pairs(members, threshold, min_size, min_shared, scratch))

@@ -7,11 +7,6 @@ from pyspark.sql import functions as F
 
 from chaintally.sources.scratch import materialize
 
-# The size of a row that holds one 64-bit hash.
-_HASH_BYTES = 16
-# A filter is worth broadcasting if what it filters is at least so many times larger.
-_LEAST_SAVING = 32
-
 
 def _byte_setting(spark: SparkSession, key: str) -> int:
     setting = spark.conf.get(key).strip().lower()
@@ -19,39 +14,42 @@ def _byte_setting(spark: SparkSession, key: str) -> int:
     return int(number) * 1024 ** " kmgtp".index(unit or " ")
 
 
+def _plan(rows: DataFrame):
+    return rows._jdf.queryExecution().optimizedPlan()
+
+
+def _size(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which starts from the sizes of the files. Runs no job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return _size(_plan(rows))
+
 
+def source_bytes(rows: DataFrame) -> int:
+    """The size of all that the rows are made from. Unlike an estimate, joins don't inflate it."""
+    sources = _plan(rows).collectLeaves()
+    return sum(_size(sources.apply(number)) for number in range(sources.size()))
 
-def _broadcast_limit(spark: SparkSession) -> int:
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's size limit for a broadcast, in bytes."""
     return _byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the rows pass the session's size limit for a broadcast."""
-    return estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession)
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def sized(rows: DataFrame) -> DataFrame:
-    """The rows, stored unless they are small anyway.
+    """The rows, stored unless they are small, or a stored table, anyway.
 
     Estimates take no account of filters and grouping, so only a stored copy shows the real size.
     """
-    return rows if is_small(rows) else materialize(rows)
-
-
-def prefiltered(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose key is in ``wanted``, and possibly others, without a shuffle.
-
-    The wanted keys' hashes are broadcast only if they are within the limit and far smaller than the
-    rows. Otherwise the rows are returned as they are.
-    """
-    limit = min(_broadcast_limit(rows.sparkSession), estimated_bytes(rows) // _LEAST_SAVING)
-    if is_small(rows) or wanted.count() * _HASH_BYTES > limit:
-        return rows
-    hashes = wanted.select(F.xxhash64(key).alias("_hash"))
-    return rows.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_hash"), "semi")
+    is_table = _plan(rows).nodeName() == "LogicalRelation"
+    return rows if is_table or is_small(rows) else materialize(rows)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

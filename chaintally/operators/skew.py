@@ -4,28 +4,66 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import cached_property
+from threading import Lock
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.operators.sizing import is_small, shuffle_partitions
+from chaintally.operators.sizing import is_small, shuffle_partitions, source_bytes
 
 # A key is hot when it fills a slice, which is a fraction of an average shuffle partition.
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 32
 # Salts are hashed to partitions, so they must be small enough for a few to share one without harm.
-_SAMPLES_PER_SALT = 8
+_SALTS_PER_SLICE = 4
+# A sample for hot keys is sized without counting the rows. It takes them for this large in their
+# files, and for this many times fewer than that suggests, since filters don't show in file sizes.
+_ROW_BYTES, _OVERSAMPLING = 32, 64
+
+_known_hot_keys: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
+
+
+def _slices(rows: DataFrame) -> int:
+    return shuffle_partitions(rows.sparkSession) * SLICES_PER_PARTITION
 
 
 def sample_for_slices(rows: DataFrame) -> DataFrame:
-    """About ``SAMPLES_PER_SLICE`` rows per slice, however large the input is.
+    """About ``SAMPLES_PER_SLICE`` rows per slice of a stored table, however large it is.
 
-    The sample only steers how work is divided. Results don't depend on it.
+    Samples only steer how work is divided. Results don't depend on them.
     """
-    wanted = shuffle_partitions(rows.sparkSession) * SLICES_PER_PARTITION * SAMPLES_PER_SLICE
+    wanted = _slices(rows) * SAMPLES_PER_SLICE
     return rows.sample(fraction=min(1.0, wanted / max(rows.count(), 1)), seed=0)
 
 
+def _find_hot_keys(table: DataFrame, keys: Sequence[str]) -> dict[int, list[int]]:
+    """The hashes of the keys that fill a slice, by their number of salts, from one narrow scan."""
+    slices, tiers = _slices(table), defaultdict(list)
+    fraction = slices * SAMPLES_PER_SLICE * _OVERSAMPLING * _ROW_BYTES / max(source_bytes(table), 1)
+    hashes = table.select(F.xxhash64(*keys).alias("key_hash"))
+    sample = hashes.sample(fraction=min(1.0, fraction), seed=0)
+    # There can't be more hot keys than slices. The rollup adds the size of the sample.
+    largest = sample.rollup("key_hash").count().orderBy(F.desc("count")).limit(slices + 1)
+    counts = dict(largest.collect())
+    per_slice = max(SAMPLES_PER_SLICE, counts.pop(None, 0) / slices)
+    for key_hash, sampled in counts.items():
+        if sampled >= per_slice:
+            tiers[
+                2 ** math.ceil(math.log2(_SALTS_PER_SLICE * sampled / per_slice))
+            ].append(key_hash)
+    return tiers
+
+
+def _hot_keys(table: DataFrame, keys: tuple[str, ...]) -> dict[int, list[int]]:
+    """Like ``_find_hot_keys``, but once for all joins and threads that name the same DataFrame."""
+    known = _known_hot_keys.setdefault(table, {"lock": Lock()})
+    with known["lock"]:
+        if keys not in known:
+            known[keys] = {} if is_small(table) else _find_hot_keys(table, keys)
+        return known[keys]
+
+
 class _Salts:
     """An extra join key that splits each hot key of a table in proportion to its rows.
 
@@ -34,21 +72,14 @@ class _Salts:
 
     def __init__(self, table: DataFrame, keys: Sequence[str], name: str = "_salt") -> None:
         self._table = table
-        self._key_hash = F.xxhash64(*keys)
+        self._keys = tuple(keys)
         self._name = name
 
     @cached_property
     def _count(self) -> Column | None:
         """The number of salts for a row's key, a power of two."""
-        if is_small(self._table):
-            return None
-        sample = sample_for_slices(self._table.select(self._key_hash.alias("key_hash")))
-        hot = sample.groupBy("key_hash").count().where(F.col("count") >= SAMPLES_PER_SLICE)
-        tiers = defaultdict(list)
-        # There can't be more hot keys than slices.
-        for key_hash, sampled in hot.collect():
-            tiers[2 ** math.ceil(math.log2(sampled / _SAMPLES_PER_SALT))].append(key_hash)
-        counts = [F.when(self._key_hash.isin(hashes), count) for count, hashes in tiers.items()]
+        tiers, key_hash = _hot_keys(self._table, self._keys), F.xxhash64(*self._keys)
+        counts = [F.when(key_hash.isin(hashes), count) for count, hashes in tiers.items()]
         return F.coalesce(*counts, F.lit(1)) if counts else None
 
     @property
@@ -61,6 +92,7 @@ class _Salts:
 
         It follows from the ``spread`` columns and, so that exact copies are split too, from the
         partition that the row comes from. Unlike a random salt, it is the same in a retried task.
+        The optimizer moves no filter below this step, so filter the rows first.
         """
         if self._count is None:
             return rows
@@ -142,12 +174,12 @@ def skew_join(rows: DataFrame, other: DataFrame, key: str, how: str = "inner") -
     return SkewedRows(rows, [key]).join(other, how)
 
 
-def two_way_skew_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """An inner join on a key that can be hot on either side, or on both."""
+def two_way_skew_join(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+    """An inner join on keys that can be hot on either side, or on both."""
     if is_small(left) or is_small(right):
-        return left.join(right, key)
-    of_left, of_right = _Salts(left, [key], "_left_salt"), _Salts(right, [key], "_right_salt")
+        return left.join(right, list(keys))
+    of_left, of_right = _Salts(left, keys, "_left_salt"), _Salts(right, keys, "_right_salt")
     salts = of_left.columns + of_right.columns
     left = of_right.repeat(of_left.assign(left, left.columns))
     right = of_left.repeat(of_right.assign(right, right.columns))
-    return left.join(right, [key, *salts]).drop(*salts)
+    return left.join(right, [*keys, *salts]).drop(*salts)

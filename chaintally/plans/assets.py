@@ -1,18 +1,25 @@
 """The asset classes: which rows each one counts, and how they add up to a snapshot."""
 
 from abc import ABC, abstractmethod
-from datetime import date
+from datetime import date, time
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chaintally.defaults import FUNGIBLE_RUN_TIME, NATIVE_RUN_TIME, NFT_RUN_TIME
 from chaintally.functions import amounts
 from chaintally.functions.times import Period
 from chaintally.functions.token_ids import has_ids
 from chaintally.operators.balances import add_to_balances, balances, summed
 from chaintally.operators.holdings import HOLDER_KEYS, POSITION_KEYS, id_lists, list_legs
 from chaintally.operators.legs import CREDIT, amount_legs, id_legs, native_amount_legs
-from chaintally.operators.registry import FUNGIBLE_FLAG, NFT_FLAG, registered, with_member_sides
+from chaintally.operators.registry import (
+    FUNGIBLE_FLAG,
+    NFT_FLAG,
+    Selection,
+    select_registered,
+    touching_members,
+)
 from chaintally.sources.ledger import Ledger
 
 
@@ -28,10 +35,11 @@ class AssetClass(ABC):
     balance_type: str
     log_table: str
     opening_table: str
+    run_time: time
     text_columns: tuple[str, ...] = ()
 
     @abstractmethod
-    def select(self, ledger: Ledger, period: Period) -> DataFrame:
+    def select(self, ledger: Ledger, period: Period) -> Selection:
         """The source rows that a run over this period takes up."""
 
     @abstractmethod
@@ -56,7 +64,20 @@ class AssetClass(ABC):
 
     def from_history(self, ledger: Ledger, as_of: date) -> DataFrame:
         """The state at the start of a date, straight from the logs."""
-        return self.settle(self.legs(self.select(ledger, Period.before(as_of))))
+        return self.state_of(self.select(ledger, Period.before(as_of)))
+
+    def state_of(self, selection: Selection) -> DataFrame:
+        """The state that the selected rows add up to. They are summed before any shuffle."""
+        return selection.confirm(self.settle(self.legs(selection.candidates)))
+
+    def changes_of(self, selection: Selection) -> DataFrame:
+        """The net changes of the selected rows, which are summed before any shuffle."""
+        return selection.confirm(self.net_changes(self.legs(selection.candidates)))
+
+    def position_columns(self, as_of: date) -> list[Column]:
+        """What names a position among those of all classes and dates; keys it lacks are empty."""
+        keys = (F.col(key) if key in self.keys else F.lit("").alias(key) for key in POSITION_KEYS)
+        return [F.lit(as_of).alias("as_of"), F.lit(self.name).alias("asset_class"), *keys]
 
     def is_unusable(self) -> Column | None:
         """Which selected rows go to quarantine, if any can."""
@@ -91,9 +112,10 @@ class NativeCoin(_Amounts):
     keys = ("address",)
     log_table = "native_transactions"
     opening_table = "opening_native"
+    run_time = NATIVE_RUN_TIME
 
-    def select(self, ledger: Ledger, period: Period) -> DataFrame:
-        return period.of(ledger.transactions)
+    def select(self, ledger: Ledger, period: Period) -> Selection:
+        return Selection(ledger.during(self.log_table, period))
 
     def legs(self, selected: DataFrame) -> DataFrame:
         return native_amount_legs(selected).select(*self.keys, "amount")
@@ -115,10 +137,11 @@ class FungibleTokens(_Amounts):
     keys = HOLDER_KEYS
     log_table = "token_transfers"
     opening_table = "opening_fungible"
+    run_time = FUNGIBLE_RUN_TIME
     flag = FUNGIBLE_FLAG
 
-    def select(self, ledger: Ledger, period: Period) -> DataFrame:
-        return registered(period.of(ledger.transfers), ledger.contracts, self.flag)
+    def select(self, ledger: Ledger, period: Period) -> Selection:
+        return select_registered(ledger.during(self.log_table, period), ledger.contracts, self.flag)
 
     def legs(self, selected: DataFrame) -> DataFrame:
         return amount_legs(selected).select(*self.keys, "sign", "amount")
@@ -143,11 +166,12 @@ class Nfts(AssetClass):
     balance_type = "bigint"
     log_table = "token_transfers"
     opening_table = "opening_nft"
+    run_time = NFT_RUN_TIME
     text_columns = (*HOLDER_KEYS, "deposit", "debit")
     flag = NFT_FLAG
 
-    def select(self, ledger: Ledger, period: Period) -> DataFrame:
-        return registered(period.of(ledger.transfers), ledger.contracts, self.flag)
+    def select(self, ledger: Ledger, period: Period) -> Selection:
+        return select_registered(ledger.during(self.log_table, period), ledger.contracts, self.flag)
 
     def legs(self, selected: DataFrame) -> DataFrame:
         return id_legs(selected).select(*self.keys, "sign")
@@ -177,6 +201,10 @@ class NftCounts(Nfts):
 
     text_columns = ()
 
+    def as_text(self, state: DataFrame) -> DataFrame:
+        """The positions, without the rows that only keep a holder with empty inherited lists."""
+        return state.where("token_id != ''")
+
 
 class _LegacyRules:
     """The rules under which inherited token snapshots were made, kept to check a migration.
@@ -187,10 +215,10 @@ class _LegacyRules:
 
     flag: str
 
-    def select(self, ledger: Ledger, period: Period) -> DataFrame:
-        marked = with_member_sides(ledger.transfers, ledger.contracts, self.flag)
+    def select(self, ledger: Ledger, period: Period) -> Selection:
+        marked = touching_members(ledger.transfers, ledger.contracts, self.flag)
         chosen = marked.where(F.col("to_member") | (F.col("from_member") & period.contains()))
-        return chosen.select(*ledger.transfers.columns)
+        return Selection(chosen.select(*ledger.transfers.columns))
 
     def legs(self, selected: DataFrame) -> DataFrame:
         return super().legs(selected).where(F.col("sign") == CREDIT)

@@ -16,7 +16,7 @@ from chaintally.operators.registry import (
     registered,
     registry_sets,
     token_kinds,
-    with_member_sides,
+    touching_members,
 )
 from chaintally.plans.assets import FUNGIBLE, LEGACY_FUNGIBLE
 from chaintally.sources.ledger import Ledger
@@ -50,10 +50,10 @@ def transfers_touching_contracts(
     """Transfers sent by or to a fungible token's contract, where tokens often get stuck."""
     ledger = Ledger(spark, data_dir)
     transfers = Period.before(run_date).of(ledger.transfers)
-    marked = with_member_sides(transfers, ledger.contracts, FUNGIBLE_FLAG)
+    marked = touching_members(transfers, ledger.contracts, FUNGIBLE_FLAG)
     sender, receiver = F.col("from_member"), F.col("to_member")
     matched = F.when(sender & receiver, "both").when(sender, "from").otherwise("to")
-    return marked.where(sender | receiver).select(
+    return marked.select(
         "transaction_hash",
         "log_index",
         "token_address",

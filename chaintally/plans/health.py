@@ -1,19 +1,22 @@
 """Reports for whoever runs the jobs: how the logs are laid out and arrive, and snapshot drift."""
 
+from collections.abc import Mapping
 from datetime import date, time
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chaintally.defaults import DAILY_RUN_DATE, FULL_RUN_DATE, NATIVE_RUN_TIME, SPLIT_BYTES
-from chaintally.functions.times import Period, missed_daily_run, utc_date
+from chaintally.defaults import DAILY_RUN_DATE, FULL_RUN_DATE, SPLIT_BYTES
+from chaintally.functions.times import Period, instant, missed_daily_run, utc_date
 from chaintally.operators.sizing import partition_sizes
-from chaintally.plans.assets import ASSET_CLASSES
+from chaintally.plans.assets import ASSET_CLASSES, FUNGIBLE, NATIVE, NFT, AssetClass
+from chaintally.plans.repairs import recomputed
 from chaintally.plans.runs import SnapshotRuns
 from chaintally.session import run_together
 from chaintally.sources.folders import output_folder
 from chaintally.sources.ledger import LOGS, Ledger
+from chaintally.sources.scratch import Scratch
 
 
 def _labelled_union(column: str, parts: dict[str, DataFrame]) -> DataFrame:
@@ -34,34 +37,45 @@ def log_partition_sizes(
     return _labelled_union("log", {name: partition_sizes(ledger.table(name)) for name in LOGS})
 
 
-def arrival_delays(log: DataFrame, run_time: time) -> DataFrame:
-    """Per block date: its rows, how many came too late for the daily run, and the longest wait."""
+def arrival_delays(log: DataFrame, run_times: Mapping[str, time]) -> DataFrame:
+    """Per daily run and block date: the rows, how many came too late, and the longest wait."""
     delay = F.expr("(unix_micros(loaded_at) - unix_micros(block_timestamp)) div 1000000")
-    return log.groupBy(utc_date().alias("block_date")).agg(
+    days = log.groupBy(utc_date().alias("block_date")).agg(
         F.count("*").alias("deliveries"),
-        F.count_if(missed_daily_run(run_time)).alias("missed"),
         F.max(delay).alias("longest_delay_seconds"),
+        *(F.count_if(missed_daily_run(at)).alias(name) for name, at in run_times.items()),
     )
+    by_run = days.unpivot(days.columns[:3], list(run_times), "run", "missed")
+    return by_run.select("run", "block_date", "deliveries", "missed", "longest_delay_seconds")
 
 
 def log_arrival_delays(
-    spark: SparkSession, data_dir: str, *, run_time: time = NATIVE_RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    native_time: time = NATIVE.run_time,
+    fungible_time: time = FUNGIBLE.run_time,
+    nft_time: time = NFT.run_time,
 ) -> DataFrame:
-    """How late each day's rows arrive in both logs, to help choose the time of the daily runs."""
+    """How many of its log's rows each daily run misses at its time, to help choose those times."""
     ledger = Ledger(spark, data_dir)
-    delays = {name: arrival_delays(ledger.table(name), run_time) for name in LOGS}
+    readers = {
+        NATIVE.log_table: {NATIVE.name: native_time},
+        FUNGIBLE.log_table: {FUNGIBLE.name: fungible_time, NFT.name: nft_time},
+    }
+    delays = {log: arrival_delays(ledger.table(log), times) for log, times in readers.items()}
     return _labelled_union("log", delays)
 
 
 def snapshot_drift(runs: SnapshotRuns, as_of: date) -> DataFrame:
-    """One row that counts how a published snapshot differs from a rebuild from today's logs."""
-    rebuilt = runs.asset.from_history(runs.ledger, as_of).withColumnRenamed("balance", "rebuilt")
-    both = runs.state(as_of).join(rebuilt, list(runs.asset.keys), "full")
+    """One row that counts how a published snapshot differs from what its origin gives today."""
+    due = recomputed(runs, as_of, runs.origin(as_of)).withColumnRenamed("balance", "due")
+    both = runs.state(as_of).join(due, list(runs.asset.keys), "full")
     return both.selectExpr(
-        "count_if(balance = rebuilt) AS equal",
-        "count_if(balance != rebuilt) AS different",
+        "count_if(balance = due) AS equal",
+        "count_if(balance != due) AS different",
         "count_if(balance IS NULL) AS missing",
-        "count_if(rebuilt IS NULL) AS extra",
+        "count_if(due IS NULL) AS extra",
     )
 
 
@@ -73,14 +87,26 @@ def snapshot_audit(
     *,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Compare the result of a period's daily runs with a rebuild, to tell when one is due.
+    """Count how far the snapshots of a date have drifted, to tell when a repair is due.
 
-    Daily runs never look back, so late rows and registry changes make their snapshots drift. Runs
-    that haven't been done yet are done first.
+    Runs never look back, so late rows and registry changes make their snapshots drift. Each is held
+    against its own origin, inherited balances and voided transactions included. Runs that are
+    missing are first made up for as they would have gone: on the rows loaded by their time.
     """
     period = Period.between(start_date, end_date)
     ledger, output = Ledger(spark, data_dir), output_folder(spark, output_dir)
-    all_runs = [SnapshotRuns(asset, ledger, output) for asset in ASSET_CLASSES]
-    run_together(spark, [partial(runs.advance, period) for runs in all_runs])
-    drifts = {runs.asset.name: snapshot_drift(runs, period.end) for runs in all_runs}
-    return _labelled_union("asset_class", drifts)
+
+    def audit(asset: AssetClass) -> tuple[str, DataFrame]:
+        def runs_on(day: date) -> SnapshotRuns:
+            is_loaded = F.col("loaded_at") <= instant(day, asset.run_time)
+            return SnapshotRuns(asset, ledger.where(is_loaded, *LOGS, "contracts"), output)
+
+        runs = SnapshotRuns(asset, ledger, output)
+        if not runs.store.dates():
+            runs_on(period.start).rebuild(period.start)
+        runs_on(period.end).update(period)
+        return asset.name, snapshot_drift(runs, period.end)
+
+    with Scratch(spark) as scratch:
+        drifts = run_together(spark, [partial(audit, asset) for asset in ASSET_CLASSES])
+        return scratch.keep(_labelled_union("asset_class", dict(drifts)))

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from chaintally.defaults import DAILY_RUN_DATE, FULL_RUN_DATE
 from chaintally.functions.times import Period, instant, utc_date
 from chaintally.operators.deliveries import distinct_transactions
-from chaintally.operators.sizing import prefiltered
+from chaintally.operators.membership import prefiltered
 from chaintally.operators.validation import fault_counts, split_by_faults
 from chaintally.session import run_together
 from chaintally.sources.files import read_table, replace_table
 from chaintally.sources.folders import Folder, output_folder
 from chaintally.sources.ledger import Ledger
 from chaintally.sources.schemas import TABLE_SCHEMAS
+from chaintally.sources.scratch import leaves_no_scratch
 from chaintally.sources.snapshots import Versions, publish_table
 
 logger = logging.getLogger(__name__)
@@ -81,6 +82,7 @@ def transaction_ingest_upsert(
     return stored_transactions(folder)
 
 
+@leaves_no_scratch
 def transfer_quarantine(
     spark: SparkSession, data_dir: str, *, strict: bool = False, output_dir: str | None = None
 ) -> DataFrame:

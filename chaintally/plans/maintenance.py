@@ -1,27 +1,30 @@
 """Keeping published snapshots in step with downstream caches, late rows and the registry."""
 
 from datetime import date, time
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chaintally.defaults import DAILY_RUN_DATE, FULL_RUN_DATE, FUNGIBLE_RUN_TIME, NATIVE_RUN_TIME
 from chaintally.functions import amounts
-from chaintally.functions.times import Period, instant, missed_daily_run, utc_date
-from chaintally.operators.balances import balances
-from chaintally.operators.holdings import cancel_lists
-from chaintally.operators.legs import amount_legs, native_legs
+from chaintally.functions.times import Period, as_date, instant, missed_daily_run, utc_date
+from chaintally.operators.balances import summed
+from chaintally.operators.holdings import POSITION_KEYS, cancel_lists
+from chaintally.operators.legs import amount_legs, id_legs, native_legs
 from chaintally.operators.registry import FUNGIBLE_FLAG, by_token, registered
-from chaintally.operators.sizing import partitions_for
-from chaintally.plans.assets import FUNGIBLE
-from chaintally.plans.runs import SnapshotRuns
-from chaintally.sources.files import read_table
+from chaintally.plans.assets import FUNGIBLE, NFT, AssetClass
+from chaintally.plans.repairs import restate
+from chaintally.plans.runs import CHANGES, QUARANTINE, SnapshotRuns
+from chaintally.session import run_together
+from chaintally.sources.files import replace_table
 from chaintally.sources.folders import output_folder
 from chaintally.sources.ledger import Ledger
-from chaintally.sources.scratch import materialize
-from chaintally.sources.snapshots import SnapshotStore, Versions, publish_table
+from chaintally.sources.scratch import Scratch, leaves_no_scratch, materialize
+from chaintally.sources.snapshots import Versions, publish_table
 
 
+@leaves_no_scratch
 def balance_upsert_changes(
     spark: SparkSession,
     data_dir: str,
@@ -32,22 +35,20 @@ def balance_upsert_changes(
 ) -> DataFrame:
     """Apply a period to the fungible balances and publish the inserted and updated rows.
 
-    The change rows come from the two stored snapshots, so a retry at any point gives the same ones.
+    The change rows come from the period's keys and are published in one step with the balances, so
+    a retry at any point gives the same ones. If a plain daily run came first, they are found by
+    comparing its two snapshots.
     """
     period = Period.between(start_date, end_date)
-    output = output_folder(spark, output_dir)
-    runs = SnapshotRuns(FUNGIBLE, Ledger(spark, data_dir), output)
-    runs.advance(period)
-    changes = runs.changes(period).select(
+    runs = SnapshotRuns.open(FUNGIBLE, spark, data_dir, output_dir)
+    runs.advance(period, with_changes=True)
+    stored = runs.side_tables(period.end, CHANGES)
+    return (stored[CHANGES] if stored else runs.changes(period)).select(
         *FUNGIBLE.keys,
         F.when(F.isnull("old_balance"), "insert").otherwise("update").alias("change"),
         "old_balance",
         F.col("balance").alias("new_balance"),
     )
-    feed = SnapshotStore(output / "fungible_changes")
-    if feed.has(period.end):
-        return read_table(feed.published(period.end) / "changes", changes.schema)
-    return publish_table(changes, feed.draft(period.end), "changes")
 
 
 def nft_snapshot_cancel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +82,64 @@ def late_row_corrections(
     return publish_table(corrections, draft, "corrections")
 
 
+def token_corrections(missed: DataFrame) -> DataFrame:
+    """Per position and block date, the net of some transfers and its running total, as text.
+
+    Each transfer is marked with the ``asset_class`` for which it counts.
+    """
+    of_class = {
+        asset: missed.where(F.col("asset_class") == asset.name) for asset in (FUNGIBLE, NFT)
+    }
+    keys = ["asset_class", *POSITION_KEYS]
+    columns = [*keys, utc_date().alias("block_date"), "amount"]
+    fungible = amount_legs(of_class[FUNGIBLE]).withColumn("token_id", F.lit(""))
+    nft = id_legs(of_class[NFT]).withColumn("amount", amounts.from_decimal("sign"))
+    daily = summed(fungible.select(columns).union(nft.select(columns)), [*keys, "block_date"])
+    so_far = amounts.total_over("correction", Window.partitionBy(*keys).orderBy("block_date"))
+    totals = daily.withColumnRenamed("amount", "correction").withColumn("cumulative", so_far)
+    return amounts.as_text(totals, "correction", "cumulative")
+
+
+@leaves_no_scratch
+def fungible_late_row_corrections(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date | str = DAILY_RUN_DATE,
+    *,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Repair token balances and NFT counts for transfers that arrived after their day's run.
+
+    The corrections of all dates are published with a quarantine, and returned. The positions that
+    they concern are then restated in the two snapshots of the run date, which are first built
+    without the late rows if they are missing. A second run changes no snapshot.
+    """
+    covered, assets = Period.before(run_date), (FUNGIBLE, NFT)
+    ledger, output = Ledger(spark, data_dir), output_folder(spark, output_dir)
+
+    def missed_by(asset: AssetClass) -> DataFrame:
+        is_missed = missed_daily_run(asset.run_time)
+        SnapshotRuns(asset, ledger.where(~is_missed), output).ensure(covered.end)
+        rows = registered(ledger.transfers.where(is_missed), ledger.contracts, asset.flag)
+        return rows.withColumns({"asset_class": F.lit(asset.name), "unusable": asset.is_unusable()})
+
+    missed = materialize(
+        DataFrame.union(*run_together(spark, [partial(missed_by, a) for a in assets]))
+    )
+    draft = Versions(output / "token_corrections").draft()
+    set_aside = replace_table(missed.where("unusable").drop("unusable"), draft / QUARANTINE)
+    corrections = publish_table(token_corrections(missed), draft, "corrections")
+
+    def repair(asset: AssetClass) -> None:
+        is_own = F.col("asset_class") == asset.name
+        scope = corrections.where(is_own & covered.contains_date()).select(*asset.keys)
+        unusable = covered.of(set_aside.where(is_own)).drop("asset_class")
+        restate(SnapshotRuns(asset, ledger, output), covered.end, scope, unusable=unusable)
+
+    run_together(spark, [partial(repair, asset) for asset in assets])
+    return corrections
+
+
 def registry_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -92,27 +151,31 @@ def registry_backfill(
     """Add to a fungible snapshot the tokens that were registered only after its run.
 
     If the snapshot is missing, it is first built from the registry as it stood at the run's time.
-    Returns the added rows with their token's ``registered_at``; a second run finds none.
+    Returns what was added to each position, with its token's ``registered_at``; a second run finds
+    nothing. Inherited balances stay, and days that later runs have booked aren't booked again.
     """
-    history = Period.before(run_date)
-    as_of, ran_at = history.end, instant(history.end, run_time)
-    runs = SnapshotRuns.open(FUNGIBLE, spark, data_dir, output_dir)
-    transfers, contracts = history.of(runs.ledger.transfers), runs.ledger.contracts
-    if not runs.store.has(as_of):
-        known = registered(transfers, contracts.where(F.col("loaded_at") <= ran_at), FUNGIBLE_FLAG)
-        runs.replace(as_of, FUNGIBLE.settle(FUNGIBLE.legs(known)), partitions_for(transfers))
-
-    late_tokens = (
-        contracts.where(FUNGIBLE_FLAG)
-        .groupBy(F.col("address").alias("token_address"))
-        .agg(F.min("loaded_at").alias("registered_at"))
-        .where(F.col("registered_at") > ran_at)
-    )
-    stored_tokens = runs.state(as_of).select("token_address").distinct()
-    missing_tokens = materialize(late_tokens.join(stored_tokens, "token_address", "anti"))
-    legs = amount_legs(by_token(transfers).join(missing_tokens))
-    registered_at = F.min("registered_at").alias("registered_at")
-    added = materialize(balances(legs, FUNGIBLE.keys, registered_at))
-    if not added.isEmpty():
-        runs.amend(as_of, added.withColumn("amount", amounts.from_text("balance")))
-    return added
+    as_of = as_date(run_date)
+    ledger, output = Ledger(spark, data_dir), output_folder(spark, output_dir)
+    ran_at, runs = instant(as_of, run_time), SnapshotRuns(FUNGIBLE, ledger, output)
+    with Scratch(spark) as scratch:
+        back_then = ledger.where(F.col("loaded_at") <= ran_at, "contracts")
+        SnapshotRuns(FUNGIBLE, back_then, output).ensure(as_of)
+        late_tokens = scratch.save(
+            ledger.contracts.where(FUNGIBLE_FLAG)
+            .groupBy(F.col("address").alias("token_address"))
+            .agg(F.min("loaded_at").alias("registered_at"))
+            .where(F.col("registered_at") > ran_at)
+        )
+        history = ledger.during(FUNGIBLE.log_table, Period(runs.origin(as_of).opened_on, as_of))
+        unusable = by_token(history.where(FUNGIBLE.is_unusable()), history).join(
+            late_tokens, "semi"
+        )
+        positions = restate(runs, as_of, late_tokens.select("token_address"), unusable=unusable)
+        added = (
+            by_token(positions.where("NOT balance <=> old_balance"))
+            .join(late_tokens)
+            .withColumns({name: amounts.from_text(name) for name in ("balance", "old_balance")})
+            .withColumn("balance", amounts.combine(balance=1, old_balance=-1))
+            .select(*FUNGIBLE.keys, "balance", "registered_at")
+        )
+        return scratch.keep(amounts.as_text(added, "balance"))

@@ -10,29 +10,48 @@ from pyspark.sql import functions as F
 from chaintally.defaults import DAILY_RUN_DATE
 from chaintally.functions.addresses import typed_address
 from chaintally.functions.times import Period, as_date
-from chaintally.operators.legs import known_sides
+from chaintally.operators.membership import prefiltered
 from chaintally.operators.portfolio import (
     decode_documents,
     named_entries,
     portfolio,
     unreadable_documents,
 )
-from chaintally.operators.sizing import prefiltered, sized
-from chaintally.operators.skew import SkewedRows
-from chaintally.plans.assets import ASSET_CLASSES, AssetClass
+from chaintally.operators.sizing import is_small, sized
+from chaintally.operators.skew import skew_join
+from chaintally.plans.assets import ASSET_CLASSES, NFT, AssetClass
 from chaintally.plans.runs import SnapshotRuns
 from chaintally.session import run_together
 from chaintally.sources.files import replace_table
 from chaintally.sources.folders import output_folder
 from chaintally.sources.ledger import Ledger
+from chaintally.sources.scratch import Scratch, leaves_no_scratch
 from chaintally.sources.snapshots import SnapshotStore, publish_table
 
 
-def _portfolio(ledger: Ledger, legs_of: Callable[[AssetClass], DataFrame]) -> DataFrame:
-    snapshots = (asset.as_text(asset.settle(legs_of(asset))) for asset in ASSET_CLASSES)
-    return portfolio(named_entries(*snapshots, ledger.metadata, tokens_like=ledger.transfers))
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
 
 
+def _portfolio(
+    ledger: Ledger,
+    history: Period,
+    of_legs: Callable[[DataFrame], DataFrame] = _unchanged,
+    of_sums: Callable[[DataFrame], DataFrame] = _unchanged,
+) -> DataFrame:
+    """The portfolio from the logs. Legs and sums can be filtered before any list is made."""
+
+    def snapshot(asset: AssetClass) -> DataFrame:
+        selection = asset.select(ledger, history)
+        sums = of_sums(asset.settle(of_legs(asset.legs(selection.candidates))))
+        return asset.as_text(selection.confirm(sums))
+
+    snapshots = run_together(ledger.spark, [partial(snapshot, asset) for asset in ASSET_CLASSES])
+    transfers = ledger.during(NFT.log_table, history)
+    return portfolio(named_entries(*snapshots, ledger.metadata, tokens_like=transfers))
+
+
+@leaves_no_scratch
 def portfolio_all_addresses(
     spark: SparkSession,
     data_dir: str,
@@ -41,29 +60,32 @@ def portfolio_all_addresses(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Publish the coin, tokens and NFTs of every address, named and in display units."""
-    ledger, history = Ledger(spark, data_dir), Period.before(run_date)
-    rows = _portfolio(ledger, lambda asset: asset.legs(asset.select(ledger, history)))
-    store = SnapshotStore(output_folder(spark, output_dir) / "portfolio")
-    return publish_table(rows, store.draft(history.end), "entries")
+    history = Period.before(run_date)
+    draft = SnapshotStore(output_folder(spark, output_dir) / "portfolio").draft(history.end)
+    return publish_table(_portfolio(Ledger(spark, data_dir), history), draft, "entries")
 
 
 def portfolio_lookup(
     spark: SparkSession, data_dir: str, run_date: date | str = DAILY_RUN_DATE
 ) -> DataFrame:
     """The portfolio of every address that was searched for, with its number of ``lookups``."""
-    ledger, history = Ledger(spark, data_dir), Period.before(run_date)
+    ledger = Ledger(spark, data_dir)
     searches = sized(
         ledger.table("address_lookups")
         .groupBy(typed_address("search_text").alias("address"))
         .agg(F.count("*").alias("lookups"))
     )
 
-    def searched_legs(asset: AssetClass) -> DataFrame:
-        return prefiltered(asset.legs(asset.select(ledger, history)), searches, "address")
+    def with_searches(rows: DataFrame, how: str) -> DataFrame:
+        return skew_join(rows if is_small(searches) else sized(rows), searches, "address", how)
 
-    rows = _portfolio(ledger, searched_legs)
-    counted = SkewedRows(rows, ["address"], like=known_sides(ledger.transfers)).join(searches)
-    return counted.select("address", "lookups", *rows.drop("address").columns)
+    rows = _portfolio(
+        ledger,
+        Period.before(run_date),
+        of_legs=lambda legs: prefiltered(legs, searches, "address"),
+        of_sums=partial(with_searches, how="semi"),
+    )
+    return with_searches(rows, "inner").select("address", "lookups", *rows.drop("address").columns)
 
 
 def address_portfolio(
@@ -73,11 +95,7 @@ def address_portfolio(
     wanted = typed_address(F.lit(address))
     involved = (F.col("from_address") == wanted) | (F.col("to_address") == wanted)
     ledger, history = Ledger(spark, data_dir).where(involved), Period.before(run_date)
-
-    def own_legs(asset: AssetClass) -> DataFrame:
-        return asset.legs(asset.select(ledger, history)).where(F.col("address") == wanted)
-
-    return _portfolio(ledger, own_legs)
+    return _portfolio(ledger, history, of_legs=lambda legs: legs.where(legs.address == wanted))
 
 
 def portfolio_from_snapshots(
@@ -98,11 +116,12 @@ def portfolio_from_snapshots(
 
     def snapshot(asset: AssetClass) -> DataFrame:
         runs = SnapshotRuns(asset, ledger, output)
-        runs.ensure(as_of)
-        table = runs.deliver(as_of)
-        if address is None:
-            return table
-        return table.where(F.col("address") == typed_address(F.lit(address)))
+        with Scratch(spark):
+            runs.ensure(as_of)
+            if address is None:
+                return runs.deliver(as_of)
+        is_wanted = F.col("address") == typed_address(F.lit(address))
+        return asset.as_text(runs.state(as_of).where(is_wanted))
 
     snapshots = run_together(spark, [partial(snapshot, asset) for asset in ASSET_CLASSES])
     return portfolio(named_entries(*snapshots, ledger.metadata))

@@ -1,21 +1,23 @@
 """Full and daily runs over the dated snapshots of one asset class."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintally.functions.times import Period, daily_periods
-from chaintally.operators.sizing import partitions_for
+from chaintally.operators.registry import Selection
+from chaintally.operators.sizing import partitions_for, sized
 from chaintally.plans.assets import AssetClass
 from chaintally.session import run_together
 from chaintally.sources.buckets import bucket_count, read_bucketed, write_bucketed
 from chaintally.sources.files import log_preview, read_table, replace_table, text_schema
 from chaintally.sources.folders import Folder, output_folder
 from chaintally.sources.ledger import Ledger
-from chaintally.sources.snapshots import SnapshotStore
+from chaintally.sources.snapshots import Origin, SnapshotStore
 
 logger = logging.getLogger(__name__)
 
@@ -24,6 +26,7 @@ STATE = "balances"
 TEXT = "holdings"
 QUARANTINE = "quarantine"
 OPENING_QUARANTINE = "opening_quarantine"
+CHANGES = "changes"
 
 
 class SnapshotRuns:
@@ -46,41 +49,71 @@ class SnapshotRuns:
         return cls(asset, Ledger(spark, data_dir), output_folder(spark, output_dir))
 
     def rebuild(self, run_date: date) -> None:
-        """Publish the snapshot of a date from all history, in place of any earlier version."""
-        selected = self.asset.select(self.ledger, Period.before(run_date))
-        state = self.asset.settle(self.asset.legs(selected))
-        self.replace(run_date, state, partitions_for(self._log), **self._quarantine(selected))
+        """Publish the snapshot of a date from the logs alone, in place of any earlier version."""
+        selection = self.asset.select(self.ledger, Period.before(run_date))
+        state, buckets = self.asset.state_of(selection), partitions_for(self._log)
+        self.replace(run_date, state, buckets, Origin(), **self._quarantine(selection))
 
     def take_over(self, period: Period) -> None:
         """Publish the snapshot at the period's end from the inherited one at its start."""
-        opening = self.ledger.table(self.asset.opening_table)
-        selected = self.asset.select(self.ledger, period)
-        inherited = self.asset.opening_legs(opening)
-        legs = inherited.unionByName(self.asset.legs(selected).select(*inherited.columns))
+        selection = self.asset.select(self.ledger, period)
         self.replace(
             period.end,
-            self.asset.settle(legs),
-            partitions_for(self._log, opening),
-            **self._quarantine(selected),
-            **_set_aside(OPENING_QUARANTINE, opening, self.asset.is_unusable_opening()),
+            self.asset.apply(self.inherited_state(), self.asset.changes_of(selection)),
+            partitions_for(self._log, self._opening),
+            Origin(opened_on=period.start),
+            **self._quarantine(selection),
+            **self.opening_quarantine(),
         )
 
-    def replace(self, as_of: date, state: DataFrame, buckets: int, **tables: DataFrame) -> None:
+    def inherited_state(self) -> DataFrame:
+        """The ``balance`` per key in the inherited snapshot."""
+        return self.asset.settle(self.asset.opening_legs(self._opening))
+
+    def opening_quarantine(self) -> dict[str, DataFrame]:
+        """The table of the inherited rows that are unusable, by its name, if any can be."""
+        unusable = self.asset.is_unusable_opening()
+        return {} if unusable is None else {OPENING_QUARANTINE: self._opening.where(unusable)}
+
+    def replace(
+        self, as_of: date, state: DataFrame, buckets: int, origin: Origin, **tables: DataFrame
+    ) -> None:
         """Publish a state, and any other tables with it, as the snapshot of a date."""
-        self._write(as_of, state.repartition(buckets, *self.asset.keys), buckets, tables).publish()
+        arranged = state.repartition(buckets, *self.asset.keys)
+        self._write(as_of, arranged, buckets, origin, tables).publish()
 
-    def amend(self, as_of: date, legs: DataFrame) -> None:
-        """Publish a new version of a date's snapshot, with legs added that its run didn't see."""
-        self._write(as_of, self._state_with(as_of, legs), self._buckets(as_of), {}).publish()
+    def amend(self, as_of: date, positions: DataFrame, origin: Origin, **tables: DataFrame) -> None:
+        """Publish a new version of a snapshot, with the ``balance`` of some positions replaced.
 
-    def write_update(self, period: Period) -> Folder:
-        """Write the snapshot at the period's end without publishing it, and return the draft."""
-        buckets = self._buckets(period.start)
-        selected = self.asset.select(self.ledger, period)
-        state = self._state_with(period.start, self.asset.legs(selected))
-        return self._write(period.end, state, buckets, self._quarantine(selected))
+        A null balance removes its position. Tables that aren't given are carried forward.
+        """
+        keys, buckets = list(self.asset.keys), self.buckets(as_of)
+        news = positions.selectExpr(*keys, "struct(balance) AS new").repartition(buckets, *keys)
+        state = (
+            self.state(as_of)
+            .join(news, keys, "full")
+            .selectExpr(*keys, "if(new IS NULL, balance, new.balance) AS balance")
+            .where("balance IS NOT NULL")
+        )
+        carried = self.side_tables(as_of, QUARANTINE, OPENING_QUARANTINE, CHANGES)
+        self._write(as_of, state, buckets, origin, carried | tables).publish()
 
-    def update(self, period: Period) -> None:
+    def write_update(self, period: Period, *, with_changes: bool = False) -> Folder:
+        """Write the snapshot at the period's end without publishing it, and return the draft.
+
+        ``with_changes`` adds the table of ``changes``, worked out from the period's keys alone.
+        """
+        keys, buckets = list(self.asset.keys), self.buckets(period.start)
+        selection, before = self.asset.select(self.ledger, period), self.state(period.start)
+        changes, tables = self.asset.changes_of(selection), self._quarantine(selection)
+        if with_changes:
+            changes = sized(changes)
+            touched = sized(before.join(changes, keys, "semi"))
+            tables[CHANGES] = _differences(touched, self.asset.apply(touched, changes), keys)
+        state = self.asset.apply(before, changes.repartition(buckets, *keys))
+        return self._write(period.end, state, buckets, self.origin(period.start), tables)
+
+    def update(self, period: Period, *, with_changes: bool = False) -> None:
         """Add the period to the snapshot at its start, unless that has been done.
 
         Raises ``MissingSnapshotError`` if there is no snapshot at its start.
@@ -88,7 +121,7 @@ class SnapshotRuns:
         if self.store.has(period.end):
             logger.info("the %s snapshot of %s is already published", self.asset.name, period.end)
         else:
-            self.write_update(period).publish()
+            self.write_update(period, with_changes=with_changes).publish()
 
     def ensure(self, as_of: date) -> None:
         """Rebuild the snapshot of a date, unless one is published."""
@@ -102,11 +135,11 @@ class SnapshotRuns:
         for period in periods:
             self.update(period)
 
-    def advance(self, period: Period) -> None:
+    def advance(self, period: Period, *, with_changes: bool = False) -> None:
         """Like ``update``, but an empty store is first given the snapshot at the period's start."""
         if not self.store.has(period.start) and not self.store.dates():
             self.rebuild(period.start)
-        self.update(period)
+        self.update(period, with_changes=with_changes)
 
     def state(self, as_of: date) -> DataFrame:
         """The ``balance`` per key in a published snapshot."""
@@ -114,11 +147,23 @@ class SnapshotRuns:
         schema = f"{keys}, balance {self.asset.balance_type}"
         return read_bucketed(self.store.published(as_of) / STATE, schema, self.asset.keys)
 
+    def origin(self, as_of: date) -> Origin:
+        """What a published snapshot was made from."""
+        return Origin.of(self.store.published(as_of))
+
+    def buckets(self, as_of: date) -> int:
+        """The number of buckets of a published snapshot's state."""
+        return bucket_count(self.store.published(as_of) / STATE)
+
+    def side_tables(self, as_of: date, *names: str) -> dict[str, DataFrame]:
+        """Those of the named tables that a published snapshot has."""
+        folders = {name: self.store.published(as_of) / name for name in names}
+        read = self.ledger.spark.read.parquet
+        return {name: read(folder.path) for name, folder in folders.items() if folder.exists()}
+
     def changes(self, period: Period) -> DataFrame:
         """The keys that are new or different at the period's end, with ``old_balance``."""
-        old = self.state(period.start).withColumnRenamed("balance", "old_balance")
-        both = self.state(period.end).join(old, list(self.asset.keys), "left")
-        return both.where(~F.col("balance").eqNullSafe(F.col("old_balance")))
+        return _differences(self.state(period.start), self.state(period.end), self.asset.keys)
 
     def deliver(self, as_of: date) -> DataFrame:
         """Return the all-text table of a published snapshot, and log a few of its rows.
@@ -126,8 +171,9 @@ class SnapshotRuns:
         Where that table isn't the state itself, it is published on the first request. Runs never
         read it, so the dates that a catch-up only passes through don't pay for it.
         """
-        table = self._text_table(as_of) if self.asset.text_columns else self.state(as_of)
-        log_preview(table, f"{self.asset.name} snapshot of {as_of}")
+        asset = self.asset
+        table = self._text_table(as_of) if asset.text_columns else asset.as_text(self.state(as_of))
+        log_preview(table, f"{asset.name} snapshot of {as_of}")
         return table
 
     def _text_table(self, as_of: date) -> DataFrame:
@@ -141,25 +187,30 @@ class SnapshotRuns:
     def _log(self) -> DataFrame:
         return self.ledger.table(self.asset.log_table)
 
-    def _buckets(self, as_of: date) -> int:
-        return bucket_count(self.store.published(as_of) / STATE)
-
-    def _state_with(self, as_of: date, legs: DataFrame) -> DataFrame:
-        changes = self.asset.net_changes(legs).repartition(self._buckets(as_of), *self.asset.keys)
-        return self.asset.apply(self.state(as_of), changes)
+    @property
+    def _opening(self) -> DataFrame:
+        return self.ledger.table(self.asset.opening_table)
 
-    def _quarantine(self, selected: DataFrame) -> dict[str, DataFrame]:
-        return _set_aside(QUARANTINE, selected, self.asset.is_unusable())
+    def _quarantine(self, selection: Selection) -> dict[str, DataFrame]:
+        if (unusable := self.asset.is_unusable()) is None:
+            return {}
+        return {QUARANTINE: selection.confirm(selection.candidates.where(unusable))}
 
     def _write(
-        self, as_of: date, state: DataFrame, buckets: int, tables: dict[str, DataFrame]
+        self,
+        as_of: date,
+        state: DataFrame,
+        buckets: int,
+        origin: Origin,
+        tables: dict[str, DataFrame],
     ) -> Folder:
         draft = self.store.draft(as_of)
         writes = [partial(write_bucketed, state, draft / STATE, self.asset.keys, buckets)]
         writes += [partial(replace_table, rows, draft / name) for name, rows in tables.items()]
-        run_together(self.ledger.spark, writes)
+        run_together(self.ledger.spark, [*writes, partial(origin.write, draft)])
         return draft
 
 
-def _set_aside(name: str, rows: DataFrame, unusable: Column | None) -> dict[str, DataFrame]:
-    return {} if unusable is None else {name: rows.where(unusable)}
+def _differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    both = new.join(old.withColumnRenamed("balance", "old_balance"), list(keys), "left")
+    return both.where(~F.col("balance").eqNullSafe(F.col("old_balance")))

@@ -9,37 +9,31 @@ from pyspark.sql import functions as F
 
 from chaintally.defaults import CATCH_UP_DATE, FULL_RUN_DATE
 from chaintally.functions.times import DAY, as_date, daily_periods
-from chaintally.operators.holdings import POSITION_KEYS
-from chaintally.plans.assets import ASSET_CLASSES, NATIVE, AssetClass
+from chaintally.plans.assets import ASSET_CLASSES, NATIVE
 from chaintally.plans.runs import SnapshotRuns
 from chaintally.session import run_together
 from chaintally.sources.folders import output_folder
 from chaintally.sources.ledger import Ledger
+from chaintally.sources.scratch import leaves_no_scratch
 from chaintally.sources.snapshots import MissingSnapshotError
 
 logger = logging.getLogger(__name__)
 
 
-def _as_positions(rows: DataFrame, asset: AssetClass, as_of: date) -> DataFrame:
-    keys = (key if key in asset.keys else F.lit("").alias(key) for key in POSITION_KEYS)
-    return rows.select(
-        F.lit(as_of).alias("as_of"),
-        F.lit(asset.name).alias("asset_class"),
-        *keys,
-        F.col("balance").cast("string"),
-    )
-
-
 def _catch_up(runs: SnapshotRuns, first: date, last: date, deliver: bool) -> DataFrame:
     runs.catch_up(first, last)
     if deliver:
         runs.deliver(last)
     news = {first: runs.state(first)}
     news |= {period.end: runs.changes(period) for period in daily_periods(first, last)}
-    positions = (_as_positions(rows, runs.asset, as_of) for as_of, rows in news.items())
+    balance = F.col("balance").cast("string")
+    positions = (
+        rows.select(*runs.asset.position_columns(day), balance) for day, rows in news.items()
+    )
     return reduce(DataFrame.unionByName, positions)
 
 
+@leaves_no_scratch
 def scheduled_catch_up(
     spark: SparkSession,
     data_dir: str,
@@ -64,6 +58,7 @@ def scheduled_catch_up(
     return reduce(DataFrame.unionByName, run_together(spark, schedules))
 
 
+@leaves_no_scratch
 def daily_update_restart(
     spark: SparkSession,
     data_dir: str,

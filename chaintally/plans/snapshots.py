@@ -21,6 +21,7 @@ from chaintally.defaults import DAILY_RUN_DATE, FULL_RUN_DATE, OPENING_DATE
 from chaintally.functions.times import Period, as_date
 from chaintally.plans.assets import FUNGIBLE, LEGACY_FUNGIBLE, LEGACY_NFT, NATIVE, NFT, NFT_COUNTS
 from chaintally.plans.runs import SnapshotRuns
+from chaintally.sources.scratch import leaves_no_scratch
 
 
 def _full(runs: SnapshotRuns, run_date: date | str) -> DataFrame:
@@ -41,6 +42,7 @@ def _merge(runs: SnapshotRuns, start_date: date | str, end_date: date | str) ->
     return runs.deliver(period.end)
 
 
+@leaves_no_scratch
 def native_full_rebuild(
     spark: SparkSession,
     data_dir: str,
@@ -52,6 +54,7 @@ def native_full_rebuild(
     return _full(SnapshotRuns.open(NATIVE, spark, data_dir, output_dir), run_date)
 
 
+@leaves_no_scratch
 def fungible_full_rebuild(
     spark: SparkSession,
     data_dir: str,
@@ -63,6 +66,7 @@ def fungible_full_rebuild(
     return _full(SnapshotRuns.open(FUNGIBLE, spark, data_dir, output_dir), run_date)
 
 
+@leaves_no_scratch
 def nft_full_rebuild(
     spark: SparkSession,
     data_dir: str,
@@ -76,6 +80,7 @@ def nft_full_rebuild(
     return _full(runs, run_date)
 
 
+@leaves_no_scratch
 def native_daily_update(
     spark: SparkSession,
     data_dir: str,
@@ -89,6 +94,7 @@ def native_daily_update(
     return _daily(runs, start_date, end_date)
 
 
+@leaves_no_scratch
 def fungible_daily_update(
     spark: SparkSession,
     data_dir: str,
@@ -102,6 +108,7 @@ def fungible_daily_update(
     return _daily(runs, start_date, end_date)
 
 
+@leaves_no_scratch
 def nft_daily_update(
     spark: SparkSession,
     data_dir: str,
@@ -116,6 +123,7 @@ def nft_daily_update(
     return _daily(runs, start_date, end_date)
 
 
+@leaves_no_scratch
 def native_snapshot_merge(
     spark: SparkSession,
     data_dir: str,
@@ -129,6 +137,7 @@ def native_snapshot_merge(
     return _merge(runs, start_date, end_date)
 
 
+@leaves_no_scratch
 def fungible_snapshot_merge(
     spark: SparkSession,
     data_dir: str,
@@ -142,6 +151,7 @@ def fungible_snapshot_merge(
     return _merge(runs, start_date, end_date)
 
 
+@leaves_no_scratch
 def nft_snapshot_merge(
     spark: SparkSession,
     data_dir: str,
@@ -156,6 +166,7 @@ def nft_snapshot_merge(
     return _merge(runs, start_date, end_date)
 
 
+@leaves_no_scratch
 def fungible_full_as_written(
     spark: SparkSession,
     data_dir: str,
@@ -167,6 +178,7 @@ def fungible_full_as_written(
     return _full(SnapshotRuns.open(LEGACY_FUNGIBLE, spark, data_dir, output_dir), run_date)
 
 
+@leaves_no_scratch
 def nft_full_as_written(
     spark: SparkSession,
     data_dir: str,
@@ -178,6 +190,7 @@ def nft_full_as_written(
     return _full(SnapshotRuns.open(LEGACY_NFT, spark, data_dir, output_dir), run_date)
 
 
+@leaves_no_scratch
 def fungible_daily_as_written(
     spark: SparkSession,
     data_dir: str,
@@ -191,6 +204,7 @@ def fungible_daily_as_written(
     return _daily(runs, start_date, end_date)
 
 
+@leaves_no_scratch
 def nft_daily_as_written(
     spark: SparkSession,
     data_dir: str,

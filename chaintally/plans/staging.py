@@ -1,64 +1,38 @@
-"""A snapshot run in two separate tasks, for sources and targets that live in a warehouse.
+"""The second of the two tasks of a run whose sources and targets live in a warehouse.
 
-The *fetch* jobs stage the rows of a period. The *aggregation* jobs take such rows, exported as JSON
-records, and hand the result over as CSV files from which the snapshot table is loaded. They read
-the ``staged_records`` table, or JSON line files if they are given a ``records_dir``.
+These jobs take staged rows, exported as JSON records, and hand the result over as CSV files from
+which the snapshot table is loaded. They read the ``staged_records`` table, or JSON line files if
+they are given a ``records_dir``.
+
+* The ``staged_json`` jobs start from nothing, as a full run does.
+* The **daily batches** start from the published snapshot of the start date, or from the inherited
+  one if the store is empty, and publish that of the end date. A retry finds it and changes nothing.
 """
 
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chaintally.defaults import DAILY_RUN_DATE, FULL_RUN_DATE
+from chaintally.defaults import FIRST_BATCH_DATE, OPENING_DATE
 from chaintally.functions.times import Period
 from chaintally.functions.token_ids import has_ids
-from chaintally.operators.legs import native_legs, with_amount
+from chaintally.operators.legs import with_amount
 from chaintally.operators.records import ACCEPTED, decode_records
+from chaintally.operators.sizing import partitions_for
 from chaintally.plans.assets import FUNGIBLE, NATIVE, NFT, AssetClass
-from chaintally.plans.runs import QUARANTINE
+from chaintally.plans.runs import QUARANTINE, SnapshotRuns
 from chaintally.session import run_together
 from chaintally.sources.files import log_preview, read_csv, read_lines, replace_table, write_csv
 from chaintally.sources.folders import Folder, output_folder
 from chaintally.sources.ledger import Ledger
-from chaintally.sources.schemas import TRANSFER_RECORD_MEMBERS
-from chaintally.sources.scratch import Scratch
-from chaintally.sources.snapshots import Versions, publish_table
-
+from chaintally.sources.scratch import Scratch, leaves_no_scratch
+from chaintally.sources.snapshots import Origin, Versions, publish_table
 
-def native_legs_stage(
-    spark: SparkSession,
-    data_dir: str,
-    run_date: date | str = FULL_RUN_DATE,
-    *,
-    output_dir: str | None = None,
-) -> DataFrame:
-    """Stage one signed row per native debit and credit before the run date."""
-    legs = native_legs(NATIVE.select(Ledger(spark, data_dir), Period.before(run_date)))
-    staged = legs.select("address", F.col("change").alias("balance"))
-    return replace_table(staged, output_folder(spark, output_dir) / "native_staging")
-
-
-def token_transfers_stage(
-    spark: SparkSession,
-    data_dir: str,
-    start_date: date | str = FULL_RUN_DATE,
-    end_date: date | str = DAILY_RUN_DATE,
-    *,
-    output_dir: str | None = None,
-) -> DataFrame:
-    """Stage a period's fungible and NFT transfers, unchanged, in one table per class."""
-    period = Period.between(start_date, end_date)
-    ledger, output = Ledger(spark, data_dir), output_folder(spark, output_dir)
-
-    def stage(asset: AssetClass) -> DataFrame:
-        selected = asset.select(ledger, period).select(*TRANSFER_RECORD_MEMBERS)
-        staged = replace_table(selected, output / f"{asset.name}_staging")
-        return staged.select(F.lit(asset.name).alias("asset_class"), "*")
-
-    fungible, nft = run_together(spark, [partial(stage, FUNGIBLE), partial(stage, NFT)])
-    return fungible.unionByName(nft)
+# The id lists of a daily batch, as they were loaded from its CSV files.
+LOADED_LISTS = "loaded_holdings"
 
 
 def _feed(ledger: Ledger, asset: AssetClass, records_dir: str | None) -> DataFrame:
@@ -74,30 +48,74 @@ def _legs(asset: AssetClass, records: DataFrame) -> DataFrame:
     return asset.legs(records.withColumnRenamed("subject", "token_address"))
 
 
-def aggregate_records(feed: DataFrame, asset: AssetClass, output: Folder) -> DataFrame:
-    """Publish what the usable records of a feed add up to, and quarantine the others."""
+def _legs_and_rejects(feed: DataFrame, asset: AssetClass) -> tuple[DataFrame, DataFrame]:
+    """The legs of a feed's usable records, and the other records with their ``status``."""
     usable = F.col("status") == ACCEPTED
     status = F.when(usable & ~has_ids("value"), "no_ids").otherwise(F.col("status"))
     records = decode_records(feed).withColumn("status", status)
-    result = asset.as_text(asset.settle(_legs(asset, records.where(usable))))
     rejected = records.where(~usable).select(*feed.columns, "status")
+    return _legs(asset, records.where(usable)), rejected
+
 
+def _through_csv(state: DataFrame, asset: AssetClass, scratch: Scratch) -> DataFrame:
+    """The all-text table of a state, as it is loaded from headerless CSV files."""
+    table, handover = asset.as_text(state), scratch.new_folder()
+    write_csv(table, handover)
+    # CSV turns empty text into null. Keys are never null, so there it can be turned back.
+    keys = [name for name in table.columns if name in asset.keys]
+    return read_csv(handover, table.columns).fillna("", keys)
+
+
+def aggregate_records(feed: DataFrame, asset: AssetClass, output: Folder) -> DataFrame:
+    """Publish what the usable records of a feed add up to, and quarantine the others."""
+    legs, rejected = _legs_and_rejects(feed, asset)
     draft = Versions(output / f"{asset.name}_from_records").draft()
     with Scratch(output.spark) as scratch:
-        handover = scratch.new_folder()
         writes = [
-            partial(write_csv, result, handover),
+            partial(_through_csv, asset.settle(legs), asset, scratch),
             partial(replace_table, rejected, draft / QUARANTINE),
         ]
-        run_together(output.spark, writes)
-        # CSV turns empty text into null. Keys are never null, so there it can be turned back.
-        keys = [name for name in result.columns if name in asset.keys]
-        loaded = read_csv(handover, result.columns).fillna("", keys)
+        loaded, _ = run_together(output.spark, writes)
         table = publish_table(loaded, draft, "snapshot")
     log_preview(table, f"{asset.name} snapshot from records")
     return table
 
 
+def _publish_batch(runs: SnapshotRuns, period: Period, feed: DataFrame) -> None:
+    asset, tables = runs.asset, {}
+    if runs.store.dates():
+        before, origin = runs.state(period.start), runs.origin(period.start)
+        buckets = runs.buckets(period.start)
+    else:
+        before, origin = runs.inherited_state(), Origin(opened_on=period.start)
+        buckets = partitions_for(runs.ledger.table(asset.opening_table), feed)
+        tables = runs.opening_quarantine()
+    legs, tables[QUARANTINE] = _legs_and_rejects(feed, asset)
+    state = asset.apply(before, asset.net_changes(legs).repartition(buckets, *asset.keys))
+    with Scratch(feed.sparkSession) as scratch:
+        if asset.text_columns:
+            # Lists don't say how often an id is held, so the next run needs the counts beside them.
+            state = scratch.save(state)
+            tables[LOADED_LISTS] = _through_csv(state, asset, scratch)
+        else:
+            state = _through_csv(state, asset, scratch)
+        runs.replace(period.end, state, buckets, replace(origin, fed_by_records=True), **tables)
+
+
+def apply_records(runs: SnapshotRuns, period: Period, records_dir: str | None) -> DataFrame:
+    """Publish the snapshot at a period's end from the one at its start and a feed's records.
+
+    Raises ``MissingSnapshotError`` if the store has snapshots, but none of the period's start.
+    """
+    if not runs.store.has(period.end):
+        _publish_batch(runs, period, _feed(runs.ledger, runs.asset, records_dir))
+    lists = runs.side_tables(period.end, LOADED_LISTS).get(LOADED_LISTS)
+    if lists is None:
+        return runs.deliver(period.end)
+    log_preview(lists, f"{runs.asset.name} snapshot of {period.end}")
+    return lists
+
+
 def staged_json_native_balances(
     spark: SparkSession,
     data_dir: str,
@@ -132,3 +150,48 @@ def staged_json_nft_holdings(
     """Add up exported NFT transfer records into the holdings table. Empty lists load as null."""
     feed = _feed(Ledger(spark, data_dir), NFT, records_dir)
     return aggregate_records(feed, NFT, output_folder(spark, output_dir))
+
+
+@leaves_no_scratch
+def native_daily_batch(
+    spark: SparkSession,
+    data_dir: str,
+    start_date: date | str = OPENING_DATE,
+    end_date: date | str = FIRST_BATCH_DATE,
+    *,
+    records_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Apply exported records of signed native changes to the previous snapshot."""
+    runs = SnapshotRuns.open(NATIVE, spark, data_dir, output_dir)
+    return apply_records(runs, Period.between(start_date, end_date), records_dir)
+
+
+@leaves_no_scratch
+def fungible_daily_batch(
+    spark: SparkSession,
+    data_dir: str,
+    start_date: date | str = OPENING_DATE,
+    end_date: date | str = FIRST_BATCH_DATE,
+    *,
+    records_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Apply exported fungible transfer records to the previous snapshot."""
+    runs = SnapshotRuns.open(FUNGIBLE, spark, data_dir, output_dir)
+    return apply_records(runs, Period.between(start_date, end_date), records_dir)
+
+
+@leaves_no_scratch
+def nft_daily_batch(
+    spark: SparkSession,
+    data_dir: str,
+    start_date: date | str = OPENING_DATE,
+    end_date: date | str = FIRST_BATCH_DATE,
+    *,
+    records_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Apply exported NFT transfer records to the previous snapshot. Empty lists load as null."""
+    runs = SnapshotRuns.open(NFT, spark, data_dir, output_dir)
+    return apply_records(runs, Period.between(start_date, end_date), records_dir)

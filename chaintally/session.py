@@ -44,7 +44,8 @@ def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> lis
     They share the caller's scratch folder. All actions end before this returns; the first failure
     is then raised.
     """
-    inheriting = inheritable_thread_target(spark)
+    # Each thread needs its own copy of Spark's local properties, and so a wrapper of its own.
+    targets = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(copy_context().run, inheriting(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]

@@ -1,7 +1,9 @@
 """Folders on any file system that Spark can reach."""
 
+import json
 import tempfile
 import uuid
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -51,6 +53,26 @@ class Folder:
         file_system, path = (self / name).resolve()
         file_system.create(path, True).close()
 
+    def write_note(self, name: str, note: dict) -> None:
+        """Create or replace a small JSON file in this folder."""
+        file_system, path = (self / name).resolve()
+        with closing(file_system.create(path, True)) as stream:
+            stream.write(json.dumps(note).encode())
+
+    def read_note(self, name: str) -> dict | None:
+        """What ``write_note`` wrote under this name, if anything."""
+        file_system, path = (self / name).resolve()
+        if not file_system.exists(path):
+            return None
+        with closing(file_system.open(path)) as stream:
+            return json.loads(stream.readAllBytes())
+
+    def file_status(self) -> dict:
+        """The length of the file at this path, and when it was last changed."""
+        file_system, path = self.resolve()
+        status = file_system.getFileStatus(path)
+        return {"bytes": status.getLen(), "modified_at": status.getModificationTime()}
+
     def publish(self) -> None:
         """Declare the contents complete."""
         self.mark(_PUBLISHED)

@@ -3,11 +3,15 @@
 ``from_json`` stops after the first value and ignores whatever follows it. To accept only complete
 documents, each text is wrapped in an array and followed by an end mark made from its own hash. The
 parser finds that mark in second place only if the text is exactly one well-formed value.
+
+The parser also passes a bare fraction through a double, which changes how it is written. Such
+numbers are turned into strings between two marks beforehand, and the marks are taken off
+afterwards.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -15,20 +19,45 @@ from chaintally.sources.files import text_schema
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_EXPONENT = r"[eE][+-]?\d++"
+_FRAGILE_NUMBER = rf"(?:-?(?:0|[1-9]\d*+)(?:\.\d++(?:{_EXPONENT})?|{_EXPONENT})|-0)(?=\s*+[,}}\]])"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Each match starts where the last one ended and skips whole strings, so it never lands inside one.
+_NEXT_FRAGILE_NUMBER = (
+    rf'\G((?:[^":,\[]++|{_STRING}|[:,\[](?!\s*+{_FRAGILE_NUMBER}))*+[:,\[]\s*+)({_FRAGILE_NUMBER})'
+)
+
+
+def _between(*parts: str) -> Column:
+    """The parts, with the row's mark between each two."""
+    return F.call_function("concat_ws", F.col("_mark"), *map(F.lit, parts))
+
+
+def _member(decoded: Column, name: str) -> Column:
+    """A member with its numbers as they were written, also those nested in it."""
+    plain = decoded[name]
+    for added in (('"<', "<"), (">", '>"'), ("<", "<"), (">", ">")):
+        plain = F.replace(plain, _between(*added))
+    return F.when(F.col("_is_fragile"), plain).otherwise(decoded[name]).alias(name)
+
 
 def _with_decoded(rows: DataFrame, text: str, members: Sequence[str], *, array: bool) -> DataFrame:
     """Add ``_decoded``: the object or array of objects, or null unless it is the entire text."""
     object_type = text_schema([*members, "_end"])
     value_type = ArrayType(object_type) if array else object_type
-    opening, closing = (',[{"_end":"', '"}]]') if array else (',{"_end":"', '"}]')
-    mark = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit("["), text, F.lit(opening), mark, F.lit(closing))
-    parsed = rows.withColumn("_parsed", F.from_json(wrapped, ArrayType(value_type), _STANDARD_JSON))
+    end = _between(',[{"_end":"', '"}]]') if array else _between(',{"_end":"', '"}]')
+    is_fragile = F.col(text).rlike(rf"[:,\[]\s*+{_FRAGILE_NUMBER}")
+    marked = rows.withColumns({"_mark": F.xxhash64(text).cast("string"), "_is_fragile": is_fragile})
+    quoted = F.regexp_replace(text, F.lit(_NEXT_FRAGILE_NUMBER), _between('$1"<', "<$2>", '>"'))
+    wrapped = F.concat(F.lit("["), F.when(F.col("_is_fragile"), quoted).otherwise(F.col(text)), end)
+    parsed = marked.withColumn(
+        "_parsed", F.from_json(wrapped, ArrayType(value_type), _STANDARD_JSON)
+    )
 
     ending = F.get(F.get("_parsed", 1), 0) if array else F.get("_parsed", 1)
-    decoded = F.when(ending["_end"] == mark, F.get("_parsed", 0))
+    decoded = F.when(ending["_end"] == F.col("_mark"), F.get("_parsed", 0))
     # A generator keeps later filters from being pushed down with their own copy of the parser.
-    return parsed.withColumn("_decoded", F.explode(F.array(decoded))).drop("_parsed")
+    return parsed.withColumn("_decoded", F.explode(F.array(decoded)))
 
 
 def decode_objects(rows: DataFrame, text: str, members: Sequence[str]) -> DataFrame:
@@ -38,13 +67,15 @@ def decode_objects(rows: DataFrame, text: str, members: Sequence[str]) -> DataFr
     a string is given as its JSON text.
     """
     decoded = F.col("_decoded")
-    columns = {"readable": decoded.isNotNull()} | {name: decoded[name] for name in members}
-    return _with_decoded(rows, text, members, array=False).withColumns(columns).drop("_decoded")
+    return _with_decoded(rows, text, members, array=False).select(
+        *rows.columns,
+        decoded.isNotNull().alias("readable"),
+        *(_member(decoded, name) for name in members),
+    )
 
 
 def decode_arrays(rows: DataFrame, text: str, members: Sequence[str]) -> DataFrame:
     """Add ``entries``: the decoded objects, or null unless the text is a complete array of them."""
-    objects = F.transform("_decoded", lambda entry: entry.dropFields("_end"))
-    entries = F.when(~F.exists("_decoded", F.isnull), objects)
-    decoded = _with_decoded(rows, text, members, array=True)
-    return decoded.withColumn("entries", entries).drop("_decoded")
+    objects = F.transform("_decoded", lambda entry: F.struct(*(_member(entry, n) for n in members)))
+    entries = F.when(~F.exists("_decoded", F.isnull), objects).alias("entries")
+    return _with_decoded(rows, text, members, array=True).select(*rows.columns, entries)

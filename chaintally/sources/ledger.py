@@ -1,9 +1,11 @@
 """The input tables."""
 
+from collections.abc import Callable
 from copy import copy
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from chaintally.functions.times import Period
 from chaintally.sources.folders import Folder
 from chaintally.sources.schemas import TABLE_SCHEMAS
 
@@ -20,6 +22,7 @@ class Ledger:
         self.spark = spark
         self._folder = Folder(spark, str(data_dir))
         self._opened: dict[str, DataFrame] = {}
+        self._periods: dict[tuple[str, Period], DataFrame] = {}
 
     def location(self, name: str) -> Folder:
         """Where a table lies."""
@@ -35,12 +38,21 @@ class Ledger:
             self._opened[name] = self.read(name)
         return self._opened[name]
 
-    def where(self, condition: Column) -> "Ledger":
-        """The same tables, but only those rows of the two logs that meet a condition."""
+    def during(self, log: str, period: Period) -> DataFrame:
+        """A period of a log. It is the same object each time, so its hot keys are sought once."""
+        return self._periods.setdefault((log, period), period.of(self.table(log)))
+
+    def narrowed(self, keep: Callable[[DataFrame], DataFrame], *tables: str) -> "Ledger":
+        """The same tables, with only some rows of those named, by default of the two logs."""
         narrowed = copy(self)
-        narrowed._opened = self._opened | {log: self.table(log).where(condition) for log in LOGS}
+        narrowed._opened = self._opened | {name: keep(self.table(name)) for name in tables or LOGS}
+        narrowed._periods = {}
         return narrowed
 
+    def where(self, condition: Column, *tables: str) -> "Ledger":
+        """Like ``narrowed``, to the rows that meet a condition."""
+        return self.narrowed(lambda rows: rows.where(condition), *tables)
+
     @property
     def transactions(self) -> DataFrame:
         """One row per delivery of a native coin transaction."""

@@ -22,6 +22,10 @@ TABLE_SCHEMAS = {
     "staged_records": "record_id bigint, feed string, record string",
     "portfolio_documents": "document_id bigint, address string, asset_class string, payload string",
     "address_lookups": "lookup_id bigint, requested_at timestamp, search_text string",
+    "blocks": (
+        "block_hash string, parent_hash string, block_number bigint, block_timestamp timestamp,"
+        " transaction_hashes array<string>"
+    ),
 }
 
 # String members of the JSON objects that the staging export and the portfolio page exchange.

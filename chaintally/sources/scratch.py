@@ -6,14 +6,16 @@ block that is open when it is written. A job that publishes its result runs insi
 leaves nothing behind. One that returns rows passes on, with ``keep``, only what those rows read.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from itertools import count
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from chaintally.sources.buckets import read_bucketed, write_bucketed
 from chaintally.sources.files import read_table
 from chaintally.sources.folders import Folder, fresh_folder
 
@@ -82,6 +84,14 @@ class Scratch:
         self._saved.append((stored, folder))
         return stored
 
+    def save_bucketed(self, rows: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+        """Like ``save``, for rows that are partitioned by the keys, and that stay so when read."""
+        folder = self.new_folder()
+        write_bucketed(rows, folder, keys, buckets)
+        stored = read_bucketed(folder, rows.schema.toNullable().toDDL(), keys)
+        self._saved.append((stored, folder))
+        return stored
+
     def save_measuring(self, rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
         """Like ``save``, and evaluate one aggregate over the stored rows."""
         stored = self.save(rows)
@@ -98,6 +108,12 @@ class Scratch:
                 remaining.append((stored, folder))
         self._saved = remaining
 
+    def replace(self, superseded: DataFrame, rows: DataFrame) -> DataFrame:
+        """Store the next state of a loop, and free the one that it was made from."""
+        stored = self.save(rows)
+        self.discard(superseded)
+        return stored
+
     def keep(self, result: DataFrame) -> DataFrame:
         """Store rows that must outlive this block; they belong to the block around it, if any."""
         return (self._outer or Scratch(self._spark)).save(result)
@@ -106,3 +122,14 @@ class Scratch:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once; keep them until the innermost open block, or the application, ends."""
     return (_innermost.get() or Scratch(rows.sparkSession)).save(rows)
+
+
+def leaves_no_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a job whose result reads only published tables inside a block of its own."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments: Any, **options: Any) -> DataFrame:
+        with Scratch(spark):
+            return job(spark, *arguments, **options)
+
+    return run

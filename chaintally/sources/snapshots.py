@@ -1,17 +1,56 @@
 """Tables that are replaced without ever being seen half-written."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from chaintally.sources.files import replace_table
+from chaintally.functions.times import as_date
+from chaintally.sources.files import read_table, replace_table
 from chaintally.sources.folders import Folder
 
+_ORIGIN = "_ORIGIN"
+_VOIDED = "voided"
+
 
 class MissingSnapshotError(LookupError):
     """A run or a reader asked for a snapshot that hasn't been published."""
 
 
+@dataclass(frozen=True)
+class Origin:
+    """What a snapshot was made from. Each daily run and repair passes it on.
+
+    That is the logs, from ``opened_on`` if it started from the inherited snapshot of that date, and
+    without the ``voided`` transactions. A snapshot ``fed_by_records`` has also taken up exported
+    records, which the logs needn't hold.
+    """
+
+    opened_on: date | None = None
+    voided: DataFrame | None = None
+    fed_by_records: bool = False
+
+    @classmethod
+    def of(cls, snapshot: Folder) -> "Origin":
+        """The origin recorded with a snapshot; the logs alone if there is no record."""
+        noted = snapshot.read_note(_ORIGIN) or {}
+        opened_on, voided = noted.get("opened_on"), None
+        if noted.get("has_voided"):
+            voided = read_table(snapshot / _VOIDED, "transaction_hash string")
+        return cls(opened_on and as_date(opened_on), voided, noted.get("fed_by_records", False))
+
+    def write(self, draft: Folder) -> None:
+        """Record this origin with a snapshot."""
+        if self.voided is not None:
+            replace_table(self.voided, draft / _VOIDED)
+        note = {
+            "opened_on": self.opened_on and str(self.opened_on),
+            "has_voided": self.voided is not None,
+            "fed_by_records": self.fed_by_records,
+        }
+        draft.write_note(_ORIGIN, note)
+
+
 class Versions:
     """Numbered versions of one result, of which readers see the newest published one.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from chaintally.functions import amounts
 from chaintally.functions.addresses import is_zero_address
 from chaintally.functions.times import DAY, days_around, instant, micros, slot_number, utc_date
-from chaintally.operators.sizing import prefiltered
+from chaintally.operators.membership import prefiltered
 from chaintally.streaming.runner import StreamJob
 from chaintally.streaming.sinks import DatedTable, UpsertTable, days_in
 
@@ -63,7 +63,8 @@ def _update_windows(
     days = days_in(batch, utc_date())
     slots.append(slot_counts(batch), batch_id, days)
     nearby = slots.read(days_around(days, WINDOW_LENGTH))
-    windows.upsert(window_counts(nearby, batch_id), batch_id)
+    concerned = prefiltered(nearby, nearby.where(F.col("batch_id") == batch_id), "token_address")
+    windows.upsert(window_counts(concerned, batch_id), batch_id)
 
 
 def stream_token_activity(

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintally.functions.times import days_around, micros, utc_date
+from chaintally.operators.membership import prefiltered
 from chaintally.operators.records import ACCEPTED, decode_records
-from chaintally.operators.sizing import prefiltered
 from chaintally.operators.skew import two_way_skew_join
 from chaintally.sources.scratch import Scratch
 from chaintally.streaming.runner import StreamJob
@@ -65,11 +65,18 @@ def _matches(arrivals: DataFrame, batch_id: int) -> DataFrame:
         "loaded_at AS other_loaded_at",
         "batch_id AS other_batch_id",
     )
+    # New transfers meet all transactions, and stored ones only the new: old pairs never meet again.
+    is_new, other_is_new = (F.col(name) == batch_id for name in ("batch_id", "other_batch_id"))
+    partners = F.when(other_is_new, F.lit([True, False])).otherwise(F.lit([True]))
     distance = F.abs(F.unix_micros("loaded_at") - F.unix_micros("other_loaded_at"))
     return (
-        two_way_skew_join(transfers, transactions, "transaction_hash")
+        two_way_skew_join(
+            transfers.withColumn("transfer_is_new", is_new),
+            transactions.withColumn("transfer_is_new", F.explode(partners)),
+            "transaction_hash",
+            "transfer_is_new",
+        )
         .where(distance <= micros(MATCH_DISTANCE))
-        .where(F.greatest("batch_id", "other_batch_id") == batch_id)
         .select("transaction_hash", "log_index", "token_address", "initiator", "coin_paid")
     )
 

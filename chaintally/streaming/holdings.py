@@ -13,6 +13,7 @@ from chaintally.operators.legs import amount_legs, id_legs, id_moves, native_amo
 from chaintally.operators.registry import FUNGIBLE_FLAG, NFT_FLAG, registered
 from chaintally.session import run_together
 from chaintally.sources.schemas import TRANSFER_RECORD_MEMBERS
+from chaintally.sources.scratch import leaves_no_scratch
 from chaintally.streaming.runner import StreamJob
 from chaintally.streaming.sinks import AppendTable, UpsertTable
 
@@ -42,6 +43,7 @@ def stream_native_balances(
     return _keep_current(job, current, ("address",))
 
 
+@leaves_no_scratch
 def stream_fungible_balances(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
@@ -57,6 +59,7 @@ def stream_fungible_balances(
     return run_together(spark, queries)[0]
 
 
+@leaves_no_scratch
 def stream_nft_holdings(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
@@ -67,6 +70,7 @@ def stream_nft_holdings(
     return _keep_current(job, nets, POSITION_KEYS, remove=F.col("net") == 0)
 
 
+@leaves_no_scratch
 def stream_nft_owners(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,9 +1,7 @@
 """Opening the input tables as streams, and running a query until they are exhausted."""
 
 import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from threading import Lock
+from collections.abc import Callable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,58 +20,63 @@ MAX_FILES_PER_BATCH = 10_000
 
 _ROWS_PER_LANDED_FILE = 75_000
 _TYPICAL_FILES = 64
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-_STARTING = Lock()
+_SOURCE_NOTE = "_SOURCE"
 
 
-@contextmanager
-def _state_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
-    """Give the queries that start in this block so many partitions, if a count is given.
+class ChangedSourceError(RuntimeError):
+    """A table in a single file has changed since a stream began to read it."""
 
-    A query has no option for that. It copies the session's setting when it first starts.
-    """
-    with _STARTING:
-        usual = spark.conf.get(_PARTITIONS_SETTING)
-        spark.conf.set(_PARTITIONS_SETTING, count or usual)
-        try:
-            yield
-        finally:
-            spark.conf.set(_PARTITIONS_SETTING, usual)
 
+def _own_session(spark: SparkSession) -> SparkSession:
+    """A session with the caller's settings, in which a job can change some without side effects."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in spark.conf.getAll.items():
+        if inherited.get(key) != value:
+            session.conf.set(key, value)
+    return session
 
-def _land_in_pieces(rows: DataFrame, landing: Folder) -> DataFrame:
-    """Copy the rows into several files, unless an earlier run has, and return the copy."""
+
+def _land_in_pieces(rows: DataFrame, source: Folder, landing: Folder) -> DataFrame:
+    """Copy the rows of a file into several, unless an earlier run has, and return the copy."""
     if not landing.is_published():
-        per_batch = max(rows.count(), 1) / BATCHES
+        status, per_batch = source.file_status(), max(rows.count(), 1) / BATCHES
         per_file = math.ceil(per_batch / math.ceil(per_batch / _ROWS_PER_LANDED_FILE))
         rows.write.option("maxRecordsPerFile", per_file).parquet(landing.path, "overwrite")
+        landing.write_note(_SOURCE_NOTE, status)
         landing.publish()
+    if landing.read_note(_SOURCE_NOTE) != source.file_status():
+        raise ChangedSourceError(
+            f"{source.path} has changed; keep a growing table as a folder of files,"
+            " or start again with a new output folder"
+        )
     return read_table(landing, rows.schema)
 
 
 class StreamJob:
-    """One streaming job's sources, and the folder for its tables and checkpoints."""
+    """One streaming job's session and sources, and the folder for its tables and checkpoints."""
 
     def __init__(
         self, spark: SparkSession, data_dir: str, output_dir: str | None, name: str
     ) -> None:
-        self.spark = spark
-        self.ledger = Ledger(spark, data_dir)
+        self.spark = _own_session(spark)
+        self.ledger = Ledger(self.spark, data_dir)
         self.folder = output_folder(spark, output_dir) / name
-        self._partitions: int | None = None
 
     def source(self, table: str, *columns: str) -> DataFrame:
         """Some columns of a table as a stream with its stated schema.
 
         A folder is followed in place, so files that land later are read by the next run. A table
         in a single file would make one batch of any size, so it is first cut into several files.
-        As it can't grow, the state is given no more partitions than it needs.
+        It must not change, or the next run raises ``ChangedSourceError``, and so the state is given
+        no more partitions than it needs.
         """
         rows, landing = self.ledger.table(table), self.ledger.location(table)
         if landing.is_file():
-            landing = self.folder / "landing" / table
-            self._partitions = partitions_for(rows)
-            rows = _land_in_pieces(rows.select(*columns), landing)
+            source, landing = landing, self.folder / "landing" / table
+            # A query has no option for its partitions. It copies the setting when it first starts.
+            self.spark.conf.set("spark.sql.shuffle.partitions", partitions_for(rows))
+            rows = _land_in_pieces(rows.select(*columns), source, landing)
         files_per_batch = max(1, math.ceil(len(rows.inputFiles()) / BATCHES))
         return (
             self.spark.readStream.schema(TABLE_SCHEMAS[table])
@@ -101,8 +104,7 @@ class StreamJob:
             .option("checkpointLocation", (self.folder / "checkpoints" / name).path)
             .trigger(availableNow=True)
         )
-        with _state_partitions(self.spark, self._partitions):
-            query = writer.start()
+        query = writer.start()
         try:
             query.awaitTermination()
         finally:

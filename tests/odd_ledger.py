@@ -90,6 +90,15 @@ class _OddRows:
         distinct = list(keyed.values())
         return distinct + self.random.sample(distinct, 20)
 
+    def block(self, number: int) -> tuple:
+        """Parents are missing, or run in chains and circles; heights follow no rule."""
+        parent = self.pick(
+            [None, "unknown", *(f"b{number + step}" for step in (-3, -1, -1, -1, 0, 1))]
+        )
+        hashes = [self.sometimes(0.05, None, f"h{self.random.randrange(600)}") for _ in range(8)]
+        listed = self.pick([None, [], hashes, hashes + hashes[:2]])
+        return f"b{number}", parent, self.random.randrange(4), utc(self.pick(INSTANTS)), listed
+
     def json_object(self, **members) -> dict:
         kept = {name: value for name, value in members.items() if value or self.pick([0, 1])}
         return kept | self.sometimes(0.2, {"extra": {"address": "x", "value": "1"}}, {})
@@ -156,4 +165,5 @@ def odd_tables(seed: int = 0) -> dict[str, list]:
             (n, pick(ADDRESSES), kind, odd.payload()) for n, kind in enumerate(classes)
         ],
         "address_lookups": [(n, utc(pick(INSTANTS)), pick(searches)) for n in range(120)],
+        "blocks": [odd.block(number) for number in range(60)],
     }

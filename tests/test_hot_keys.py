@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chaintally.operators.holdings import id_lists
+from chaintally.operators.membership import KeyFilter, prefiltered
 from chaintally.operators.ordered import (
     Following,
     GroupSum,
@@ -15,9 +17,10 @@ from chaintally.operators.ordered import (
     RunningSum,
     in_order,
     ranked,
+    top_per_group,
     with_median_mark,
+    with_slices,
 )
-from chaintally.operators.sizing import prefiltered
 from chaintally.operators.skew import ReusedRows, skew_join, two_way_skew_join
 from tests.comparing import plan_of, sorted_rows, steps_in
 
@@ -80,7 +83,14 @@ def test_only_a_side_within_the_limit_is_broadcast(spark):
     assert steps_in(plan_of(skew_join(log, small, "id")), "BroadcastExchange") == 1
     assert steps_in(plan_of(skew_join(log, large, "id")), "BroadcastExchange") == 0
     assert prefiltered(log, small, "id").count() == 10
-    assert prefiltered(log, large, "id") is log
+
+
+def test_a_key_filter_stays_bounded_and_useful_for_keys_too_many_to_broadcast(spark):
+    log, wanted = spark.range(0, 10**7, 3), spark.range(3 * 10**6)
+    assert KeyFilter(wanted, "id").words.count() <= 2**20
+    passed = prefiltered(log, wanted, "id").groupBy(F.col("id") < 3 * 10**6).count()
+    (_, strangers), (_, members) = sorted(passed.collect())
+    assert members == 10**6 and strangers < 10**4
 
 
 def test_sliced_windows_equal_the_plain_ones(rows):
@@ -122,3 +132,20 @@ def test_the_median_is_the_lower_middle_value(rows):
     marked = with_median_mark(counts, ["key"], "price", "count").where("is_median")
     exact = F.expr("bigint(percentile_disc(0.5) WITHIN GROUP (ORDER BY time % 5003))")
     assert sorted_rows(marked.select("key", "price")) == sorted_rows(rows.groupBy("key").agg(exact))
+
+
+def test_a_sequential_mint_is_sorted_in_many_sections(rows):
+    ids = range(1_000_000, 1_100_000)
+    positions = rows.sparkSession.range(ids.start, ids.stop).selectExpr(
+        "'minter' AS address", "'art' AS token_address", "string(id) AS token_id", "1 AS net"
+    )
+    sections = with_slices(positions, ["address"], ["token_id"], "section")
+    assert max(count for _, count in sections.groupBy("section").count().collect()) < len(ids) / 10
+    assert id_lists(positions).collect() == [("minter", "art", " ".join(map(str, ids)), "")]
+
+
+def test_a_long_top_list_is_cut_in_each_task_first(rows):
+    top = top_per_group(rows, ["key"], ["time"], 1500)
+    position = F.row_number().over(Window.partitionBy("key").orderBy("time"))
+    assert sorted_rows(top) == sorted_rows(rows.withColumn("at", position).where("at <= 1500"))
+    assert steps_in(plan_of(top), "Window") == 2

@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from chaintally.plans import health, ingest, staging
+from chaintally.plans import fetching, health, ingest, staging
 from chaintally.sources.folders import Folder
 from chaintally.sources.ledger import Ledger
 from tests.comparing import sorted_rows, stored_rows
@@ -17,8 +17,8 @@ def test_a_fetch_replaces_the_rows_staged_before(spark, make_data, output):
     transfers = [transfer("both", "a", "b", day, day) for day in days]
     registry = [contract("both", fungible=True, nft=True)]
     data = make_data(token_transfers=transfers, contracts=registry)
-    staging.token_transfers_stage(spark, data, days[0], days[1], output_dir=output)
-    staging.token_transfers_stage(spark, data, days[1], days[2], output_dir=output)
+    fetching.token_transfers_stage(spark, data, days[0], days[1], output_dir=output)
+    fetching.token_transfers_stage(spark, data, days[1], days[2], output_dir=output)
     assert stored_rows(output / "fungible_staging", "value") == [(days[1],)]
     assert stored_rows(output / "nft_staging", "value") == [(days[1],)]
 

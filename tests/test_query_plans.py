@@ -30,7 +30,7 @@ def test_a_rebuild_is_one_narrow_scan_and_one_combined_shuffle(spark, small_data
 def test_stored_balances_are_not_shuffled_by_a_daily_run(large_spark, small_data, output):
     runs = SnapshotRuns.open(NATIVE, large_spark, small_data, output)
     runs.advance(DAY)
-    changes = NATIVE.net_changes(NATIVE.legs(NATIVE.select(runs.ledger, DAY)))
+    changes = NATIVE.changes_of(NATIVE.select(runs.ledger, DAY))
     assert steps_in(plan_of(NATIVE.apply(runs.state(DAY.start), changes)), "Exchange") == 1
     assert steps_in(plan_of(runs.changes(DAY)), "Exchange") == 0
 
@@ -39,7 +39,7 @@ def test_the_code_of_a_daily_run_is_small_enough_to_be_compiled(spark, small_dat
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
     ledger = Ledger(session, small_data)
-    changes = FUNGIBLE.net_changes(FUNGIBLE.legs(FUNGIBLE.select(ledger, DAY)))
+    changes = FUNGIBLE.changes_of(FUNGIBLE.select(ledger, DAY))
     FUNGIBLE.apply(FUNGIBLE.from_history(ledger, DAY.start), changes).explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert max(map(int, sizes)) <= 8000

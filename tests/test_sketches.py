@@ -1,14 +1,17 @@
 """Estimates against exact counts, on sample data, odd rows and no rows."""
 
 import math
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import date
+from random import Random
 
 import pytest
 
-from chaintally.analytics import sketches
+from chaintally.analytics import prices, sketches
 from chaintally.crosscheck import with_definitions
-from tests.comparing import run_sql, sorted_rows
+from tests.comparing import files_in, run_sql, sorted_rows
+from tests.ledgers import transaction
 
 
 @pytest.fixture(params=["medium_data", "odd_data", "empty_data"])
@@ -79,3 +82,40 @@ def test_heavy_addresses_stand_out_among_more_than_the_sketch_can_hold(spark):
     )
     (row,) = sketches.heavy_addresses(seen, 0.0045).collect()
     assert row == ("heavy", pytest.approx(2000, abs=400), 400_000)
+
+
+def test_new_days_and_late_rows_are_added_to_the_summaries(spark, make_data, output):
+    log = [transaction("a", "b", 1, "2019-03-10")]
+
+    def active() -> int:
+        data = make_data(native_transactions=log)
+        return sketches.approx_active_in_period(spark, data, output_dir=output).first().active
+
+    assert active() == 2
+    log.append(transaction("c", "d", 1, "2019-03-05"))
+    assert active() == 4
+    log.append(transaction("a", "e", 1, "2019-03-10", loaded="2019-03-15"))
+    assert active() == 5
+    written = files_in(output)
+    assert active() == 5 and files_in(output) == written
+
+
+def test_gas_prices_are_within_one_percent_in_rank(spark, make_data):
+    random = Random(0)
+    blocks = [-1, 0, 1, 199, 200, 201, 399, 400, 1000, *random.sample(range(600), 60), *[150] * 35]
+    log = [
+        transaction("a", "b", 1, block_number=random.choice(blocks), gas_price=price)
+        for price in [None, 0, *(int(random.paretovariate(1) * 50) for _ in range(30_000))]
+    ]
+    tracked = prices.gas_price_tracker(
+        spark, make_data(native_transactions=log + log[:500])
+    ).collect()
+    assert sorted(row.block_number for row in tracked) == sorted(set(blocks))
+    for block, count, *estimates in tracked:
+        window = sorted(
+            row["gas_price"] for row in log[2:] if 0 <= block - row["block_number"] < 200
+        )
+        assert count == len(window) and set(estimates) <= set(window)
+        for rank, price in zip(prices.GAS_QUANTILES.values(), estimates):
+            assert bisect_left(window, price) <= (rank + 0.01) * count
+            assert bisect_right(window, price) >= (rank - 0.01) * count
