@@ -28,7 +28,9 @@ def _final_groups(passes: list[DataFrame], name: str, scratch: Scratch) -> DataF
     for earlier in reversed(passes[:-1]):
         onward = labels.selectExpr("address AS label", "label AS later")
         followed = skew_join(earlier, onward, "label", "left")
-        labels = scratch.save(followed.selectExpr("address", "coalesce(later, label) AS label"))
+        merged = scratch.save(followed.selectExpr("address", "coalesce(later, label) AS label"))
+        scratch.discard(earlier, labels)
+        labels = merged
     groups = labels.groupBy("label").agg(
         F.min("address").alias(name), F.count("*").alias(f"{name}_size")
     )
@@ -57,7 +59,7 @@ def components(transactions: DataFrame) -> DataFrame:
         passes: list[DataFrame] = []
         while True:
             passes.append(scratch.save(_busiest_neighbours(links, len(passes))))
-            links = scratch.save(_contracted(links, passes[-1]).where("source != target"))
+            links = scratch.replace(links, _contracted(links, passes[-1]).where("source != target"))
             if links.isEmpty():
                 return _final_groups(passes, "component", scratch)
 
@@ -85,12 +87,13 @@ def _accepted(mergers: DataFrame) -> DataFrame:
     return hosted.selectExpr("address", "coalesce(host, address) AS label")
 
 
-def communities(transactions: DataFrame, resolution: float, max_passes: int) -> DataFrame:
+def communities(transactions: DataFrame, resolution: float) -> DataFrame:
     """Each address's ``community``, by merging neighbours for as long as modularity rises.
 
     Modularity counts only the payments beyond those that two groups' sizes would lead one to
     expect. An exchange is expected to pay everyone, so it keeps its one-off customers but doesn't
     draw in groups that mostly pay each other. A higher ``resolution`` gives smaller communities.
+    Passes go on until nothing moves; each leaves fewer groups than the one before.
     """
     with Scratch(transactions.sparkSession) as scratch:
         links, total_weight = scratch.save_measuring(neighbour_links(transactions), F.sum("weight"))
@@ -100,13 +103,14 @@ def communities(transactions: DataFrame, resolution: float, max_passes: int) ->
             moves = F.count_if(F.col("label") != F.col("address"))
             labels, moved = scratch.save_measuring(_accepted(mergers), moves)
             passes.append(labels)
-            if not moved or len(passes) >= max_passes:
+            scratch.discard(mergers)
+            if not moved:
                 return _final_groups(passes, "community", scratch)
-            links = scratch.save(_contracted(links, labels))
+            links = scratch.replace(links, _contracted(links, labels))
 
 
 def address_communities(
-    spark: SparkSession, data_dir: str, *, resolution: float = 1.0, max_passes: int = 5
+    spark: SparkSession, data_dir: str, *, resolution: float = 1.0
 ) -> DataFrame:
     """Divide the payment graph into communities of addresses that mostly pay each other."""
-    return communities(Ledger(spark, data_dir).transactions, resolution, max_passes)
+    return communities(Ledger(spark, data_dir).transactions, resolution)

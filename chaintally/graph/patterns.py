@@ -10,6 +10,8 @@ from chaintally.graph.edges import (
     payment_edges,
     with_node_columns,
 )
+from chaintally.operators.membership import KeyFilter
+from chaintally.operators.sizing import partitions_for
 from chaintally.operators.skew import ReusedRows, SkewedRows
 from chaintally.sources.ledger import Ledger
 from chaintally.sources.scratch import Scratch
@@ -18,29 +20,28 @@ from chaintally.sources.scratch import Scratch
 def dense_core(transactions: DataFrame, min_neighbours: int) -> DataFrame:
     """The largest set of addresses in which each has at least that many neighbours inside it.
 
-    Addresses with too few are peeled off until none is left. The edges are written once; a pass
-    only lowers the counts of those who lost a neighbour.
+    Addresses with too few are peeled off until none is left. The edges are arranged once and the
+    members stay in their buckets, so a pass shuffles only the neighbours of those who leave.
     """
     weak = F.col("core_neighbours") < min_neighbours
     with Scratch(transactions.sparkSession) as scratch:
         links = scratch.save(both_ways(neighbour_links(transactions).select(*ENDS)))
-        degrees = links.groupBy("source").agg(F.count("*").alias("core_neighbours"))
-        members, leaving = scratch.save_measuring(degrees, F.count_if(weak))
+        buckets = partitions_for(links)
+
+        def counted(ends: DataFrame, name: str) -> DataFrame:
+            counts = ends.groupBy(F.col("target").alias("source")).agg(F.count("*").alias(name))
+            return counts.repartition(buckets, "source")
+
+        members = scratch.save_bucketed(counted(links, "core_neighbours"), ["source"], buckets)
         with ReusedRows(links, ["source"]) as outgoing:
-            while leaving:
-                losses = outgoing.join(members.where(weak), "semi")
-                remaining = (
-                    members.where(~weak)
-                    .unionByName(losses.selectExpr("target AS source", "-1L AS core_neighbours"))
-                    .groupBy("source")
-                    .agg(
-                        F.sum("core_neighbours").alias("core_neighbours"),
-                        (F.max("core_neighbours") > 0).alias("is_member"),
-                    )
-                    .where("is_member")
-                    .drop("is_member")
+            while members.where(weak).count():
+                losses = counted(outgoing.join(members.where(weak), "semi"), "lost")
+                remaining = members.where(~weak).join(losses.hint("merge"), "source", "left")
+                remaining = remaining.selectExpr(
+                    "source", "core_neighbours - zeroifnull(lost) AS core_neighbours"
                 )
-                members, leaving = scratch.save_measuring(remaining, F.count_if(weak))
+                members, before = scratch.save_bucketed(remaining, ["source"], buckets), members
+                scratch.discard(before)
         return scratch.keep(members.withColumnRenamed("source", "address"))
 
 
@@ -49,14 +50,13 @@ def address_dense_core(spark: SparkSession, data_dir: str, *, min_neighbours: in
     return dense_core(Ledger(spark, data_dir).transactions, min_neighbours)
 
 
-def three_cycles(transactions: DataFrame) -> DataFrame:
-    """Every circle of payments through three addresses, with the smallest of its three flows.
+def _circles(transactions: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each circle as a ``corner``, whom it paid (``source``) and who paid it (``target``).
 
     A circle is found from its least busy member, which looks only at busier neighbours. Among m
     edges no address has more than about the square root of 2m of those, and an exchange has
     almost none, so an exchange's customers are never paired with each other.
     """
-    scratch = Scratch(transactions.sparkSession)
     by_pair = payment_edges(transactions).groupBy(*ENDS)
     flows = scratch.save(by_pair.agg(F.sum("value").alias("flow")))
     relays = (
@@ -73,14 +73,19 @@ def three_cycles(transactions: DataFrame) -> DataFrame:
     up, down = edges.where("upward"), edges.where("NOT upward")
     leaving = up.selectExpr("source AS corner", "target AS source", "flow AS paid")
     arriving = down.selectExpr("target AS corner", "source AS target", "flow AS got")
-    circles = SkewedRows(leaving.join(arriving, "corner"), ENDS).join(edges.drop("upward"))
+    # The pairs of a corner's neighbours are made once, and only those likely to close are kept.
+    closing = scratch.save(KeyFilter(edges, *ENDS).keep(leaving.join(arriving, "corner"), *ENDS))
+    return SkewedRows(closing, ENDS).join(edges.drop("upward"))
+
 
+def three_cycles(transactions: DataFrame) -> DataFrame:
+    """Every circle of payments through three addresses, with the smallest of its three flows."""
     members = ["corner", "source", "target"]
     from_least = F.least(*(F.array(*members[start:], *members[:start]) for start in range(3)))
-    return circles.select(
-        *(from_least[place].alias(f"address_{letter}") for place, letter in enumerate("abc")),
-        F.least("paid", "flow", "got").alias("circulated"),
-    )
+    addresses = [from_least[place].alias(f"address_{letter}") for place, letter in enumerate("abc")]
+    circulated = F.least("paid", "flow", "got").alias("circulated")
+    with Scratch(transactions.sparkSession) as scratch:
+        return scratch.keep(_circles(transactions, scratch).select(*addresses, circulated))
 
 
 def payment_cycles(spark: SparkSession, data_dir: str) -> DataFrame:

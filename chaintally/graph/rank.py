@@ -1,20 +1,23 @@
 """PageRank of addresses.
 
-Whatever is spread evenly over all addresses, by damping and by those who pay nobody, passes through
-one extra node, the *pool*. An iteration is then one join and one sum, and needs no total from the
-iteration before, so that several can run as one Spark query.
+In each iteration, damping and the addresses that pay nobody spread some score evenly. Scores are
+linear in that, so they are a weighted sum of *walks*: of what reaches each address when all start
+with 1 and pass it on for so many steps. A step is one join and one sum, and needs no total from the
+step before, so several run as one Spark query. The weights are a few numbers, worked out at the
+end.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintally.graph.edges import ENDS, payment_edges, with_node_columns
-from chaintally.operators.skew import ReusedRows, SkewedRows, skew_join
+from chaintally.operators.skew import ReusedRows, SkewedRows
 from chaintally.sources.ledger import Ledger
 from chaintally.sources.scratch import Scratch
 
-_POOL = -1
-_ITERATIONS_PER_SAVE = 5
+_STEPS_PER_SAVE = 5
 
 
 def _numbered_nodes(pairs: DataFrame) -> DataFrame:
@@ -24,57 +27,70 @@ def _numbered_nodes(pairs: DataFrame) -> DataFrame:
     return nodes.withColumn("node", F.monotonically_increasing_id())
 
 
-def _weighted_edges(
-    pairs: DataFrame, nodes: DataFrame, damping: float, even_share: float
-) -> DataFrame:
-    """The ``share`` of its source's score that each edge passes on, those of the pool included."""
-    paid = with_node_columns(pairs, nodes).select(
+def _weighted_edges(pairs: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of its source's score that each edge passes on."""
+    return with_node_columns(pairs, nodes).select(
         F.col("source_node").alias("source"),
         F.col("target_node").alias("target"),
         (damping / F.col("source_out_degree")).alias("share"),
         (F.col("target_out_degree") > 0).alias("to_sender"),
     )
-    spread = nodes.select(F.lit(_POOL), "node", F.lit(even_share), F.col("out_degree") > 0)
-    return paid.union(spread)
-
-
-def _summed_with_pool(received: DataFrame, damping: float) -> DataFrame:
-    """Add up each sender's score. The pool gets all that the senders won't pass along edges."""
-    score = F.when(F.grouping("target") == 1, 1 - damping * F.sum("part")).otherwise(F.sum("part"))
-    sums = received.rollup("target").agg(score.alias("score"))
-    return sums.select(F.coalesce("target", F.lit(_POOL)).alias("source"), "score")
 
 
 def _passed_on(edges: SkewedRows, scores: DataFrame) -> DataFrame:
-    return edges.join(scores).selectExpr("target", "share * score AS part")
+    received = edges.join(scores).groupBy(F.col("target").alias("source"))
+    return received.agg(F.sum(F.col("share") * F.col("score")).alias("score"))
+
+
+def _walks(edges: DataFrame, nodes: DataFrame, count: int, scratch: Scratch) -> DataFrame:
+    """The ``score`` of each sender after each number of ``steps`` below ``count``."""
+    scores = nodes.where("out_degree > 0").selectExpr("node AS source", "1D AS score")
+    saved, unsaved = [scores.withColumn("steps", F.lit(0))], []
+    with ReusedRows(edges.where("to_sender").drop("to_sender"), ["source"]) as outgoing:
+        for steps in range(1, count):
+            # The next join implies this filter. Both uses of the step so share one shuffle.
+            scores = _passed_on(outgoing, scores).where("source IS NOT NULL")
+            unsaved.append(scores.withColumn("steps", F.lit(steps)))
+            if steps % _STEPS_PER_SAVE == 0 or steps == count - 1:
+                saved.append(scratch.save(reduce(DataFrame.union, unsaved)))
+                scores, unsaved = saved[-1].where(F.col("steps") == steps).drop("steps"), []
+    return reduce(DataFrame.union, saved)
+
+
+def _even_shares(
+    held: dict[int, float], nodes: int, iterations: int, damping: float
+) -> list[float]:
+    """What each address gets evenly in each iteration, from the last one back to the start.
+
+    That is all that the senders don't pass along edges; ``held`` is their total in each walk.
+    """
+    shares = [1 / nodes]
+    for _ in range(iterations):
+        with_senders = sum(share * held.get(steps, 0) for steps, share in enumerate(shares))
+        shares.insert(0, (1 - damping * with_senders) / nodes)
+    return shares
 
 
 def page_rank(transactions: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each address's ``score`` on the unweighted graph of who paid whom. Scores sum to one.
 
-    The pool stands in for the addresses that pay nobody, so they and the edges into them are needed
-    only in the last iteration.
+    The addresses that pay nobody, and the edges into them, are needed only in the last iteration.
     """
     if iterations < 1:
         raise ValueError(f"at least one iteration is needed, got {iterations}")
     with Scratch(transactions.sparkSession) as scratch:
         pairs = scratch.save(payment_edges(transactions).select(*ENDS).distinct())
         nodes, node_count = scratch.save_measuring(_numbered_nodes(pairs), F.count("*"))
-        even_share = 1.0 / max(node_count, 1)
-        edges = scratch.save(_weighted_edges(pairs, nodes, damping, even_share))
-        to_senders = edges.where("to_sender").drop("to_sender")
-
-        start = to_senders.where(F.col("source") == _POOL).selectExpr("target", "share AS part")
-        scores = _summed_with_pool(start, damping)
-        with ReusedRows(to_senders, ["source"]) as outgoing:
-            for done in range(1, iterations):
-                scores = _summed_with_pool(_passed_on(outgoing, scores), damping)
-                if done % _ITERATIONS_PER_SAVE == 0 or done == iterations - 1:
-                    scores = scratch.save(scores)
-
-        received = skew_join(edges, scores, "source").groupBy(F.col("target").alias("node"))
-        final = received.agg(F.sum(F.col("share") * F.col("score")).alias("score"))
-        return scratch.keep(final.join(nodes, "node").select("address", "score"))
+        edges = scratch.replace(pairs, _weighted_edges(pairs, nodes, damping))
+        walks = _walks(edges, nodes, iterations, scratch)
+        held = dict(walks.groupBy("steps").sum("score").collect())
+        last, *earlier = _even_shares(held, max(node_count, 1), iterations, damping)
+
+        weighted = F.col("score") * F.lit(earlier)[F.col("steps")]
+        senders = walks.groupBy("source").agg(F.sum(weighted).alias("score"))
+        final = _passed_on(SkewedRows(edges, ["source"]), senders).toDF("node", "score")
+        score = (F.zeroifnull("score") + last).alias("score")
+        return scratch.keep(nodes.join(final, "node", "left").select("address", score))
 
 
 def address_rank(

@@ -1,5 +1,6 @@
 """Following coins forward to where they can have gone, and back to where a wallet began."""
 
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,7 +8,9 @@ from pyspark.sql import functions as F
 
 from chaintally.graph.edges import payment_edges
 from chaintally.operators.legs import CREDIT, both_sides, payments
-from chaintally.operators.skew import SkewedRows, skew_join
+from chaintally.operators.membership import prefiltered
+from chaintally.operators.sizing import is_small
+from chaintally.operators.skew import ReusedRows, SkewedRows, sample_for_slices, skew_join
 from chaintally.sources.ledger import Ledger
 from chaintally.sources.scratch import Scratch
 
@@ -22,26 +25,31 @@ def busiest_sender(transactions: DataFrame) -> str | None:
 
 
 def _best(arrivals: DataFrame) -> DataFrame:
-    """Per ``address``, the fewest ``hops`` and the earliest time at which it is reached."""
-    least = (F.min(name).alias(name) for name in ("hops", "first_reached"))
-    return arrivals.groupBy("address").agg(*least)
+    """Per ``address``, the fewest ``hops``, the earliest time, and the hops that it took."""
+    earliest = F.min(F.struct("first_reached", "earliest_by")).alias("earliest")
+    best = arrivals.groupBy("address").agg(F.min("hops").alias("hops"), earliest)
+    return best.select("address", "hops", "earliest.*")
 
 
 def _arrivals(edges: DataFrame, hops: Column) -> DataFrame:
-    columns = {"address": F.col("target"), "hops": hops, "first_reached": F.col("block_timestamp")}
-    return _best(edges.withColumns(columns))
+    """The earliest arrival at each target of edges that all end trails of the same length."""
+    return edges.groupBy(F.col("target").alias("address")).agg(
+        F.min(hops).alias("hops"),
+        F.min("block_timestamp").alias("first_reached"),
+        F.min(hops).alias("earliest_by"),
+    )
 
 
-def _still_useful(edges: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The edges that reach their target for the first time, or earlier than the arrivals did."""
-    known = _best(arrivals).selectExpr("address AS target", "first_reached")
+def _still_useful(edges: DataFrame, found: DataFrame) -> DataFrame:
+    """The edges that reach their target for the first time, or earlier than was found so far."""
+    known = found.selectExpr("address AS target", "first_reached")
     compared = skew_join(edges, known, "target", "left")
     return compared.where("(block_timestamp >= first_reached) IS NOT TRUE").drop("first_reached")
 
 
-def _next_hops(edges: DataFrame, frontier: DataFrame) -> DataFrame:
+def _next_hops(outgoing: SkewedRows, frontier: DataFrame) -> DataFrame:
     """The earliest arrivals after each of the next few hops."""
-    outgoing, steps = SkewedRows(edges, ["source"]), []
+    steps = []
     for _ in range(_HOPS_PER_PASS):
         onward = outgoing.join(frontier.withColumnRenamed("address", "source"))
         frontier = _arrivals(onward.where("block_timestamp > first_reached"), F.col("hops") + 1)
@@ -49,24 +57,35 @@ def _next_hops(edges: DataFrame, frontier: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, steps)
 
 
+def _would_halve(edges: DataFrame, found: DataFrame) -> bool:
+    """Whether, going by a sample, at least half of the edges are of no more use."""
+    sample = sample_for_slices(edges)
+    known = prefiltered(found, sample.selectExpr("target AS address"), "address")
+    return 2 * _still_useful(sample, known).count() <= sample.count()
+
+
 def trace(transactions: DataFrame, origin: str | None) -> DataFrame:
     """Every address that a trail of ever later payments from ``origin`` reaches.
 
     ``hops`` is the length of the shortest such trail and ``first_reached`` the end of the earliest,
-    which may be a longer one. Trails grow hop by hop, so a later one matters only if it arrives
-    earlier. Each pass therefore drops the edges that can't do that, and works on fewer.
+    which may be a longer one. Trails grow hop by hop, so one goes on only if it arrived earlier
+    than all shorter ones. The edges are arranged once, and again only when half of them can go.
     """
     edges = payment_edges(transactions).where(F.col("target") != origin).drop("value")
-    with Scratch(transactions.sparkSession) as scratch:
+    with Scratch(transactions.sparkSession) as scratch, ExitStack() as arrangement:
         edges = scratch.save(edges)
-        frontier = scratch.save(_arrivals(edges.where(F.col("source") == origin), F.lit(1)))
-        found, hops = [frontier], 1
+        outgoing = arrangement.enter_context(ReusedRows(edges, ["source"]))
+        found = frontier = scratch.save(_arrivals(edges.where(F.col("source") == origin), F.lit(1)))
+        hops = 1
         while not frontier.isEmpty():
-            edges = scratch.save(_still_useful(edges, found[-1]))
-            found.append(scratch.save(_next_hops(edges, frontier)))
+            if not is_small(edges) and _would_halve(edges, found):
+                arrangement.close()
+                edges = scratch.replace(edges, _still_useful(edges, found))
+                outgoing = arrangement.enter_context(ReusedRows(edges, ["source"]))
+            found = scratch.replace(found, _best(found.unionByName(_next_hops(outgoing, frontier))))
             hops += _HOPS_PER_PASS
-            frontier = found[-1].where(F.col("hops") == hops)
-        return scratch.keep(_best(reduce(DataFrame.unionByName, found)))
+            frontier = found.where(F.col("earliest_by") == hops).withColumn("hops", F.lit(hops))
+        return scratch.keep(found.drop("earliest_by"))
 
 
 def fund_trace(spark: SparkSession, data_dir: str, *, source: str | None = None) -> DataFrame:
@@ -107,7 +126,9 @@ def funder_roots(transactions: DataFrame) -> DataFrame:
     with Scratch(transactions.sparkSession) as scratch:
         chains, still_open = scratch.save_measuring(start, F.count_if("open"))
         while still_open:
-            chains, still_open = scratch.save_measuring(_twice_as_far(chains), F.count_if("open"))
+            before = chains
+            chains, still_open = scratch.save_measuring(_twice_as_far(before), F.count_if("open"))
+            scratch.discard(before)
         return scratch.keep(chains.drop("open"))
 
 

@@ -1,41 +1,41 @@
 """Token suggestions for the portfolio page.
 
-The model links two tokens when addresses tend to receive one right after the other. That takes one
-pair per receipt, where counting all co-occurrences would take the square of an address's tokens.
-An address's suggestions are the unknown tokens with the strongest links from its own; popularity
-breaks ties and so fills up the list. Inside the model, a token goes by its ``rank`` in popularity.
+Implicit ALS factorises the table of which address received which token, with every pair in it. Its
+factors aren't negative, so each reads as a *taste*: a family of tokens that reach the same
+addresses. An address has the taste that its own tokens lean to most, which needs no training for a
+new address.
+
+Each taste ranks all tokens, by their audience and by how far they lean to it. An address gets the
+first tokens of its taste's ranking that it doesn't know. They are read off the gaps between the
+ranks of its own, so addresses are never paired with tokens. The model has one row per token and
+taste.
 """
 
 from datetime import date
 from functools import reduce
 
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chaintally.defaults import FULL_RUN_DATE
 from chaintally.functions.times import Period
 from chaintally.learning.store import model_versions, publish_with_report
-from chaintally.operators.ordered import (
-    Following,
-    GroupSum,
-    Previous,
-    RowNumber,
-    in_order,
-    ranked,
-    top_per_group,
-)
-from chaintally.operators.skew import skew_join
-from chaintally.sources.files import read_table, replace_table
-from chaintally.sources.folders import Folder
+from chaintally.operators.ordered import Following, RowNumber, in_order, ranked
+from chaintally.operators.sizing import is_small, partitions_for, sized
+from chaintally.operators.skew import SkewedRows, skew_join
+from chaintally.sources.files import empty_table, read_table, replace_table
 from chaintally.sources.ledger import Ledger
-from chaintally.sources.scratch import materialize
+from chaintally.sources.scratch import Scratch, materialize
 
 MODEL = "token_recommendations"
 
-# A link's weight is its share of its token's sightings, damped for tokens seen only a few times.
-_PRIOR_SIGHTINGS = 20
-# Weaker links say no more than popularity does.
-_LEAST_WEIGHT = 0.02
+# The taste of an address that knows none of the model's tokens. It ranks them by audience alone.
+_NO_TASTE = -1
+# A token that belongs wholly to a taste counts there as if its audience were this much larger.
+_FULL_LEANING = 1.0
+_RANKINGS = "token_address string, taste int, leaning decimal(7,6), rank bigint"
 
 
 def first_receipts(transfers: DataFrame) -> DataFrame:
@@ -47,115 +47,104 @@ def first_receipts(transfers: DataFrame) -> DataFrame:
     )
 
 
-def popularity_ranks(known: DataFrame) -> DataFrame:
-    """Each token's ``rank`` by the number of addresses that have received it."""
-    audiences = known.groupBy("token_address").agg((-F.count("*")).alias("rarity"))
-    return ranked(audiences, ["rarity", "token_address"], "rank").drop("rarity")
+def _numbered(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """The rows with the 32-bit numbers that ALS takes; too many of them are an error."""
+    return materialize(ranked(rows, [key], name).withColumn(name, F.col(name).cast("int")))
 
 
-def _to_ranks(rows: DataFrame, tokens: DataFrame) -> DataFrame:
-    return materialize(skew_join(rows, tokens, "token_address").drop("token_address"))
+def learn_rankings(known: DataFrame, tastes: int) -> DataFrame:
+    """Per ``taste`` and token, the token's ``leaning`` to it, from 0 to 1, and its ``rank``."""
+    if known.isEmpty():
+        return empty_table(known.sparkSession, StructType.fromDDL(_RANKINGS))
+    tokens = _numbered(known.groupBy("token_address").count(), "token_address", "item")
+    addresses = _numbered(known.select("address").distinct(), "address", "user")
+    pairs = SkewedRows(skew_join(known, tokens, "token_address"), ["address"], like=known)
+    blocks = 1 if is_small(known) else partitions_for(known)
+    als = ALS(rank=tastes, implicitPrefs=True, nonnegative=True, seed=0).setNumBlocks(blocks)
+    ratings = pairs.join(addresses).withColumn("rating", F.lit(1.0))
+    factors = als.fit(ratings).itemFactors.toDF("item", "factors")
 
-
-def _to_tokens(rows: DataFrame, tokens: DataFrame) -> DataFrame:
-    return skew_join(rows, tokens, "rank").drop("rank")
-
-
-def learn_links(own: DataFrame) -> DataFrame:
-    """The ``weight`` with which each ``rank`` speaks for a ``suggested`` one."""
-    steps = in_order(own, ["address"], ["block_timestamp", "rank"], before=Previous("rank"))
-    counts = (
-        steps.where("before IS NOT NULL")
-        .selectExpr("stack(2, before, rank, rank, before) AS (rank, suggested)")
-        .groupBy("rank", "suggested")
-        .count()
+    total = F.aggregate("factors", F.lit(0.0), lambda so_far, factor: so_far + factor)
+    shares = F.transform("factors", lambda factor: F.zeroifnull(F.try_divide(factor, total)))
+    leanings = tokens.join(factors, "item").select(
+        "*", F.posexplode(F.array_prepend(shares, 0.0)).alias("place", "share")
     )
-    shares = in_order(counts, ["rank"], ["suggested"], sightings=GroupSum("count"))
-    # Sums of decimals don't depend on the order of their terms, so ties are always broken alike.
-    weight = (F.col("count") / (F.col("sightings") + _PRIOR_SIGHTINGS)).cast("decimal(8,7)")
-    links = shares.select("rank", "suggested", weight.alias("weight"))
-    return links.where(F.col("weight") >= _LEAST_WEIGHT)
+    scored = leanings.select(
+        "token_address",
+        (F.col("place") + _NO_TASTE).alias("taste"),
+        # Sums of decimals don't depend on the order of their terms, so ties always break alike.
+        F.col("share").cast("decimal(7,6)").alias("leaning"),
+        (-F.col("count") * (1 + _FULL_LEANING * F.col("share"))).alias("weakness"),
+    )
+    return in_order(
+        scored, ["taste"], ["weakness", "token_address"], rank=RowNumber()
+    ).drop("weakness")
 
 
-def most_popular_unknown(own: DataFrame, size: int) -> DataFrame:
-    """Each address's first ``size`` ranks that it lacks, read off the gaps between its own.
+def _without_taste(known: DataFrame) -> DataFrame:
+    return known.select("address").distinct().withColumn("taste", F.lit(_NO_TASTE))
 
-    The last of them may lie beyond all tokens.
-    """
-    marks = own.select("address", "rank").unionByName(
-        own.select("address").distinct().withColumn("rank", F.lit(0))
-    )
-    placed = in_order(marks, ["address"], ["rank"], place=RowNumber(), following=Following("rank"))
-    gaps = placed.withColumn("last", F.least(F.col("following") - 1, F.col("place") - 1 + size))
-    unknown = F.explode(F.sequence(F.col("rank") + 1, "last"))
-    return gaps.where("last > rank").select("address", unknown.alias("rank"))
 
+def tastes_of(known: DataFrame, rankings: DataFrame) -> DataFrame:
+    """The ``taste`` of every ``address``, also of those whose tokens are all new to the model."""
+    leanings = skew_join(known, rankings.where("leaning > 0"), "token_address", "left")
+    sums = leanings.groupBy("address", "taste").agg(F.sum("leaning").alias("leaning"))
+    strongest = F.max(F.struct("leaning", "taste"))["taste"]
+    return sums.groupBy("address").agg(F.coalesce(strongest, F.lit(_NO_TASTE)).alias("taste"))
 
-def best_unknown(own: DataFrame, links: DataFrame, popular: DataFrame, size: int) -> DataFrame:
-    """Each address's ``size`` best unknown ranks, by ``position``.
 
-    A token without a link from the address's own can be among them only if it is in ``popular``.
-    """
-    linked = skew_join(own.select("address", "rank"), links, "rank")
-    candidates = (
-        linked.selectExpr("address", "suggested AS rank", "weight")
-        .unionByName(popular, allowMissingColumns=True)
-        .unionByName(own.selectExpr("address", "rank", "true AS known"), allowMissingColumns=True)
-        .groupBy("address", "rank")
-        .agg(F.sum("weight").alias("score"), F.bool_or("known").alias("known"))
-        .where("known IS NULL")
+def best_unknown(known: DataFrame, tastes: DataFrame, rankings: DataFrame, size: int) -> DataFrame:
+    """The first ``size`` tokens in the ranking of each address's taste that it doesn't know."""
+    tastes = materialize(tastes)
+    own = SkewedRows(sized(skew_join(known, tastes, "address")), ["taste", "token_address"])
+    marks = own.join(rankings).select("address", "taste", "rank")
+    marks = marks.unionByName(tastes.withColumn("rank", F.lit(0)))
+    placed = in_order(marks, ["address"], ["rank"], place=RowNumber(), following=Following("rank"))
+    passed = F.col("place") - 1
+    unknown = (
+        placed.withColumn("last", F.least(F.col("following") - 1, passed + size))
+        .where("last > rank")
+        .withColumn("rank", F.explode(F.sequence(F.col("rank") + 1, "last")))
+        .select("address", (F.col("rank") - passed).cast("int").alias("position"), "taste", "rank")
     )
-    best = top_per_group(candidates, ["address"], [F.desc_nulls_last("score"), "rank"], size)
-    return materialize(best.select("address", "position", "rank"))
+    named = SkewedRows(sized(unknown), ["taste", "rank"]).join(rankings)
+    return named.select("address", "position", "token_address")
 
 
 def hit_counts(later: DataFrame, **suggestions: DataFrame) -> DataFrame:
     """Per named list of suggestions, the addresses that ``later`` received a suggested token."""
-    named = (
-        rows.select("address", "rank", F.lit(name).alias("method"))
-        for name, rows in suggestions.items()
-    )
-    hits = reduce(DataFrame.unionByName, named).join(later, ["address", "rank"], "semi")
+    named = (rows.withColumn("method", F.lit(name)) for name, rows in suggestions.items())
+    hits = reduce(DataFrame.unionByName, named).join(later, ["address", "token_address"], "semi")
     counts = (F.count_if(F.col("method") == name).alias(name) for name in suggestions)
     return hits.select("address", "method").distinct().agg(*counts)
 
 
-def train_and_recommend(receipts: DataFrame, past: Period, size: int, draft: Folder) -> DataFrame:
-    """Learn from the ``first_receipts`` of the past, publish the model and return its suggestions.
-
-    The report counts the addresses that later received a suggested token, for the model and for
-    plain popularity.
-    """
-    tokens = replace_table(popularity_ranks(past.of(receipts)), draft / "tokens")
-    by_rank = _to_ranks(receipts, tokens)
-    own, later = past.of(by_rank), by_rank.where(~past.contains())
-    links = replace_table(learn_links(own), draft / "links")
-    popular = most_popular_unknown(own, size)
-    best = best_unknown(own, links, popular, size)
-    publish_with_report(draft, hit_counts(later, hits=best, baseline_hits=popular))
-    return _to_tokens(best, tokens)
-
-
-def recommend(known: DataFrame, size: int, model: Folder) -> DataFrame:
-    """Suggestions from a saved model, for the addresses that have received any of its tokens."""
-    tokens = read_table(model / "tokens", "token_address string, rank bigint")
-    links = read_table(model / "links", "rank bigint, suggested bigint, weight decimal(8,7)")
-    own = _to_ranks(known, tokens)
-    return _to_tokens(best_unknown(own, links, most_popular_unknown(own, size), size), tokens)
-
-
 def token_recommendations(
     spark: SparkSession,
     data_dir: str,
     run_date: date | str = FULL_RUN_DATE,
     *,
     size: int = 5,
+    tastes: int = 8,
     reuse_model: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Suggest tokens to every address from what it received before the run date."""
+    """Suggest tokens to every address from what it received before the run date.
+
+    A new model is published with a report that counts the addresses that later received a suggested
+    token, for the model and for plain popularity.
+    """
     past, versions = Period.before(run_date), model_versions(spark, output_dir, MODEL)
-    receipts = materialize(first_receipts(Ledger(spark, data_dir).transfers))
-    if reuse_model:
-        return recommend(past.of(receipts), size, versions.published())
-    return train_and_recommend(receipts, past, size, versions.draft())
+    with Scratch(spark) as scratch:
+        receipts = scratch.save(first_receipts(Ledger(spark, data_dir).transfers))
+        known = past.of(receipts).drop("block_timestamp")
+        if reuse_model:
+            rankings = read_table(versions.published() / "rankings", _RANKINGS)
+        else:
+            rankings = replace_table(learn_rankings(known, tastes), versions.draft() / "rankings")
+        best = scratch.keep(best_unknown(known, tastes_of(known, rankings), rankings, size))
+        if not reuse_model:
+            popular = best_unknown(known, _without_taste(known), rankings, size)
+            report = hit_counts(receipts.where(~past.contains()), hits=best, baseline_hits=popular)
+            publish_with_report(versions.draft(), report)
+        return best

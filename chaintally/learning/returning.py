@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -12,15 +12,18 @@ from pyspark.sql import functions as F
 
 from chaintally.defaults import FULL_RUN_DATE
 from chaintally.functions.times import WEEK, Period, as_date, utc_date
-from chaintally.learning.store import load_pipeline, model_versions, publish_pipeline
+from chaintally.learning.store import (
+    fit_to_convergence,
+    load_pipeline,
+    model_versions,
+    publish_pipeline,
+)
 from chaintally.operators.legs import DEBIT, known_sides
 from chaintally.sources.ledger import Ledger
 from chaintally.sources.scratch import materialize
 
 MODEL = "address_return"
 
-_TRAINING_WEEKS = 2
-
 
 def _history_measures() -> dict[str, Column]:
     """Aggregates over an address's days; each ignores the days from the cut-off on."""
@@ -66,8 +69,8 @@ def train_return_model(features: DataFrame) -> PipelineModel:
     prior = features.sparkSession.range(0, 2, 1, 1).selectExpr("id = 1 AS returned")
     examples = features.unionByName(prior, allowMissingColumns=True).fillna(0.0)
     labelled = _with_vector(examples).withColumn("label", F.col("returned").cast("double"))
-    regression = LogisticRegression(probabilityCol="chances", regParam=0.002, maxIter=15)
-    return Pipeline(stages=[regression]).fit(labelled)
+    regression = LogisticRegression(probabilityCol="chances", regParam=0.002)
+    return fit_to_convergence([regression], labelled)
 
 
 def predict_returns(model: PipelineModel, features: DataFrame) -> DataFrame:
@@ -97,14 +100,16 @@ def address_return_prediction(
 ) -> DataFrame:
     """Predict which senders will send again in the week from the run date.
 
-    The model learns from earlier cut-offs whose following week had ended by the run date.
+    The model learns from every earlier week of the log: from cut-offs one, two and more weeks
+    before the run date.
     """
     as_of, transactions = as_date(run_date), Ledger(spark, data_dir).transactions
     versions = model_versions(spark, output_dir, MODEL)
     if reuse_model:
         return predict_returns(load_pipeline(versions), sender_features(transactions, [as_of]))
 
-    cut_offs = [as_of - weeks * WEEK for weeks in range(_TRAINING_WEEKS + 1)]
+    first_day = transactions.agg(F.least(F.min(utc_date()), F.lit(as_of))).collect()[0][0]
+    cut_offs = [as_of - weeks * WEEK for weeks in range((as_of - first_day) // WEEK + 1)]
     features = materialize(sender_features(transactions, cut_offs))
     model = train_return_model(features.where(F.col("cut_off") < as_of))
     result = predict_returns(model, features.where(F.col("cut_off") == as_of))

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from chaintally.sources.folders import Folder, output_folder
@@ -10,6 +10,17 @@ from chaintally.sources.snapshots import Versions, publish_table
 
 logger = logging.getLogger(__name__)
 
+_TOLERANCE, _MOST_ITERATIONS = 1e-5, 1000
+
+
+def fit_to_convergence(stages: list, examples: DataFrame) -> PipelineModel:
+    """Fit stages that end in a logistic regression, and refuse one that ran out of iterations."""
+    stages[-1].setMaxIter(_MOST_ITERATIONS).setTol(_TOLERANCE)
+    model = Pipeline(stages=stages).fit(examples)
+    if model.stages[-1].summary.totalIterations >= _MOST_ITERATIONS:
+        raise RuntimeError(f"the regression didn't converge in {_MOST_ITERATIONS} iterations")
+    return model
+
 
 def model_versions(spark: SparkSession, output_dir: str | None, name: str) -> Versions:
     """The versions of one model, below ``<output>/models/<name>``."""

@@ -1,13 +1,18 @@
 """Which kind of token an undetermined contract is."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintally.functions.addresses import is_zero_address
-from chaintally.learning.store import load_pipeline, model_versions, publish_pipeline
+from chaintally.learning.store import (
+    fit_to_convergence,
+    load_pipeline,
+    model_versions,
+    publish_pipeline,
+)
 from chaintally.operators.registry import FUNGIBLE_FLAG, NFT_FLAG
 from chaintally.sources.ledger import Ledger
 from chaintally.sources.scratch import materialize
@@ -15,8 +20,8 @@ from chaintally.sources.scratch import materialize
 MODEL = "token_standards"
 LABELS = ["other", "fungible", "nft"]
 
-# The functions of the token standards are among the commonest traits.
-_VOCABULARY_SIZE = 512
+# Every trait is hashed to one of this many features, which bounds the model and drops none.
+_FEATURES = 1 << 15
 
 
 def _label() -> Column:
@@ -53,11 +58,13 @@ def _usage() -> Column:
 def contract_traits(contracts: DataFrame, transfers: DataFrame) -> DataFrame:
     """Per address: its ``label`` if the registry has one, and the ``traits`` of its code and use.
 
-    Of several listings, the one that names the most functions stands for the code.
+    The code has the functions of all the address's listings.
     """
-    selectors = F.coalesce("function_sighashes", F.array())
-    fullest = F.max(F.struct(F.size(selectors), selectors.alias("selectors")))["selectors"]
-    listed = contracts.groupBy("address").agg(_label().alias("label"), fullest.alias("selectors"))
+    listed = (
+        contracts.withColumn("selector", F.explode_outer("function_sighashes"))
+        .groupBy("address")
+        .agg(_label().alias("label"), F.collect_set("selector").alias("selectors"))
+    )
     used = transfers.groupBy(F.col("token_address").alias("address")).agg(_usage().alias("usage"))
     traits = F.array_compact(F.concat("selectors", F.coalesce("usage", F.array())))
     return listed.join(used, "address", "left").select("address", "label", traits.alias("traits"))
@@ -71,19 +78,13 @@ def train_classifier(labelled: DataFrame) -> PipelineModel:
     )
     examples = labelled.select(*prior.columns).unionByName(prior)
     stages = [
-        CountVectorizer(
-            inputCol="traits", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True
-        ),
+        HashingTF(inputCol="traits", outputCol="features", numFeatures=_FEATURES, binary=True),
         LogisticRegression(
-            labelCol="target",
-            family="multinomial",
-            regParam=0.001,
-            standardization=False,
-            maxIter=15,
+            labelCol="target", family="multinomial", regParam=0.001, standardization=False
         ),
     ]
     target = F.array_position(F.lit(LABELS), F.col("label")) - 1
-    return Pipeline(stages=stages).fit(examples.withColumn("target", target))
+    return fit_to_convergence(stages, examples.withColumn("target", target))
 
 
 def classify(model: PipelineModel, contracts: DataFrame) -> DataFrame:

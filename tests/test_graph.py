@@ -88,3 +88,7 @@ def test_communities_of_the_sample_data_mostly_pay_each_other(spark, medium_data
     assert inside / len(payments) > 0.5
     assert inside / len(payments) - by_chance > 0.4
     assert max(Counter(community.values()).values()) < len(community) / 3
+    between = Counter(frozenset(map(community.get, payment)) for payment in payments)
+    for one, other in (pair for pair in between if len(pair) == 2):
+        expected = volumes[one] * volumes[other] / volumes.total()
+        assert between[frozenset((one, other))] <= expected, "merging them would raise modularity"

@@ -13,7 +13,7 @@ from chaintally.learning.returning import address_return_prediction
 from chaintally.learning.segments import MEASURES, address_segments
 from chaintally.learning.token_standards import LABELS, token_standard_classifier
 from tests.comparing import files_in, run_sql, sorted_rows, stored_rows
-from tests.ledgers import contract, transaction, utc
+from tests.ledgers import contract, transaction, transfer, utc
 from tests.odd_ledger import odd_tables
 
 RUN_DATE = utc("2019-04-14")
@@ -197,3 +197,42 @@ def test_scores_equal_those_worked_out_day_by_day(large_spark, odd_data):
 )
 def test_empty_logs_give_an_empty_result(spark, empty_data, job):
     assert job(spark, empty_data).collect() == []
+
+
+def test_a_selector_in_any_listing_counts(spark, make_data):
+    usual = ["a", "b", "c"]
+    listings = [contract(f"{n}f", fungible=True, selectors=usual) for n in range(9)]
+    listings += [contract(f"{n}e", nft=True, selectors=[*usual, "own"]) for n in range(5)]
+    listings += [contract("twice", selectors=usual), contract("twice", selectors=["own"])]
+    classified = token_standard_classifier(spark, make_data(contracts=listings))
+    assert classified.where("address = 'twice'").first().predicted == "nft"
+
+
+def test_the_earliest_weeks_reach_the_return_model(spark, make_data):
+    def probability(second_payment: str) -> float:
+        days = ("2019-02-11", second_payment)
+        log = [transaction(f"old{n}", None, 1, day) for n in range(30) for day in days]
+        data = make_data(native_transactions=[*log, transaction("new", None, 1, "2019-04-08")])
+        return address_return_prediction(spark, data).where("address = 'new'").first().probability
+
+    assert probability("2019-02-18") > 0.5 > probability("2019-02-11")
+
+
+def test_suggestions_follow_a_family_of_tokens_and_newcomers_get_the_popular(
+    spark, make_data, output
+):
+    log = [
+        transfer(f"{family}{token}", None, f"{family}-fan{fan}", "1")
+        for family, fans in (("art", 21), ("game", 28))
+        for fan in range(fans)
+        for token in range(7)
+        if token != fan % 7
+    ]
+    trained = token_recommendations(
+        spark, make_data(token_transfers=log), tastes=2, output_dir=output
+    )
+    assert trained.where("address = 'art-fan3' AND position = 1").first().token_address == "art3"
+
+    later = make_data(token_transfers=[transfer("unheard of", None, "newcomer", "1")])
+    reused = token_recommendations(spark, later, reuse_model=True, output_dir=output)
+    assert sorted_rows(reused) == [("newcomer", n + 1, f"game{n}") for n in range(5)]
