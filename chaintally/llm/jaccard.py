@@ -9,6 +9,10 @@
    cell. Every cell runs the heavy-light join and reports its classes' numbers of links and a
    spanning forest, so pairs never leave the task.
 5. The connected components of those forests are the groups.
+
+A mass of near copies would still take quadratic work. So the classes close to a large block's most
+typical one, its *core*, aren't compared with each other. Jaccard distance is a metric: those within
+half the allowed distance of it all link. If links needn't be counted, the whole distance will do.
 """
 
 import math
@@ -32,6 +36,7 @@ SHINGLE_WORDS = 5
 _TILE_LOAD = 1 << 18
 # A set's load on a tile is its number of shingles, but at least this, which bounds a tile's sets.
 _LEAST_LOAD = 256
+_SET_COLUMNS = ("id", "copies", "size", "shingles")
 
 
 def _are_similar(shared: Column, sizes: Column, threshold: Fraction) -> Column:
@@ -46,32 +51,62 @@ def _blocks(classes: DataFrame, threshold: Fraction) -> DataFrame:
     postings = classes.select("id", F.explode(rarest).alias("shingle"))
     firsts = postings.groupBy("shingle").agg(F.min("id").alias("first"), F.count("*").alias("sets"))
     stars = SkewedRows(postings, ["shingle"], spread=["id"]).join(firsts.where("sets > 1"))
-    return connected_components(stars.where("id != first").select("first", "id")).toDF("id", "block")
+    return connected_components(
+        stars.where("id != first").select("first", "id")
+    ).toDF("id", "block")
+
+
+def _by_block(classes: DataFrame) -> SkewedRows:
+    return SkewedRows(classes, ["block"], spread=["id"])
 
 
-def _cells(classes: DataFrame, blocks: DataFrame, tile_load: int, scratch: Scratch) -> DataFrame:
-    """Each class once per cell that it is in. A cell is a ``block``, a ``low`` and a ``high`` tile."""
-    loads = classes.join(blocks, "id").groupBy("block").agg(F.sum("load").alias("load"))
-    loads, total = scratch.save_measuring(loads, F.sum("load"))
-    large = loads.where(F.col("load") > tile_load)
-    tiled = SkewedRows(blocks, ["block"], spread=["id"]).join(
-        large.select("block", F.ceil(F.col("load") / tile_load).alias("tiles")), "left"
+def _with_core(large: DataFrame, closeness: Fraction) -> DataFrame:
+    """Mark the classes that are that close to their block's most typical one as ``in_core``."""
+    typical = F.max_by(
+        F.struct("size", "shingles"), F.struct(F.col("shingles")[0], -F.col("size"), "id")
+    )
+    pivots = large.groupBy("block").agg(typical.alias("pivot"))
+    shared = F.size(F.array_intersect("shingles", "pivot.shingles")).cast("long")
+    in_core = _are_similar(shared, F.col("size") + F.col("pivot.size"), closeness)
+    return _by_block(large).join(pivots).withColumn("in_core", in_core).drop("pivot")
+
+
+def _tiled(large: DataFrame, tile_load: int) -> DataFrame:
+    """Each class once per tile that it has to meet. The tiles of the core don't meet each other."""
+
+    def tiles(in_core: bool) -> Column:
+        return F.ceil(F.sum(F.col("load") * (F.col("in_core") == in_core).cast("long")) / tile_load)
+
+    counts = large.groupBy("block").agg(
+        tiles(False).alias("rim_tiles"), tiles(True).alias("core_tiles")
     )
-    pack = F.pmod(F.xxhash64("block"), F.lit(math.ceil((total or 1) / tile_load)))
     return (
-        classes.join(tiled, "id")
-        .withColumn("tile", F.pmod(F.xxhash64("id"), "tiles"))
-        .withColumn("facing", F.explode_outer(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .select(
-            F.when(F.col("tiles").isNull(), pack).otherwise(F.col("block")).alias("block"),
-            F.least("tile", "facing").alias("low"),
-            F.greatest("tile", "facing").alias("high"),
-            F.expr("int(tile > facing)").alias("side"),
-            *("id", "copies", "size", "shingles"),
+        _by_block(large)
+        .join(counts)
+        .selectExpr(
+            "*",
+            "pmod(xxhash64(id), if(in_core, core_tiles, rim_tiles)) AS own",
+            "if(in_core, rim_tiles, 0) + own + 1 AS tile",
+            "rim_tiles + if(in_core, 0, core_tiles) AS last",
+        )
+        .where("last > 0")
+        .withColumn("facing", F.explode(F.sequence(F.lit(1), "last")))
+        .selectExpr(
+            "block",
+            "least(tile, facing) AS low",
+            "greatest(tile, facing) AS high",
+            "int(tile > facing) AS side",
+            *_SET_COLUMNS,
         )
     )
 
 
+def _core_links(core: DataFrame) -> DataFrame:
+    """What the join would find within each core if all its classes link."""
+    totals = core.groupBy("block").agg(F.min("id").alias("root"), F.sum("copies").alias("all"))
+    return _by_block(core).join(totals).selectExpr("id", "root", "`all` - copies AS links")
+
+
 def _roots(count: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
     """The least member of each node's component in a small graph."""
     roots = np.arange(count)
@@ -104,12 +139,32 @@ def _joined(cells: DataFrame, threshold: Fraction) -> DataFrame:
     return by_cell.applyInArrow(join_cell, "id long, root long, links long")
 
 
-def _linked_classes(
-    classes: DataFrame, threshold: Fraction, tile_load: int, scratch: Scratch
+def _links(
+    classes: DataFrame, threshold: Fraction, closeness: Fraction, tile_load: int, scratch: Scratch
 ) -> DataFrame:
+    """Rows of a class ``id``, a ``root`` in its component, and some of its ``links``."""
+    members = scratch.save(
+        classes.join(_blocks(classes, threshold), "id").select("block", "load", *_SET_COLUMNS)
+    )
+    loads = members.groupBy("block").agg(F.sum("load").alias("block_load"))
+    loads, (total, largest) = scratch.save_measuring(
+        loads, F.struct(F.sum("block_load"), F.max("block_load"))
+    )
+    is_large = F.col("block_load") > tile_load
+    pack = F.pmod(F.xxhash64("block"), F.lit(math.ceil((total or 1) / tile_load)))
+    packed = _by_block(members).join(loads.where(is_large), "anti")
+    cells = packed.select(pack.alias("block"), *_SET_COLUMNS)
+    cells = cells.withColumns({name: F.lit(0) for name in ("low", "high", "side")})
+    if (largest or 0) <= tile_load:
+        return _joined(cells, threshold)
+    large = scratch.save(_by_block(members).join(loads.where(is_large), "semi"))
+    large = scratch.replace(large, _with_core(large, closeness))
+    cells = cells.unionByName(_tiled(large, tile_load))
+    return _joined(cells, threshold).unionByName(_core_links(large.where("in_core")))
+
+
+def _linked_classes(classes: DataFrame, found: DataFrame, scratch: Scratch) -> DataFrame:
     """Each ``class`` whose documents have links: ``n_links``, and the ``leader`` of their group."""
-    cells = _cells(classes, _blocks(classes, threshold), tile_load, scratch)
-    found = scratch.save(_joined(cells, threshold))
     labels = connected_components(found.where("id != root").select("root", "id"))
     linked = scratch.save(
         classes.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
@@ -125,7 +180,7 @@ def _linked_classes(
 
 
 def _grouped(
-    documents: DataFrame, threshold: Fraction, shingle_words: int, tile_load: int
+    documents: DataFrame, threshold: Fraction, shingle_words: int, tile_load: int, count_links: bool
 ) -> DataFrame:
     threshold = Fraction(threshold).limit_denominator(10_000)
     if not 0 < threshold <= 1 or shingle_words < 1:
@@ -154,8 +209,10 @@ def _grouped(
         classes = scratch.save(
             classes.withColumns({"twins": twins, "load": F.greatest(shared, F.lit(_LEAST_LOAD))})
         )
+        closeness = (1 + threshold) / 2 if count_links else threshold
+        found = scratch.save(_links(classes, threshold, closeness, tile_load, scratch))
         linked = SkewedRows(members.select("key", "class"), ["class"], spread=["key"]).join(
-            _linked_classes(classes, threshold, tile_load, scratch)
+            _linked_classes(classes, found, scratch)
         )
         results = scratch.keep(sets.select("key", "size").join(linked.drop("class"), "key", "left"))
 
@@ -189,7 +246,7 @@ def near_duplicates(
     any copies. Null ids come after all others, so a component is null only if all its ids are. No
     rows give none, and input columns with the four names are replaced.
     """
-    grouped = _grouped(documents, threshold, shingle_words, tile_load)
+    grouped = _grouped(documents, threshold, shingle_words, tile_load, count_links=True)
     return unpacked(grouped, "n_shingles", "component_id", "n_links", "is_first")
 
 
@@ -197,4 +254,5 @@ def drop_near_duplicates(
     documents: DataFrame, threshold: Fraction = THRESHOLD, shingle_words: int = SHINGLE_WORDS
 ) -> DataFrame:
     """The first row of each component of ``near_duplicates``, with its columns unchanged."""
-    return unpacked(_grouped(documents, threshold, shingle_words, _TILE_LOAD).where("is_first"))
+    grouped = _grouped(documents, threshold, shingle_words, _TILE_LOAD, count_links=False)
+    return unpacked(grouped.where("is_first"))

@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from chaintally.llm import jaccard
 from chaintally.llm.arrays import offsets_of
 from chaintally.llm.components import connected_components
 from chaintally.llm.heavy_light import SetJoin
@@ -77,22 +78,37 @@ def test_the_threshold_chains_and_short_texts(spark):
 
     at_threshold, below = [shingles(0, 12), shingles(0, 9)], [shingles(30, 15), shingles(30, 11)]
     chain = [shingles(60 + 4 * step, 40) for step in (3, 0, 2, 1)]
-    short = ["a b", "A\tb\n", "a b c", "É", "é", "a\u00a0b", "x " * 5, "x " * 9, "", " ", None, None]
+    short = [
+        "a b",
+        "A\tb\n",
+        "a b c",
+        "É",
+        "é",
+        "a\u00a0b",
+        "x " * 5,
+        "x " * 9,
+        "",
+        " ",
+        None,
+        None,
+    ]
     texts = at_threshold + below + chain + short
     found = in_id_order(near_duplicates(documents(spark, texts)), *RESULTS)
     assert found == _by_brute_force(texts)
     assert [group for _, group, _ in found[:10]] == [0, 0, 2, 3, 4, 4, 4, 4, 8, 8]
 
 
-def test_large_groups_are_tiled_without_losing_a_link(large_spark):
+def test_large_groups_are_tiled_without_losing_a_link(large_spark, monkeypatch):
     writer = Writer(3)
     page, passage = writer.text(120), writer.text(40)
     texts = [writer.edited(page, writer.randint(0, 4), ["a", "b"]) for _ in range(260)]
     texts += [f"{passage} {writer.text(writer.randint(0, 20))}" for _ in range(60)]
     texts += [writer.text(25)] * 100 + [writer.text(30) for _ in range(30)]
     writer.shuffle(texts)
-    grouped = near_duplicates(documents(large_spark, texts), tile_load=12_000)
-    assert in_id_order(grouped, *RESULTS) == _by_brute_force(texts)
+    docs, expected = documents(large_spark, texts), _by_brute_force(texts)
+    assert in_id_order(near_duplicates(docs, tile_load=12_000), *RESULTS) == expected
+    monkeypatch.setattr(jaccard, "_TILE_LOAD", 12_000)
+    assert in_id_order(drop_near_duplicates(docs), "doc_id") == sorted({row[1] for row in expected})
 
 
 def test_other_thresholds_and_widths(spark):
