@@ -36,7 +36,9 @@ _LOOKALIKES = {
     **{"!": "i", "$": "s", "+": "t", "@": "a", "|": "il"},
 }
 _SPACERS = " *-._"
-_LOOKALIKE_COST, _SPACER_COST, _REPEAT_COST, _INNER_SIGN_COST = 2.5, 0.2, 1.0, 6.0
+_LOOKALIKE_COST, _SPACER_COST, _REPEAT_COST = 2.5, 0.2, 1.0
+# A lookalike is seldom meant as itself inside a word, nor is a sign other than "!" at its edge.
+_INNER_SIGN_COST, _OUTER_SIGN_COST = 6.0, 3.0
 # Longer words are decoded in parts, which bounds the number of steps per batch.
 _LONGEST_LATTICE = 96
 
@@ -81,9 +83,10 @@ class _Characters:
         is_lookalike = _LETTERS_FOR[0].take(codes, mode="clip") > 0
         in_word = (self.symbols != _EDGE) | is_lookalike
         is_single = in_word & ~np.roll(in_word, 1) & ~np.roll(in_word, -1)
-        is_gap = _IS_SPACER.take(codes, mode="clip") & np.roll(is_single, 1) & np.roll(is_single, -1)
+        is_gap = np.roll(is_single, 1) & np.roll(is_single, -1)
+        is_gap &= _IS_SPACER.take(codes, mode="clip")
         self.is_spacer = is_gap & (np.roll(is_gap, 2) | np.roll(is_gap, -2))
-        self.is_repeat = in_word & (codes == np.roll(codes, 1))
+        self.is_repeat = (self.symbols != _EDGE) & (codes == np.roll(codes, 1))
         self.is_inner = np.roll(in_word, 1) & np.roll(is_letter, -1)
         signs = np.flatnonzero(
             is_lookalike & (np.roll(is_letter, 1) | np.roll(is_letter, -1))
@@ -124,8 +127,9 @@ def _channel(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Four readings per character and their costs, which are infinite for those it doesn't have."""
     codes, is_inner, is_repeat, is_spacer = cells >> 3, cells & 4 > 0, cells & 2 > 0, cells & 1 > 0
     letters = _LETTERS_FOR.take(codes, axis=1, mode="clip")
+    is_odd_sign = (_SYMBOL_OF.take(codes, mode="clip") == _EDGE) & (codes != ord("!"))
     costs = [
-        np.where(is_inner & (letters[0] > 0), _INNER_SIGN_COST, 0),
+        np.where(is_inner, _INNER_SIGN_COST, _OUTER_SIGN_COST * is_odd_sign) * (letters[0] > 0),
         *np.where(letters > 0, _LOOKALIKE_COST, np.inf),
         np.select([is_spacer, is_repeat], [_SPACER_COST, _REPEAT_COST], np.inf),
     ]
@@ -163,7 +167,9 @@ class CharacterModel:
         readings = self._viterbi(*_channel(cells), offsets)
         return characters.rewritten(readings[ranges(offsets[uses], np.diff(offsets)[uses])])
 
-    def _viterbi(self, readings: np.ndarray, channel: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def _viterbi(
+        self, readings: np.ndarray, channel: np.ndarray, offsets: np.ndarray
+    ) -> np.ndarray:
         """The best reading of every character, for all lattices at once.
 
         A path's state is its last three symbols, and only the cheapest path to each state goes on.
