@@ -78,7 +78,11 @@ def ragged(values: pa.Array, dtype: type = np.uint8) -> tuple[np.ndarray, np.nda
 
 def binary_column(flat: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The reverse of ``ragged``: one binary value per item."""
-    buffers = [None, pa.py_buffer(offsets * flat.itemsize), pa.py_buffer(np.ascontiguousarray(flat))]
+    buffers = [
+        None,
+        pa.py_buffer(offsets * flat.itemsize),
+        pa.py_buffer(np.ascontiguousarray(flat)),
+    ]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 

@@ -34,7 +34,7 @@ def _contracted(edges: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of the edges, which are two columns, with a member as its component's ``label``."""
+    """Each ``node`` in two columns of edges, with a member as its component's ``label``."""
     with Scratch(edges.sparkSession) as scratch:
         edges, passes = scratch.save(edges.toDF(*_ENDS).distinct()), []
         for turn in count():

@@ -71,17 +71,20 @@ def find_contamination(
     """Add each document's ``n_words``, ``n_hit``, ``items`` and whether it is ``contaminated``.
 
     ``benchmark`` has ``item_id`` and ``text``. Words end at ASCII characters other than letters and
-    digits, and A-Z is lower-cased. A window is ``window_words`` consecutive words of an item, or all
-    of a shorter one. A document's word is hit if it lies inside an occurrence of a window, in which
-    up to ``slop`` other words may stand. ``items`` lists the ids of the items that occur, sorted as
-    strings. A document is contaminated if it has hits, and they are ``min_percent`` of its words.
+    digits, and A-Z is lower-cased. A window is ``window_words`` consecutive words of an item, or
+    all of a shorter one. A document's word is hit if it lies inside an occurrence of a window, in
+    which up to ``slop`` other words may stand. ``items`` lists the ids of the items that occur,
+    sorted as strings. A document is contaminated if it has hits, and they are ``min_percent`` of
+    its words.
 
     A null text has no words, in either table. Items that share an id are one item; one with a null
     id makes hits but isn't listed. Documents with null or repeated ids are judged one by one. An
     empty benchmark hits nothing, no documents give no rows, and input columns with the four names
     are replaced.
     """
-    return unpacked(_judged(documents, benchmark, rule), "n_words", "n_hit", "items", "contaminated")
+    return unpacked(
+        _judged(documents, benchmark, rule), "n_words", "n_hit", "items", "contaminated"
+    )
 
 
 def drop_contaminated(

@@ -83,13 +83,16 @@ def _splits(bins: Sequence[Row]) -> Iterator[tuple[float, int, Condition]]:
         for above, hits, covered in sides:
             if hits * rows > wanted * covered:
                 condition = Condition(low.feature, above, _plain_number(low.most, high.least))
-                yield hits * math.log(hits * rows / (wanted * covered)), high.bin - low.bin, condition
+                gain = hits * math.log(hits * rows / (wanted * covered))
+                yield gain, high.bin - low.bin, condition
 
 
 def _best_condition(examples: DataFrame, features: Sequence[str]) -> Condition | None:
     """The condition of the highest gain; of equal ones, that in the widest gap."""
     value = F.col("value")
-    number = F.signum(value) * F.ceil(_BINS_PER_DOUBLING * F.log2(1 + F.abs(value) / _SMALLEST_STEP))
+    number = F.signum(value) * F.ceil(
+        _BINS_PER_DOUBLING * F.log2(1 + F.abs(value) / _SMALLEST_STEP)
+    )
     bins = (
         examples.unpivot("wanted", list(features), "feature", "value")
         .groupBy("feature", number.alias("bin"))

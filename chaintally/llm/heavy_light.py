@@ -1,9 +1,9 @@
 """The size-aware set similarity join (Deng, Tao and Li 2018), for the sets of one task.
 
 Sets are taken in order of size, and each looks for its partners among those before it. A *heavy*
-set scans the inverted lists of all its elements and counts. A *light* one instead lists the pairs of
-elements among its rarest, of which a partner must list one too, and checks only those who do. The
-boundary between the two lies where their estimated costs add up to the least.
+set scans the inverted lists of all its elements and counts. A *light* one instead lists the pairs
+of elements among its rarest, of which a partner must list one too, and checks only those who do.
+The boundary between the two lies where their estimated costs add up to the least.
 """
 
 from collections.abc import Iterator
@@ -24,7 +24,7 @@ Pairs = tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class _Lists:
-    """Inverted lists. Posting ``i`` meets ``counts[i]`` earlier sets, from ``sets[starts[i]]`` on."""
+    """Inverted lists. Posting ``i`` meets ``counts[i]`` earlier sets, from ``starts[i]`` on."""
 
     sets: np.ndarray
     starts: np.ndarray
@@ -37,9 +37,9 @@ class _Lists:
 class SetJoin:
     """The pairs of sets with at least a given Jaccard similarity.
 
-    The sets are a ragged array, in ascending order of ``sizes``, each with its rarest element first.
-    Elements that no other set has may be left out; they count only in the size. If ``sides`` marks
-    the sets with 0 and 1, only pairs across the two are looked for.
+    The sets are a ragged array, in ascending order of ``sizes``, each with its rarest element
+    first. Elements that no other set has may be left out; they count only in the size. If ``sides``
+    marks the sets with 0 and 1, only pairs across the two are looked for.
     """
 
     def __init__(

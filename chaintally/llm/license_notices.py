@@ -63,8 +63,8 @@ def _notices() -> Iterator[tuple[str, str]]:
         for version in versions:
             identifier = f"{short}-{float(version)}"
             yield identifier, f"licensed under the {name}, version {version}"
-            publisher = "as published by the Free Software Foundation"
-            yield identifier, f"terms of the {name} {publisher}, either version {version} of the License"
+            terms = f"terms of the {name} as published by the Free Software Foundation"
+            yield identifier, f"{terms}, either version {version} of the License"
     for short, name in _COMMONS.items():
         for version in _COMMONS_VERSIONS:
             yield f"CC-{short}-{version}", f"Licensed under CC {short} {version}"

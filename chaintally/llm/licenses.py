@@ -48,7 +48,9 @@ class Banding:
         """One row per band with its ``signature``, given the hash of each shingle in a window."""
         hashes = F.array(*map(shingle, range(_WINDOW)))
         minima = (
-            F.least(*(F.xxhash64(F.col("hashes")[at], F.col("seed") + row) for at in range(_WINDOW)))
+            F.least(
+                *(F.xxhash64(F.col("hashes")[at], F.col("seed") + row) for at in range(_WINDOW))
+            )
             for row in range(self.rows)
         )
         return (
@@ -77,7 +79,7 @@ def _shingles(words: Column) -> Column:
 
 
 def _chunks(templates: DataFrame, min_containment: float) -> DataFrame:
-    """Each template in chunks of near equal length, and how many shingles of each are ``needed``."""
+    """Each template in chunks of near equal length, with the shingles ``needed`` of each."""
     count = F.ceil(F.size("shingles") / _CHUNK)
     begin, end = (((F.col("part") + up) * F.size("shingles") / count).cast("int") for up in (0, 1))
     return (

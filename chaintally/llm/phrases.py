@@ -83,7 +83,7 @@ class _Segment:
 
     def matches(self, phrases: pa.ListArray, slop: int) -> Iterator[np.ndarray]:
         """Arrays of three rows: the number of a phrase, and its first and last position."""
-        terms = pc.index_in(phrases.flatten(), self._terms).fill_null(-1).to_numpy().astype(np.int64)
+        terms = np.array(pc.index_in(phrases.flatten(), self._terms).fill_null(-1), np.int64)
         lengths = phrases.value_lengths().to_numpy()
         starts, counts = offsets_of(lengths)[:-1], np.append(self._counts, 0)[terms]
         by_rarity = np.lexsort((counts, owners_of(lengths)))
@@ -109,7 +109,9 @@ class _Segment:
         reached = anchors.astype(np.int64)
         for step in range(1, steps.max(initial=0) + 1):
             going = np.flatnonzero((steps >= step) & (abs(reached) < 1 << 31))
-            reached[going] = self._nearest(terms[words[going] + way * step], reached[going] + way, way)
+            reached[going] = self._nearest(
+                terms[words[going] + way * step], reached[going] + way, way
+            )
         return reached
 
 
@@ -129,7 +131,9 @@ class PhraseIndex:
                 yield _segment_rows(batch, segment)
 
         texts = documents.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")
-        writer = texts.mapInArrow(invert, _POSTINGS).write.option("parquet.enable.dictionary", False)
+        writer = texts.mapInArrow(invert, _POSTINGS).write.option(
+            "parquet.enable.dictionary", False
+        )
         writer.parquet(path, compression="zstd")
         return cls.open(documents.sparkSession, path)
 
@@ -147,9 +151,10 @@ class PhraseIndex:
         """The matches of phrases, which are a ``phrase_id`` and ``terms`` from ``terms_of``.
 
         A match has the terms in order within one document, with at most ``slop`` other words among
-        them, and as close to the rarest as they can be. It is returned as ``doc_id``, ``phrase_id``,
-        and its ``start`` and ``end`` in words from 0, the end excluded. A phrase without terms has
-        none. Phrases are broadcast in blocks of about ``block_bytes``, with one scan for each.
+        them, and as close to the rarest as they can be. It is returned as ``doc_id``,
+        ``phrase_id``, and its ``start`` and ``end`` in words from 0, the end excluded. A phrase
+        without terms has none. Phrases are broadcast in blocks of about ``block_bytes``, with one
+        scan for each.
         """
         spark = phrases.sparkSession
         size = F.octet_length(F.array_join("terms", "")) + 8 * F.size("terms")

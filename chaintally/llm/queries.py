@@ -52,7 +52,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document for toxicity. A third is held out of learning, to measure accuracy on."""
+    """Score every document for toxicity. A third is held out, to measure accuracy on."""
     documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
     model = learn_toxicity(documents, labels.where(~held_out))
@@ -131,7 +131,9 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*names))
 
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        spans = F.transform(
+            secrets, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])
+        )
         return F.array_join(spans, ",")
 
     generic = [kind.name for kind in GENERIC_KINDS]

@@ -95,7 +95,9 @@ CHECKSUMMED_KINDS = (
         has_crc32_suffix,
     ),
     SecretKind("npm_token", ("npm_",), "npm_([0-9A-Za-z]{30})([0-9A-Za-z]{6})", has_crc32_suffix),
-    SecretKind("wallet_key", ("xprv", "yprv", "zprv"), f"[xyz]prv[{_BASE58}]{{107}}", is_base58check),
+    SecretKind(
+        "wallet_key", ("xprv", "yprv", "zprv"), f"[xyz]prv[{_BASE58}]{{107}}", is_base58check
+    ),
     SecretKind(
         "age_key", ("AGE-SECRET-KEY-1",), f"AGE-SECRET-KEY-1[{_BECH32.upper()}]{{58}}", is_bech32
     ),

@@ -158,7 +158,9 @@ def _assemble_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for own in np.split(values, runs[1:-1]):
         own.sort()
     shingles = list_column(values[values >= 0], runs - np.arange(len(runs)))
-    yield pa.record_batch({"key": owners[runs[:-1]], "size": ~values[runs[:-1]], "shingles": shingles})
+    yield pa.record_batch(
+        {"key": owners[runs[:-1]], "size": ~values[runs[:-1]], "shingles": shingles}
+    )
 
 
 def shared_shingles(texts: DataFrame, width: int) -> DataFrame:

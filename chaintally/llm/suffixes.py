@@ -136,7 +136,7 @@ class _Sweep:
                 yield *self._whole_lane(queued, seeds, beyond), beyond
 
     def _distance(self, tuples: np.ndarray, origin: np.ndarray | int) -> np.ndarray:
-        """How far along the sweep each preceding symbol lies from the origin; -1 if there is none."""
+        """How far along the sweep each preceding symbol lies from the origin, or -1 for none."""
         positions = tuples[:, _POSITION]
         before = self._level.symbols.take(positions - 1).astype(tuples.dtype, copy=False)
         return np.where(positions > 0, (before - origin) * self._way, -1)
@@ -267,7 +267,9 @@ def _reduced(level: _Level, valleys: np.ndarray) -> _Level:
 
     blocks = (valleys[at : at + workspace.block] for at in range(0, count + 1, workspace.block))
     starts = workspace.joined(map(level.bytes_at, blocks), level.dtype)
-    return replace(level, symbols=names, bounds=_lane_bounds(np.array(pivots), count), starts=starts)
+    return replace(
+        level, symbols=names, bounds=_lane_bounds(np.array(pivots), count), starts=starts
+    )
 
 
 def _descending(level: _Level) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -32,7 +32,7 @@ _TOLERANCE, _MOST_SWEEPS = 1e-3, 5000
 
 @dataclass(frozen=True)
 class _Counts:
-    """A sparse matrix: document ``rows[i]`` has term ``terms[i]`` with the strength ``values[i]``."""
+    """A sparse matrix: document ``rows[i]`` has term ``terms[i]`` to the degree ``values[i]``."""
 
     rows: np.ndarray
     terms: np.ndarray
@@ -98,12 +98,14 @@ def _sightings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             cells, uses = np.unique_counts(used)
             (rows, numbers), seen = np.divmod(cells, 1 << 32), np.minimum(uses, _SATURATION)
             parts = {"toxic": seen * labels[rows], "all": seen, "documents": labels[rows]}
-            sums = {name: np.bincount(numbers, part).astype(np.int64) for name, part in parts.items()}
+            sums = {
+                name: np.bincount(numbers, part).astype(np.int64) for name, part in parts.items()
+            }
             yield pa.record_batch({"term": terms.dictionary, **sums}).drop_null()
 
 
 def _lexicon(examples: DataFrame, max_terms: int) -> pa.Array:
-    """The terms that are seen in toxic documents most significantly beyond those documents' share."""
+    """The terms that toxic documents have most significantly more than their share of."""
     share = examples.agg(F.avg("label")).collect()[0][0] or 0.0
 
     def surprise(seen: Column, expected_share: float) -> Column:
@@ -155,8 +157,8 @@ def learn_toxicity(
     """Count characters on all documents, and learn from ``toxic`` in ``labels`` which terms count.
 
     The classifier is fitted on a sample of at most ``max_examples`` labelled documents, as drawn by
-    ``labelled_sample``, and has at most ``max_terms`` weights. Only those documents' counts of those
-    terms are collected. Without labels every text scores 0.5, and without toxic ones near 0.
+    ``labelled_sample``, and has at most ``max_terms`` weights. Only those documents' counts of
+    those terms are collected. Without labels every text scores 0.5, and without toxic ones near 0.
     """
     context = documents.sparkSession.sparkContext
     characters = CharacterModel.fit(documents)
@@ -182,7 +184,9 @@ def learn_toxicity(
         table = counted.withColumn("draw", F.xxhash64("*")).toArrow().sort_by("draw")
     terms, values = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "values"))
     counts = _Counts(owners_of(pc.list_value_length(table["terms"]).to_numpy()), terms, values)
-    return ToxicityModel(characters, lexicon, *_fitted(counts, table["label"].to_numpy(), len(lexicon)))
+    return ToxicityModel(
+        characters, lexicon, *_fitted(counts, table["label"].to_numpy(), len(lexicon))
+    )
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -195,9 +199,13 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     @F.arrow_udf("restored string, score double")
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in rebatched((pa.record_batch({"text": texts}) for texts in batches), BATCH_BYTES):
+        for batch in rebatched(
+            (pa.record_batch({"text": texts}) for texts in batches), BATCH_BYTES
+        ):
             restored = model.characters.restore(batch["text"])
-            yield pa.StructArray.from_arrays([restored, model.score(restored)], ["restored", "score"])
+            yield pa.StructArray.from_arrays(
+                [restored, model.score(restored)], ["restored", "score"]
+            )
 
     judged = packed(documents).withColumn("result", judge(row_text())).select("row", "result.*")
     return unpacked(judged, "restored", "score")

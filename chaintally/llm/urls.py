@@ -74,11 +74,11 @@ def judge_urls(
 ) -> DataFrame:
     """Add each ``url``'s ``host`` and ``path``, the deciding ``rule`` and the ``verdict``.
 
-    ``pages`` needs ``page_id`` and ``url``; ``rules`` has ``verdict``, ``host`` and ``path``. A rule
-    fits its host and all subdomains, in any case of A-Z, if the URL's path starts with the rule's.
-    An empty or null rule path thus fits all URLs of the host, and ``/`` those that have a path. A
-    rule without a host fits none. The longest rule wins; on a tie the longer host, then ``block``.
-    Where none fits, ``rule`` is null and the verdict is ``default``.
+    ``pages`` needs ``page_id`` and ``url``; ``rules`` has ``verdict``, ``host`` and ``path``. A
+    rule fits its host and all subdomains, in any case of A-Z, if the URL's path starts with the
+    rule's. An empty or null rule path thus fits all URLs of the host, and ``/`` those that have a
+    path. A rule without a host fits none. The longest rule wins; on a tie the longer host, then
+    ``block``. Where none fits, ``rule`` is null and the verdict is ``default``.
 
     A null URL, or one without ``://``, has an empty host and path. Rows with null or repeated ids
     are judged one by one, no rows give none, and input columns with the four names are replaced.

@@ -55,7 +55,9 @@ def test_exact_phrases_across_segments_and_blocks(search):
         for at in range(len(words))
         if words[at : at + len(phrase)] == phrase
     ]
-    assert search([*map(" ".join, texts)], [*map(" ".join, phrases), ""], block_bytes=400) == expected
+    assert search(
+        [*map(" ".join, texts)], [*map(" ".join, phrases), ""], block_bytes=400
+    ) == expected
 
 
 def test_proximity_keeps_the_order_the_total_gap_and_the_document(search):

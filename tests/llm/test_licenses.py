@@ -17,7 +17,9 @@ def _notices(spark, texts, *arguments, **options) -> list[list[tuple]]:
 def test_every_notice_is_found_at_every_alignment_and_told_from_its_relatives(spark):
     writer = Writer(1)
     cases = [(name, notice, before) for name, notice in NOTICES for before in range(6)]
-    texts = [f"{writer.text(before)}\n{text}. {writer.text(before % 2 * 9)}" for _, text, before in cases]
+    texts = [
+        f"{writer.text(before)}\n{text}. {writer.text(before % 2 * 9)}" for _, text, before in cases
+    ]
     found = _notices(spark, texts)
     wrong = [case for case, own in zip(cases, found) if own != [(case[2], case[0], 1.0)]]
     assert len(wrong) <= 1, wrong
@@ -41,10 +43,14 @@ def test_adjacent_notices_are_both_found_and_scattered_words_are_not(spark, monk
     monkeypatch.setattr(licenses, "_BLOCK_CHARACTERS", 1500)
     texts = [
         "RELEASED UNDER\n * the MIT license. All rights reserved. Licensed under CC BY-NC 4.0",
-        "Licensed under a tree, the Apache plume grows. Its License, Version 9, has rights reserved.",
+        "Licensed under a tree, the Apache plume grows. License, Version 9, rights reserved.",
     ]
     both, neither = _notices(spark, texts)
-    assert [own.license for own in both] == ["MIT", "LicenseRef-All-Rights-Reserved", "CC-BY-NC-4.0"]
+    assert [own.license for own in both] == [
+        "MIT",
+        "LicenseRef-All-Rights-Reserved",
+        "CC-BY-NC-4.0",
+    ]
     assert neither == []
 
 

@@ -43,7 +43,9 @@ CLASHING = (
 
 
 def _quality(docs, data):
-    return judge_quality(docs, learn_quality_rules(docs, read_table(docs.sparkSession, data, "labels")))
+    return judge_quality(
+        docs, learn_quality_rules(docs, read_table(docs.sparkSession, data, "labels"))
+    )
 
 
 def _toxicity(docs, data):
@@ -65,7 +67,11 @@ OPERATORS = {
         list(range(8)),
     ),
     "overlap": (_overlap, "n_hit", [0, 0, 0, 0, 0, 50, 0, 2]),
-    "mix": (lambda docs, _: plan_mix(docs, Curriculum()), "taken", [0, 0, 60, 60, 70, 50, 0, 100_004]),
+    "mix": (
+        lambda docs, _: plan_mix(docs, Curriculum()),
+        "taken",
+        [0, 0, 60, 60, 70, 50, 0, 100_004],
+    ),
     "licenses": (lambda docs, _: find_licenses(docs), "notices.first_word", [[]] * 7 + [[100_000]]),
     "groups": (
         lambda docs, _: near_duplicates(docs),
@@ -91,7 +97,9 @@ def _check(spark, data: str, name: str, count: int) -> None:
     if name in OPERATORS:
         apply, expression, expected = OPERATORS[name]
         found = apply(docs, data).selectExpr("number", expression, "row", "key", "`a.b`").collect()
-        assert sorted(found) == [(*pair, "own", "own", "own") for pair in enumerate(expected[:count])]
+        assert sorted(found) == [
+            (*pair, "own", "own", "own") for pair in enumerate(expected[:count])
+        ]
     else:
         result = dict(corpus_pipeline.STAGES)[name](spark, docs, data)
         if name == "sharding":
@@ -105,7 +113,9 @@ def checks(request, spark, tmp_path_factory):
     """The selected cases, run side by side, since each uses hardly one core."""
     data = write_tables(
         tmp_path_factory.mktemp("corpus"),
-        labels=frame(spark, LABELS, [(None, 1, 1), (1, 0, 0), (2, None, None), (3, 1, 0), (3, 1, 0)]),
+        labels=frame(
+            spark, LABELS, [(None, 1, 1), (1, 0, 0), (2, None, None), (3, 1, 0), (3, 1, 0)]
+        ),
         benchmark=frame(spark, BENCHMARK, [(1, QUESTION), (None, "w99998 w99999"), (2, None)]),
     )
     with ThreadPoolExecutor(6) as pool:

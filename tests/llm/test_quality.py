@@ -30,7 +30,9 @@ def _by_brute_force(text: str | None) -> tuple:
 def test_statistics_and_base_rules_match_brute_force(spark):
     writer = Writer(1)
     distinct = [f"w{number}" for number in range(100)]
-    texts = ["".join(writer.choices("ab  \n\n\t\r#|\u00a0😀", k=length)) for length in range(0, 400, 7)]
+    texts = [
+        "".join(writer.choices("ab  \n\n\t\r#|\u00a0😀", k=length)) for length in range(0, 400, 7)
+    ]
     texts += [" ".join(distinct[:count]) for count in (49, 50)]
     texts += [" ".join(distinct[:count] + distinct[:25]) for count in (74, 75)]
     texts += [None, "a a a", "a a a a", writer.text(60_000)]
@@ -63,7 +65,9 @@ def test_learned_rules_reject_held_out_junk_and_keep_clean_text(spark, medium_da
     docs, labels = (read_table(spark, medium_data, name) for name in ("documents", "labels"))
     rules = learn_quality_rules(docs, labels.where("doc_id % 2 = 0"))
     undecided = judge_quality(docs, rules).where("NOT base_failed AND doc_id % 2 = 1")
-    kept = dict(undecided.join(labels, "doc_id").groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
+    kept = dict(
+        undecided.join(labels, "doc_id").groupBy("quality").agg(F.expr("avg(int(kept))")).collect()
+    )
     assert kept[0] <= 0.05 and kept[1] >= 0.99
 
 

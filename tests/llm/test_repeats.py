@@ -36,14 +36,18 @@ def _by_brute_force(texts: list[str | None], window: int) -> list[tuple[list, by
         for at in own:
             if counts[data[at : at + window]] > 1:
                 gone[at : at + window] = [True] * window
-        runs = [list(run) for is_gone, run in groupby(range(len(data)), gone.__getitem__) if is_gone]
+        runs = [
+            list(run) for is_gone, run in groupby(range(len(data)), gone.__getitem__) if is_gone
+        ]
         kept = bytes(byte for byte, is_gone in zip(data, gone) if not is_gone)
         results.append(([(run[0], run[-1] + 1) for run in runs], kept))
     return results
 
 
 @settings(max_examples=150, deadline=None, database=None)
-@given(_REPETITIVE.map(b"".join), st.sampled_from([3, 50, 300]), st.sampled_from([64, 4000, 1 << 20]))
+@given(
+    _REPETITIVE.map(b"".join), st.sampled_from([3, 50, 300]), st.sampled_from([64, 4000, 1 << 20])
+)
 def test_suffixes_and_common_prefixes_are_exact(tmp_path_factory, data, limit, memory):
     blocks = _suffixes(data, limit, Workspace(str(tmp_path_factory.getbasetemp()), memory))
     found = [pair for block in blocks for pair in zip(*block)]
@@ -83,7 +87,13 @@ def test_the_least_length_is_exact_and_matches_stay_inside_documents(spark):
     texts = [
         *(f"1{long}2", f"3{long}4", f"5{short}6", f"7{short}8"),
         *(split[:150], split[150:], split),
-        *("x" * 200, "y" * 201, "ü" * 150, f"é{ascii_text[1000:1200]}", f"©{ascii_text[1000:1200]}"),
+        *(
+            "x" * 200,
+            "y" * 201,
+            "ü" * 150,
+            f"é{ascii_text[1000:1200]}",
+            f"©{ascii_text[1000:1200]}",
+        ),
         *(f"{long}{long}-{long}", "", None),
     ]
     found = in_id_order(remove_repeats(documents(spark, texts)), "repeats", "kept_bytes")

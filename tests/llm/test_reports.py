@@ -29,7 +29,10 @@ def test_report_matches_its_statement(spark, medium_data, report):
             connection.read_parquet(str(Path(medium_data, f"{name}.parquet"))).create_view(name)
         expected = connection.sql(statement_of(report)).to_arrow_table()
     result = report(spark, medium_data).toArrow()
-    assert (result.schema.names, result.schema.types) == (expected.schema.names, expected.schema.types)
+    assert (result.schema.names, result.schema.types) == (
+        expected.schema.names,
+        expected.schema.types,
+    )
     assert sorted_rows(result) == sorted_rows(expected)
 
 
@@ -41,7 +44,9 @@ def test_shard_report_measures_utf8_bytes(spark, tmp_path):
 
 def test_license_report_names_exactly_the_documents_with_a_notice(spark, small_data):
     stated = read_table(spark, small_data, "documents").where("text LIKE '%the MIT License%'")
-    named = queries.license_findings(spark, small_data).where("licenses = 'MIT' AND containment = 1")
+    named = queries.license_findings(spark, small_data).where(
+        "licenses = 'MIT' AND containment = 1"
+    )
     assert in_id_order(named, "doc_id") == in_id_order(stated, "doc_id") != []
 
 

@@ -9,8 +9,14 @@ from chaintally.llm.queries import secret_findings
 from chaintally.llm.secrets import find_secrets, is_bech32
 from tests.llm.corpora import Writer, documents, in_id_order, write_tables
 
-_ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-_PLAIN = (("assign", _ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24))
+_ASSIGNMENT = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
+_PLAIN = (
+    ("assign", _ASSIGNMENT, 2, 6),
+    ("access", "AKIA[A-Z0-9]+", 0, 20),
+    ("hex", "[0-9a-f]+", 0, 24),
+)
 
 
 def _by_brute_force(text: str) -> list[tuple]:
@@ -29,7 +35,17 @@ def _digits(number: int, alphabet: str) -> str:
 
 
 def test_the_prefilter_loses_no_match(spark):
-    parts = ["token", "PassWord", "passwd", "api_key", "APIKEY", "secret", "toKen", "ſecret", "AKIA"]
+    parts = [
+        "token",
+        "PassWord",
+        "passwd",
+        "api_key",
+        "APIKEY",
+        "secret",
+        "toKen",
+        "ſecret",
+        "AKIA",
+    ]
     parts += ["=", ":", " ", '"', "'", "\n", "😀", "é", "x", "abc", "0123456789ab", "ABCDEF012345"]
     writer = Writer(1)
     texts = ["".join(writer.choices(parts + parts[-2:] * 2, k=40)) for _ in range(1500)]
@@ -49,7 +65,11 @@ def test_a_format_with_a_checksum_counts_only_if_that_is_right(spark):
     valid = [f"ghp_{token}", f"npm_{token}", wallet]
     damaged = [text[:20] + "yz"[text[20] == "y"] + text[21:] for text in valid]
     found = in_id_order(find_secrets(documents(spark, valid + damaged)), "secrets")
-    assert found[:3] == [[("github_token", 0, 40)], [("npm_token", 0, 40)], [("wallet_key", 0, 111)]]
+    assert found[:3] == [
+        [("github_token", 0, 40)],
+        [("npm_token", 0, 40)],
+        [("wallet_key", 0, 111)],
+    ]
     assert found[3:] == [[], [], []]
 
 

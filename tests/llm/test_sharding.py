@@ -19,7 +19,7 @@ def _placements(spark, *trees: ShardTree) -> Counter:
 
 
 def test_shards_fill_in_proportion_to_their_weights(spark):
-    shards = Shard("a", "1", 0, 1), Shard("a", "1", 1, 2), Shard("a", "2", 2, 3), Shard("b", "1", 7, 4)
+    shards = tuple(map(Shard, "aaab", "1121", (0, 1, 2, 7), (1, 2, 3, 4)))
     expected = {(shard.number,): ROWS * shard.weight / 10 for shard in shards}
     assert _placements(spark, ShardTree(shards)) == pytest.approx(expected, rel=0.05)
 
@@ -27,7 +27,9 @@ def test_shards_fill_in_proportion_to_their_weights(spark):
 @pytest.mark.parametrize("count", [1, 7, 24])
 def test_one_more_shard_takes_its_share_and_only_into_itself(spark, count):
     tree = ShardTree.uniform(count)
-    moves = {pair: n for pair, n in _placements(spark, tree, tree.grown()).items() if pair[0] != pair[1]}
+    moves = {
+        pair: n for pair, n in _placements(spark, tree, tree.grown()).items() if pair[0] != pair[1]
+    }
     assert {new for _, new in moves} == {count}
     assert sum(moves.values()) == pytest.approx(ROWS / (count + 1), rel=0.08)
 
@@ -51,10 +53,14 @@ def test_slots_are_gapless_even_if_one_id_is_a_third_of_all(large_spark):
 
 
 def test_the_order_of_sorted_files_reaches_the_written_shards(large_spark, tmp_path):
-    ordered = large_spark.range(0, 3000, 1, 7).selectExpr("id AS doc_id", "repeat(uuid(), id) AS text")
+    ordered = large_spark.range(0, 3000, 1, 7).selectExpr(
+        "id AS doc_id", "repeat(uuid(), id) AS text"
+    )
     ordered.write.parquet(str(tmp_path / "in"))
     stored = large_spark.read.parquet(str(tmp_path / "in"))
-    write_shards(assign_shards(stored, ShardTree.uniform(3), keep_order=True), str(tmp_path / "out"))
+    write_shards(
+        assign_shards(stored, ShardTree.uniform(3), keep_order=True), str(tmp_path / "out")
+    )
     for shard in range(3):
         table = pq.read_table(tmp_path / "out" / f"shard={shard}").to_pydict()
         assert table["doc_id"] == sorted(table["doc_id"])

@@ -42,7 +42,8 @@ def model(spark):
     ],
 )
 def test_disguises_are_undone_and_plain_text_stays(model, written, meant):
-    assert model.characters.restore(pa.array(["n0", written, "b4"])).to_pylist() == ["no", meant, "ba"]
+    restored = model.characters.restore(pa.array(["n0", written, "b4"]))
+    assert restored.to_pylist() == ["no", meant, "ba"]
 
 
 def test_viterbi_finds_the_cheapest_of_all_paths(model):
@@ -87,7 +88,9 @@ def test_held_out_documents_are_judged_well_and_their_labels_are_never_read(
     assert in_id_order(again, "score") == pytest.approx(in_id_order(scores, "score"))
 
 
-@pytest.mark.parametrize(("labels", "most"), [([], 0.5), ([(0, 1, 0), (1, 1, 0), (2, 1, None)], 0.2)])
+@pytest.mark.parametrize(
+    ("labels", "most"), [([], 0.5), ([(0, 1, 0), (1, 1, 0), (2, 1, None)], 0.2)]
+)
 def test_without_toxic_examples_nothing_is_flagged(spark, labels, most):
     docs = documents(spark, ["a", "b", "c"])
     scored = score_toxicity(docs, learn_toxicity(docs, frame(spark, LABELS, labels)))

@@ -9,7 +9,9 @@ from tests.ledgers import frame
 
 def _judged(spark, urls, rules, **options) -> list[tuple]:
     pages = frame(spark, "page_id long, url string", list(enumerate(urls)))
-    return [row[2:] for row in sorted(judge_urls(pages, rule_table(spark, rules), **options).collect())]
+    return [
+        row[2:] for row in sorted(judge_urls(pages, rule_table(spark, rules), **options).collect())
+    ]
 
 
 def test_hosts_paths_and_precedence(spark):
@@ -32,7 +34,9 @@ def test_colliding_prefixes_are_told_apart_by_their_digests(large_spark):
     hosts = [".".join(bits) for bits in from_numbers[:15]]
     paths = ["", *("/" + bits.replace("0", "/") for bits in from_numbers)]
     places = [(host, path) for host in hosts for path in paths]
-    rules = [(BLOCK, *place) for place in places[5::7]] + [(ALLOW, *place) for place in places[5::11]]
+    rules = [(BLOCK, *place) for place in places[5::7]] + [
+        (ALLOW, *place) for place in places[5::11]
+    ]
 
     def by_brute_force(host: str, path: str) -> tuple:
         fitting = [
