@@ -3,6 +3,8 @@
 Everything here is a Spark expression: no text passes through Python, and judging shuffles nothing.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,25 +58,27 @@ def _words_in_repeats(words: Column) -> Column:
     return let(let(F.sort_array(F.transform(firsts, window)), repeated), covered)
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    """Packed rows with the counts of their text, and the ratios of those."""
-    text, words, lines = row_text(), F.col("parts.words"), F.col("parts.lines")
-    worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_PATTERN))
-    parts = F.struct(words_of(text).alias("words"), worded_lines.alias("lines"))
+def _counts(text: Column, words: Column, lines: Column) -> Column:
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": let(words, _words_in_repeats),
+        "n_repeat_words": _words_in_repeats(words),
         "n_lines": F.size(lines),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         "n_non_letters": F.regexp_count(text, F.lit(r"[^\p{L}\s]")),
     }
-    counted = F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
+    return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
+
+
+def _with_features(rows: DataFrame) -> DataFrame:
+    """Packed rows with the counts of their text, and the ratios of those."""
+    text = row_text()
+    worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_PATTERN))
+    counts = let(words_of(text), lambda words: let(worded_lines, partial(_counts, text, words)))
     return (
-        rows.select("row", once(parts).alias("parts"))
-        .select("row", once(counted).alias("counts"))
+        rows.select("row", once(counts).alias("counts"))
         .select("row", "counts.*")
         .withColumns({name: F.zeroifnull(F.try_divide(*pair)) for name, pair in _RATIOS.items()})
     )

@@ -106,6 +106,7 @@ def _check(spark, data: str, name: str, count: int) -> None:
             docs, result = docs.drop("shard", "slot"), result.drop("shard", "slot")
         assert result.dtypes == docs.dtypes
         assert Counter(result.collect()) == Counter(dict(zip(docs.collect(), STAGES[name])))
+        assert len(result.select("doc_id", "source", "key").collect()) == sum(STAGES[name][:count])
 
 
 @pytest.fixture(scope="module")
