@@ -11,8 +11,15 @@ from chaintally.defaults import DAILY_RUN_DATE, FULL_RUN_DATE
 from chaintally.functions.times import Period, instant, utc_date
 from chaintally.operators.deliveries import distinct_transactions
 from chaintally.operators.membership import prefiltered
+from chaintally.operators.sizing import partitions_for
 from chaintally.operators.validation import fault_counts, split_by_faults
 from chaintally.session import run_together
+from chaintally.sources.buckets import (
+    append_bucketed,
+    bucket_count,
+    read_bucketed,
+    write_bucketed,
+)
 from chaintally.sources.files import read_table, replace_table
 from chaintally.sources.folders import Folder, output_folder
 from chaintally.sources.ledger import Ledger
@@ -22,6 +29,8 @@ from chaintally.sources.snapshots import Versions, publish_table
 
 logger = logging.getLogger(__name__)
 
+_KEY = ["transaction_hash"]
+_COVERED = "_COVERS_LOAD_"
 _STORED_COLUMNS = (
     "transaction_hash",
     "block_date",
@@ -37,25 +46,48 @@ class FaultyTransfersError(ValueError):
     """Strict validation found transfers that fail a check."""
 
 
+def _with_loads(folder: Folder) -> DataFrame:
+    return read_table(folder, f"{TABLE_SCHEMAS['native_transactions']}, block_date date, load int")
+
+
 def stored_transactions(folder: Folder) -> DataFrame:
     """The table that ``load_delivery`` fills. A filter on ``block_date`` reads only those days."""
-    schema = f"{TABLE_SCHEMAS['native_transactions']}, block_date date"
-    return read_table(folder, schema).select(*_STORED_COLUMNS)
+    return _with_loads(folder).select(*_STORED_COLUMNS)
+
+
+def _updated_keys(folder: Folder) -> tuple[Folder, int]:
+    """The table of the stored hashes, which is bucketed by them, and the last load that it covers.
+
+    That table follows the transactions: it takes up the rows of the loads that it hasn't seen, and
+    only then notes those. A stop in between merely lists some hashes twice.
+    """
+    index, rows = Folder(folder.spark, f"{folder.path}_keys"), _with_loads(folder)
+    if covered := max(map(int, index.suffixes(_COVERED)), default=0):
+        append_bucketed(rows.where(F.col("load") > covered).select(_KEY), index, _KEY)
+    else:
+        buckets = partitions_for(rows)
+        write_bucketed(rows.select(_KEY).repartition(buckets, *_KEY), index, _KEY, buckets)
+    index.mark(f"{_COVERED}{covered + 1}")
+    return index, covered + 1
 
 
 def load_delivery(delivery: DataFrame, folder: Folder) -> None:
     """Add the transactions that the day-partitioned table in ``folder`` doesn't hold yet.
 
     Stored rows are never rewritten, so a repeated or half-finished load is harmless. The hashes of
-    all days are checked, since a transaction that comes again may name another block.
+    all days are checked, since a transaction that comes again may name another block. They are kept
+    in buckets beside the table, so only the delivery is shuffled, however large it is.
     """
     dated = delivery.withColumn("block_date", utc_date()).select(*_STORED_COLUMNS)
-    arrived = distinct_transactions(dated)
+    arrived, last_load = distinct_transactions(dated), 0
     if folder.exists():
-        stored = prefiltered(stored_transactions(folder), delivery, "transaction_hash")
-        arrived = arrived.join(stored, "transaction_hash", "anti")
+        index, last_load = _updated_keys(folder)
+        keys = read_bucketed(index, "transaction_hash string", _KEY)
+        arrived = arrived.repartition(bucket_count(index), *_KEY)
+        arrived = arrived.join(prefiltered(keys, delivery, *_KEY), _KEY, "anti")
+    numbered = arrived.withColumn("load", F.lit(last_load + 1))
     # Few files per day; unlike a repartition, a rebalance spreads a large day over many tasks.
-    arrived.hint("rebalance", "block_date").write.parquet(folder.path, "append", "block_date")
+    numbered.hint("rebalance", "block_date").write.parquet(folder.path, "append", "block_date")
 
 
 def transaction_ingest_upsert(

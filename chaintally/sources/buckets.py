@@ -39,8 +39,9 @@ def bucket_count(folder: Folder) -> int:
     return int(count)
 
 
-def read_bucketed(folder: Folder, schema: str, keys: Sequence[str]) -> DataFrame:
-    """Open a table so that the optimizer knows its partitioning."""
+@contextmanager
+def _declared(folder: Folder, schema: str, keys: Sequence[str]) -> Iterator[str]:
+    """The name of a catalog entry for an existing table."""
     location = _qualified(folder).replace("\\", "\\\\").replace("'", "\\'")
     with _catalog_entry(folder.spark) as name:
         folder.spark.sql(
@@ -48,9 +49,21 @@ def read_bucketed(folder: Folder, schema: str, keys: Sequence[str]) -> DataFrame
             f" CLUSTERED BY ({', '.join(keys)}) INTO {bucket_count(folder)} BUCKETS"
             f" LOCATION '{location}'"
         )
+        yield name
+
+
+def read_bucketed(folder: Folder, schema: str, keys: Sequence[str]) -> DataFrame:
+    """Open a table so that the optimizer knows its partitioning."""
+    with _declared(folder, schema, keys) as name:
         return folder.spark.table(name)
 
 
+def append_bucketed(rows: DataFrame, folder: Folder, keys: Sequence[str]) -> None:
+    """Add rows to a table, in one more file per bucket."""
+    with _declared(folder, rows.schema.toNullable().toDDL(), keys) as name:
+        rows.repartition(bucket_count(folder), *keys).write.insertInto(name)
+
+
 def _qualified(folder: Folder) -> str:
     """The absolute path; the catalog would look for a relative one in its own warehouse."""
     file_system, path = folder.resolve()
