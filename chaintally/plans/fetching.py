@@ -1,7 +1,7 @@
 """The first of the two tasks of a run whose sources live in a warehouse: staging its rows.
 
 Full and daily runs have staging tables of their own, and each run replaces the rows staged before.
-With an ``export_dir``, the rows are also written to ``<export_dir>/<asset class>`` as the JSON
+With ``export``, the rows are also written beside the table, to ``<its name>_json``, as the JSON
 lines that the jobs of ``plans.staging`` take.
 """
 
@@ -18,7 +18,7 @@ from chaintally.operators.legs import native_legs
 from chaintally.plans.assets import FUNGIBLE, NATIVE, NFT, AssetClass
 from chaintally.session import run_together
 from chaintally.sources.files import replace_table, text_schema, write_json_lines
-from chaintally.sources.folders import Folder, output_folder
+from chaintally.sources.folders import output_folder
 from chaintally.sources.ledger import Ledger
 from chaintally.sources.schemas import TRANSFER_RECORD_MEMBERS
 from chaintally.sources.scratch import Scratch
@@ -26,11 +26,11 @@ from chaintally.sources.scratch import Scratch
 
 class _Fetch:
     def __init__(
-        self, spark: SparkSession, data_dir: str, output_dir: str | None, export_dir: str | None
+        self, spark: SparkSession, data_dir: str, output_dir: str | None, export: bool
     ) -> None:
         self._ledger = Ledger(spark, data_dir)
         self._output = output_folder(spark, output_dir)
-        self._exports = None if export_dir is None else Folder(spark, str(export_dir))
+        self._export = export
 
     def native(self, period: Period) -> DataFrame:
         return self._stage_all([NATIVE], period)[0].drop("asset_class")
@@ -51,8 +51,8 @@ class _Fetch:
             rows = rows.select(*TRANSFER_RECORD_MEMBERS)
         name = f"{asset.name}_staging" if period.start else f"{asset.name}_full_staging"
         staged = replace_table(rows, self._output / name)
-        if self._exports:
-            write_json_lines(staged.to(text_schema(staged.columns)), self._exports / asset.name)
+        if self._export:
+            write_json_lines(staged.to(text_schema(staged.columns)), self._output / f"{name}_json")
         return staged.select(F.lit(asset.name).alias("asset_class"), "*")
 
 
@@ -61,12 +61,12 @@ def native_legs_stage(
     data_dir: str,
     run_date: date | str = FULL_RUN_DATE,
     *,
-    export_dir: str | None = None,
+    export: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Stage one signed row per native debit and credit before the run date."""
     period = Period.before(run_date)
-    return _Fetch(spark, data_dir, output_dir, export_dir).native(period)
+    return _Fetch(spark, data_dir, output_dir, export).native(period)
 
 
 def native_daily_fetch(
@@ -75,12 +75,12 @@ def native_daily_fetch(
     start_date: date | str = FULL_RUN_DATE,
     end_date: date | str = DAILY_RUN_DATE,
     *,
-    export_dir: str | None = None,
+    export: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Stage one signed row per native debit and credit of a period."""
     period = Period.between(start_date, end_date)
-    return _Fetch(spark, data_dir, output_dir, export_dir).native(period)
+    return _Fetch(spark, data_dir, output_dir, export).native(period)
 
 
 def token_full_fetch(
@@ -88,12 +88,12 @@ def token_full_fetch(
     data_dir: str,
     run_date: date | str = FULL_RUN_DATE,
     *,
-    export_dir: str | None = None,
+    export: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Stage all fungible and NFT transfers before the run date, in one table per class."""
     period = Period.before(run_date)
-    return _Fetch(spark, data_dir, output_dir, export_dir).tokens(period)
+    return _Fetch(spark, data_dir, output_dir, export).tokens(period)
 
 
 def token_transfers_stage(
@@ -102,9 +102,9 @@ def token_transfers_stage(
     start_date: date | str = FULL_RUN_DATE,
     end_date: date | str = DAILY_RUN_DATE,
     *,
-    export_dir: str | None = None,
+    export: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Stage a period's fungible and NFT transfers, unchanged, in one table per class."""
     period = Period.between(start_date, end_date)
-    return _Fetch(spark, data_dir, output_dir, export_dir).tokens(period)
+    return _Fetch(spark, data_dir, output_dir, export).tokens(period)

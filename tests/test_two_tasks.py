@@ -11,13 +11,13 @@ DAY = ("2019-04-14", "2019-04-15")
 
 
 @pytest.mark.parametrize("asset", ["native", "fungible", "nft"])
-def test_fetch_export_and_batch_equal_the_daily_update(spark, odd_data, tmp_path, output, asset):
+def test_fetch_export_and_batch_equal_the_daily_update(spark, odd_data, output, asset):
     fetch = fetching.native_daily_fetch if asset == "native" else fetching.token_transfers_stage
     getattr(snapshots, f"{asset}_full_rebuild")(spark, odd_data, DAY[0], output_dir=output)
-    fetch(spark, odd_data, *DAY, export_dir=tmp_path / "export", output_dir=output)
+    fetch(spark, odd_data, *DAY, export=True, output_dir=output)
 
     def batch(*dates: str) -> list[tuple]:
-        job, records = getattr(staging, f"{asset}_daily_batch"), tmp_path / "export" / asset
+        job, records = getattr(staging, f"{asset}_daily_batch"), output / f"{asset}_staging_json"
         return sorted_rows(
             job(spark, odd_data, *dates, records_dir=records, output_dir=output).fillna("")
         )
