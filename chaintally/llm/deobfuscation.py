@@ -15,7 +15,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,9 +71,10 @@ class _Characters:
     """
 
     def __init__(self, texts: pa.Array) -> None:
+        decoded = [data.decode(errors="replace") for data in texts.cast(pa.binary()).to_pylist()]
         # The line breaks keep texts apart, and let every character look at its neighbours.
-        joined = "\n\n\n".join(["", *texts.to_pylist(), ""])
-        self.lengths = pc.utf8_length(texts).to_numpy()
+        joined = "\n\n\n".join(["", *decoded, ""])
+        self.lengths = np.fromiter(map(len, decoded), np.int64)
         self.starts = offsets_of(self.lengths + 3)[:-1] + 3
         self.codes = codes = np.frombuffer(joined.encode("utf-32-le"), np.int32)
         self.symbols = _SYMBOL_OF.take(codes, mode="clip")

@@ -161,4 +161,5 @@ def find_secrets(
         for texts in batches:
             yield pa.array([scanner.scan(text.as_py()) for text in texts], arrow_type)
 
-    return unpacked(packed(documents).withColumn("secrets", scan(row_text())), "secrets")
+    secrets = scan(F.make_valid_utf8(row_text()))
+    return unpacked(packed(documents).withColumn("secrets", secrets), "secrets")

@@ -9,6 +9,9 @@ nulls in any column, texts of any length, repeated rows and empty tables; each s
 with them.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chaintally.llm import settings
@@ -16,8 +19,9 @@ from chaintally.llm.contamination import drop_contaminated
 from chaintally.llm.jaccard import drop_near_duplicates
 from chaintally.llm.mixing import mix
 from chaintally.llm.quality import drop_low_quality, learn_quality_rules
-from chaintally.llm.sharding import assign_shards
+from chaintally.llm.sharding import assign_shards, write_shards
 from chaintally.llm.tables import read_table
+from chaintally.session import build_session
 from chaintally.sources.scratch import Scratch
 
 
@@ -71,3 +75,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
                 docs, used_up = store(stage(spark, docs, sf_dir)), docs
             results.discard(used_up)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write one folder per shard."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a folder that doesn't exist yet")
+    arguments = parser.parse_args(argv)
+    spark = build_session("corpus pipeline")
+    with Scratch(spark):
+        write_shards(run(spark, arguments.data), arguments.output)
+
+
+if __name__ == "__main__":
+    main()

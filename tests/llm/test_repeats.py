@@ -56,7 +56,7 @@ def test_suffixes_and_common_prefixes_are_exact(tmp_path_factory, data, limit, m
     assert found == [(start, min(limit, len(prefix))) for start, prefix in zip(order, common)]
 
 
-def test_a_shard_is_sorted_in_less_memory_than_its_text_takes(tmp_path):
+def test_a_shard_is_sorted_in_less_memory_than_its_suffix_array_would_take(tmp_path):
     data = Writer(1).text(400_000).encode()
     tracemalloc.start()
     last, count = b"\xff", 0
@@ -66,7 +66,7 @@ def test_a_shard_is_sorted_in_less_memory_than_its_text_takes(tmp_path):
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert count == len(data)
-    assert peak < 4 * len(data), "a suffix array alone would take this much"
+    assert peak < 4 * len(data)
     assert not list(tmp_path.iterdir())
 
 
