@@ -1,7 +1,10 @@
 """Connected components of a graph with integer nodes, by contraction."""
 
+from collections.abc import Iterable, Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +14,30 @@ from chaintally.sources.scratch import Scratch
 _ENDS = ("one", "other")
 
 
+def least_members(nodes: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The least node of each node's component, in a graph whose edges are places in ``nodes``."""
+    ordered, ranks = np.unique_inverse(nodes)
+    roots, ones, others = np.arange(len(nodes)), ranks[ones], ranks[others]
+    while (apart := roots[ones] != roots[others]).any():
+        ones, others = roots[ones[apart]], roots[others[apart]]
+        np.minimum.at(roots, np.maximum(ones, others), np.minimum(ones, others))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return ordered[roots[ranks]]
+
+
+def _as_stars(edges: DataFrame) -> DataFrame:
+    """The same components with fewer and shorter paths: each batch of edges becomes stars."""
+
+    def to_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes, ends = np.unique_inverse(np.concatenate(batch.columns))
+            roots = least_members(nodes, *ends.reshape(2, -1))
+            yield pa.record_batch([roots, nodes], list(_ENDS)).filter(roots != nodes)
+
+    return edges.distinct().mapInArrow(to_stars, "one long, other long")
+
+
 def _least_neighbours(edges: DataFrame, turn: int) -> DataFrame:
     """Label each node with the least among itself and its neighbours.
 
@@ -30,13 +57,13 @@ def _contracted(edges: DataFrame, labels: DataFrame) -> DataFrame:
         joined = by_end.join(labels.toDF(end, f"{end}_label"))
     ends = [f"{end}_label" for end in _ENDS]
     merged = joined.select(F.least(*ends), F.greatest(*ends)).toDF(*_ENDS)
-    return merged.where("one != other").distinct()
+    return _as_stars(merged.where("one != other"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` in two columns of edges, with a member as its component's ``label``."""
     with Scratch(edges.sparkSession) as scratch:
-        edges, passes = scratch.save(edges.toDF(*_ENDS).distinct()), []
+        edges, passes = scratch.save(_as_stars(edges.toDF(*_ENDS))), []
         for turn in count():
             passes.append(scratch.save(_least_neighbours(edges, turn)))
             edges, superseded = scratch.save(_contracted(edges, passes[-1])), edges

@@ -5,9 +5,9 @@
    whatever links with one of them links with all.
 3. Linked sets have a shingle in common among their rarest. Classes that are connected that way are
    a *block*, and no link leaves its block.
-4. Small blocks are packed into *cells*; a large one is cut into tiles, and each two of those are a
-   cell. Every cell runs the heavy-light join and reports its classes' numbers of links and a
-   spanning forest, so pairs never leave the task.
+4. Small blocks are packed into *cells*. A large one is cut into tiles, and a cell holds those
+   classes of two tiles that share a rare shingle with the other. Every cell runs the heavy-light
+   join and reports numbers of links and a spanning forest, so pairs never leave the task.
 5. The connected components of those forests are the groups.
 
 A mass of near copies would still take quadratic work. So the classes close to a large block's most
@@ -23,10 +23,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.llm.components import connected_components
+from chaintally.llm.components import connected_components, least_members
 from chaintally.llm.heavy_light import SetJoin
 from chaintally.llm.rows import keyed, row_text, unpacked
-from chaintally.llm.shingles import shared_shingles
+from chaintally.llm.shingles import frequency_class, shared_shingles
 from chaintally.operators.skew import SkewedRows
 from chaintally.sources.scratch import Scratch
 
@@ -44,16 +44,19 @@ def _are_similar(shared: Column, sizes: Column, threshold: Fraction) -> Column:
     return shared * threshold.denominator >= (sizes - shared) * threshold.numerator
 
 
+def _rarest(threshold: Fraction) -> Column:
+    """One row per ``shingle`` among those rarest of a set of which a partner's must include one."""
+    needed = F.ceil(F.col("size") * threshold.numerator / threshold.denominator).cast("int")
+    return F.explode(F.slice("shingles", 1, F.size("shingles") - needed + 1)).alias("shingle")
+
+
 def _blocks(classes: DataFrame, threshold: Fraction) -> DataFrame:
     """The ``block`` of each class ``id`` that has one of its rarest shingles in common."""
-    needed = F.ceil(F.col("size") * threshold.numerator / threshold.denominator).cast("int")
-    rarest = F.slice("shingles", 1, F.size("shingles") - needed + 1)
-    postings = classes.select("id", F.explode(rarest).alias("shingle"))
+    postings = classes.select("id", _rarest(threshold))
     firsts = postings.groupBy("shingle").agg(F.min("id").alias("first"), F.count("*").alias("sets"))
     stars = SkewedRows(postings, ["shingle"], spread=["id"]).join(firsts.where("sets > 1"))
-    return connected_components(
-        stars.where("id != first").select("first", "id")
-    ).toDF("id", "block")
+    edges = stars.where("id != first").select("first", "id")
+    return connected_components(edges).toDF("id", "block")
 
 
 def _by_block(classes: DataFrame) -> SkewedRows:
@@ -62,42 +65,42 @@ def _by_block(classes: DataFrame) -> SkewedRows:
 
 def _with_core(large: DataFrame, closeness: Fraction) -> DataFrame:
     """Mark the classes that are that close to their block's most typical one as ``in_core``."""
-    typical = F.max_by(
-        F.struct("size", "shingles"), F.struct(F.col("shingles")[0], -F.col("size"), "id")
-    )
-    pivots = large.groupBy("block").agg(typical.alias("pivot"))
+    own_shingles = F.col("size") - F.size("shingles")
+    typicality = F.struct(frequency_class(F.col("shingles")[0]), -own_shingles, "id")
+    pivot = F.max_by(F.struct("size", "shingles"), typicality)
+    pivots = large.groupBy("block").agg(pivot.alias("pivot"))
     shared = F.size(F.array_intersect("shingles", "pivot.shingles")).cast("long")
     in_core = _are_similar(shared, F.col("size") + F.col("pivot.size"), closeness)
     return _by_block(large).join(pivots).withColumn("in_core", in_core).drop("pivot")
 
 
-def _tiled(large: DataFrame, tile_load: int) -> DataFrame:
-    """Each class once per tile that it has to meet. The tiles of the core don't meet each other."""
+def _with_tiles(large: DataFrame, tile_load: int) -> DataFrame:
+    """Deal each block's classes to tiles, numbered from 1. The core has tiles of its own."""
 
     def tiles(in_core: bool) -> Column:
         return F.ceil(F.sum(F.col("load") * (F.col("in_core") == in_core).cast("long")) / tile_load)
 
-    counts = large.groupBy("block").agg(
-        tiles(False).alias("rim_tiles"), tiles(True).alias("core_tiles")
-    )
-    return (
-        _by_block(large)
-        .join(counts)
-        .selectExpr(
-            "*",
-            "pmod(xxhash64(id), if(in_core, core_tiles, rim_tiles)) AS own",
-            "if(in_core, rim_tiles, 0) + own + 1 AS tile",
-            "rim_tiles + if(in_core, 0, core_tiles) AS last",
-        )
-        .where("last > 0")
-        .withColumn("facing", F.explode(F.sequence(F.lit(1), "last")))
-        .selectExpr(
-            "block",
-            "least(tile, facing) AS low",
-            "greatest(tile, facing) AS high",
-            "int(tile > facing) AS side",
-            *_SET_COLUMNS,
-        )
+    counts = large.groupBy("block").agg(tiles(False).alias("rim"), tiles(True).alias("core"))
+    tile = F.expr("if(in_core, rim + pmod(xxhash64(id), core), pmod(xxhash64(id), rim)) + 1")
+    return _by_block(large).join(counts).select(*large.columns, tile.alias("tile"))
+
+
+def _tile_cells(tiled: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each class once per tile with which it shares one of its rarest shingles.
+
+    The tiles of the core don't meet each other.
+    """
+    postings = tiled.select("id", "tile", "in_core", _rarest(threshold))
+    met_by = F.when(F.col("in_core"), F.lit([False])).otherwise(F.lit([False, True]))
+    offers = postings.select("shingle", postings.tile.alias("facing"), F.explode(met_by))
+    offers = offers.toDF("shingle", "facing", "in_core").distinct()
+    meetings = SkewedRows(postings, ["shingle", "in_core"], spread=["id"]).join(offers)
+    return tiled.join(meetings.select("id", "facing").distinct(), "id").selectExpr(
+        "block",
+        "least(tile, facing) AS low",
+        "greatest(tile, facing) AS high",
+        "int(tile > facing) AS side",
+        *_SET_COLUMNS,
     )
 
 
@@ -107,17 +110,6 @@ def _core_links(core: DataFrame) -> DataFrame:
     return _by_block(core).join(totals).selectExpr("id", "root", "`all` - copies AS links")
 
 
-def _roots(count: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The least member of each node's component in a small graph."""
-    roots = np.arange(count)
-    while (apart := roots[ones] != roots[others]).any():
-        ones, others = roots[ones[apart]], roots[others[apart]]
-        np.minimum.at(roots, np.maximum(ones, others), np.minimum(ones, others))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    return roots
-
-
 def _joined(cells: DataFrame, threshold: Fraction) -> DataFrame:
     """Per cell, each linked class's ``links`` to other classes' documents and its ``root``."""
 
@@ -130,8 +122,7 @@ def _joined(cells: DataFrame, threshold: Fraction) -> DataFrame:
         ones, others = join.pairs(join.boundary())
 
         links = np.bincount(np.append(ones, others), copies[np.append(others, ones)], len(ids))
-        ordered, ranks = np.unique_inverse(ids)
-        roots = ordered[_roots(len(ids), ranks[ones], ranks[others])[ranks]]
+        roots = least_members(ids, ones, others)
         found = pa.table({"id": ids, "root": roots, "links": links.astype(np.int64)})
         return found.filter(links > 0)
 
@@ -159,7 +150,8 @@ def _links(
         return _joined(cells, threshold)
     large = scratch.save(_by_block(members).join(loads.where(is_large), "semi"))
     large = scratch.replace(large, _with_core(large, closeness))
-    cells = cells.unionByName(_tiled(large, tile_load))
+    large = scratch.replace(large, _with_tiles(large, tile_load))
+    cells = cells.unionByName(_tile_cells(large, threshold))
     return _joined(cells, threshold).unionByName(_core_links(large.where("in_core")))
 
 
@@ -179,6 +171,29 @@ def _linked_classes(classes: DataFrame, found: DataFrame, scratch: Scratch) -> D
     return led.select("class", "n_links", "leader")
 
 
+def _with_class(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Add the ``class`` of each set that has enough shared shingles; drop those of the others."""
+    shared, size = F.size("shingles").cast("long"), F.col("size")
+    can_link = (size > 0) & _are_similar(shared, size + shared, threshold)
+    identity = F.struct("size", F.xxhash64("shingles").alias("a"), F.hash("shingles").alias("b"))
+    columns = {"class": identity, "shingles": F.col("shingles")}
+    return sets.withColumns({name: F.when(can_link, value) for name, value in columns.items()})
+
+
+def _classes(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """One row per class. ``twins`` is how many links each of its documents has inside it."""
+    classes = members.groupBy("class", "size").agg(
+        F.min("key").alias("id"),
+        F.min("place").alias("first"),
+        F.count("*").alias("copies"),
+        F.first("shingles").alias("shingles"),
+    )
+    shared = F.size("shingles").cast("long")
+    twins = F.when(_are_similar(shared, 2 * F.col("size"), threshold), F.col("copies") - 1)
+    load = F.greatest(shared, F.lit(_LEAST_LOAD))
+    return classes.withColumns({"twins": twins.otherwise(0), "load": load})
+
+
 def _grouped(
     documents: DataFrame, threshold: Fraction, shingle_words: int, tile_load: int, count_links: bool
 ) -> DataFrame:
@@ -186,29 +201,14 @@ def _grouped(
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("the threshold must lie in (0, 1], and a shingle needs a word")
     documents = keyed(documents)
-    shared, size = F.size("shingles").cast("long"), F.col("size")
-    can_link = (size > 0) & _are_similar(shared, size + shared, threshold)
-    identity = F.struct("size", F.xxhash64("shingles").alias("a"), F.hash("shingles").alias("b"))
+    doc_id = F.col("row.doc_id")
+    place = F.struct(doc_id.isNull().alias("is_last"), doc_id.alias("doc_id"), "key")
     with Scratch(documents.sparkSession) as scratch:
         sets = shared_shingles(documents.select("key", row_text().alias("text")), shingle_words)
-        doc_id = F.col("row.doc_id")
-        place = F.struct(doc_id.isNull().alias("is_last"), doc_id.alias("doc_id"), "key")
-        sets = scratch.save(
-            sets.join(documents.select("key", place.alias("place")), "key").withColumns(
-                {"class": F.when(can_link, identity), "shingles": F.when(can_link, sets.shingles)}
-            )
-        )
+        places = documents.select("key", place.alias("place"))
+        sets = scratch.save(_with_class(sets, threshold).join(places, "key"))
         members = sets.where(F.col("class").isNotNull())
-        classes = members.groupBy("class", "size").agg(
-            F.min("key").alias("id"),
-            F.min("place").alias("first"),
-            F.count("*").alias("copies"),
-            F.first("shingles").alias("shingles"),
-        )
-        twins = F.when(_are_similar(shared, 2 * size, threshold), F.col("copies") - 1).otherwise(0)
-        classes = scratch.save(
-            classes.withColumns({"twins": twins, "load": F.greatest(shared, F.lit(_LEAST_LOAD))})
-        )
+        classes = scratch.save(_classes(members, threshold))
         closeness = (1 + threshold) / 2 if count_links else threshold
         found = scratch.save(_links(classes, threshold, closeness, tile_load, scratch))
         linked = SkewedRows(members.select("key", "class"), ["class"], spread=["key"]).join(
@@ -219,7 +219,7 @@ def _grouped(
     is_alone = F.col("leader").isNull()
     return documents.join(results, "key").withColumns(
         {
-            "n_shingles": size,
+            "n_shingles": F.col("size"),
             "component_id": F.when(is_alone, doc_id).otherwise(F.col("leader.doc_id")),
             "n_links": F.zeroifnull("n_links"),
             "is_first": is_alone | (F.col("leader.key") == F.col("key")),

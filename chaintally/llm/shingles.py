@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.llm.arrays import (
@@ -72,6 +72,11 @@ def _with_rarity(hashes: np.ndarray, documents: np.ndarray) -> np.ndarray:
     return np.frexp(documents.astype(np.float64))[1].astype(np.int64) << _HASH_BITS | hashes
 
 
+def frequency_class(shingle: Column) -> Column:
+    """The bit length of the number of documents that have a counted shingle."""
+    return F.shiftright(shingle, _HASH_BITS)
+
+
 def _common_shingles(texts: DataFrame, documents: int, width: int) -> np.ndarray:
     """The shingles that a sample shows to be common, with their rarity, in the order of hashes.
 

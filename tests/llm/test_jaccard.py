@@ -104,6 +104,8 @@ def test_large_groups_are_tiled_without_losing_a_link(large_spark, monkeypatch):
     texts = [writer.edited(page, writer.randint(0, 4), ["a", "b"]) for _ in range(260)]
     texts += [f"{passage} {writer.text(writer.randint(0, 20))}" for _ in range(60)]
     texts += [writer.text(25)] * 100 + [writer.text(30) for _ in range(30)]
+    scroll = writer.words(700)
+    texts += [" ".join(scroll[start : start + 50]) for start in writer.sample(range(650), 150)]
     writer.shuffle(texts)
     docs, expected = documents(large_spark, texts), _by_brute_force(texts)
     assert in_id_order(near_duplicates(docs, tile_load=12_000), *RESULTS) == expected
@@ -125,6 +127,8 @@ def test_one_row_of_a_group_stays_and_null_ids_come_last(spark):
 
 
 def test_components_of_a_long_ascending_chain_and_a_star(spark):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
     edges = [(node, node + 1) for node in range(300)] + [(999, node) for node in range(500, 600)]
     labels = dict(connected_components(frame(spark, "a long, b long", edges)).collect())
     assert sorted(Counter(labels.values()).values()) == [101, 301]
