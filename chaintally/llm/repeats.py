@@ -1,15 +1,15 @@
 """Removing every long byte string that occurs more than once in a corpus, by suffix arrays.
 
 A *window* is a string of the least length that counts as a repeat. Suffix arrays are built per
-shard, so equal windows must meet in one shard. Each window therefore picks an *anchor* inside it, by
-its content alone, and consecutive windows with one anchor travel together as a *piece*:
+shard, so equal windows must meet in one shard. Each window therefore picks an *anchor* inside it,
+by its content alone, and consecutive windows with one anchor travel together as a *piece*:
 
 1. Pieces whose anchor occurs nowhere else can't hold a repeat, and go no further.
 2. Equal pieces become one, with a count. That is what keeps a mass of copies out of one shard.
 3. The others go to their anchor's shard, whose suffixes are sorted. Neighbours that share a
    window's length are equal windows, and are repeats if their counts add up to two or more.
 4. The pieces of a *crowded* anchor, such as a line on every page, are first cut again by longer
-   anchors. The longest is the window itself, which only one distinct piece can have.
+   anchors. The longest is the window itself, and all its pieces are alike.
 """
 
 import math
@@ -59,6 +59,15 @@ def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
     return np.array(hashes, np.uint64).view(np.int64)
 
 
+def _joined_pieces(
+    rows: np.ndarray, anchors: np.ndarray, starts: np.ndarray, longest: int
+) -> np.ndarray:
+    """The offsets of the runs of pieces that go on as one, as periodic text gives equal anchors."""
+    runs = run_offsets(rows, anchors)
+    into_run = starts - np.repeat(starts[runs[:-1]], np.diff(runs))
+    return run_offsets(rows, anchors, into_run // longest)
+
+
 def _find_pieces(
     batches: Iterable[pa.RecordBatch], window: int, anchor_bytes: int
 ) -> Iterator[pa.RecordBatch]:
@@ -80,20 +89,23 @@ def _find_pieces(
 
             anchor_starts = begin + chosen[starts - begin].astype(np.int64)
             anchors = _hashes(data, anchor_starts, anchor_starts + anchor_bytes)
-            _, firsts, which, counts = np.unique(anchors, True, True, True)
+            _, firsts, which, counts = np.unique_all(anchors)
             salts = np.arange(len(anchors), dtype=np.int32)
             salts[firsts] = 0
+            joined = _joined_pieces(rows, anchors, starts, 4 * window)
+            heads = joined[:-1]
+            rows, starts, ends = rows[heads], starts[heads], ends[joined[1:] - 1]
             copies = batch["copies"].to_numpy()[rows]
             yield pa.record_batch(
                 {
                     "key": batch["key"].take(rows),
-                    "anchor": anchors,
+                    "anchor": anchors[heads],
                     "digest": _hashes(data, starts, ends),
                     "start": (starts - offsets[rows]).astype(np.int32),
                     "length": (ends - starts).astype(np.int32),
                     "copies": copies,
-                    "shared": (counts[which] > 1) | (copies > 1),
-                    "salt": salts,
+                    "shared": (counts[which[heads]] > 1) | (copies > 1),
+                    "salt": salts[heads],
                 }
             )
 
@@ -145,11 +157,12 @@ class _Search:
     def repeated_windows(self, texts: DataFrame, anchor_shares: Sequence[float]) -> DataFrame:
         """Per ``key``, runs of repeated windows by the positions of the ``first`` and ``last``."""
         places = self.scratch.save(self._places(texts, anchor_shares[0]))
-        pieces = self._distinct_pieces(places, texts)
+        pieces = self._distinct_pieces(places, texts, self.crowd if anchor_shares[1:] else math.inf)
         sizes = dict(pieces.groupBy("crowded").agg(F.sum("length")).collect())
         runs = self._sorted(pieces.where("NOT crowded"), sizes.get(False, 0))
         if True in sizes:
-            crowded = pieces.where("crowded").select(F.struct(*_PIECE).alias("key"), "text", "copies")
+            name = F.struct(*_PIECE).alias("key")
+            crowded = pieces.where("crowded").select(name, "text", "copies")
             finer = self.repeated_windows(crowded, anchor_shares[1:])
             runs = runs.unionByName(finer.select("key.*", "first", "last"))
         placed = SkewedRows(places, _PIECE, spread=["key", "start"]).join(self.scratch.save(runs))
@@ -167,21 +180,24 @@ class _Search:
         shared = found.withColumn("shared", F.col("shared") | (meeting > 1)).where("shared")
         return shared.drop("shared", "salt")
 
-    def _distinct_pieces(self, places: DataFrame, texts: DataFrame) -> DataFrame:
-        """One copy of the ``text`` of each piece, stored."""
+    def _distinct_pieces(self, places: DataFrame, texts: DataFrame, crowd: float) -> DataFrame:
+        """One stored copy of each piece's ``text``, and whether its anchor is ``crowded``."""
         distinct = self.scratch.save(
             places.groupBy(*_PIECE)
-            .agg(F.sum("copies").alias("copies"), F.min(F.struct("key", "start", "length")).alias("at"))
+            .agg(
+                F.sum("copies").alias("copies"),
+                F.min(F.struct("key", "start", "length")).alias("at"),
+            )
             .select("at.*", *_PIECE, "copies")
         )
-        crowds = distinct.groupBy("anchor").agg((F.count("*") > self.crowd).alias("crowded"))
+        crowds = distinct.groupBy("anchor").agg((F.count("*") > crowd).alias("crowded"))
         marked = SkewedRows(distinct, ["anchor"], spread=["digest"]).join(
             self.scratch.save(crowds.where("crowded")), "left"
         )
         wanted = F.struct("start", "length", *_PIECE, "copies", "crowded")
         by_text = marked.groupBy("key").agg(F.sort_array(F.collect_list(wanted)).alias("wanted"))
-        parts = _parts(F.col("text"), F.col("wanted.start"), F.col("wanted.length"))
-        cut = texts.join(by_text, "key").select(F.inline(F.arrays_zip("wanted", parts.alias("text"))))
+        parts = _parts(F.col("text"), F.col("wanted.start"), F.col("wanted.length")).alias("text")
+        cut = texts.join(by_text, "key").select(F.inline(F.arrays_zip("wanted", parts)))
         return self.scratch.save(cut.select("wanted.*", "text").fillna({"crowded": False}))
 
     def _sorted(self, pieces: DataFrame, size: int) -> DataFrame:
@@ -247,8 +263,8 @@ def remove_repeats(
 
     An anchor with more than ``crowd`` different pieces is split. Shards hold about ``shard_bytes``,
     which may be far more than a task's memory: each queue or array beyond ``memory_bytes`` goes to
-    ``spill_dir``. By default that is in the shared folder, if executors have it mounted. If it is in
-    a remote store and no ``spill_dir`` is given, shards are sorted in memory.
+    ``spill_dir``. By default that is in the shared folder, if executors have it mounted. If it is
+    in a remote store and no ``spill_dir`` is given, shards are sorted in memory.
 
     A null or empty text has no repeats and keeps no bytes. Rows with null or repeated ids count one
     by one, so a repeated row repeats its text. No rows give none, and input columns with the two
