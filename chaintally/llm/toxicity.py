@@ -24,6 +24,8 @@ from chaintally.sources.scratch import Scratch
 _BEGINNINGS = (3, 4, 5, 6, 7)
 # A term needs this G statistic. Beyond a few uses, repeating it in one document adds no evidence.
 _LEAST_SIGNIFICANCE, _SATURATION = 20.0, 3
+# It must also be this many times as frequent in toxic documents, which everyday words never are.
+_LEAST_LIFT = 3
 # Short texts are scored as if they had this many more words, so that one word doesn't decide alone.
 _PRIOR_WORDS = 50
 _L1_PENALTY, _L2_PENALTY = 0.01, 0.003
@@ -118,7 +120,8 @@ def _lexicon(examples: DataFrame, max_terms: int) -> pa.Array:
         .groupBy("term")
         .agg(*(F.sum(name).alias(name) for name in ("toxic", "all", "documents")))
         .where("documents > 1")
-        .where((toxic > F.col("all") * share) & (significance >= _LEAST_SIGNIFICANCE))
+        .where(toxic * (1 - share) >= _LEAST_LIFT * clean * share)
+        .where(significance >= _LEAST_SIGNIFICANCE)
         .orderBy(significance.desc(), "term")
         .limit(max_terms)
     )
