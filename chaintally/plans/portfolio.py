@@ -79,12 +79,14 @@ def portfolio_lookup(
     def with_searches(rows: DataFrame, how: str) -> DataFrame:
         return skew_join(rows if is_small(searches) else sized(rows), searches, "address", how)
 
-    rows = _portfolio(
-        ledger,
-        Period.before(run_date),
-        of_legs=lambda legs: prefiltered(legs, searches, "address"),
-        of_sums=partial(with_searches, how="semi"),
-    )
+    with Scratch(spark) as scratch:
+        rows = _portfolio(
+            ledger,
+            Period.before(run_date),
+            of_legs=lambda legs: prefiltered(legs, searches, "address"),
+            of_sums=partial(with_searches, how="semi"),
+        )
+        rows = scratch.hand_over(rows)
     return with_searches(rows, "inner").select("address", "lookups", *rows.drop("address").columns)
 
 

@@ -27,6 +27,7 @@ TEXT = "holdings"
 QUARANTINE = "quarantine"
 OPENING_QUARANTINE = "opening_quarantine"
 CHANGES = "changes"
+_CONTENTS = "_CONTENTS"
 
 
 class SnapshotRuns:
@@ -156,9 +157,10 @@ class SnapshotRuns:
         return bucket_count(self.store.published(as_of) / STATE)
 
     def side_tables(self, as_of: date, *names: str) -> dict[str, DataFrame]:
-        """Those of the named tables that a published snapshot has."""
-        folders = {name: self.store.published(as_of) / name for name in names}
-        read = self.ledger.spark.read.parquet
+        """Those of the named tables that a snapshot was published with, and no stopped run left."""
+        snapshot, read = self.store.published(as_of), self.ledger.spark.read.parquet
+        written = (snapshot.read_note(_CONTENTS) or {}).get("tables", names)
+        folders = {name: snapshot / name for name in names if name in written}
         return {name: read(folder.path) for name, folder in folders.items() if folder.exists()}
 
     def changes(self, period: Period) -> DataFrame:
@@ -208,6 +210,7 @@ class SnapshotRuns:
         writes = [partial(write_bucketed, state, draft / STATE, self.asset.keys, buckets)]
         writes += [partial(replace_table, rows, draft / name) for name, rows in tables.items()]
         run_together(self.ledger.spark, [*writes, partial(origin.write, draft)])
+        draft.write_note(_CONTENTS, {"tables": list(tables)})
         return draft
 
 

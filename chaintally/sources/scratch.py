@@ -118,6 +118,10 @@ class Scratch:
         """Store rows that must outlive this block; they belong to the block around it, if any."""
         return (self._outer or Scratch(self._spark)).save(result)
 
+    def hand_over(self, result: DataFrame) -> DataFrame:
+        """Like ``keep``, but rows stay as they are if the block stored nothing they could read."""
+        return self.keep(result) if self._used else result
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once; keep them until the innermost open block, or the application, ends."""

@@ -29,12 +29,7 @@ class ChangedSourceError(RuntimeError):
 
 def _own_session(spark: SparkSession) -> SparkSession:
     """A session with the caller's settings, in which a job can change some without side effects."""
-    session = spark.newSession()
-    inherited = session.conf.getAll
-    for key, value in spark.conf.getAll.items():
-        if inherited.get(key) != value:
-            session.conf.set(key, value)
-    return session
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
 
 
 def _land_in_pieces(rows: DataFrame, source: Folder, landing: Folder) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from chaintally.analytics import tokens
 from chaintally.graph import patterns
-from chaintally.plans import fetching, portfolio, runs, snapshots, staging
+from chaintally.plans import fetching, ingest, portfolio, runs, snapshots, staging
 from chaintally.plans.assets import FUNGIBLE, NFT
 from chaintally.sources.ledger import Ledger
 from chaintally.sources.scratch import Scratch, materialize
@@ -70,8 +70,9 @@ def test_a_publishing_job_scans_little_and_leaves_no_scratch(
     assert not list(shared.glob("*scratch*"))
 
 
-def test_a_lookup_reads_the_log_once_per_class_and_once_for_hot_tokens(session, small_data):
+def test_a_lookup_reads_the_log_once_per_class_and_once_for_hot_tokens(session, shared, small_data):
     assert sum(map(_log_scans, _queries_of(session, portfolio.portfolio_lookup, small_data))) == 3
+    assert len(list(shared.glob("*scratch*/*"))) == 2, "only the searches and their rows stay"
 
 
 def test_the_legacy_selection_shuffles_no_row_of_the_log_itself(session, small_data):
@@ -84,6 +85,15 @@ def test_the_pairs_of_neighbours_are_made_once(session, small_data):
     assert sum(len(re.findall(r"Join \[corner", query)) for query in queries) == 1
 
 
+@pytest.mark.parametrize(
+    ("job", "join"),
+    [(ingest.transaction_ingest_upsert, "LeftAnti"), (patterns.address_dense_core, "LeftOuter")],
+)
+def test_stored_rows_stay_in_their_buckets_when_a_step_joins_them(session, small_data, job, join):
+    steps = [query for query in _queries_of(session, job, small_data) if join in query]
+    assert steps and all("Bucketed: true" in query for query in steps)
+
+
 @pytest.mark.parametrize("asset", [FUNGIBLE, NFT], ids=lambda asset: asset.name)
 def test_a_rebuild_shuffles_sums_and_never_transfers(session, small_data, asset):
     plan = plan_of(asset.from_history(Ledger(session, small_data), date(2019, 4, 14)))

@@ -153,6 +153,20 @@ def test_a_retried_upsert_gives_the_same_changes(spark, make_data, output):
     assert files_in(output) == written
 
 
+def test_the_changes_of_a_stopped_upsert_are_not_taken_for_published(spark, make_data, output):
+    def paying(value: str) -> str:
+        log = [transfer("coin", None, "a", value, FIRST)]
+        return make_data(token_transfers=log, contracts=REGISTRY)
+
+    day = Period.between(FIRST, SECOND)
+    stopped = SnapshotRuns.open(FUNGIBLE, spark, paying("1"), output)
+    stopped.rebuild(day.start)
+    stopped.write_update(day, with_changes=True)
+    snapshots.fungible_daily_update(spark, paying("2"), output_dir=output)
+    changes = maintenance.balance_upsert_changes(spark, paying("2"), output_dir=output)
+    assert changes.collect() == [("a", "coin", "insert", None, "2")]
+
+
 def test_a_backfill_completes_the_snapshot_once(spark, make_data, output):
     registry = [*REGISTRY, contract("new", fungible=True, loaded="2019-04-15 04:30:01")]
     transfers = [transfer("coin", None, "a", "5"), transfer("new", None, "a", "7")]
