@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chaintally.llm.arrays import ragged, rebatched, run_offsets
+from chaintally.llm.arrays import offsets_of, ragged, ranges, rebatched, run_offsets
 from chaintally.llm.rows import keyed, let, row_text, unpacked
 from chaintally.llm.spilling import Workspace
 from chaintally.llm.suffixes import sorted_suffixes
@@ -38,6 +38,8 @@ _STRETCH = 1 << 19
 _SCATTER = np.uint64(0x9E3779B97F4A7C15)
 # The lengths of anchors as parts of a window, for the first cut and for those of crowded pieces.
 _ANCHOR_SHARES = (0.4, 0.9, 1.0)
+# These two bound what one passage can bring to a shard.
+_PASSAGE_BYTES, _FEW_PIECES = 4096, 8
 _PIECE = ("anchor", "digest")
 
 
@@ -110,6 +112,23 @@ def _find_pieces(
             )
 
 
+def _laid_out(batch: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pieces as one text, how often the window at each byte counts, and where each piece begins.
+
+    A piece that continues the one before overlaps it, as in their document. A window counts as
+    often as its piece, and not at all if it runs over into an unrelated one.
+    """
+    data, offsets = ragged(batch["text"])
+    origins, starts, copies = (batch[name].to_numpy() for name in ("origin", "start", "copies"))
+    windows = np.diff(offsets) - window + 1
+    is_continued = (origins[1:] == origins[:-1]) & (starts[1:] == (starts + windows)[:-1])
+    tails = np.where(np.append(is_continued, False), 0, window - 1)
+    weights = np.column_stack([np.minimum(copies, 2), np.zeros_like(copies)]).astype(np.uint8)
+    counts = np.repeat(weights.ravel(), np.column_stack([windows, tails]).ravel())
+    lengths = windows + tails
+    return data.take(ranges(offsets[:-1], lengths)), counts, offsets_of(lengths)[:-1]
+
+
 def _sort_shard(
     batches: Iterable[pa.RecordBatch], window: int, workspace: Workspace
 ) -> Iterator[pa.RecordBatch]:
@@ -117,15 +136,11 @@ def _sort_shard(
     text, counts = workspace.spool(np.uint8), workspace.spool(np.uint8)
     begins, names = workspace.spool(np.int64), workspace.spool(np.int64)
     for batch in batches:
-        data, offsets = ragged(batch["text"])
-        begins.add(text.length + offsets[:-1])
+        data, weights, offsets = _laid_out(batch, window)
+        begins.add(text.length + offsets)
         names.add(np.column_stack([batch[name].to_numpy() for name in _PIECE]).ravel())
         text.add(data)
-        # A window counts as often as its piece, and not at all if it runs over the piece's end.
-        weights, lengths = np.zeros((len(batch), 2), np.uint8), np.full((len(batch), 2), window - 1)
-        weights[:, 0] = np.minimum(batch["copies"].to_numpy(), 2)
-        lengths[:, 0] = np.diff(offsets) - window + 1
-        counts.add(np.repeat(weights.ravel(), lengths.ravel()))
+        counts.add(weights)
     counts, begins, names = counts.array(), begins.array(), names.array().reshape(-1, 2)
 
     is_repeat, open_run = workspace.zeros(len(counts), bool), np.empty(0, np.int64)
@@ -137,13 +152,26 @@ def _sort_shard(
         open_run = positions[(runs == runs[-1]) & (weights > 0)][:2]
 
     for begin in range(0, len(is_repeat), _STRETCH):
-        flips = np.diff(is_repeat[begin : begin + _STRETCH], prepend=False, append=False)
-        firsts, ends = begin + np.flatnonzero(flips).reshape(-1, 2).T
+        inside = slice(*np.searchsorted(begins, [begin, begin + _STRETCH]))
+        cuts = np.union1d(begin + run_offsets(is_repeat[begin : begin + _STRETCH]), begins[inside])
+        firsts, ends = cuts[:-1][is_repeat[cuts[:-1]]], cuts[1:][is_repeat[cuts[:-1]]]
         pieces = np.searchsorted(begins, firsts, "right") - 1
         runs = np.array([firsts - begins[pieces], ends - 1 - begins[pieces]], np.int32)
         yield pa.record_batch([*names[pieces].T, *runs], [*_PIECE, "first", "last"])
 
 
+def _homes(distinct: DataFrame, crowd: float) -> DataFrame:
+    """Per anchor, whether it is ``crowded``, and the ``home`` that decides its shard.
+
+    An anchor with few pieces is at home where it first occurs. The pieces of a copied passage so
+    mostly stay together, and the bytes in which they overlap are sorted once.
+    """
+    pieces, first = F.count("*"), F.min(F.struct("key", "start"))
+    passage = F.xxhash64(first["key"], F.floor(first["start"] / _PASSAGE_BYTES))
+    home = F.when(pieces <= _FEW_PIECES, passage).otherwise(F.col("anchor"))
+    return distinct.groupBy("anchor").agg((pieces > crowd).alias("crowded"), home.alias("home"))
+
+
 @dataclass(frozen=True)
 class _Search:
     """The steps from texts, with ``key``, ``text`` and ``copies``, to their repeated windows."""
@@ -181,7 +209,7 @@ class _Search:
         return shared.drop("shared", "salt")
 
     def _distinct_pieces(self, places: DataFrame, texts: DataFrame, crowd: float) -> DataFrame:
-        """One stored copy of each piece's ``text``, and whether its anchor is ``crowded``."""
+        """One stored copy of each piece's ``text``, with what ``_homes`` says of its anchor."""
         distinct = self.scratch.save(
             places.groupBy(*_PIECE)
             .agg(
@@ -190,22 +218,21 @@ class _Search:
             )
             .select("at.*", *_PIECE, "copies")
         )
-        crowds = distinct.groupBy("anchor").agg((F.count("*") > crowd).alias("crowded"))
-        marked = SkewedRows(distinct, ["anchor"], spread=["digest"]).join(
-            self.scratch.save(crowds.where("crowded")), "left"
-        )
-        wanted = F.struct("start", "length", *_PIECE, "copies", "crowded")
+        marked = SkewedRows(distinct, ["anchor"], spread=["digest"]).join(_homes(distinct, crowd))
+        wanted = F.struct("start", "length", *_PIECE, "copies", "crowded", "home")
         by_text = marked.groupBy("key").agg(F.sort_array(F.collect_list(wanted)).alias("wanted"))
         parts = _parts(F.col("text"), F.col("wanted.start"), F.col("wanted.length")).alias("text")
-        cut = texts.join(by_text, "key").select(F.inline(F.arrays_zip("wanted", parts)))
-        return self.scratch.save(cut.select("wanted.*", "text").fillna({"crowded": False}))
+        origin = F.xxhash64("key").alias("origin")
+        cut = texts.join(by_text, "key").select(origin, F.inline(F.arrays_zip("wanted", parts)))
+        return self.scratch.save(cut.select("origin", "wanted.*", "text"))
 
     def _sorted(self, pieces: DataFrame, size: int) -> DataFrame:
         cores = pieces.sparkSession.sparkContext.defaultParallelism
         shards = max(math.ceil(size / self.shard_bytes), min(cores, 1 + size // _STRETCH))
         return (
-            pieces.select(*_PIECE, "copies", "text")
-            .repartition(shards, "anchor")
+            pieces.repartition(shards, "home")
+            .sortWithinPartitions("origin", "start")
+            .select(*_PIECE, "origin", "start", "copies", "text")
             .mapInArrow(
                 partial(_sort_shard, window=self.window, workspace=self.workspace),
                 "anchor long, digest long, first int, last int",
@@ -250,7 +277,7 @@ def remove_repeats(
     min_bytes: int = 200,
     *,
     crowd: int = 512,
-    shard_bytes: int = 4 << 20,
+    shard_bytes: int = 12 << 20,
     memory_bytes: int = 24 << 20,
     spill_dir: str | None = None,
 ) -> DataFrame:
@@ -261,7 +288,7 @@ def remove_repeats(
     are maximal, count from 0 and exclude their ``end``. They can end inside a character, which is
     why the remainder is binary.
 
-    An anchor with more than ``crowd`` different pieces is split. Shards hold about ``shard_bytes``,
+    An anchor with more than ``crowd`` different pieces is split. Shards get about ``shard_bytes``,
     which may be far more than a task's memory: each queue or array beyond ``memory_bytes`` goes to
     ``spill_dir``. By default that is in the shared folder, if executors have it mounted. If it is
     in a remote store and no ``spill_dir`` is given, shards are sorted in memory.
