@@ -9,7 +9,7 @@ end.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintally.graph.edges import ENDS, payment_edges, with_node_columns
@@ -37,24 +37,33 @@ def _weighted_edges(pairs: DataFrame, nodes: DataFrame, damping: float) -> DataF
     )
 
 
-def _passed_on(edges: SkewedRows, scores: DataFrame) -> DataFrame:
+def _passed_on(edges: SkewedRows, scores: DataFrame, *others: Column) -> DataFrame:
     received = edges.join(scores).groupBy(F.col("target").alias("source"))
-    return received.agg(F.sum(F.col("share") * F.col("score")).alias("score"))
+    return received.agg(F.sum(F.col("share") * F.col("score")).alias("score"), *others)
 
 
 def _walks(edges: DataFrame, nodes: DataFrame, count: int, scratch: Scratch) -> DataFrame:
-    """The ``score`` of each sender after each number of ``steps`` below ``count``."""
-    scores = nodes.where("out_degree > 0").selectExpr("node AS source", "1D AS score")
-    saved, unsaved = [scores.withColumn("steps", F.lit(0))], []
-    with ReusedRows(edges.where("to_sender").drop("to_sender"), ["source"]) as outgoing:
+    """The ``score`` of each sender after each number of ``steps`` below ``count``.
+
+    Until they are saved, a sender's earlier scores ride along a loop edge without a share. Each
+    step's result is so used once, and isn't computed again for the table.
+    """
+    senders = nodes.where("out_degree > 0").selectExpr("node AS source", "node AS target")
+    to_senders = edges.where("to_sender").drop("to_sender")
+    moves = to_senders.unionByName(senders, allowMissingColumns=True)
+    scores = senders.selectExpr("source", "1D AS score")
+    saved, unsaved = [scores.selectExpr("source", "0 AS steps", "score")], []
+    with ReusedRows(moves, ["source"]) as outgoing:
         for steps in range(1, count):
-            # The next join implies this filter. Both uses of the step so share one shuffle.
-            scores = _passed_on(outgoing, scores).where("source IS NOT NULL")
-            unsaved.append(scores.withColumn("steps", F.lit(steps)))
+            kept = (F.max(F.when(F.isnull("share"), F.col(name))).alias(name) for name in unsaved)
+            scores = _passed_on(outgoing, scores, *kept).withColumn(str(steps), F.col("score"))
+            unsaved.append(str(steps))
             if steps % _STEPS_PER_SAVE == 0 or steps == count - 1:
-                saved.append(scratch.save(reduce(DataFrame.union, unsaved)))
-                scores, unsaved = saved[-1].where(F.col("steps") == steps).drop("steps"), []
-    return reduce(DataFrame.union, saved)
+                stored = scratch.save(scores)
+                by_step = stored.unpivot("source", unsaved, "steps", "score")
+                saved.append(by_step.withColumn("steps", F.col("steps").cast("int")))
+                scores, unsaved = stored.select("source", "score"), []
+    return reduce(DataFrame.union, saved).where("score IS NOT NULL")
 
 
 def _even_shares(
