@@ -1,12 +1,12 @@
 """A positional inverted index of a corpus, and phrase and proximity search in it.
 
-The index is a Parquet table with one row per *segment*, a few megabytes of documents, and term. No
-list so grows with the corpus, not even that of the most frequent word, and building the index takes
-no shuffle. Positions count through a segment. Its row for the empty term names the documents.
+The index is a Parquet table with one row per *segment*, a few megabytes of documents: their ids,
+their terms, and each term's list of positions, which count through the segment. No list so grows
+with the corpus, not even that of the most frequent word.
 
-A search reads the lists of the phrases' terms. Within each segment it starts from a phrase's rarest
-term, and intersects those positions with the other terms' lists, shifted by their distance in the
-phrase, from the rarer to the more frequent.
+The phrases travel to the segments, so neither building nor searching shuffles a posting. Within
+each segment a search starts from a phrase's rarest term, and intersects those positions with the
+other terms' lists, shifted by their distance in the phrase, from the rarer to the more frequent.
 """
 
 import math
@@ -16,13 +16,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintally.llm.arrays import (
     NON_ALPHANUMERIC,
     binary_column,
+    list_column,
     offsets_of,
     owners_of,
     ragged,
@@ -38,7 +38,9 @@ from chaintally.sources.scratch import Scratch
 # Words end at every ASCII character other than a letter or a digit.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-_POSTINGS = "segment long, term binary, positions binary, doc_ids array<long>, lengths array<long>"
+_POSTINGS = "doc_ids array<long>, lengths array<long>, terms array<binary>, positions array<binary>"
+# A row group per segment, so that neither a writer nor a reader buffers more than one.
+_LAYOUT = {"parquet.block.row.count.limit": "1", "parquet.enable.dictionary": "false"}
 _CANDIDATES_AT_ONCE = 1 << 19
 
 
@@ -47,30 +49,27 @@ def terms_of(text: Column) -> Column:
     return words_of(ascii_lower(text), _WORD)
 
 
-def _segment_rows(batch: pa.RecordBatch, segment: int) -> pa.RecordBatch:
+def _segment_row(batch: pa.RecordBatch) -> pa.RecordBatch:
     words, offsets = split_words(batch["text"], NON_ALPHANUMERIC)
-    terms, count = words.indices.to_numpy(), len(words.dictionary)
-    lists = offsets_of(np.bincount(terms, minlength=count + 1))
-    in_last_row = pa.array(np.append(np.zeros(count + 1), len(batch)), pa.int32())
+    terms = words.indices.to_numpy()
+    positions = stable_order(terms).astype(np.int32)
+    columns = {
+        "doc_ids": batch["doc_id"],
+        "lengths": np.diff(offsets),
+        "terms": words.dictionary,
+        "positions": binary_column(positions, offsets_of(np.bincount(terms))),
+    }
     return pa.record_batch(
-        {
-            "segment": np.full(count + 1, segment),
-            "term": pa.concat_arrays([words.dictionary, pa.array([b""])]),
-            "positions": binary_column(stable_order(terms).astype(np.int32), lists),
-            "doc_ids": pa.ListArray.from_arrays(in_last_row, batch["doc_id"]),
-            "lengths": pa.ListArray.from_arrays(in_last_row, np.diff(offsets)),
-        }
+        {name: list_column(items, np.array([0, len(items)])) for name, items in columns.items()}
     )
 
 
-class _Segment:
-    """The lists that a search fetched from one segment."""
+class _Lists:
+    """The position lists of some terms in one segment."""
 
-    def __init__(self, rows: pa.Table) -> None:
-        self.doc_ids = pc.list_flatten(rows["doc_ids"])
-        self.starts = offsets_of(pc.list_flatten(rows["lengths"]).to_numpy())
-        self._terms = rows["term"].combine_chunks()
-        self._positions, self._offsets = ragged(rows["positions"].combine_chunks(), np.int32)
+    def __init__(self, terms: pa.Array, positions: pa.Array) -> None:
+        self._terms = terms
+        self._positions, self._offsets = ragged(positions, np.int32)
         self._counts = np.diff(self._offsets)
         # All lists as one sorted array, between two entries that belong to no term.
         entries = owners_of(self._counts) << 33 | self._positions
@@ -115,6 +114,28 @@ class _Segment:
         return reached
 
 
+def _search_segment(
+    segment: pa.StructScalar, phrases: pa.Table, slop: int
+) -> Iterator[pa.RecordBatch]:
+    """The matches in one row of the index, in batches of bounded size."""
+    doc_ids, lengths, terms, positions = (column.values for column in segment.values())
+    phrase_ids, wanted = (column.combine_chunks() for column in phrases.columns)
+    is_wanted = pc.is_in(terms, wanted.flatten())
+    if not is_wanted.true_count:
+        return
+    lists = _Lists(terms.filter(is_wanted), positions.filter(is_wanted))
+    starts = offsets_of(lengths.to_numpy())
+    for numbers, firsts, lasts in lists.matches(wanted, slop):
+        documents = np.searchsorted(starts, firsts, "right") - 1
+        matches = {
+            "doc_id": doc_ids.take(documents),
+            "phrase_id": phrase_ids.take(numbers),
+            "start": firsts - starts[documents],
+            "end": lasts + 1 - starts[documents],
+        }
+        yield pa.record_batch(matches).filter(lasts < starts[documents + 1])
+
+
 @dataclass(frozen=True)
 class PhraseIndex:
     """The stored postings of a corpus."""
@@ -126,15 +147,11 @@ class PhraseIndex:
         """Index every word of every ``text`` under its ``doc_id``, in a new folder."""
 
         def invert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            first = TaskContext.get().partitionId() << 32
-            for segment, batch in enumerate(rebatched(batches, segment_bytes), first):
-                yield _segment_rows(batch, segment)
+            return map(_segment_row, rebatched(batches, segment_bytes))
 
         texts = documents.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")
-        writer = texts.mapInArrow(invert, _POSTINGS).write.option(
-            "parquet.enable.dictionary", False
-        )
-        writer.parquet(path, compression="zstd")
+        segments = texts.mapInArrow(invert, _POSTINGS)
+        segments.write.options(**_LAYOUT).parquet(path, compression="zstd")
         return cls.open(documents.sparkSession, path)
 
     @classmethod
@@ -144,8 +161,8 @@ class PhraseIndex:
 
     def lengths(self) -> DataFrame:
         """Every indexed ``doc_id`` with its ``n_words``."""
-        names = self.postings.where(F.col("term") == b"")
-        return names.select(F.inline(F.arrays_zip("doc_ids", "lengths"))).toDF("doc_id", "n_words")
+        documents = F.inline(F.arrays_zip("doc_ids", "lengths"))
+        return self.postings.select(documents).toDF("doc_id", "n_words")
 
     def search(self, phrases: DataFrame, slop: int = 0, block_bytes: int = 8 << 20) -> DataFrame:
         """The matches of phrases, which are a ``phrase_id`` and ``terms`` from ``terms_of``.
@@ -171,23 +188,11 @@ class PhraseIndex:
         phrases = phrases.withColumn("terms", F.col("terms").cast("array<binary>"))
         block = phrases.sparkSession.sparkContext.broadcast(phrases.toArrow())
 
-        def search_segment(rows: pa.Table) -> pa.Table:
-            segment = _Segment(rows)
-            found = segment.matches(block.value["terms"].combine_chunks(), slop)
-            numbers, firsts, lasts = np.hstack([np.empty((3, 0), np.int64), *found])
-            documents = np.searchsorted(segment.starts, firsts, "right") - 1
-            matches = {
-                "doc_id": segment.doc_ids.take(documents),
-                "phrase_id": block.value["phrase_id"].take(numbers),
-                "start": firsts - segment.starts[documents],
-                "end": lasts + 1 - segment.starts[documents],
-            }
-            return pa.table(matches).filter(lasts < segment.starts[documents + 1])
-
-        terms = phrases.select(F.explode(F.array_append("terms", b"")).alias("term")).distinct()
+        def search_segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for segment in batch.to_struct_array():
+                    yield from _search_segment(segment, block.value, slop)
+
         id_type = phrases.schema["phrase_id"].dataType.simpleString()
-        return (
-            self.postings.join(F.broadcast(terms), "term", "semi")
-            .groupBy("segment")
-            .applyInArrow(search_segment, f"doc_id long, phrase_id {id_type}, start long, end long")
-        )
+        matches = f"doc_id long, phrase_id {id_type}, start long, end long"
+        return self.postings.mapInArrow(search_segments, matches)

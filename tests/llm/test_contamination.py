@@ -3,11 +3,13 @@
 import re
 from itertools import product
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from chaintally.llm.contamination import OverlapRule, find_contamination
 from chaintally.llm.phrases import PhraseIndex, terms_of
+from tests.comparing import plan_of
 from tests.ledgers import frame
 from tests.llm.corpora import BENCHMARK, Writer, documents, in_id_order
 
@@ -65,6 +67,20 @@ def test_proximity_keeps_the_order_the_total_gap_and_the_document(search):
     assert search(texts, ["a b c"], slop=2) == [(0, 0, 0, 3), (1, 0, 0, 5), (6, 0, 1, 4)]
 
 
+def test_segments_without_words_or_without_wanted_ones_are_passed_over(search):
+    texts = ["." * 300, "x " * 150, None, "a b " + "y " * 150, ""]
+    assert search(texts, ["a b"]) == [(3, 0, 0, 2)]
+
+
+def test_a_search_reads_one_segment_at_a_time_and_shuffles_no_postings(large_spark, output):
+    texts = documents(large_spark, ["a b " * 40] * 6).coalesce(1)
+    index = PhraseIndex.build(texts, str(output), segment_bytes=200)
+    assert [pq.read_metadata(file).num_row_groups for file in output.glob("*.parquet")] == [6]
+    phrases = frame(large_spark, "phrase_id int, terms array<string>", [(0, ["b", "a"])])
+    found = index._search_block(phrases, slop=0)
+    assert "Exchange" not in plan_of(found) and found.count() == 6 * 39
+
+
 def test_overlap_matches_brute_force(large_spark):
     writer = Writer(2)
     long, short = writer.words(30), "What is 2+2?"
