@@ -1,8 +1,9 @@
 """Allowing and blocking URLs by lists of any length.
 
 A URL is expanded into its *expressions*: each suffix of its host joined with each prefix of its
-path, in the shapes that some rule has. Expressions meet the rules in an equi-join on four bytes of
-their SHA-256. The few hits are confirmed by the whole digest, and the longest rule decides.
+path, of the lengths that the rules for that suffix have. Rules for other hosts so cost it nothing.
+Expressions meet the rules in an equi-join on four bytes of their SHA-256. The few hits are
+confirmed by the whole digest, and the longest rule decides.
 """
 
 from collections.abc import Iterable
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintally.llm.rows import ascii_lower, keyed, literal_table, once, unpacked
+from chaintally.operators.membership import prefiltered
 from chaintally.operators.skew import SkewedRows
 from chaintally.sources.scratch import Scratch
 
@@ -36,6 +38,10 @@ def _digest(host: Column, path: Column) -> Column:
     return F.unhex(F.sha2(F.concat(host, F.lit("?"), path), 256))
 
 
+def _labels(host: Column) -> Column:
+    return F.size(F.split(host, r"\."))
+
+
 def _compiled(rules: DataFrame) -> DataFrame:
     """Each rule's digest, its shape, and a ``decision`` that is greater if it takes precedence."""
     host, path = ascii_lower(F.col("host")), F.coalesce("path", F.lit(""))
@@ -43,7 +49,8 @@ def _compiled(rules: DataFrame) -> DataFrame:
     verdict = F.when(F.col("verdict").isin(ALLOW, BLOCK), F.col("verdict")).otherwise(unknown)
     return rules.where(F.col("host") != "").select(
         _digest(host, path).alias("rule_digest"),
-        F.size(F.split(host, r"\.")).alias("labels"),
+        F.xxhash64(host).alias("host_hash"),
+        _labels(host).alias("labels"),
         F.length(path).alias("path_length"),
         F.struct(
             (F.length(host) + F.length(path)).alias("length"),
@@ -54,18 +61,30 @@ def _compiled(rules: DataFrame) -> DataFrame:
     )
 
 
-def _expressions(pages: DataFrame, rules: DataFrame) -> DataFrame:
-    """The ``digest`` of each expression of each page, in the shapes that the rules have."""
-    # There is one shape per number of labels and length of path, however many rules there are.
-    shapes = rules.agg(F.collect_set(F.struct("labels", "path_length"))).scalar()
-    parts = _with_host_and_path(pages).select("key", once(F.struct("host", "path")).alias("url"))
-    host, path = F.col("url.host"), F.col("url.path")
-    suffix = F.expr("substring_index(url.host, '.', -labels)")
+def _expressions(pages: DataFrame, rules: DataFrame, scratch: Scratch) -> DataFrame:
+    """The ``digest`` of each expression of each page that has the shape of a rule for its host."""
+    # A host has one entry per length of path, however many rules it has.
+    hosts = rules.groupBy("host_hash", "labels").agg(F.collect_set("path_length").alias("lengths"))
+    hosts, (most_labels, longest_path) = scratch.save_measuring(
+        hosts, F.struct(F.max("labels"), F.max(F.array_max("lengths")))
+    )
+    url = F.struct("host", F.left("path", F.lit(longest_path or 0)).alias("path"))
+    depths = F.sequence(F.lit(1), F.least(_labels(F.col("url.host")), F.lit(most_labels or 1)))
+    suffixes = (
+        _with_host_and_path(pages)
+        .select("key", once(url).alias("url"))
+        .withColumn("depth", F.explode(depths))
+        .selectExpr("key", "substring_index(url.host, '.', -depth) AS suffix", "url.path")
+        .withColumn("host_hash", F.xxhash64("suffix"))
+    )
+    likely = prefiltered(suffixes, hosts, "host_hash")
+    digest = _digest(F.col("suffix"), F.left("path", "length"))
     return (
-        parts.select("*", F.inline(shapes))
-        .where(F.col("path_length") <= F.length(path))
-        .where(F.col("labels") <= F.size(F.split(host, r"\.")))
-        .select("key", once(_digest(suffix, F.left(path, F.col("path_length")))).alias("digest"))
+        SkewedRows(likely, ["host_hash"], spread=["key"])
+        .join(hosts)
+        .withColumn("length", F.explode("lengths"))
+        .where(F.col("length") <= F.length("path"))
+        .select("key", once(digest).alias("digest"))
     )
 
 
@@ -87,7 +106,7 @@ def judge_urls(
     with Scratch(pages.sparkSession) as scratch:
         compiled = scratch.save(_compiled(rules))
         by_prefix = compiled.withColumn("prefix", F.substring("rule_digest", 1, prefix_bytes))
-        expressions = _expressions(pages, compiled)
+        expressions = _expressions(pages, compiled, scratch)
         expressions = expressions.withColumn("prefix", F.substring("digest", 1, prefix_bytes))
         hits = SkewedRows(expressions, ["prefix"], spread=["key"]).join(by_prefix)
         confirmed = hits.where(F.col("digest") == F.col("rule_digest"))

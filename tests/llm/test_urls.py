@@ -2,8 +2,10 @@
 
 import pytest
 
+from chaintally.llm.rows import keyed
 from chaintally.llm.settings import URL_RULES
-from chaintally.llm.urls import ALLOW, BLOCK, judge_urls, rule_table
+from chaintally.llm.urls import ALLOW, BLOCK, _compiled, _expressions, judge_urls, rule_table
+from chaintally.sources.scratch import Scratch
 from tests.ledgers import frame
 
 
@@ -52,6 +54,22 @@ def test_colliding_prefixes_are_told_apart_by_their_digests(large_spark):
     assert found == [by_brute_force(*place) for place in places]
 
 
+def test_rules_for_other_hosts_add_no_expressions(large_spark):
+    own = [(BLOCK, "org", ""), (ALLOW, "a.org", "/x"), (BLOCK, "a.org", "/y")]
+    others = [(BLOCK, "b." * (1 + size % 3) + "org", "/" * size) for size in range(100)]
+    pages = frame(large_spark, "page_id long, url string", [(1, "x://w.w.a.org/" + "x" * 100)])
+    with Scratch(large_spark) as scratch:
+        rules = _compiled(rule_table(large_spark, own + others))
+        assert _expressions(keyed(pages, "page_id"), rules, scratch).count() == 2
+
+
+def test_a_hot_host_is_judged_like_any_other(large_spark):
+    urls = [f"x://{'hot' if page % 2 else page}.org/{page % 3}" for page in range(6000)]
+    found = _judged(large_spark, urls, [(BLOCK, "hot.org", "/"), (ALLOW, "hot.org", "/0")])
+    blocked = [page for page, row in enumerate(found) if row[-1] == BLOCK]
+    assert len(found) == 6000 and blocked == [n for n in range(6000) if n % 2 and n % 3]
+
+
 def test_odd_rules(spark):
     rules = [(BLOCK, "A.org", None), (BLOCK, "a.org", None), (BLOCK, None, "/"), (BLOCK, "", "")]
     found = _judged(spark, ["x://a.org", "x://b/", None], rules)
