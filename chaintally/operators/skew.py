@@ -49,9 +49,8 @@ def _find_hot_keys(table: DataFrame, keys: Sequence[str]) -> dict[int, list[int]
     per_slice = max(SAMPLES_PER_SLICE, counts.pop(None, 0) / slices)
     for key_hash, sampled in counts.items():
         if sampled >= per_slice:
-            tiers[
-                2 ** math.ceil(math.log2(_SALTS_PER_SLICE * sampled / per_slice))
-            ].append(key_hash)
+            salts = 2 ** math.ceil(math.log2(_SALTS_PER_SLICE * sampled / per_slice))
+            tiers[salts].append(key_hash)
     return tiers
 
 

@@ -13,7 +13,7 @@ from chaintally.operators.balances import summed
 from chaintally.operators.holdings import POSITION_KEYS, cancel_lists
 from chaintally.operators.legs import amount_legs, id_legs, native_legs
 from chaintally.operators.registry import FUNGIBLE_FLAG, by_token, registered
-from chaintally.plans.assets import FUNGIBLE, NFT, AssetClass
+from chaintally.plans.assets import FUNGIBLE, NATIVE, NFT, AssetClass
 from chaintally.plans.repairs import restate
 from chaintally.plans.runs import CHANGES, QUARANTINE, SnapshotRuns
 from chaintally.session import run_together
@@ -82,6 +82,30 @@ def late_row_corrections(
     return publish_table(corrections, draft, "corrections")
 
 
+def native_late_row_repair(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date | str = DAILY_RUN_DATE,
+    *,
+    run_time: time = NATIVE_RUN_TIME,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Repair a native snapshot for the transactions that arrived after their day's run.
+
+    If the snapshot is missing, it is first built without them. Returns each address whose balance
+    changed, with a null ``old_balance`` if it had none; a second run finds nothing.
+    """
+    covered, is_missed = Period.before(run_date), missed_daily_run(run_time)
+    ledger, output = Ledger(spark, data_dir), output_folder(spark, output_dir)
+    with Scratch(spark) as scratch:
+        SnapshotRuns(NATIVE, ledger.where(~is_missed), output).ensure(covered.end)
+        missed = ledger.during(NATIVE.log_table, covered).where(is_missed)
+        scope = scratch.save(NATIVE.legs(missed).select(*NATIVE.keys).distinct())
+        positions = restate(SnapshotRuns(NATIVE, ledger, output), covered.end, scope)
+        changed = positions.where("NOT balance <=> old_balance")
+        return scratch.keep(changed.selectExpr("address", "old_balance", "balance AS new_balance"))
+
+
 def token_corrections(missed: DataFrame) -> DataFrame:
     """Per position and block date, the net of some transfers and its running total, as text.
 

@@ -55,6 +55,28 @@ def test_late_rows_and_late_tokens_show_as_drift(spark, make_data):
     ]
 
 
+def test_late_transactions_are_booked_once_and_inherited_balances_stay(spark, make_data, output):
+    in_time, opening = [transaction("a", "b", 1)], [("a", "100"), ("idle", "7")]
+    late = [
+        transaction("a", "c", 20, loaded="2019-04-20"),
+        transaction("b", "b", 5, loaded="2019-04-20"),
+        transaction("a", "c", 300, "2019-02-01", loaded="2019-04-20"),
+        transaction("a", "c", 4000, "2019-04-15", loaded="2019-04-20"),
+    ]
+    before = make_data(native_transactions=in_time, opening_native=opening)
+    snapshots.native_snapshot_merge(spark, before, output_dir=output)
+    data = make_data(native_transactions=in_time + late, opening_native=opening)
+
+    changed = maintenance.native_late_row_repair(spark, data, output_dir=output)
+    assert sorted_rows(changed) == [("a", "99", "79"), ("c", None, "20")]
+    repaired = _state(NATIVE, spark, data, output)
+    assert repaired == [("a", "79"), ("b", "1"), ("c", "20"), ("idle", "7")]
+
+    files = files_in(output)
+    assert maintenance.native_late_row_repair(spark, data, output_dir=output).isEmpty()
+    assert files_in(output) == files
+
+
 def test_a_backfill_after_a_merge_adds_the_history_and_keeps_the_quarantine(
     spark, make_data, output
 ):
