@@ -2,11 +2,11 @@
 
 from datetime import date
 
-from chaintally.analytics import tokens
+from chaintally.analytics import network, overlap, tokens
 from chaintally.plans import audits
-from chaintally.streaming import feeds
+from chaintally.streaming import activity, feeds
 from tests.comparing import sorted_rows
-from tests.ledgers import contract, transfer, utc
+from tests.ledgers import contract, transaction, transfer, utc
 
 ZERO = "0x" + "0" * 40
 REGISTRY = [contract("coin", fungible=True)] * 2 + [contract("gem", fungible=True)]
@@ -98,3 +98,80 @@ def test_a_redelivered_event_is_written_once_however_late(spark, make_data):
     log = [event, event | {"log_index": 1}, event | {"value": None}, again]
     events = feeds.stream_transfer_dedup(spark, make_data(token_transfers=log))
     assert sorted_rows(events.select("log_index", "value")) == [(0, "bad"), (0, None), (1, "bad")]
+
+
+def test_a_transfer_lies_in_four_windows_that_exclude_their_end(spark, make_data):
+    log = [
+        transfer("coin", "a", "b", "1", "2019-04-02 06:00"),
+        transfer("coin", ZERO, "b", None, "2019-04-02 05:59", loaded="2019-04-20"),
+    ]
+    assert sorted_rows(activity.stream_token_activity(spark, make_data(token_transfers=log))) == [
+        ("coin", utc("2019-04-01 06:00"), 1, 1, 1),
+        ("coin", utc("2019-04-01 12:00"), 2, 1, 1),
+        ("coin", utc("2019-04-01 18:00"), 2, 1, 1),
+        ("coin", utc("2019-04-02 00:00"), 2, 1, 1),
+        ("coin", utc("2019-04-02 06:00"), 1, 0, 1),
+    ]
+
+
+def test_transfers_add_up_across_levels_and_addresses_count_once(spark, make_data):
+    log = [
+        transfer("coin", "a", "b", "1", "2019-03-31 23:59"),
+        transfer("coin", "a", None, None, "2019-04-01"),
+        transfer("gem", "a", "c", "1", "2019-04-01"),
+    ]
+    assert sorted_rows(tokens.token_activity_rollup(spark, make_data(token_transfers=log))) == [
+        ("all", "", "", 3, 1, 2),
+        ("month", "", "2019-03", 1, 1, 1),
+        ("month", "", "2019-04", 2, 1, 1),
+        ("token", "coin", "", 2, 1, 1),
+        ("token", "gem", "", 1, 1, 1),
+        ("token_month", "coin", "2019-03", 1, 1, 1),
+        ("token_month", "coin", "2019-04", 1, 1, 0),
+        ("token_month", "gem", "2019-04", 1, 1, 1),
+    ]
+
+
+def test_drift_lists_only_what_a_migration_would_change(spark, make_data):
+    log = [
+        transfer("coin", "a", "gem", "5"),
+        transfer("coin", None, "gem", "20", "2019-04-14"),
+        transfer("gem", None, "coin", "7"),
+        transfer("other", "coin", "b", "0"),
+    ]
+    data = make_data(token_transfers=log, contracts=REGISTRY)
+    assert sorted_rows(audits.as_written_drift(spark, data)) == [
+        ("a", "coin", "-5", None, "missing"),
+        ("b", "other", None, "0", "extra"),
+        ("gem", "coin", "5", "25", "different"),
+    ]
+
+
+def test_a_transaction_page_needs_only_one_of_the_logs(spark, make_data):
+    log = [
+        transfer("coin", "a", None, value, transaction_hash="lost", log_index=index)
+        for index, value in [(10, "bad"), (9, "1"), (9, "1")]
+    ]
+    bare = transaction("a", "b", 5, transaction_hash="bare")
+    data = make_data(native_transactions=[bare] * 2, token_transfers=log)
+    nested = [(9, "coin", "a", None, "1"), (10, "coin", "a", None, "bad")]
+    assert sorted(network.transaction_details(spark, data).collect()) == [
+        ("bare", True, "a", "b", 5, []),
+        ("lost", False, None, None, None, nested),
+    ]
+
+
+def test_audiences_that_share_exactly_a_fifth_overlap(spark, make_data):
+    audiences = {"small": range(5), "wide": range(25), "wider": range(26), "tiny": range(4)}
+    log = [transfer(token, None, str(n), None) for token in audiences for n in audiences[token]]
+    assert sorted_rows(overlap.token_audience_overlap(spark, make_data(token_transfers=log))) == [
+        ("small", "wide", 5, 0.2),
+        ("wide", "wider", 25, 25 / 26),
+    ]
+
+
+def test_portfolios_that_share_exactly_four_fifths_are_similar(spark, make_data):
+    held = {"a": range(8), "b": range(10), "c": range(11), "d": range(4), "e": range(4)}
+    log = [transfer(str(token), None, address, None) for address in held for token in held[address]]
+    similar = overlap.approx_similar_portfolios(spark, make_data(token_transfers=log))
+    assert sorted_rows(similar) == [("a", "b", 0.8), ("b", "c", 10 / 11)]
