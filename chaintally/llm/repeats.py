@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaintally.llm.arrays import offsets_of, ragged, ranges, rebatched, run_offsets
+from chaintally.llm.buckets import map_buckets
 from chaintally.llm.rows import keyed, let, row_text, unpacked
 from chaintally.llm.spilling import Workspace
 from chaintally.llm.suffixes import sorted_suffixes
@@ -229,14 +230,13 @@ class _Search:
     def _sorted(self, pieces: DataFrame, size: int) -> DataFrame:
         cores = pieces.sparkSession.sparkContext.defaultParallelism
         shards = max(math.ceil(size / self.shard_bytes), min(cores, 1 + size // _STRETCH))
-        return (
-            pieces.repartition(shards, "home")
-            .sortWithinPartitions("origin", "start")
-            .select(*_PIECE, "origin", "start", "copies", "text")
-            .mapInArrow(
-                partial(_sort_shard, window=self.window, workspace=self.workspace),
-                "anchor long, digest long, first int, last int",
-            )
+        shard = F.pmod("home", F.lit(shards)).cast("int").alias("bucket")
+        return map_buckets(
+            pieces.select(shard, *_PIECE, "origin", "start", "copies", "text"),
+            shards,
+            partial(_sort_shard, window=self.window, workspace=self.workspace),
+            "anchor long, digest long, first int, last int",
+            order=["origin", "start"],
         )
 
 

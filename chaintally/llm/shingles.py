@@ -29,13 +29,14 @@ from chaintally.llm.arrays import (
     split_words,
     stable_order,
 )
+from chaintally.llm.buckets import map_buckets
 from chaintally.sources.scratch import materialize
 
 _HASH_BITS = 57
 # 2^64 divided by the golden ratio, which scatters the bits of what it multiplies.
 _SCATTER = np.uint64(0x9E3779B97F4A7C15)
 _BATCH_BYTES = 2 << 20
-# One task counts as many shingles as there are in this much text.
+# A task counts at once as many shingles as there are in this much text.
 _BUCKET_BYTES = 8 << 20
 # A shingle is common if one document in 256 has it, or so many that they would burden a task. The
 # sample is sized to show such a shingle 16 times. The list is broadcast, and so has a limit (2 MB).
@@ -174,11 +175,9 @@ def shared_shingles(texts: DataFrame, width: int) -> DataFrame:
     documents, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).collect()[0]
     buckets = max(1, math.ceil((size or 0) / _BUCKET_BYTES))
     common = context.broadcast(_common_shingles(texts, documents, width))
-    counted = (
-        texts.mapInArrow(partial(_deal_out, width=width, buckets=buckets, common=common), _PARCELS)
-        .repartitionById(buckets, "bucket")
-        .mapInArrow(partial(_count_bucket, buckets=buckets), _PARCELS)
-    )
+    deal_out = partial(_deal_out, width=width, buckets=buckets, common=common)
+    dealt = texts.mapInArrow(deal_out, _PARCELS)
+    counted = map_buckets(dealt, buckets, partial(_count_bucket, buckets=buckets), _PARCELS)
     # Storing the few shared shingles frees the shuffle of all, and saves it from being redone.
-    at_home = materialize(counted).repartitionById(buckets, "bucket")
-    return at_home.mapInArrow(_assemble_sets, "key long, size long, shingles array<long>")
+    shared = materialize(counted)
+    return map_buckets(shared, buckets, _assemble_sets, "key long, size long, shingles array<long>")
