@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from chaintally.llm.arrays import NON_ALPHANUMERIC, list_column, owners_of, rebatched, split_words
 from chaintally.llm.deobfuscation import BATCH_BYTES, CharacterModel
 from chaintally.llm.examples import labelled_sample
+from chaintally.llm.jaccard import near_duplicates
 from chaintally.llm.rows import packed, row_text, unpacked
 from chaintally.sources.scratch import Scratch
 
@@ -106,8 +107,18 @@ def _sightings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"term": terms.dictionary, **sums}).drop_null()
 
 
-def _lexicon(examples: DataFrame, max_terms: int) -> pa.Array:
-    """The terms that toxic documents have most significantly more than their share of."""
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """One text per label from each group of near copies, whose ordinary words would seem toxic.
+
+    Both labels stay, since an added insult may be all that sets a text apart from a clean one.
+    """
+    groups = near_duplicates(examples.withColumn("doc_id", F.xxhash64("text", "label")))
+    kept = groups.groupBy("component_id", "label").agg(F.min("text").alias("text"))
+    return kept.select("text", "label")
+
+
+def _lexicon(examples: DataFrame) -> pa.Array:
+    """All terms that toxic documents have significantly more than their share of."""
     share = examples.agg(F.avg("label")).collect()[0][0] or 0.0
 
     def surprise(seen: Column, expected_share: float) -> Column:
@@ -123,7 +134,6 @@ def _lexicon(examples: DataFrame, max_terms: int) -> pa.Array:
         .where(toxic * (1 - share) >= _LEAST_LIFT * clean * share)
         .where(significance >= _LEAST_SIGNIFICANCE)
         .orderBy(significance.desc(), "term")
-        .limit(max_terms)
     )
     return terms.toArrow()["term"].combine_chunks()
 
@@ -155,13 +165,14 @@ def _fitted(counts: _Counts, labels: np.ndarray, terms: int) -> tuple[np.ndarray
 
 
 def learn_toxicity(
-    documents: DataFrame, labels: DataFrame, *, max_examples: int = 20_000, max_terms: int = 2_000
+    documents: DataFrame, labels: DataFrame, *, max_examples: int = 20_000
 ) -> ToxicityModel:
     """Count characters on all documents, and learn from ``toxic`` in ``labels`` which terms count.
 
     The classifier is fitted on a sample of at most ``max_examples`` labelled documents, as drawn by
-    ``labelled_sample``, and has at most ``max_terms`` weights. Only those documents' counts of
-    those terms are collected. Without labels every text scores 0.5, and without toxic ones near 0.
+    ``labelled_sample``, in which near copies with the same label count once. Every significant term
+    is weighed, and only the sample's counts of those terms are collected. Without labels every text
+    scores 0.5, and without toxic ones near 0.
     """
     context = documents.sparkSession.sparkContext
     characters = CharacterModel.fit(documents)
@@ -181,7 +192,8 @@ def learn_toxicity(
     with Scratch(documents.sparkSession) as scratch:
         sample = labelled_sample(documents, labels, "toxic", max_examples)
         examples = scratch.save(sample.mapInArrow(restore, sample.schema))
-        lexicon = _lexicon(examples, max_terms)
+        examples = scratch.replace(examples, _without_near_copies(examples))
+        lexicon = _lexicon(examples)
         counted = examples.mapInArrow(count, "label int, terms array<long>, values array<double>")
         # A fixed order makes the sums of the fit, and so the scores, the same in every run.
         table = counted.withColumn("draw", F.xxhash64("*")).toArrow().sort_by("draw")

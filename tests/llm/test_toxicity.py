@@ -74,6 +74,40 @@ def test_disguised_insults_score_like_plain_ones(spark, model):
     assert harmless < 0.1 and plain > 0.9 and disguised == plain
 
 
+def _learned(spark, toxic: list[str], clean: list[str]):
+    flags = [1] * len(toxic) + [0] * len(clean)
+    labels = frame(spark, LABELS, [(number, 1, flag) for number, flag in enumerate(flags)])
+    return learn_toxicity(documents(spark, toxic + clean), labels)
+
+
+def _insulting(writer: Writer, count: int) -> list[str]:
+    return [writer.edited(writer.text(80), 3, INSULTS) for _ in range(count)]
+
+
+@pytest.mark.parametrize(("edits", "are_one_group"), [(5, True), (100, False)])
+def test_variants_of_a_long_toxic_text_leave_other_insults_their_weight(
+    spark, edits, are_one_group
+):
+    # A made-up rant with an insult of its own, posted 300 times with some words changed.
+    writer = Writer(4)
+    rant = writer.edited(writer.text(2500), 30, ["dimwit"])
+    toxic = [writer.edited(rant, edits) for _ in range(300)] + _insulting(writer, 60)
+    model = _learned(spark, toxic, [writer.text(80) for _ in range(900)])
+
+    assert (model.score(pa.array(_insulting(writer, 50))) > 0.7).all()
+    assert (model.score(pa.array([writer.text(80) for _ in range(50)])) < 0.1).all()
+    assert len(model.lexicon) < 100 if are_one_group else len(model.lexicon) > 2000
+
+
+def test_near_copies_that_differ_in_their_label_both_teach(spark):
+    writer = Writer(5)
+    clean = [writer.text(200) for _ in range(40)]
+    model = _learned(spark, [f"{text} idiot" for text in clean], clean)
+    unseen = writer.text(200)
+    harmless, insulting = model.score(pa.array([unseen, f"{unseen} idiot"]))
+    assert harmless < 0.1 and insulting > 0.9
+
+
 def test_held_out_documents_are_judged_well_and_their_labels_are_never_read(
     spark, medium_data, tmp_path
 ):
