@@ -1,9 +1,9 @@
 """Restoring words that were disguised by leetspeak, spacing or repetition.
 
-The text is read as the output of a noisy channel. Each character of a suspicious word offers a few
-readings, each at a cost: itself, a letter that it looks like, or nothing. Viterbi's algorithm finds
-the path through that lattice for which the channel's costs and those of a character 4-gram model
-add up to the least. The model is counted on the unsuspicious words of the whole corpus.
+The text is read as the output of a noisy channel. Each character offers a few readings, each at a
+cost: itself, a letter that it looks like, or nothing. Viterbi's algorithm finds the path through
+that lattice for which the channel's costs and those of a character 4-gram model add up to the
+least. The model is counted on the unsuspicious words of the whole corpus.
 
 Costs are negative natural logarithms of probabilities.
 """
@@ -12,6 +12,8 @@ import string
 import unicodedata
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -36,10 +38,16 @@ _LOOKALIKES = {
 }
 _SPACERS = " *-._"
 _LOOKALIKE_COST, _SPACER_COST, _REPEAT_COST = 2.5, 0.2, 1.0
+# Plain text is full of doubled letters and gaps, so undoing one takes more evidence: most for a gap
+# with a blank in it.
+_DOUBLE_COST, _SPLIT_COST, _BLANK_COST = 6.5, 4.0, 8.0
+# The kinds of drop. Only the first spacer of a run is decoded; the trailing ones share its fate.
+_KEPT, _SPACER, _REPEAT, _DOUBLE, _SPLIT, _BLANK, _TRAILING = range(7)
+_DROP_COSTS = np.array([np.inf, _SPACER_COST, _REPEAT_COST, _DOUBLE_COST, _SPLIT_COST, _BLANK_COST])
 # A lookalike is seldom meant as itself inside a word, nor is a sign other than "!" at its edge.
 _INNER_SIGN_COST, _OUTER_SIGN_COST = 6.0, 3.0
-# Longer words are decoded in parts, which bounds the number of steps per batch.
-_LONGEST_LATTICE = 96
+# Longer stretches are decoded in overlapping parts, which bounds the number of steps per batch.
+_LONGEST_LATTICE, _OVERLAP = 96, 32
 
 # The model's symbols: a word's edge, a to z with any accents, a digit, and any other letter.
 _EDGE, _DIGIT, _OTHER_LETTER, _SYMBOLS = 0, 27, 28, 29
@@ -61,13 +69,18 @@ _IS_SPACER = np.array([chr(code) in _SPACERS for code in range(129)])
 _LETTERS_FOR = np.array(
     [list(_LOOKALIKES.get(chr(code), "").ljust(2, "\0").encode()) for code in range(129)], np.uint8
 ).T
+# For each cell of the flattened cost table, where the row of the context after it begins.
+_NEXT_ROW = np.arange(_SYMBOLS**4, dtype=np.int32) % _CONTEXTS * _SYMBOLS
+_NEXT_ROW[_EDGE::_SYMBOLS] = 0
 
 
 class _Characters:
-    """A batch of texts as one array of code points, and which of those are in suspicious words.
+    """A batch of texts as one array of code points, and the readings that those can have.
 
-    A word is suspicious if it has a lookalike next to a letter or one letter three times in a row,
-    or if it is made of three or more single characters with a spacer between each two.
+    A word is suspicious if it has a lookalike next to a letter, one letter three times in a row or
+    every letter twice, or if it is three or more single characters with spacers between them. Its
+    disguises are cheap to undo. Any other doubled Latin letter, and any other run of spacers
+    between Latin letters, a *gap*, can be dropped at a higher cost.
     """
 
     def __init__(self, texts: pa.Array) -> None:
@@ -80,22 +93,43 @@ class _Characters:
         self.symbols = _SYMBOL_OF.take(codes, mode="clip")
 
         is_letter = (self.symbols != _EDGE) & (self.symbols != _DIGIT)
+        # The model can't tell other letters apart, so it has no evidence of a disguise in them.
+        is_latin = is_letter & (self.symbols != _OTHER_LETTER)
         is_lookalike = _LETTERS_FOR[0].take(codes, mode="clip") > 0
         in_word = (self.symbols != _EDGE) | is_lookalike
         is_single = in_word & ~np.roll(in_word, 1) & ~np.roll(in_word, -1)
-        is_gap = np.roll(is_single, 1) & np.roll(is_single, -1)
-        is_gap &= _IS_SPACER.take(codes, mode="clip")
-        self.is_spacer = is_gap & (np.roll(is_gap, 2) | np.roll(is_gap, -2))
-        self.is_repeat = (self.symbols != _EDGE) & (codes == np.roll(codes, 1))
+        is_repeat = (self.symbols != _EDGE) & (codes == np.roll(codes, 1))
+        starts, ends = run_offsets(_IS_SPACER.take(codes, mode="clip"))[1:-1].reshape(-1, 2).T
+        widths = ends - starts
+        is_lone = is_single[starts - 1] & is_single[ends]
+        follows = is_lone & np.roll(is_lone, 1) & (starts == np.roll(ends, 1) + 1)
+        # A run wider than those beside it more likely parts two spaced-out words.
+        is_spacing = follows & (widths <= np.roll(widths, 1))
+        is_spacing |= np.roll(follows, -1) & (widths <= np.roll(widths, -1))
+        spacers = ranges(starts[is_spacing], widths[is_spacing])
+
         self.is_inner = np.roll(in_word, 1) & np.roll(is_letter, -1)
-        signs = np.flatnonzero(
-            is_lookalike & (np.roll(is_letter, 1) | np.roll(is_letter, -1))
-            | is_letter & self.is_repeat & np.roll(self.is_repeat, 1)
-            | self.is_spacer
-        )
-        edges = run_offsets(in_word | self.is_spacer)
-        words = np.unique(np.searchsorted(edges, signs, "right"))
-        self.suspects = ranges(edges[words - 1], edges[words] - edges[words - 1])
+        is_sign = is_lookalike & (np.roll(is_letter, 1) | np.roll(is_letter, -1))
+        is_sign |= is_letter & is_repeat & np.roll(is_repeat, 1)
+        is_sign[spacers] = in_word[spacers] = True
+        edges = run_offsets(in_word)
+        doubles = np.flatnonzero(is_latin & is_repeat)
+        words, pairs = np.unique_counts(np.searchsorted(edges, doubles, "right"))
+        is_stuttered = (pairs > 1) & (2 * pairs == edges[words] - edges[words - 1])
+        is_sign[edges[words[is_stuttered] - 1]] = True
+        self.suspects = suspects = ranges(*_runs_around(np.flatnonzero(is_sign), edges))
+
+        self.in_word = in_word
+        self.is_lookalike = np.zeros(len(codes), bool)
+        self.is_lookalike[suspects] = is_lookalike[suspects]
+        self.drops = np.full(len(codes), _KEPT, np.uint8)
+        self.drops[doubles] = _DOUBLE
+        self.drops[suspects[is_repeat[suspects]]] = _REPEAT
+        self.drops[spacers] = _TRAILING
+        self.drops[starts[is_spacing]] = _SPACER
+        joins = is_latin | self.is_lookalike
+        is_gap = joins[starts - 1] & joins[ends] & ~is_spacing
+        self.gaps = starts[is_gap], widths[is_gap]
 
     def plain_grams(self) -> np.ndarray:
         """How often each 4-gram of symbols occurs outside the suspicious words."""
@@ -104,34 +138,107 @@ class _Characters:
         pairs = symbols[:-1] * _SYMBOLS + symbols[1:]
         return np.bincount(pairs[:-2] * _SYMBOLS**2 + pairs[2:], minlength=_SYMBOLS**4)
 
+    def settle_gaps(self, costs: np.ndarray) -> None:
+        """Spare the decoder the gaps that no cheapest path drops, which are most of them.
+
+        What dropping a gap saves depends on three symbols to either side. If those have only one
+        reading, it is worked out for each way of keeping or dropping the gaps among them.
+        """
+        starts, widths = self.gaps
+        outside = np.ones(len(self.codes), bool)
+        outside[ranges(starts, widths)] = False
+        symbols, is_open = self.symbols[outside], self._has_choice()[outside]
+        at = starts - offsets_of(widths)[:-1]
+        follows_gap = np.zeros(len(symbols), bool)
+        follows_gap[at] = True
+        around = [symbols.take(at + step) for step in range(-3, 3)]
+        undecided = np.any([is_open.take(at + step) for step in range(-3, 3)], axis=0)
+        can_end = {step: follows_gap.take(at + step) for step in (-2, -1, 1, 2)}
+        prices = _DROP_COSTS[self._gap_kinds()]
+        for left, right in product((3, 2, 1), repeat=2):
+            own = np.flatnonzero(~undecided & can_end.get(-left, True) & can_end.get(right, True))
+            near = [column.take(own) for column in around[3 - left : 3 + right]]
+            undecided[own] = _saved_by_joining(costs, near[:left], near[left:]) > prices.take(own)
+        self.gaps = starts[undecided], widths[undecided]
+
     def lattices(self) -> pa.Array:
-        """Per suspicious word, each character's code point with three flags below it."""
-        at = self.suspects
-        cells = self.codes[at] << 3 | self.is_inner[at] << 2 | self.is_repeat[at] << 1
-        lengths = np.diff(run_offsets(at - np.arange(len(at))))
-        begins = np.flatnonzero(ranges(np.zeros_like(lengths), lengths) % _LONGEST_LATTICE == 0)
-        cells = (cells | self.is_spacer[at]).astype(np.int32)
-        return binary_column(cells, np.append(begins, len(at)))
+        """Per stretch with a choice, each code point above its kind of drop and two flags."""
+        at, offsets, _ = self._parts
+        flags = self.drops[at] << 2 | self.is_inner[at] * np.uint8(2) | self.is_lookalike[at]
+        return binary_column(self.codes[at] << 5 | flags, offsets)
 
     def rewritten(self, readings: np.ndarray) -> pa.Array:
-        """The texts with the suspicious characters replaced by their readings."""
+        """The texts with the characters of the lattices replaced by their readings."""
+        at, _, own = self._parts
+        at, readings = at[own], readings[own]
         codes = self.codes.copy()
-        codes[self.suspects] = readings
+        codes[at] = readings
+        trailing = np.flatnonzero(self.drops == _TRAILING)
+        codes[trailing[readings[np.searchsorted(at, trailing) - 1] == _NOTHING]] = _NOTHING
         joined = codes[codes != _NOTHING].tobytes().decode("utf-32-le")
         spans = np.column_stack([self.starts, self.starts + self.lengths])
-        spans -= np.searchsorted(self.suspects[readings == _NOTHING], spans)
+        spans -= np.searchsorted(np.flatnonzero(codes == _NOTHING), spans)
         return pa.array([joined[start:end] for start, end in spans.tolist()], pa.string())
 
+    def _has_choice(self) -> np.ndarray:
+        return self.is_lookalike | (self.drops != _KEPT)
+
+    def _gap_kinds(self) -> np.ndarray:
+        starts, widths = self.gaps
+        blanks = offsets_of(self.codes[ranges(starts, widths)] == ord(" "))
+        return np.where(np.diff(blanks[offsets_of(widths)]) > 0, _BLANK, _SPLIT)
+
+    @cached_property
+    def _parts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The lattices' places as a ragged array, and those of its elements that aren't overlap."""
+        spacers = ranges(*self.gaps)
+        self.in_word[spacers], self.drops[spacers] = True, _TRAILING
+        self.drops[self.gaps[0]] = self._gap_kinds()
+        starts, sizes = _runs_around(np.flatnonzero(self._has_choice()), run_offsets(self.in_word))
+        places = ranges(starts, sizes)
+        is_decoded = self.drops[places] != _TRAILING
+        bounds = offsets_of(is_decoded)[offsets_of(sizes)]
+        counts = -(-np.diff(bounds) // _LONGEST_LATTICE)
+        firsts, lasts = np.repeat(bounds[:-1], counts), np.repeat(bounds[1:], counts)
+        begins = firsts + _LONGEST_LATTICE * ranges(np.zeros_like(counts), counts)
+        ends = np.minimum(begins + _LONGEST_LATTICE, lasts)
+        firsts, lasts = np.maximum(begins - _OVERLAP, firsts), np.minimum(ends + _OVERLAP, lasts)
+        offsets = offsets_of(lasts - firsts)
+        own = ranges(offsets[:-1] + begins - firsts, ends - begins)
+        return places[is_decoded][ranges(firsts, lasts - firsts)], offsets, own
+
+
+def _runs_around(places: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and lengths of those runs between the edges that hold any of the sorted places."""
+    runs = np.searchsorted(edges, places, "right")
+    runs = runs[run_offsets(runs)[:-1]]
+    return edges[runs - 1], edges[runs] - edges[runs - 1]
+
+
+def _saved_by_joining(
+    costs: np.ndarray, before: list[np.ndarray], after: list[np.ndarray]
+) -> np.ndarray:
+    """How much less the symbols cost without an edge between them. Under three end their word."""
+    joined = np.zeros(len(before[0]), np.int64)
+    for symbols in before:
+        joined = _NEXT_ROW.take(joined + symbols)
+    saved, apart = costs.take(joined + _EDGE).astype(np.float64), np.zeros_like(joined)
+    for symbols in [*after, _EDGE][:3]:
+        joined, apart = joined + symbols, apart + symbols
+        saved += costs.take(apart) - costs.take(joined)
+        joined, apart = _NEXT_ROW.take(joined), _NEXT_ROW.take(apart)
+    return saved
+
 
 def _channel(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Four readings per character and their costs, which are infinite for those it doesn't have."""
-    codes, is_inner, is_repeat, is_spacer = cells >> 3, cells & 4 > 0, cells & 2 > 0, cells & 1 > 0
-    letters = _LETTERS_FOR.take(codes, axis=1, mode="clip")
+    codes, drops, is_inner, is_lookalike = cells >> 5, cells >> 2 & 7, cells & 2 > 0, cells & 1 > 0
+    letters = _LETTERS_FOR.take(codes, axis=1, mode="clip") * is_lookalike
     is_odd_sign = (_SYMBOL_OF.take(codes, mode="clip") == _EDGE) & (codes != ord("!"))
     costs = [
         np.where(is_inner, _INNER_SIGN_COST, _OUTER_SIGN_COST * is_odd_sign) * (letters[0] > 0),
         *np.where(letters > 0, _LOOKALIKE_COST, np.inf),
-        np.select([is_spacer, is_repeat], [_SPACER_COST, _REPEAT_COST], np.inf),
+        _DROP_COSTS[drops],
     ]
     return np.column_stack([codes, *letters, np.full_like(codes, _NOTHING)]), np.column_stack(costs)
 
@@ -159,8 +266,9 @@ class CharacterModel:
         return cls(_smoothed_costs(np.bincount(grams.to_numpy(), totals.to_numpy(), _SYMBOLS**4)))
 
     def restore(self, texts: pa.Array) -> pa.Array:
-        """The likeliest plain form of each text. Unsuspicious words stay as they are."""
+        """The likeliest plain form of each text."""
         characters = _Characters(texts)
+        characters.settle_gaps(self.costs)
         lattices = characters.lattices().dictionary_encode()
         cells, offsets = ragged(lattices.dictionary, np.int32)
         uses = lattices.indices.to_numpy()

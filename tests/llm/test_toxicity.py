@@ -37,6 +37,17 @@ def model(spark):
         ("w0rthle$$", "worthless"),
         ("1-d-i-0-t", "idiot"),
         ("id!ot!", "idiot!"),
+        ("iiddiioott", "idiot"),
+        ("stuupid", "stupid"),
+        ("id.iot", "idiot"),
+        ("ka stu pid le", "ka stupid le"),
+        ("wor - thl_ess", "worthless"),
+        ("i  d  i  o  t", "idiot"),
+        ("l. o. s. e. r", "loser"),
+        ("1d 10t", "idiot"),
+        pytest.param("stu" + " " * 300 + "pid", "stupid", id="very wide gap"),
+        ("b a d e  k a l e", "bade  kale"),
+        ("bade kale. Mino-pura  2000 谢谢", "bade kale. Mino-pura  2000 谢谢"),
         ("Bade, 2019: zé 😀 中文\n", "Bade, 2019: zé 😀 中文\n"),
         ("", ""),
     ],
@@ -66,6 +77,24 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model):
         assert restored in ["".join(chr(code) for code, _ in path if code >= 0) for path in best]
 
 
+def test_settling_gaps_early_changes_no_reading(model, monkeypatch):
+    # Made-up text, corrupted on purpose with spacers, lookalikes and doubled letters.
+    writer = Writer(6)
+    forms = ["{0}"] * 30 + ["{0} "] * 6 + ["{0}.", "{0} - ", "{0}{0}", "{0}1"]
+    texts = _insulting(writer, 50)
+    texts = pa.array(["".join(writer.choice(forms).format(one) for one in text) for text in texts])
+    restored = model.characters.restore(texts)
+    monkeypatch.setattr(deobfuscation._Characters, "settle_gaps", lambda *_: None)
+    monkeypatch.setattr(deobfuscation, "_LONGEST_LATTICE", 10_000)
+    assert restored.to_pylist() == model.characters.restore(texts).to_pylist()
+
+
+def test_doubled_letters_that_the_corpus_knows_stay(spark):
+    text = "to the good god too off of coffee"
+    characters = deobfuscation.CharacterModel.fit(documents(spark, [text, "to of " * 20] * 20))
+    assert characters.restore(pa.array([text, "thhe"])).to_pylist() == [text, "the"]
+
+
 def test_disguised_insults_score_like_plain_ones(spark, model):
     clean = Writer(3).text(80)
     endings = ["", "idiot loser stupid", "1d10t l o s e r stuuupid"]
