@@ -4,7 +4,8 @@ A source's *schedule* is its weight at equally spaced moments from the start of
 with straight lines between. The integral of the schedule sets the source's share of all words, and
 its running integral says how many of them are due by each moment. A source's documents stand in a
 shuffled queue; solving "words due = words ahead in the queue" gives each its moment, and the words
-due from all sources by then give its position in training.
+due from all sources by then give its position in training. A range sort by position then merges the
+readings of all sources into one stream.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,10 +16,10 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.llm.rows import WORD_PATTERN, keyed, row_text, unpacked
+from chaintally.llm.rows import WORD_PATTERN, keyed, literal_table, packed, row_text, unpacked
 from chaintally.operators.ordered import GroupSum, RunningSum, in_order, ranked
 from chaintally.operators.skew import SkewedRows
-from chaintally.sources.scratch import Scratch
+from chaintally.sources.scratch import Scratch, materialize
 
 Schedule = Sequence[float]
 
@@ -158,6 +159,12 @@ def _planned(documents: DataFrame, curriculum: Curriculum) -> DataFrame:
         return documents.join(scratch.keep(plan), "key")
 
 
+def _readings(plan: DataFrame) -> DataFrame:
+    """Each packed row once per ``position`` that it is read at, range-sorted by that."""
+    readings = plan.select("row", F.explode("positions").alias("position"))
+    return readings.orderBy("position", "row.doc_id")
+
+
 def plan_mix(documents: DataFrame, curriculum: Curriculum) -> DataFrame:
     """Add what the mix takes of each document, which needs ``doc_id``, ``text`` and ``source``.
 
@@ -173,10 +180,28 @@ def plan_mix(documents: DataFrame, curriculum: Curriculum) -> DataFrame:
     return unpacked(plan, "size", "source_size", "target", "taken", "positions")
 
 
+def training_stream(plan: DataFrame) -> DataFrame:
+    """Carry out a plan: its rows once per reading, sorted as in ``mix`` and numbered in that order.
+
+    The plan needs the ``doc_id`` and ``positions`` of ``plan_mix``. Each reading gets its
+    ``position`` and its ``place`` in the stream, which is gapless from 0. Input columns with the
+    two names are replaced, and all others pass through.
+    """
+    marks = {"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    stream = materialize(_readings(packed(plan, F.col("positions"))).withColumns(marks))
+    parts = stream.groupBy("part").agg(F.min("serial"), F.count("*"))
+    shifts, ahead = [], 0
+    for part, first_serial, count in sorted(parts.collect()):
+        shifts.append((part, ahead - first_serial))
+        ahead += count
+    by_part = F.broadcast(literal_table(plan.sparkSession, shifts, "part int, shift long"))
+    placed = stream.join(by_part, "part").withColumn("place", F.col("serial") + F.col("shift"))
+    return unpacked(placed, "position", "place")
+
+
 def mix(documents: DataFrame, curriculum: Curriculum) -> DataFrame:
     """The documents with their own columns, once per reading in ``plan_mix``, in training order.
 
     They are range-sorted by position, and on a tie by id.
     """
-    readings = _planned(documents, curriculum).select("row", F.explode("positions").alias("at"))
-    return unpacked(readings.orderBy("at", "row.doc_id"))
+    return unpacked(_readings(_planned(documents, curriculum)))

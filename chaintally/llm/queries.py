@@ -10,7 +10,7 @@ from chaintally.llm import settings
 from chaintally.llm.contamination import find_contamination
 from chaintally.llm.jaccard import near_duplicates
 from chaintally.llm.licenses import find_licenses
-from chaintally.llm.mixing import plan_mix
+from chaintally.llm.mixing import plan_mix, training_stream
 from chaintally.llm.quality import STATISTICS, judge_quality, learn_quality_rules
 from chaintally.llm.repeats import remove_repeats
 from chaintally.llm.secrets import GENERIC_KINDS, find_secrets
@@ -18,6 +18,7 @@ from chaintally.llm.sharding import assign_shards
 from chaintally.llm.tables import read_table
 from chaintally.llm.toxicity import learn_toxicity, score_toxicity
 from chaintally.llm.urls import judge_urls, rule_table
+from chaintally.sources.scratch import materialize
 
 # A stored record is its text and a 64-bit id.
 _ID_BYTES = 8
@@ -93,17 +94,20 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many words the curriculum takes of every document, and where in training."""
+    """Mix the documents, and show how many words of each the training stream holds, and where."""
     plan = plan_mix(read_table(spark, data_dir, "documents"), settings.CURRICULUM)
-    return plan.select(
-        "doc_id",
-        "size",
-        "source_size",
-        "target",
-        "taken",
-        F.array_min("positions").cast("long").alias("first_position"),
-        F.array_max("positions").cast("long").alias("last_position"),
+    # Ids can be null or repeated, so readings find their document by a number of its own.
+    number = F.monotonically_increasing_id().alias("number")
+    plan = materialize(plan.select(number, "doc_id", "size", "source_size", "target", "positions"))
+    stream = training_stream(plan)
+    read = stream.groupBy("number").agg(
+        F.sum("size").alias("taken"),
+        F.min("position").cast("long").alias("first_position"),
+        F.max("position").cast("long").alias("last_position"),
+        F.min("place").alias("first_place"),
+        F.max("place").alias("last_place"),
     )
+    return plan.join(read, "number", "left").fillna({"taken": 0}).drop("number", "positions")
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,11 @@ from itertools import cycle
 
 import pytest
 
-from chaintally.llm.mixing import Curriculum, mix, plan_mix
+from chaintally.llm.mixing import Curriculum, mix, plan_mix, training_stream
+from chaintally.llm.queries import source_mix
 from chaintally.llm.settings import CURRICULUM
 from tests.ledgers import frame
-from tests.llm.corpora import DOCUMENTS, Writer
+from tests.llm.corpora import DOCUMENTS, Writer, write_tables
 
 
 def _targets(sizes: dict) -> dict:
@@ -66,6 +67,31 @@ def test_a_source_waits_while_its_weight_is_zero_and_repeats_only_after_a_whole_
     assert sorted(late[:50]) == list(range(50)) and late[50:] == late[:50]
 
 
+@pytest.mark.parametrize("session", ["spark", "large_spark"])
+def test_the_report_describes_the_sorted_stream_of_readings(request, session, tmp_path):
+    spark = request.getfixturevalue(session)
+    rows = [(number, "w " * (number % 7), "abc"[number % 3]) for number in range(300)]
+    docs = frame(spark, DOCUMENTS, rows)
+    order = [row.doc_id for row in mix(docs, CURRICULUM).collect()]
+    report = source_mix(spark, write_tables(tmp_path, documents=docs)).collect()
+    assert sorted(row.doc_id for row in report) == list(range(300))
+    for row in report:
+        places = [place for place, doc_id in enumerate(order) if doc_id == row.doc_id]
+        assert row.taken == row.size * len(places)
+        assert row.first_place == min(places, default=None)
+        assert row.last_place == max(places, default=None)
+
+
+def test_places_in_the_stream_run_on_from_one_partition_to_the_next(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "5")
+    plan = session.range(50).selectExpr("id AS doc_id", "array(49 - id, 50 + id) AS positions")
+    stream = training_stream(plan).select("place", "position")
+    assert sorted(stream.collect()) == [(place, place) for place in range(100)]
+    assert training_stream(plan.limit(0)).isEmpty()
+
+
 @pytest.mark.parametrize(
     "options",
     [{"schedules": ()}, {"schedules": ((1,),)}, {"named": {"a": (0, 0)}}, {"budget": 0}],
