@@ -1,5 +1,6 @@
 """Dropping most unwanted rows before a shuffle, with a Bloom filter of bounded size."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -7,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.operators.sizing import broadcast_limit, is_small
+from chaintally.operators.skew import SkewedRows
 
 # A filter has at most this many words, or as many as the session's broadcast limit allows. A row
 # with a word takes 16 bytes. With four million keys, one stranger in 200 gets through.
@@ -32,11 +34,17 @@ class KeyFilter:
         word = f"({digest} >>> {6 * _BITS_PER_KEY}) % {self._size}"
         return F.expr(word), F.expr(" | ".join(bits))
 
+    def _passes(self, *keys: str) -> Column:
+        word, mask = self._place(*keys)
+        return (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+
     def keep(self, rows: DataFrame, *keys: str) -> DataFrame:
         """The rows whose keys may be wanted."""
-        word, mask = self._place(*keys)
-        passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-        return rows.join(F.broadcast(self.words), passes, "semi")
+        return rows.join(F.broadcast(self.words), self._passes(*keys), "semi")
+
+    def strangers(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """The rows that ``keep`` drops, whose keys are certainly not wanted."""
+        return rows.join(F.broadcast(self.words), self._passes(*keys), "anti")
 
     def keep_any(self, rows: DataFrame, *alternatives: str) -> DataFrame:
         """The rows in which at least one of several columns may hold a wanted key."""
@@ -56,3 +64,19 @@ def prefiltered(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     Rows that are small enough to be broadcast themselves aren't worth a filter.
     """
     return rows if is_small(rows) else KeyFilter(wanted, *keys).keep(rows, *keys)
+
+
+def without_keys(rows: DataFrame, listed: DataFrame, key: str, spread: Sequence[str]) -> DataFrame:
+    """An exact anti join that shuffles only the rows whose key may be ``listed``.
+
+    If the list is too long to broadcast, the rows are read twice. A hot key's rows are split by
+    the ``spread`` columns.
+    """
+
+    def unlisted(candidates: DataFrame) -> DataFrame:
+        return SkewedRows(candidates, [key], spread=spread, like=rows).join(listed, "anti")
+
+    if is_small(listed):
+        return unlisted(rows)
+    known = KeyFilter(listed, key)
+    return unlisted(known.keep(rows, key)).unionByName(known.strangers(rows, key))

@@ -24,13 +24,13 @@ from chaintally.sources.snapshots import Versions, publish_table
 def _jumps(blocks: DataFrame, scratch: Scratch) -> list[DataFrame]:
     """Per block, the ancestor 1, 2, 4 and so on steps ``up``, stopping at its fork's first block.
 
-    ``least`` is the least hash on the way there, which names a fork even if its parents run in a
+    ``least`` is the least ``id`` on the way there, which names a fork even if its parents run in a
     circle. The last table leads from every block to the first one, or into the circle.
     """
-    known = blocks.selectExpr("block_hash AS parent_hash", "true AS open")
-    first = skew_join(blocks.select("block_hash", "parent_hash"), known, "parent_hash", "left")
+    known = blocks.selectExpr("block_hash AS parent_hash", "id AS parent")
+    first = skew_join(blocks.select("id", "parent_hash"), known, "parent_hash", "left")
     table = first.selectExpr(
-        "block_hash", "if(open, parent_hash, block_hash) AS up", "block_hash AS least", "open"
+        "id", "coalesce(parent, id) AS up", "id AS least", "parent IS NOT NULL AS open"
     )
     tables, counts = [], F.struct(F.count_if("open"), F.count("*"))
     while True:
@@ -40,7 +40,7 @@ def _jumps(blocks: DataFrame, scratch: Scratch) -> list[DataFrame]:
             return tables
         onward = table.toDF("up", "further", "least_further", "still_open")
         table = skew_join(table, onward, "up").selectExpr(
-            "block_hash",
+            "id",
             "further AS up",
             "least(least, least_further) AS least",
             "still_open AS open",
@@ -54,18 +54,24 @@ def void_transactions(blocks: DataFrame) -> DataFrame:
     and on a tie that with the least hash. All but the heads and their ancestors are orphaned.
     """
     with Scratch(blocks.sparkSession) as scratch:
-        jumps = _jumps(blocks, scratch)
-        names = jumps[-1].selectExpr("block_hash AS up", "least AS fork")
-        lead = F.struct(F.bitwise_not("block_number").alias("descending"), "block_hash")
+        # Every pass shuffles and stores its table, so short ids stand in for the long hashes.
+        headers = blocks.where("block_hash IS NOT NULL").select(
+            F.monotonically_increasing_id().alias("id"), "block_hash", "parent_hash", "block_number"
+        )
+        headers = scratch.save(headers)
+        jumps = _jumps(headers, scratch)
+        names = jumps[-1].selectExpr("id AS up", "least AS fork")
+        lead = F.struct(F.bitwise_not("block_number").alias("descending"), "block_hash", "id")
         standing = (
-            skew_join(jumps[-1].select("block_hash", "up"), names, "up")
-            .join(blocks.select("block_hash", "block_number"), "block_hash")
+            skew_join(jumps[-1].select("id", "up"), names, "up")
+            .join(headers, "id")
             .groupBy("fork")
-            .agg(F.min(lead)["block_hash"].alias("block_hash"))
+            .agg(F.min(lead)["id"].alias("id"))
         )
         for table in jumps:
-            both = F.explode(F.array("block_hash", "up")).alias("block_hash")
-            standing = standing.join(table, "block_hash").select(both).distinct()
+            both = F.explode(F.array("id", "up")).alias("id")
+            standing = standing.join(table, "id").select(both).distinct()
+        standing = headers.join(standing, "id", "semi").select("block_hash")
         return scratch.keep(
             blocks.join(standing.withColumn("stands", F.lit(True)), "block_hash", "left")
             .select(F.explode("transaction_hashes").alias("transaction_hash"), "stands")

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from chaintally.functions.times import Period
-from chaintally.operators.membership import prefiltered
+from chaintally.operators.membership import prefiltered, without_keys
 from chaintally.operators.skew import SkewedRows
 from chaintally.plans.runs import QUARANTINE, SnapshotRuns
 from chaintally.sources.scratch import materialize
@@ -37,9 +37,7 @@ def recomputed(
     asset, ledger = runs.asset, runs.ledger
     if origin.voided is not None:
         ledger = ledger.narrowed(
-            lambda log: SkewedRows(log, ["transaction_hash"], spread=["value"]).join(
-                origin.voided, "anti"
-            ),
+            lambda log: without_keys(log, origin.voided, "transaction_hash", spread=["value"]),
             asset.log_table,
         )
     selection = asset.select(ledger, Period(origin.opened_on, as_of))

@@ -3,17 +3,22 @@
 import re
 from datetime import date
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import SparkSession
 
 from chaintally.analytics import tokens
 from chaintally.graph import patterns
-from chaintally.plans import fetching, ingest, portfolio, runs, snapshots, staging
-from chaintally.plans.assets import FUNGIBLE, NFT
+from chaintally.operators import membership
+from chaintally.plans import fetching, ingest, portfolio, reorgs, runs, snapshots, staging
+from chaintally.plans.assets import FUNGIBLE, NATIVE, NFT
+from chaintally.plans.repairs import recomputed
 from chaintally.sources.ledger import Ledger
 from chaintally.sources.scratch import Scratch, materialize
-from tests.comparing import plan_of
+from chaintally.sources.snapshots import Origin
+from tests.comparing import plan_of, sorted_rows
+from tests.ledgers import frame, transaction
 
 
 @pytest.fixture
@@ -129,3 +134,51 @@ def test_tables_belong_to_the_innermost_block_unless_they_are_kept(session, shar
             assert tables() == 3
         assert (tables(), kept.count()) == (1, 2)
     assert tables() == 0
+
+
+def _with_shuffled(session: SparkSession, job) -> tuple[list[tuple], int, int]:
+    """A job's rows, and the records and bytes that it shuffled."""
+    context, group = session.sparkContext, uuid4().hex
+    context.setJobGroup(group, "measured job")
+    try:
+        rows = sorted_rows(job())
+    finally:
+        context._jsc.clearJobGroup()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    # A long session soon forgets the stages that it skipped, which wrote nothing.
+    known = filter(tracker.getStageInfo, {stage for info in jobs for stage in info.stageIds})
+    stages = [*map(store.lastStageAttempt, known)]
+    records = sum(stage.shuffleWriteRecords() for stage in stages)
+    return rows, records, sum(stage.shuffleWriteBytes() for stage in stages)
+
+
+def test_void_transactions_are_left_out_without_a_shuffle_of_the_log(session, make_data, output):
+    log = [transaction("a", "b", 1, transaction_hash=f"hash{n}") for n in range(2000)]
+    native = runs.SnapshotRuns.open(NATIVE, session, make_data(native_transactions=log), output)
+    origin = Origin(voided=frame(session, "transaction_hash string", [("hash7",), ("unknown",)]))
+    state = recomputed(native, date(2019, 4, 15), origin)
+    rows, records, _ = _with_shuffled(session, lambda: state)
+    assert rows == [("a", "-1999"), ("b", "1999")]
+    assert 0 < records < 100
+
+
+def test_rows_that_a_crowded_filter_mistakes_for_listed_are_kept(session, monkeypatch):
+    monkeypatch.setattr(membership, "_WORDS", 2)
+    rows = session.range(200).selectExpr("nullif(id % 100, 99) AS key", "id")
+    listed = session.range(50).toDF("key")
+    kept = membership.without_keys(rows, listed, "key", spread=["id"]).select("id")
+    assert sorted(kept.collect()) == [(n,) for n in range(200) if n % 100 >= 50]
+
+
+def test_a_long_fork_is_walked_without_shuffling_its_hashes_in_every_pass(session):
+    blocks = session.range(2000).selectExpr(
+        "sha2(string(id), 256) AS block_hash",
+        "sha2(string(if(id = 1999, 0, id - 1)), 256) AS parent_hash",
+        "if(id = 1999, 1, id) AS block_number",
+        "array(string(id)) AS transaction_hashes",
+    )
+    rows, _, size = _with_shuffled(session, lambda: reorgs.void_transactions(blocks))
+    assert rows == [("1999",)]
+    assert 0 < size < 2000 * 1500

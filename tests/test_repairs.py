@@ -145,6 +145,13 @@ def test_only_what_no_standing_block_lists_is_void(spark):
     assert sorted_rows(void) == [("tie lost",), ("void",), ("void too",)]
 
 
+def test_a_fork_whose_parents_run_in_a_circle_has_one_head(spark):
+    blocks = [_block(f"ring{n}", f"ring{(n + 1) % 3}", n, f"kept{n}") for n in range(3)]
+    blocks += [_block("head", "ring1", 9, "kept"), _block("side", "ring2", 8, "void")]
+    void = reorgs.void_transactions(frame(spark, TABLE_SCHEMAS["blocks"], blocks))
+    assert sorted_rows(void) == [("void",)]
+
+
 def test_a_rollback_corrects_both_dates_once_and_later_runs_remember_it(spark, make_data, output):
     data = make_data(
         native_transactions=[
