@@ -19,11 +19,15 @@ from chaintally.learning.store import (
     publish_pipeline,
 )
 from chaintally.operators.legs import DEBIT, known_sides
+from chaintally.operators.sizing import partitions_for, source_bytes
 from chaintally.sources.ledger import Ledger
 from chaintally.sources.scratch import materialize
 
 MODEL = "address_return"
 
+# A task sums the histories from this much of the log, counting each byte once per cut-off.
+_TASK_BYTES = 64 << 20
+
 
 def _history_measures() -> dict[str, Column]:
     """Aggregates over an address's days; each ignores the days from the cut-off on."""
@@ -44,12 +48,18 @@ def _history_measures() -> dict[str, Column]:
 
 
 def sender_features(transactions: DataFrame, cut_offs: Sequence[date]) -> DataFrame:
-    """Per ``cut_off`` and earlier sender: its history, and whether it ``returned`` in a week."""
+    """Per ``cut_off`` and earlier sender: its history, and whether it ``returned`` in a week.
+
+    An address's days meet in one task before they are repeated for the cut-offs. The repeats are
+    so summed where they arise, and the number of tasks grows with the sums that they hold.
+    """
     sends = F.col("sign") == DEBIT
+    needed = source_bytes(transactions) * len(cut_offs) // _TASK_BYTES
     days = (
         known_sides(Period.before(max(cut_offs) + WEEK).of(transactions))
         .groupBy("address", utc_date().alias("day"))
         .agg(F.count_if(sends).alias("sent"), F.count_if(~sends).alias("received"))
+        .repartition(max(needed, partitions_for(transactions)), "address")
         .withColumn("cut_off", F.explode(F.lit(list(cut_offs))))
         .withColumn("age", F.datediff("cut_off", "day"))
     )

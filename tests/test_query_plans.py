@@ -7,7 +7,9 @@ import pytest
 
 from chaintally.analytics import addresses, tokens
 from chaintally.functions.times import Period, utc_date
+from chaintally.learning import returning
 from chaintally.operators.deliveries import distinct_transactions
+from chaintally.operators.sizing import source_bytes
 from chaintally.plans.assets import ASSET_CLASSES, FUNGIBLE, NATIVE
 from chaintally.plans.portfolio import address_portfolio
 from chaintally.plans.runs import SnapshotRuns
@@ -67,3 +69,20 @@ def test_limits_per_group_are_applied_before_the_shuffle(spark, small_data):
     ]
     for rows in limited:
         assert steps_in(plan_of(rows), "WindowGroupLimit") == 2
+
+
+def test_sender_histories_are_not_shuffled_once_per_cut_off(spark, small_data):
+    log = Ledger(spark, small_data).transactions
+    plan = plan_of(returning.sender_features(log, [date(2019, 4, 7), date(2019, 4, 14)]))
+    shuffles = re.findall(r"hashpartitioning\(.*", plan)
+    assert shuffles and not any("cut_off" in keys for keys in shuffles)
+
+
+@pytest.mark.parametrize("count", [1, 3])
+def test_sender_histories_get_tasks_in_proportion_to_log_and_cut_offs(
+    spark, small_data, monkeypatch, count
+):
+    log = Ledger(spark, small_data).transactions
+    monkeypatch.setattr(returning, "_TASK_BYTES", source_bytes(log) // 5)
+    cut_offs = [date(2019, 4, 1 + 7 * week) for week in range(count)]
+    assert returning.sender_features(log, cut_offs).rdd.getNumPartitions() == 5 * count
