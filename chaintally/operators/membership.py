chain_reorg_rollback: sum each class's history once for all dates

Symptom: Every asset class and snapshot date read the whole log again, twice once the void list was too long to broadcast, and again to look for hot keys.
Evidence: On 0.01 GB the job read 2,089,261 rows in 164 scans and 227 stages, 18 of the scans over the two logs. On 0.11 GB it was stopped at 1533 MB of Spark driver memory (limit 1500).
Fix: Lost and remaining movements are summed once per class, by position and day, and each date is restated from those sums. The anti join reuses the rows already stored as possibly void. Snapshots of different origin are still summed apart.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1520 -> 1224 s, shuffle 2.91 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 12.65 -> 7.12 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 191 -> 185 MB; at 6 GB of input CPU 4864 -> 3380 s, shuffle 24.33 -> 19.39 GB, spill 0.00 -> 0.00 GB, read 87.89 -> 42.45 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 438 -> 438 MB; with hot keys, at 1 GB of input CPU 1455 -> 1178 s, shuffle 2.84 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 12.25 -> 6.88 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 191 -> 159 MB.

@@ -66,17 +66,25 @@ def prefiltered(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     return rows if is_small(rows) else KeyFilter(wanted, *keys).keep(rows, *keys)
 
 
-def without_keys(rows: DataFrame, listed: DataFrame, key: str, spread: Sequence[str]) -> DataFrame:
+def without_keys(
+    rows: DataFrame,
+    listed: DataFrame,
+    key: str,
+    spread: Sequence[str],
+    suspects: DataFrame | None = None,
+) -> DataFrame:
     """An exact anti join that shuffles only the rows whose key may be ``listed``.
 
-    If the list is too long to broadcast, the rows are read twice. A hot key's rows are split by
-    the ``spread`` columns.
+    If the list is too long to broadcast, the rows are read twice, unless the caller has stored the
+    ``suspects``: what ``prefiltered`` keeps of the same rows for the same list. A hot key's rows
+    are split by the ``spread`` columns.
     """
+    suspects = rows if suspects is None else suspects
 
     def unlisted(candidates: DataFrame) -> DataFrame:
-        return SkewedRows(candidates, [key], spread=spread, like=rows).join(listed, "anti")
+        return SkewedRows(candidates, [key], spread=spread, like=suspects).join(listed, "anti")
 
     if is_small(listed):
         return unlisted(rows)
     known = KeyFilter(listed, key)
-    return unlisted(known.keep(rows, key)).unionByName(known.strangers(rows, key))
+    return unlisted(known.keep(suspects, key)).unionByName(known.strangers(rows, key))

@@ -1,6 +1,7 @@
 """The asset classes: which rows each one counts, and how they add up to a snapshot."""
 
 from abc import ABC, abstractmethod
+from copy import copy
 from datetime import date, time
 
 from pyspark.sql import Column, DataFrame
@@ -74,6 +75,16 @@ class AssetClass(ABC):
         """The net changes of the selected rows, which are summed before any shuffle."""
         return selection.confirm(self.net_changes(self.legs(selection.candidates)))
 
+    def as_legs(self, changes: DataFrame) -> DataFrame:
+        """Net changes as legs, so that those of several periods can be added up."""
+        return changes
+
+    def per(self, column: str) -> "AssetClass":
+        """The same rules, with a column of the selected rows as one more key."""
+        finer = copy(self)
+        finer.keys = (*self.keys, column)
+        return finer
+
     def position_columns(self, as_of: date) -> list[Column]:
         """What names a position among those of all classes and dates; keys it lacks are empty."""
         keys = (F.col(key) if key in self.keys else F.lit("").alias(key) for key in POSITION_KEYS)
@@ -185,6 +196,9 @@ class Nfts(AssetClass):
     def net_changes(self, legs: DataFrame) -> DataFrame:
         return self.settle(legs).withColumnRenamed("balance", "change")
 
+    def as_legs(self, changes: DataFrame) -> DataFrame:
+        return changes.withColumnRenamed("change", "sign")
+
     def apply(self, state: DataFrame, changes: DataFrame) -> DataFrame:
         added = state.join(changes, list(self.keys), "full")
         return added.selectExpr(*self.keys, "zeroifnull(balance) + zeroifnull(change) AS balance")

@@ -1,24 +1,28 @@
 """Taking the movements of orphaned blocks back out of the published snapshots."""
 
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial, reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintally.defaults import DAILY_RUN_DATE, FULL_RUN_DATE
-from chaintally.functions.times import Period, as_date, daily_periods
-from chaintally.operators.membership import prefiltered
+from chaintally.functions.times import DAY, Period, as_date, daily_periods, utc_date
+from chaintally.operators.membership import prefiltered, without_keys
+from chaintally.operators.registry import Selection
 from chaintally.operators.sizing import sized
 from chaintally.operators.skew import skew_join
 from chaintally.plans.assets import ASSET_CLASSES
-from chaintally.plans.repairs import restate
+from chaintally.plans.repairs import counted_rows, restate
 from chaintally.plans.runs import SnapshotRuns
 from chaintally.session import run_together
 from chaintally.sources.folders import output_folder
-from chaintally.sources.ledger import Ledger
+from chaintally.sources.ledger import LOGS, Ledger
 from chaintally.sources.scratch import Scratch, leaves_no_scratch, materialize
-from chaintally.sources.snapshots import Versions, publish_table
+from chaintally.sources.snapshots import Origin, Versions, publish_table
 
 
 def _jumps(blocks: DataFrame, scratch: Scratch) -> list[DataFrame]:
@@ -82,18 +86,62 @@ def void_transactions(blocks: DataFrame) -> DataFrame:
         )
 
 
-def _rolled_back(runs: SnapshotRuns, as_of: date, void: DataFrame, lost: Ledger) -> DataFrame:
-    """Restate the positions that the ``lost`` rows moved; give their balances with and without."""
-    asset = runs.asset
-    covered = Period(runs.origin(as_of).opened_on, as_of)
-    moved = materialize(asset.changes_of(asset.select(lost, covered)))
-    without = restate(runs, as_of, moved.select(*asset.keys), voided=void).drop("old_balance")
-    with_void = asset.apply(without, moved).withColumnRenamed("balance", "old_balance")
-    return with_void.join(without, list(asset.keys), "left").select(
-        *asset.position_columns(as_of),
-        F.col("old_balance").cast("string"),
-        F.col("balance").cast("string").alias("new_balance"),
-    )
+def _same_origin(one: Origin, other: Origin) -> bool:
+    """Whether snapshots of these two origins count the same rows of the days they share."""
+    if one.voided is None or other.voided is None:
+        return one == other
+    unshared = one.voided.exceptAll(other.voided).union(other.voided.exceptAll(one.voided))
+    return replace(one, voided=None) == replace(other, voided=None) and unshared.isEmpty()
+
+
+def _series(runs: SnapshotRuns, dates: Sequence[date]) -> list[list[date]]:
+    """Cut ascending dates wherever a snapshot has another origin than the one before it."""
+    series = [[dates[0]]]
+    for before, day in pairwise(dates):
+        if not _same_origin(runs.origin(before), runs.origin(day)):
+            series.append([])
+        series[-1].append(day)
+    return series
+
+
+def _rolled_back(
+    runs: SnapshotRuns, dates: Sequence[date], void: DataFrame, lost: Ledger, kept: Ledger
+) -> DataFrame:
+    """Restate the positions that the ``lost`` rows moved; give their balances with and without.
+
+    The snapshots must share their origin. The lost and the ``kept`` rows are then summed once for
+    all of them, per position and ``day``. All days before the first snapshot count as one.
+    """
+    asset, daily, origin = runs.asset, runs.asset.per("day"), runs.origin(dates[0])
+    day = F.greatest(utc_date(), F.lit(dates[0] - DAY))
+
+    def by_day(rows: Selection) -> Selection:
+        return replace(rows, candidates=rows.candidates.withColumn("day", day))
+
+    lost_rows = by_day(asset.select(lost, Period(origin.opened_on, dates[-1])))
+    lost_legs = materialize(asset.as_legs(daily.changes_of(lost_rows)))
+    # Only positions with lost legs are restated, and their tokens have been confirmed above.
+    kept_rows = by_day(counted_rows(asset, kept, dates[-1], origin)).candidates
+    concerned = prefiltered(daily.legs(kept_rows), lost_legs, *asset.keys)
+    kept_legs = materialize(asset.as_legs(daily.net_changes(concerned)))
+
+    def correct(as_of: date) -> DataFrame:
+        covered = Period.before(as_of).contains_date("day")
+        moved, history = lost_legs.where(covered), kept_legs.where(covered)
+        positions = restate(runs, as_of, moved.select(*asset.keys), voided=void, history=history)
+        without = positions.drop("old_balance")
+        with_void = asset.apply(without, asset.net_changes(moved))
+        return (
+            with_void.withColumnRenamed("balance", "old_balance")
+            .join(without, list(asset.keys), "left")
+            .select(
+                *asset.position_columns(as_of),
+                F.col("old_balance").cast("string"),
+                F.col("balance").cast("string").alias("new_balance"),
+            )
+        )
+
+    return reduce(DataFrame.unionByName, map(correct, dates))
 
 
 @leaves_no_scratch
@@ -118,11 +166,18 @@ def chain_reorg_rollback(
     search = partial(void_transactions, ledger.table("blocks"))
     void, *_ = run_together(spark, [search, *(partial(r.catch_up, first, last) for r in all_runs)])
 
-    def void_rows(log: DataFrame) -> DataFrame:
-        candidates = sized(prefiltered(Period.before(last).of(log), void, "transaction_hash"))
-        return materialize(skew_join(candidates, void, "transaction_hash", "semi"))
-
-    lost = ledger.narrowed(void_rows)
-    repairs = [partial(_rolled_back, runs, day, void, lost) for runs in all_runs for day in dates]
+    key = "transaction_hash"
+    kept = ledger.narrowed(Period.before(last).of)
+    suspects = kept.narrowed(lambda log: sized(prefiltered(log, void, key)))
+    lost = suspects.narrowed(lambda rows: materialize(skew_join(rows, void, key, "semi")))
+    not_void = partial(without_keys, listed=void, key=key, spread=["value"])
+    for log in LOGS:
+        kept = kept.narrowed(partial(not_void, suspects=suspects.table(log)), log)
+
+    repairs = [
+        partial(_rolled_back, runs, series, void, lost, kept)
+        for runs in all_runs
+        for series in _series(runs, dates)
+    ]
     changes = reduce(DataFrame.unionByName, run_together(spark, repairs))
     return publish_table(changes, Versions(output / "rollbacks").draft(), "positions")

@@ -12,8 +12,12 @@ from pyspark.sql import DataFrame
 
 from chaintally.functions.times import Period
 from chaintally.operators.membership import prefiltered, without_keys
+from chaintally.operators.registry import Selection
+from chaintally.operators.sizing import sized
 from chaintally.operators.skew import SkewedRows
+from chaintally.plans.assets import AssetClass
 from chaintally.plans.runs import QUARANTINE, SnapshotRuns
+from chaintally.sources.ledger import Ledger
 from chaintally.sources.scratch import materialize
 from chaintally.sources.snapshots import Origin
 
@@ -22,26 +26,36 @@ class UnknownHistoryError(LookupError):
     """A snapshot has taken up exported records, so the logs can't say what it should hold."""
 
 
+def counted_rows(asset: AssetClass, ledger: Ledger, as_of: date, origin: Origin) -> Selection:
+    """The rows of a ledger's log that a snapshot of this origin counts."""
+    if origin.voided is not None:
+        ledger = ledger.narrowed(
+            lambda log: without_keys(log, origin.voided, "transaction_hash", spread=["value"]),
+            asset.log_table,
+        )
+    return asset.select(ledger, Period(origin.opened_on, as_of))
+
+
 def recomputed(
     runs: SnapshotRuns,
     as_of: date,
     origin: Origin,
     narrow: Callable[[DataFrame], DataFrame] = lambda legs: legs,
+    history: DataFrame | None = None,
 ) -> DataFrame:
     """The state that a snapshot of this origin should have by today's logs and registry.
 
-    ``narrow`` may drop the legs of positions that aren't of interest.
+    ``narrow`` may drop the legs of positions that aren't of interest. The log isn't read if the
+    caller has the ``history``: legs that add up to the ``counted_rows`` for the other positions.
     """
     if origin.fed_by_records:
         raise UnknownHistoryError(f"the {runs.asset.name} snapshot of {as_of} was fed by records")
     asset, ledger = runs.asset, runs.ledger
-    if origin.voided is not None:
-        ledger = ledger.narrowed(
-            lambda log: without_keys(log, origin.voided, "transaction_hash", spread=["value"]),
-            asset.log_table,
-        )
-    selection = asset.select(ledger, Period(origin.opened_on, as_of))
-    legs = narrow(asset.legs(selection.candidates))
+    if history is None:
+        selection = counted_rows(asset, ledger, as_of, origin)
+        legs = narrow(asset.legs(selection.candidates))
+    else:
+        selection, legs = Selection(history), history
     if origin.opened_on is None:
         return selection.confirm(asset.settle(legs))
     inherited = asset.settle(narrow(asset.opening_legs(ledger.table(asset.opening_table))))
@@ -52,7 +66,10 @@ def _with_new_rows(stored: DataFrame | None, rows: DataFrame | None) -> DataFram
     """The stored rows and those of the others that they lack, or None if they lack none."""
     if rows is None:
         return None
-    new = materialize(rows if stored is None else rows.select(*stored.columns).exceptAll(stored))
+    if stored is None:
+        new = sized(rows)
+    else:
+        new = materialize(rows.select(*stored.columns).exceptAll(stored))
     if new.isEmpty():
         return None
     return new if stored is None else stored.unionByName(new)
@@ -65,6 +82,7 @@ def restate(
     *,
     voided: DataFrame | None = None,
     unusable: DataFrame | None = None,
+    history: DataFrame | None = None,
 ) -> DataFrame:
     """Set the positions in ``scope`` to their ``recomputed`` balances, and leave the others.
 
@@ -83,9 +101,9 @@ def restate(
         return prefiltered(rows, scope, *scope.columns)
 
     stored = narrow(runs.state(as_of)).withColumnRenamed("balance", "old_balance")
-    compared = stored.join(recomputed(runs, as_of, origin, narrow), keys, "full")
-    # Whole keys can't be hot, but a token can.
-    like = scope if scope.columns == keys else runs.ledger.table(runs.asset.log_table)
+    compared = stored.join(recomputed(runs, as_of, origin, narrow, history), keys, "full")
+    # Whole keys can't be hot, so there is nothing to search for them, but a token can.
+    like = scope.limit(0) if scope.columns == keys else runs.ledger.table(runs.asset.log_table)
     positions = materialize(SkewedRows(compared, scope.columns, like=like).join(scope, "semi"))
     different = positions.where("NOT balance <=> old_balance")
     if tables or voided is not None or not different.isEmpty():

@@ -17,8 +17,8 @@ from chaintally.plans.repairs import recomputed
 from chaintally.sources.ledger import Ledger
 from chaintally.sources.scratch import Scratch, materialize
 from chaintally.sources.snapshots import Origin
-from tests.comparing import plan_of, sorted_rows
-from tests.ledgers import frame, transaction
+from tests.comparing import plan_of, sorted_rows, steps_in
+from tests.ledgers import frame, transaction, utc
 
 
 @pytest.fixture
@@ -43,7 +43,7 @@ def _queries_of(session: SparkSession, job, data: str) -> list[str]:
     def recorded() -> set[int]:
         session.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
         count = store.executionsCount()
-        latest = store.executionsList(max(count - 100, 0), 100)
+        latest = store.executionsList(max(count - 500, 0), 500)
         return {latest.apply(number).executionId() for number in range(latest.size())}
 
     store = session._jsparkSession.sharedState().statusStore()
@@ -164,6 +164,35 @@ def test_void_transactions_are_left_out_without_a_shuffle_of_the_log(session, ma
     assert 0 < records < 100
 
 
+def test_a_rollback_sums_the_history_once_for_all_its_dates(session, shared, make_data):
+    data = make_data(
+        native_transactions=[
+            transaction("a", "b", 5),
+            transaction("a", "b", 3, "2019-04-14 10:00"),
+            transaction("a", "b", 2, transaction_hash="void"),
+        ],
+        blocks=[
+            ("root", None, 1, utc("2019-04-01"), []),
+            ("head", "root", 2, utc("2019-04-01"), []),
+            ("side", "root", 2, utc("2019-04-01"), ["void"]),
+        ],
+    )
+    steps = "\n".join(_queries_of(session, reorgs.chain_reorg_rollback, data))
+    # The full run, the daily run, the search for void rows, and the sums without them.
+    assert len(re.findall(r"FileScan.*native_transactions\.parquet", steps)) == 4
+    assert not list(shared.glob("*scratch*"))
+
+
+def test_stored_suspects_spare_the_second_read_and_keep_mistaken_rows(session, monkeypatch):
+    monkeypatch.setattr(membership, "_WORDS", 2)
+    rows = session.range(200).selectExpr("nullif(id % 100, 99) AS key", "id")
+    listed = materialize(session.range(50).toDF("key"))
+    for suspects in (membership.prefiltered(rows, listed, "key"), rows):
+        kept = membership.without_keys(rows, listed, "key", ["id"], materialize(suspects))
+        assert steps_in(plan_of(kept), "Range") == 1
+        assert sorted(kept.select("id").collect()) == [(n,) for n in range(200) if n % 100 >= 50]
+
+
 def test_rows_that_a_crowded_filter_mistakes_for_listed_are_kept(session, monkeypatch):
     monkeypatch.setattr(membership, "_WORDS", 2)
     rows = session.range(200).selectExpr("nullif(id % 100, 99) AS key", "id")

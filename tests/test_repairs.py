@@ -187,6 +187,51 @@ def test_a_rollback_corrects_both_dates_once_and_later_runs_remember_it(spark, m
     assert drift.collect() == [(2, 0, 0, 0)]
 
 
+def _orphaning(*transactions: str | None) -> list[tuple]:
+    return [_block("root", None, 1), _block("a", "root", 2), _block("b", "root", 2, *transactions)]
+
+
+def test_a_rollback_counts_repeats_and_leaves_what_only_a_later_day_concerns(
+    spark, make_data, output
+):
+    log = [
+        *[transaction("a", None, 2, transaction_hash="void")] * 2,
+        transaction("a", "unpaid", None, transaction_hash="void"),
+        transaction("a", "undated", 9, transaction_hash="void", block_timestamp=None),
+        transaction("a", "early", 9, "2019-02-01", transaction_hash="void"),
+        transaction("a", "b", 5, transaction_hash=None),
+        transaction(None, "b", 1, "2019-04-14 00:00", transaction_hash="void later"),
+    ]
+    tables = {"opening_native": [("a", "100")], "blocks": _orphaning("void", None, "void later")}
+    before = make_data(native_transactions=log, **tables)
+    snapshots.native_snapshot_merge(spark, before, end_date=FIRST, output_dir=output)
+    data = make_data(native_transactions=[*log, transaction(None, "b", 30)], **tables)
+
+    rows = sorted_rows(reorgs.chain_reorg_rollback(spark, data, output_dir=output))
+    assert [(row[0], row[2], *row[5:]) for row in rows] == [
+        (FIRST, "a", "91", "95"),
+        (SECOND, "a", "91", "95"),
+        (SECOND, "b", "36", "35"),
+    ]
+    assert _state(NATIVE, spark, data, output, FIRST) == [("a", "95"), ("b", "5")]
+    assert _state(NATIVE, spark, data, output) == [("a", "95"), ("b", "35")]
+
+
+@pytest.mark.parametrize("earlier_from, first_balance", [(FIRST, "100"), (SECOND, "101")])
+def test_each_date_keeps_leaving_out_what_its_earlier_rollbacks_did(
+    spark, make_data, output, earlier_from, first_balance
+):
+    values = {"old void": 1, "new void": 10, "kept": 100}
+    log = [transaction(None, "a", value, transaction_hash=name) for name, value in values.items()]
+    data = make_data(native_transactions=log, blocks=_orphaning("old void"))
+    reorgs.chain_reorg_rollback(spark, data, earlier_from, output_dir=output)
+
+    data = make_data(native_transactions=log, blocks=_orphaning("new void"))
+    rows = reorgs.chain_reorg_rollback(spark, data, output_dir=output)
+    expected = [(FIRST, first_balance), (SECOND, "100")]
+    assert sorted_rows(rows.select("as_of", "new_balance")) == expected
+
+
 def test_a_snapshot_fed_by_records_is_not_held_against_the_logs(spark, make_data, output):
     data = make_data(staged_records=[(1, "native", '{"address": "a", "balance": "1"}')])
     staging.native_daily_batch(spark, data, FIRST, SECOND, output_dir=output)
