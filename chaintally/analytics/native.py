@@ -48,12 +48,22 @@ def statements(transactions: DataFrame) -> DataFrame:
     """Each address's transactions as numbered lines. A self-transfer is one line without change."""
     to_self = F.col("from_address").eqNullSafe(F.col("to_address"))
     order = ["block_timestamp", "transaction_index", "transaction_hash"]
-    entries = (
-        native_legs(distinct_transactions(transactions))
-        .where(~to_self | (F.col("sign") == CREDIT))
-        .select("address", *order, F.when(to_self, 0).otherwise(F.col("change")).alias("change"))
+    change = F.when(to_self, 0).otherwise(F.col("change"))
+
+    def entries(rows: DataFrame) -> DataFrame:
+        legs = native_legs(rows).where(~to_self | (F.col("sign") == CREDIT))
+        return legs.select("address", *order, change.alias("change"))
+
+    valued = distinct_transactions(transactions).where("value IS NOT NULL")
+    lines = in_order(
+        valued.select("from_address", "to_address", "value", *order),
+        ["address"],
+        order,
+        expand=entries,
+        fan_out=2,
+        line=RowNumber(),
+        balance=RunningSum("change"),
     )
-    lines = in_order(entries, ["address"], order, line=RowNumber(), balance=RunningSum("change"))
     return lines.select(
         "address", "line", "transaction_hash", "block_timestamp", "change", "balance"
     )

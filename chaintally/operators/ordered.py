@@ -130,21 +130,25 @@ class Following(Measure):
         return F.when(F.lead(F.lit(True)).over(rows), self.over(rows)).otherwise(carry)
 
 
-def _cuts(placed: DataFrame) -> DataFrame:
-    """Per large group, the positions at which a new slice begins.
+def _cuts(sample: DataFrame) -> DataFrame:
+    """Per large group, the positions at which a new slice begins, as a stored table.
 
     They are evenly spaced in the sorted sample, so the session fixes their number. A group that
     only one falls into is small, and stays whole.
     """
-    sample = sample_for_slices(placed.select("_group", "_position"))
-    return (
-        sample.repartitionByRange(*sample.columns)
-        .sortWithinPartitions(*sample.columns)
-        .where(F.monotonically_increasing_id() % SAMPLES_PER_SLICE == SAMPLES_PER_SLICE // 2)
-        .groupBy("_group")
-        .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
-        .where(F.size("_cuts") > 1)
-    )
+    # A range sort reads its input twice, which shouldn't scan the whole table for the sample again.
+    sample.persist()
+    try:
+        return materialize(
+            sample.repartitionByRange(*sample.columns)
+            .sortWithinPartitions(*sample.columns)
+            .where(F.monotonically_increasing_id() % SAMPLES_PER_SLICE == SAMPLES_PER_SLICE // 2)
+            .groupBy("_group")
+            .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
+            .where(F.size("_cuts") > 1)
+        )
+    finally:
+        sample.unpersist()
 
 
 def _with_slice(rows: DataFrame, most_cuts: int) -> DataFrame:
@@ -171,14 +175,22 @@ def _carries(hot_rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
     )
 
 
-def _slicer(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Callable | None:
+def _slicer(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    expand: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    fan_out: int = 1,
+) -> Callable | None:
     """A function that adds ``_slice`` to stored rows by a join of a given type, if any is cut."""
     if is_small(rows):
         return None
-    placed = rows.withColumns({"_group": F.struct(*keys), "_position": F.struct(*order)})
-    cuts = materialize(_cuts(placed))
-    if not (most_cuts := cuts.select(F.max(F.size("_cuts"))).first()[0]):
+    place = {"_group": F.struct(*keys), "_position": F.struct(*order)}
+    placed = expand(rows).withColumns(place)
+    cuts = _cuts(expand(sample_for_slices(rows, fan_out)).withColumns(place).select(*place))
+    if not (sizes := cuts.select(F.size("_cuts")).collect()):
         return None
+    (most_cuts,) = max(sizes)
     return lambda how: _with_slice(placed.join(F.broadcast(cuts), "_group", how), most_cuts)
 
 
@@ -191,16 +203,26 @@ def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
 
 
 def in_order(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *,
+    expand: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    fan_out: int = 1,
+    **measures: Measure,
 ) -> DataFrame:
     """Add one new column per measure, over the rows with equal ``keys`` in ascending ``order``.
 
     Rows that are equal in ``order`` stay in one slice, so the order should tell rows apart.
+
+    The input is stored and read several times. A cheap step that turns each row into about
+    ``fan_out`` rows should therefore be given as ``expand``: it runs on reading, and the keys, the
+    order and the measures refer to its result.
     """
     rows = sized(rows)
-    if not (sliced := _slicer(rows, keys, order)):
+    if not (sliced := _slicer(rows, keys, order, expand, fan_out)):
         whole = Window.partitionBy(*keys).orderBy(*order)
-        return rows.withColumns({name: item.over(whole) for name, item in measures.items()})
+        return expand(rows).withColumns({name: item.over(whole) for name, item in measures.items()})
 
     within = Window.partitionBy(*keys, "_slice").orderBy(*order)
     carried = {name: item.with_carry(within, F.col(name)) for name, item in measures.items()}

@@ -28,12 +28,13 @@ def _slices(rows: DataFrame) -> int:
     return shuffle_partitions(rows.sparkSession) * SLICES_PER_PARTITION
 
 
-def sample_for_slices(rows: DataFrame) -> DataFrame:
+def sample_for_slices(rows: DataFrame, fan_out: int = 1) -> DataFrame:
     """About ``SAMPLES_PER_SLICE`` rows per slice of a stored table, however large it is.
 
-    Samples only steer how work is divided. Results don't depend on them.
+    Samples only steer how work is divided. Results don't depend on them. If each row is going to
+    be turned into ``fan_out`` rows, so many times fewer are drawn.
     """
-    wanted = _slices(rows) * SAMPLES_PER_SLICE
+    wanted = _slices(rows) * SAMPLES_PER_SLICE / fan_out
     return rows.sample(fraction=min(1.0, wanted / max(rows.count(), 1)), seed=0)
 
 

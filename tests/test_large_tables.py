@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from chaintally.analytics import tokens
+from chaintally.analytics.native import address_statement
+from chaintally.crosscheck import check_sql
 from chaintally.graph import patterns
 from chaintally.operators import membership
 from chaintally.plans import fetching, ingest, portfolio, reorgs, runs, snapshots, staging
@@ -17,7 +19,7 @@ from chaintally.plans.repairs import recomputed
 from chaintally.sources.ledger import Ledger
 from chaintally.sources.scratch import Scratch, materialize
 from chaintally.sources.snapshots import Origin
-from tests.comparing import plan_of, sorted_rows, steps_in
+from tests.comparing import assert_matches_sql, plan_of, sorted_rows, steps_in
 from tests.ledgers import frame, transaction, utc
 
 
@@ -136,8 +138,8 @@ def test_tables_belong_to_the_innermost_block_unless_they_are_kept(session, shar
     assert tables() == 0
 
 
-def _with_shuffled(session: SparkSession, job) -> tuple[list[tuple], int, int]:
-    """A job's rows, and the records and bytes that it shuffled."""
+def _with_stages(session: SparkSession, job) -> tuple[list[tuple], list]:
+    """A job's rows, and the stages that it ran."""
     context, group = session.sparkContext, uuid4().hex
     context.setJobGroup(group, "measured job")
     try:
@@ -149,11 +151,36 @@ def _with_shuffled(session: SparkSession, job) -> tuple[list[tuple], int, int]:
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     # A long session soon forgets the stages that it skipped, which wrote nothing.
     known = filter(tracker.getStageInfo, {stage for info in jobs for stage in info.stageIds})
-    stages = [*map(store.lastStageAttempt, known)]
+    return rows, [*map(store.lastStageAttempt, known)]
+
+
+def _with_shuffled(session: SparkSession, job) -> tuple[list[tuple], int, int]:
+    """A job's rows, and the records and bytes that it shuffled."""
+    rows, stages = _with_stages(session, job)
     records = sum(stage.shuffleWriteRecords() for stage in stages)
     return rows, records, sum(stage.shuffleWriteBytes() for stage in stages)
 
 
+def test_a_statement_rereads_transactions_and_not_their_lines(session, make_data):
+    log = [transaction("exchange", f"user{n}", 1) for n in range(2000)]
+    data = make_data(native_transactions=log)
+    cached = set(session.sparkContext._jsc.getPersistentRDDs())
+    rows, stages = _with_stages(session, lambda: address_statement(session, data))
+    assert len(rows) == 2 * len(log)
+    # The log itself, then its stored copy for the count, the sample, the carries and the lines.
+    assert sum(stage.inputRecords() for stage in stages) // len(log) == 5
+    assert set(session.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+def test_a_sliced_statement_copes_with_repeats_nulls_and_no_rows(session, make_data):
+    sides = [("hub", "a"), ("b", "hub"), ("hub", "hub"), ("hub", None), (None, ""), (None, None)]
+    log = [transaction(*sides[n % 6], n if n % 7 else None) for n in range(900)]
+    later = [row | {"value": 1, "loaded_at": utc("2019-04-20")} for row in log[:100]]
+    for rows in ([*later, *log, *log[50:150]], []):
+        data = make_data(native_transactions=rows)
+        assert_matches_sql(address_statement(session, data), check_sql(address_statement), data)
+
+
 def test_void_transactions_are_left_out_without_a_shuffle_of_the_log(session, make_data, output):
     log = [transaction("a", "b", 1, transaction_hash=f"hash{n}") for n in range(2000)]
     native = runs.SnapshotRuns.open(NATIVE, session, make_data(native_transactions=log), output)
