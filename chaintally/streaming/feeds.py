@@ -3,6 +3,7 @@
 from datetime import timedelta
 from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,14 +85,20 @@ def _matches(arrivals: DataFrame, batch_id: int) -> DataFrame:
 def _append_matches(
     waiting: DatedTable, pairs: AppendTable, batch: DataFrame, batch_id: int
 ) -> None:
-    days = days_in(batch, "loaded_on")
-    waiting.append(batch, batch_id, days)
-    nearby = waiting.read(days_around(days, MATCH_DISTANCE))
-    concerned = prefiltered(nearby, batch, "transaction_hash")
-    with Scratch(nearby.sparkSession) as scratch:
-        # The join reads its input several times, which shouldn't repeat the filtering.
-        arrivals = nearby if concerned is nearby else scratch.save(concerned)
-        pairs.append(_matches(arrivals, batch_id), batch_id)
+    # Every step reads the batch. It can be of any size, so it is kept on the executors' disks.
+    batch.persist(StorageLevel.DISK_ONLY)
+    try:
+        days = days_in(batch, "loaded_on")
+        waiting.append(batch, batch_id, days)
+        nearby = waiting.read(days_around(days, MATCH_DISTANCE), before=batch_id)
+        concerned = prefiltered(nearby, batch, "transaction_hash")
+        with Scratch(nearby.sparkSession) as scratch:
+            # The join reads its input several times, which shouldn't repeat the filtering.
+            earlier = nearby if concerned is nearby else scratch.save(concerned)
+            arrivals = earlier.unionByName(batch.withColumn("batch_id", F.lit(batch_id)))
+            pairs.append(_matches(arrivals, batch_id), batch_id)
+    finally:
+        batch.unpersist()
 
 
 def stream_transfer_initiators(

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from chaintally.sources.folders import Folder
 from chaintally.streaming import activity, feeds, holdings
@@ -51,6 +52,47 @@ def test_a_small_batch_finds_its_matches_among_many_stored_rows(spark, tmp_path,
     assert pairs.select("initiator", "coin_paid").collect() == [("a7", 7)]
 
 
+def test_matching_reads_each_arrival_once_and_frees_its_batch(
+    large_spark, tmp_path, output, monkeypatch
+):
+    rows_read, stop = [], StreamingQuery.stop
+
+    def note_and_stop(query: StreamingQuery) -> None:
+        rows_read.extend(batch.numInputRows for batch in query.recentProgress)
+        stop(query)
+
+    monkeypatch.setattr(StreamingQuery, "stop", note_and_stop)
+    for name in ("first", "second"):
+        land(
+            tmp_path,
+            native_transactions=[transaction("a", "b", 1, transaction_hash=name)],
+            token_transfers=[transfer("coin", "a", "b", "1", transaction_hash=name)],
+        )
+    cached = set(large_spark.sparkContext._jsc.getPersistentRDDs())
+    assert feeds.stream_transfer_initiators(large_spark, tmp_path, output_dir=output).count() == 2
+    assert rows_read == [2, 2]
+    assert set(large_spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+def test_repeats_pair_up_across_batches_and_nulls_with_nothing(large_spark, tmp_path, output):
+    paid = transaction(None, "b", None, transaction_hash="x")
+    moved = transfer("coin", "a", "b", "1", transaction_hash="x")
+
+    def pairs_after(*changes: dict) -> list[tuple]:
+        land(
+            tmp_path,
+            native_transactions=[paid | change for change in changes],
+            token_transfers=[moved | change for change in changes],
+        )
+        return feeds.stream_transfer_initiators(large_spark, tmp_path, output_dir=output).collect()
+
+    pair, no_hash, no_time = ("x", 0, "coin", None, None), "transaction_hash", "loaded_at"
+    assert pairs_after() == []
+    assert pairs_after({no_time: None}) == []
+    assert pairs_after({}, {}, {no_hash: None}) == [pair] * 4
+    assert pairs_after({}, {no_hash: None}, {no_time: None}) == [pair] * 9
+
+
 def test_hot_keys_are_looked_for_in_some_of_the_files(spark, tmp_path):
     data = tmp_path / "many files"
     for _ in range(128):
