chain_reorg_rollback: read each snapshot and its corrections once

Symptom: Each snapshot was read to see which balances differ even when new void transactions made a new version certain, and the report read every table of corrections twice.
Evidence: On 0.01 GB the job read 1,850,262 rows in 154 scans and 220 stages, with at most 68 MB in a task.
Fix: When a new version is certain and the old balances aren't asked for, the positions are set without the comparison. A retry still compares, and so still publishes nothing. The report's two joins share one scan.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1520 -> 1224 s, shuffle 2.91 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 12.65 -> 7.12 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 191 -> 185 MB; at 6 GB of input CPU 4864 -> 3380 s, shuffle 24.33 -> 19.39 GB, spill 0.00 -> 0.00 GB, read 87.89 -> 42.45 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 438 -> 438 MB; with hot keys, at 1 GB of input CPU 1455 -> 1178 s, shuffle 2.84 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 12.25 -> 6.88 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 191 -> 159 MB.

@@ -128,12 +128,13 @@ def _rolled_back(
     def correct(as_of: date) -> DataFrame:
         covered = Period.before(as_of).contains_date("day")
         moved, history = lost_legs.where(covered), kept_legs.where(covered)
-        positions = restate(runs, as_of, moved.select(*asset.keys), voided=void, history=history)
-        without = positions.drop("old_balance")
+        scope = moved.select(*asset.keys)
+        without = restate(runs, as_of, scope, voided=void, history=history, with_old_balance=False)
         with_void = asset.apply(without, asset.net_changes(moved))
+        # A full join adds no row here, and shares its scan and shuffle with that in ``apply``.
         return (
             with_void.withColumnRenamed("balance", "old_balance")
-            .join(without, list(asset.keys), "left")
+            .join(without, list(asset.keys), "full")
             .select(
                 *asset.position_columns(as_of),
                 F.col("old_balance").cast("string"),

@@ -46,7 +46,7 @@ def recomputed(
     """The state that a snapshot of this origin should have by today's logs and registry.
 
     ``narrow`` may drop the legs of positions that aren't of interest. The log isn't read if the
-    caller has the ``history``: legs that add up to the ``counted_rows`` for the other positions.
+    caller has the ``history``: legs that add up to the ``counted_rows`` for those that are.
     """
     if origin.fed_by_records:
         raise UnknownHistoryError(f"the {runs.asset.name} snapshot of {as_of} was fed by records")
@@ -83,12 +83,13 @@ def restate(
     voided: DataFrame | None = None,
     unusable: DataFrame | None = None,
     history: DataFrame | None = None,
+    with_old_balance: bool = True,
 ) -> DataFrame:
     """Set the positions in ``scope`` to their ``recomputed`` balances, and leave the others.
 
     ``scope`` is a stored table of some or all key columns. From now on the snapshot leaves out the
     ``voided`` transactions, and its quarantine holds the ``unusable`` rows. The result has each
-    position's ``old_balance`` and ``balance``, either of which is null where there is none.
+    position's ``balance`` and, if wanted, its ``old_balance``; either is null where there is none.
     """
     keys, origin, tables = list(runs.asset.keys), runs.origin(as_of), {}
     if (voided := _with_new_rows(origin.voided, voided)) is not None:
@@ -100,12 +101,20 @@ def restate(
     def narrow(rows: DataFrame) -> DataFrame:
         return prefiltered(rows, scope, *scope.columns)
 
+    due = recomputed(runs, as_of, origin, narrow, history)
+    is_outdated = bool(tables) or voided is not None
+    if is_outdated and not with_old_balance and scope.columns == keys:
+        # A new version is certain, so the snapshot needn't be read to see what differs.
+        positions = materialize(scope.distinct().join(due, keys, "left"))
+        runs.amend(as_of, positions, origin, **tables)
+        return positions
+
     stored = narrow(runs.state(as_of)).withColumnRenamed("balance", "old_balance")
-    compared = stored.join(recomputed(runs, as_of, origin, narrow, history), keys, "full")
+    compared = stored.join(due, keys, "full")
     # Whole keys can't be hot, so there is nothing to search for them, but a token can.
     like = scope.limit(0) if scope.columns == keys else runs.ledger.table(runs.asset.log_table)
     positions = materialize(SkewedRows(compared, scope.columns, like=like).join(scope, "semi"))
     different = positions.where("NOT balance <=> old_balance")
-    if tables or voided is not None or not different.isEmpty():
+    if is_outdated or not different.isEmpty():
         runs.amend(as_of, different, origin, **tables)
-    return positions
+    return positions if with_old_balance else positions.drop("old_balance")

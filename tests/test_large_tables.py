@@ -207,6 +207,8 @@ def test_a_rollback_sums_the_history_once_for_all_its_dates(session, shared, mak
     steps = "\n".join(_queries_of(session, reorgs.chain_reorg_rollback, data))
     # The full run, the daily run, the search for void rows, and the sums without them.
     assert len(re.findall(r"FileScan.*native_transactions\.parquet", steps)) == 4
+    # The last snapshot is read only to write its corrected version.
+    assert len(re.findall(r"FileScan.*native/as_of=2019-04-15/version=1/balances", steps)) == 1
     assert not list(shared.glob("*scratch*"))
 
 
