chain_reorg_rollback: leave finished forks out of later passes

Symptom: The search for orphaned blocks reread and shuffled every block in each pass, although only a few long forks need the later passes.
Evidence: On 0.11 GB all eight passes carried all 93,936 blocks, and the job read 16,900,996 rows in 169 scans and 281 stages, shuffling 316 MB.
Fix: Once at most a quarter of a large table is still open, only the open blocks and those they lead to go on. The others rejoin when the heads are chosen.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1520 -> 1224 s, shuffle 2.91 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 12.65 -> 7.12 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 191 -> 185 MB; at 6 GB of input CPU 4864 -> 3380 s, shuffle 24.33 -> 19.39 GB, spill 0.00 -> 0.00 GB, read 87.89 -> 42.45 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 438 -> 438 MB; with hot keys, at 1 GB of input CPU 1455 -> 1178 s, shuffle 2.84 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 12.25 -> 6.88 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 191 -> 159 MB.

@@ -13,7 +13,7 @@ from chaintally.defaults import DAILY_RUN_DATE, FULL_RUN_DATE
 from chaintally.functions.times import DAY, Period, as_date, daily_periods, utc_date
 from chaintally.operators.membership import prefiltered, without_keys
 from chaintally.operators.registry import Selection
-from chaintally.operators.sizing import sized
+from chaintally.operators.sizing import is_small, sized
 from chaintally.operators.skew import skew_join
 from chaintally.plans.assets import ASSET_CLASSES
 from chaintally.plans.repairs import counted_rows, restate
@@ -25,29 +25,37 @@ from chaintally.sources.scratch import Scratch, leaves_no_scratch, materialize
 from chaintally.sources.snapshots import Origin, Versions, publish_table
 
 
-def _jumps(blocks: DataFrame, scratch: Scratch) -> list[DataFrame]:
+def _jumps(blocks: DataFrame, scratch: Scratch) -> tuple[list[DataFrame], list[DataFrame]]:
     """Per block, the ancestor 1, 2, 4 and so on steps ``up``, stopping at its fork's first block.
 
     ``least`` is the least ``id`` on the way there, which names a fork even if its parents run in a
-    circle. The last table leads from every block to the first one, or into the circle.
+    circle. The last table leads from each of its blocks to the first one, or into the circle.
+
+    Once most blocks have reached their first one, they take no part in the passes that longer
+    forks still need. The second list has them, with that first block as their ``fork``.
     """
     known = blocks.selectExpr("block_hash AS parent_hash", "id AS parent")
     first = skew_join(blocks.select("id", "parent_hash"), known, "parent_hash", "left")
     table = first.selectExpr(
         "id", "coalesce(parent, id) AS up", "id AS least", "parent IS NOT NULL AS open"
     )
-    tables, counts = [], F.struct(F.count_if("open"), F.count("*"))
+    tables, finished, counts = [], [], F.struct(F.count_if("open"), F.count("*"))
     while True:
         table, (still_open, total) = scratch.save_measuring(table, counts)
+        if not still_open or len(tables) >= total.bit_length():
+            return [*tables, table], finished
+        # Only open blocks and those they lead to are needed, so this at least halves the table.
+        if 4 * still_open <= total and not is_small(table):
+            finished.append(table.where("NOT open").selectExpr("id", "up AS fork"))
+            needed = table.where("open").selectExpr("explode(array(id, up)) AS id").distinct()
+            table = scratch.save(table.join(needed, "id", "semi"))
         tables.append(table)
-        if not still_open or len(tables) > total.bit_length():
-            return tables
         onward = table.toDF("up", "further", "least_further", "still_open")
-        table = skew_join(table, onward, "up").selectExpr(
+        table = skew_join(table, onward, "up", "left").selectExpr(
             "id",
-            "further AS up",
+            "coalesce(further, up) AS up",
             "least(least, least_further) AS least",
-            "still_open AS open",
+            "still_open IS TRUE AS open",
         )
 
 
@@ -63,18 +71,19 @@ def void_transactions(blocks: DataFrame) -> DataFrame:
             F.monotonically_increasing_id().alias("id"), "block_hash", "parent_hash", "block_number"
         )
         headers = scratch.save(headers)
-        jumps = _jumps(headers, scratch)
+        jumps, finished = _jumps(headers, scratch)
         names = jumps[-1].selectExpr("id AS up", "least AS fork")
+        named = skew_join(jumps[-1].select("id", "up"), names, "up", "left")
         lead = F.struct(F.bitwise_not("block_number").alias("descending"), "block_hash", "id")
         standing = (
-            skew_join(jumps[-1].select("id", "up"), names, "up")
+            reduce(DataFrame.union, finished, named.selectExpr("id", "coalesce(fork, up) AS fork"))
             .join(headers, "id")
             .groupBy("fork")
             .agg(F.min(lead)["id"].alias("id"))
         )
         for table in jumps:
-            both = F.explode(F.array("id", "up")).alias("id")
-            standing = standing.join(table, "id").select(both).distinct()
+            both = F.explode(F.array("id", F.coalesce("up", "id"))).alias("id")
+            standing = standing.join(table, "id", "left").select(both).distinct()
         standing = headers.join(standing, "id", "semi").select("block_hash")
         return scratch.keep(
             blocks.join(standing.withColumn("stands", F.lit(True)), "block_hash", "left")

@@ -230,6 +230,18 @@ def test_rows_that_a_crowded_filter_mistakes_for_listed_are_kept(session, monkey
     assert sorted(kept.collect()) == [(n,) for n in range(200) if n % 100 >= 50]
 
 
+def test_short_forks_are_not_reread_in_the_passes_of_a_long_one(session):
+    blocks = session.range(2000).selectExpr(
+        "string(id) AS block_hash",
+        "CASE WHEN id = 1999 THEN '0' WHEN id < 40 THEN string(id - 1) END AS parent_hash",
+        "if(id = 1999, 1, id) AS block_number",
+        "array(string(id)) AS transaction_hashes",
+    )
+    rows, stages = _with_stages(session, lambda: reorgs.void_transactions(blocks))
+    assert rows == [("1999",)]
+    assert 0 < sum(stage.inputRecords() for stage in stages) < 15 * 2000
+
+
 def test_a_long_fork_is_walked_without_shuffling_its_hashes_in_every_pass(session):
     blocks = session.range(2000).selectExpr(
         "sha2(string(id), 256) AS block_hash",

@@ -152,6 +152,21 @@ def test_a_fork_whose_parents_run_in_a_circle_has_one_head(spark):
     assert sorted_rows(void) == [("void",)]
 
 
+def test_odd_forks_are_judged_alike_when_finished_blocks_are_set_aside(large_spark):
+    blocks = [_block(f"alone{n}", None, n, f"alone{n}") for n in range(100)]
+    blocks += [_block(f"main{n}", f"main{n - 1}", n, f"main{n}") for n in range(9)]
+    blocks += [_block(f"ring{n}", f"ring{(n + 1) % 3}", n, f"ring{n}") for n in range(3)]
+    blocks += [
+        _block("main4", "main3", 4, "main4"),
+        *[_block("side", "main0", 1, "void", None, "alone7")] * 2,
+        _block("off the ring", "ring0", 1, "void too"),
+        _block(None, "main8", 9, "no hash"),
+    ]
+    void = reorgs.void_transactions(frame(large_spark, TABLE_SCHEMAS["blocks"], blocks))
+    assert sorted_rows(void) == [("no hash",), ("void",), ("void too",)]
+    assert reorgs.void_transactions(frame(large_spark, TABLE_SCHEMAS["blocks"], [])).isEmpty()
+
+
 def test_a_rollback_corrects_both_dates_once_and_later_runs_remember_it(spark, make_data, output):
     data = make_data(
         native_transactions=[
